@@ -1,14 +1,14 @@
 """Suggesting hashtags for a text, from the words that went with them before."""
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.text import entity_hashtags, plain_words
 from tagtide.functions.time import MINUTE, received_ms
+from tagtide.models.documents import tweet_documents
 from tagtide.operators.ranking import top_k
-from tagtide.operators.tweets import ENGLISH, first_deliveries, having_text, in_language
 from tagtide.session import cached, checkpoint
 from tagtide.sinks import console
 
@@ -30,26 +30,28 @@ class HashtagModel:
     favourites: DataFrame
 
     @classmethod
-    def train(cls, examples: DataFrame, doubt: float = 5, min_weight: float = 0.02) -> "HashtagModel":
+    def train(cls, documents: DataFrame, doubt: float = 5, min_weight: float = 0.02) -> Self:
         """Learn from rows of distinct `words` and distinct `tags`.
 
         Each word is treated as if it had been seen in `doubt` more tweets that told nothing, so
         rare words weigh less. Weights below `min_weight` are noise and are not part of the model.
         """
-        n_examples = max(examples.count(), 1)
-        tagged = examples.select("words", F.explode("tags").alias("hashtag"))
-        shares = tagged.groupBy("hashtag").agg((F.count("*") / n_examples).alias("share"))
-        seen = examples.select(F.explode("words").alias("word")).groupBy("word").count()
+        n_documents = max(documents.count(), 1)
+        tagged = documents.select("words", F.explode("tags").alias("hashtag"))
+        shares = tagged.groupBy("hashtag").agg((F.count("*") / n_documents).alias("share"))
+        seen = documents.select(F.explode("words").alias("word")).groupBy("word").count()
         together = (
             tagged.select("hashtag", F.explode("words").alias("word"))
             .groupBy("word", "hashtag")
             .agg(F.count("*").alias("together"))
         )
+        evidence = F.col("count") + doubt
         excess = F.col("together") - F.col("count") * F.col("share")
         associations = (
             together.join(seen, "word")
+            .where(F.col("together") / evidence >= min_weight)
             .join(shares, "hashtag")
-            .select("word", "hashtag", (excess / (F.col("count") + doubt)).alias("weight"), "share")
+            .select("word", "hashtag", (excess / evidence).alias("weight"), "share")
             .where(F.col("weight") >= min_weight)
         )
         return cls(associations, shares.orderBy(F.desc("share"), "hashtag").limit(SUGGESTIONS))
@@ -59,7 +61,7 @@ class HashtagModel:
         self.favourites.write.parquet(f"{path}/favourites")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "HashtagModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         return cls(
             spark.read.schema(_ASSOCIATIONS).parquet(f"{path}/associations"),
             spark.read.schema(_FAVOURITES).parquet(f"{path}/favourites"),
@@ -67,69 +69,56 @@ class HashtagModel:
 
     def suggest(self, texts: DataFrame) -> DataFrame:
         """`id`, `rank` and `hashtag` for rows of `id` and `words`."""
-        evidence = texts.select("id", F.explode("words").alias("word")).join(self.associations, "word")
+        words = texts.select("id", F.explode("words").alias("word"))
+        evidence = words.join(self.associations, "word").drop("word")
+        fallback = self.with_favourites(texts).select("id", F.inline("favourites"))
         scores = (
-            self._with_favourites(texts)
-            .unionByName(evidence.drop("word"), allowMissingColumns=True)
+            evidence.unionByName(fallback, allowMissingColumns=True)
+            .repartition("id")
             .groupBy("id", "hashtag")
-            .agg((F.max("share") + F.coalesce(F.sum("weight"), F.lit(0.0))).alias("score"))
+            .agg((F.max("share") + F.zeroifnull(F.sum("weight"))).alias("score"))
         )
-        ranked = top_k(scores, ["id"], [F.round("score", 9).desc(), "hashtag"], SUGGESTIONS)
+        ranked = top_k(scores, ["id"], [F.desc("score"), "hashtag"], SUGGESTIONS)
         return ranked.select("id", "rank", "hashtag")
 
-    def baseline(self, texts: DataFrame) -> DataFrame:
-        """The favourites for every text, whatever its words."""
-        return self._with_favourites(texts).select("id", "hashtag")
+    def with_favourites(self, texts: DataFrame) -> DataFrame:
+        listed = self.favourites.agg(F.collect_list(F.struct("hashtag", "share"))).scalar()
+        return texts.withColumn("favourites", listed)
 
-    def _with_favourites(self, texts: DataFrame) -> DataFrame:
-        favourites = self.favourites.agg(F.collect_list(F.struct("hashtag", "share"))).scalar()
-        return texts.select("id", favourites.alias("all")).select("id", F.inline("all"))
 
-
-def tagged_examples(tweets: DataFrame, lang: str = ENGLISH) -> DataFrame:
-    """Each tagged tweet once: `id`, `received_ms`, its `tags`, and its `words` without them."""
-    tags: Column = F.array_distinct(entity_hashtags(F.col("hashtag_entities")))
+def evaluate(model: HashtagModel, suggestions: DataFrame, documents: DataFrame) -> DataFrame:
+    """The share of documents with one of their tags among the suggestions, or the favourites."""
+    suggested = suggestions.groupBy("id").agg(F.collect_list("hashtag").alias("suggested"))
+    hit, baseline_hit = (
+        F.zeroifnull(F.arrays_overlap("tags", guesses).cast("int"))
+        for guesses in ("suggested", "favourites.hashtag")
+    )
     return (
-        having_text(in_language(first_deliveries(tweets), lang))
-        .where(F.size(tags) > 0)
-        .select(
-            "id",
-            received_ms().alias("received_ms"),
-            tags.alias("tags"),
-            plain_words(F.col("text")).alias("words"),
+        model.with_favourites(documents)
+        .join(suggested, "id", "left")
+        .agg(
+            F.count("*").alias("n_tweets"),
+            F.avg(hit).alias("hit_share"),
+            F.avg(baseline_hit).alias("baseline_hit_share"),
         )
     )
 
 
-def count_hits(suggestions: DataFrame, examples: DataFrame) -> int:
-    """How many examples have one of their own tags among their suggestions."""
-    hits = suggestions.join(examples, "id").where(F.array_contains("tags", F.col("hashtag")))
-    return hits.select("id").distinct().count()
-
-
 def backtest(tweets: DataFrame, path: str, held_out_ms: int = 5 * MINUTE) -> DataFrame:
-    """Train on all but the latest tweets, save the model under `path`, and suggest for the rest.
+    """Train on all but the latest tagged tweets, and suggest hashtags for those.
 
-    The share of hits, and that of always suggesting the favourites, go to `path`/evaluation.
+    The model is saved in `path`/model and loaded from there; its marks go to `path`/evaluation.
     """
     spark = tweets.sparkSession
     latest = tweets.agg(F.max(received_ms())).first()[0] or 0
     held_out = F.col("received_ms") > latest - held_out_ms
-    with cached(tagged_examples(tweets)) as examples:
-        HashtagModel.train(examples.where(~held_out)).save(f"{path}/model")
+    with cached(tweet_documents(tweets).where(F.size("tags") > 0)) as documents:
+        HashtagModel.train(documents.where(~held_out)).save(f"{path}/model")
         model = HashtagModel.load(spark, f"{path}/model")
-        tests = examples.where(held_out)
+        tests = documents.where(held_out)
         suggestions = checkpoint(model.suggest(tests.select("id", "words")))
-        n_tests = tests.count()
-        model_share, baseline_share = (
-            count_hits(guesses, tests) / max(n_tests, 1) for guesses in (suggestions, model.baseline(tests))
-        )
-    spark.range(1, numPartitions=1).select(
-        F.lit(n_tests).cast("bigint").alias("n_tweets"),
-        F.lit(model_share).alias("hit_share"),
-        F.lit(baseline_share).alias("baseline_hit_share"),
-    ).write.parquet(f"{path}/evaluation")
-    console.log.info(
-        "Hits in %d held-out tweets: %.3f, baseline %.3f", n_tests, model_share, baseline_share
-    )
+        evaluate(model, suggestions, tests).write.parquet(f"{path}/evaluation")
+    if console.is_on():
+        line = "Hits in {n_tweets} held-out tweets: {hit_share}, baseline {baseline_hit_share}"
+        console.show(spark.read.parquet(f"{path}/evaluation"), ["n_tweets"], line)
     return suggestions

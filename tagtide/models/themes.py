@@ -2,7 +2,7 @@
 
 A tweet is too short to be about several things, so each gets one theme: the model is a mixture of
 multinomials, fitted by expectation maximisation. Tasks weigh their own tweets with NumPy and Spark
-adds up their counts. Only the model is collected and broadcast, and its size is fixed by the
+adds up their counts. Only the model is collected and sent out again, and its size is fixed by the
 settings: one number for each word of the vocabulary and each theme.
 """
 
@@ -14,12 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tagtide.functions.text import entity_hashtags, plain_words
 from tagtide.operators.ranking import top_k
-from tagtide.operators.tweets import ENGLISH, first_deliveries, having_text, in_language
-from tagtide.session import cached, checkpoint, shuffle_width
+from tagtide.session import materialize, shuffle_width
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -36,29 +33,20 @@ class ThemeSettings:
     smoothing: float = 1.0
 
 
-def theme_documents(tweets: DataFrame, lang: str = ENGLISH) -> DataFrame:
-    """Each tweet once, with its distinct `words` and `tags`."""
-    return having_text(in_language(first_deliveries(tweets), lang)).select(
-        "id",
-        plain_words(F.col("text")).alias("words"),
-        F.array_distinct(entity_hashtags(F.col("hashtag_entities"))).alias("tags"),
-    )
-
-
 def assign_themes(documents: DataFrame, settings: ThemeSettings = ThemeSettings()) -> DataFrame:
-    """Add each document's `theme`, which is null if none of its words is in the vocabulary."""
+    """The `id`, `words`, `tags` and `theme` of each document; no known word means no theme."""
     width = shuffle_width(documents.sparkSession)
-    with cached(documents.repartition(width, "id")) as documents:
-        vocabulary = _vocabulary(documents, settings)
-        seed = F.pmod(F.xxhash64("id"), F.lit(settings.themes)).alias("seed")
-        log_odds = None
-        for _ in range(settings.iterations if len(vocabulary) else 0):
-            counts = _count_words(documents.select("words", seed), vocabulary, log_odds, settings)
-            smoothed = counts + settings.smoothing
-            log_odds = np.log(smoothed / smoothed.sum(axis=0))
-        if log_odds is None:
-            return checkpoint(documents.withColumn("theme", F.lit(None).cast("int")))
-        return checkpoint(_label(documents, vocabulary, log_odds))
+    documents = materialize(documents.select("id", "words", "tags").repartition(width, "id"))
+    vocabulary = _vocabulary(documents, settings)
+    if len(vocabulary) == 0:
+        return documents.withColumn("theme", F.lit(None).cast("int"))
+    encoded = materialize(_encode(documents, vocabulary))
+    seed = F.pmod(F.xxhash64("id"), F.lit(settings.themes)).alias("seed")
+    shape, log_odds = (len(vocabulary), settings.themes), None
+    for _ in range(settings.iterations):
+        counts = _count_words(encoded.select("known", seed), log_odds, shape) + settings.smoothing
+        log_odds = np.log(counts / counts.sum(axis=0))
+    return materialize(_label(encoded, log_odds))
 
 
 def describe_themes(documents: DataFrame, k: int = 8) -> DataFrame:
@@ -67,27 +55,28 @@ def describe_themes(documents: DataFrame, k: int = 8) -> DataFrame:
     n_documents = documents.count()
     described = sizes
     for terms, name in (("words", "words"), ("tags", "hashtags")):
-        leading = _leading_terms(documents, terms, sizes, n_documents, k)
-        described = described.join(leading.toDF("theme", name), "theme", "left").withColumn(
-            name, F.coalesce(name, F.array())
-        )
+        leading = _leading_terms(documents, terms, sizes, n_documents, k).toDF("theme", name)
+        described = described.join(leading, "theme", "left")
+        described = described.withColumn(name, F.coalesce(name, F.array()))
     return described
 
 
 def _leading_terms(
     documents: DataFrame, terms: str, sizes: DataFrame, n_documents: int, k: int
 ) -> DataFrame:
-    """Terms are ranked by their count in the theme times the log of how much that exceeds chance."""
-    counts = documents.select("theme", F.explode(terms).alias("term")).groupBy("theme", "term").count()
+    """Terms rank by their count in a theme, times the log of how far that exceeds chance."""
+    uses = documents.select("theme", F.explode(terms).alias("term"))
     overall = F.sum("count").over(Window.partitionBy("term"))
     lift = (F.col("count") / F.col("n_tweets")) / (overall / n_documents)
     scored = (
-        counts.join(sizes, "theme", "left")
+        uses.groupBy("theme", "term")
+        .count()
+        .join(sizes, "theme", "left")
         .withColumn("score", F.col("count") * F.log(lift))
         .where(F.col("score") > 0)
     )
-    ranked = top_k(scored, ["theme"], [F.desc("score"), "term"], k)
-    return ranked.groupBy("theme").agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"])
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return top_k(scored, ["theme"], [F.desc("score"), "term"], k).groupBy("theme").agg(in_order)
 
 
 def _vocabulary(documents: DataFrame, settings: ThemeSettings) -> pa.Array:
@@ -98,13 +87,25 @@ def _vocabulary(documents: DataFrame, settings: ThemeSettings) -> pa.Array:
     return commonest.toArrow()["word"].combine_chunks()
 
 
-def _scorer(vocabulary: pa.Array, log_odds: np.ndarray | None) -> Callable:
+def _encode(documents: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """Add `known`, the places of a document's words in the vocabulary."""
+
+    def encode(batches: Batches) -> Batches:
+        for batch in batches:
+            places = pc.index_in(batch["words"].flatten(), vocabulary)
+            offsets = pc.subtract(batch["words"].offsets, batch["words"].offsets[0])
+            yield batch.append_column("known", pa.ListArray.from_arrays(offsets, places))
+
+    encoded = documents.mapInArrow(encode, f"{documents.schema.toDDL()}, known array<int>")
+    return encoded.withColumn("known", F.array_compact("known"))
+
+
+def _scorer(log_odds: np.ndarray | None) -> Callable:
     """A function from a batch to its known words, their rows, and each row's score per theme."""
 
     def score(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-        found = pc.index_in(pc.list_flatten(batch["words"]), vocabulary)
-        words = found.drop_null().to_numpy()
-        rows = pc.list_parent_indices(batch["words"]).filter(found.is_valid()).to_numpy()
+        words = batch["known"].flatten().to_numpy().astype(np.intp)
+        rows = pc.list_parent_indices(batch["known"]).to_numpy()
         if log_odds is None:
             return words, rows, None
         scores = [np.bincount(rows, theme[words], batch.num_rows) for theme in log_odds.T]
@@ -114,41 +115,42 @@ def _scorer(vocabulary: pa.Array, log_odds: np.ndarray | None) -> Callable:
 
 
 def _count_words(
-    documents: DataFrame, vocabulary: pa.Array, log_odds: np.ndarray | None, settings: ThemeSettings
+    documents: DataFrame, log_odds: np.ndarray | None, shape: tuple[int, int]
 ) -> np.ndarray:
     """Expected counts per word and theme. Without a model, each document's `seed` is its theme."""
-    score, shape = _scorer(vocabulary, log_odds), (len(vocabulary), settings.themes)
+    score = _scorer(log_odds)
+    n_words, n_themes = shape
+    names = [f"theme_{theme}" for theme in range(n_themes)]
 
     def count(batches: Batches) -> Batches:
-        counts = np.zeros(shape)
+        counts = np.zeros((n_themes, n_words))
         for batch in batches:
             words, rows, scores = score(batch)
             if scores is None:
-                belief = np.eye(shape[1])[batch["seed"].to_numpy()]
+                belief = np.eye(n_themes)[batch["seed"].to_numpy()]
             else:
                 belief = np.exp(scores - scores.max(axis=1, keepdims=True))
-                belief /= belief.sum(axis=1, keepdims=True)
-            for theme in range(shape[1]):
-                counts[:, theme] += np.bincount(words, belief[rows, theme], shape[0])
-        used = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([used, *counts[used].T], names=["word", *names])
-
-    names = [f"theme_{theme}" for theme in range(settings.themes)]
-    partial = documents.mapInArrow(count, "word bigint, " + ", ".join(f"{n} double" for n in names))
+                belief = belief / belief.sum(axis=1, keepdims=True)
+            for theme in range(n_themes):
+                counts[theme] += np.bincount(words, belief[rows, theme], n_words)
+        used = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch([used, *counts[:, used]], names=["word", *names])
+
+    partial = documents.mapInArrow(count, ", ".join(["word long", *(f"{n} double" for n in names)]))
     summed = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     counts = np.zeros(shape)
-    counts[summed["word"].to_numpy()] = np.stack([summed[name].to_numpy() for name in names], axis=1)
+    counts[summed["word"].to_numpy()] = np.column_stack([summed[n].to_numpy() for n in names])
     return counts
 
 
-def _label(documents: DataFrame, vocabulary: pa.Array, log_odds: np.ndarray) -> DataFrame:
-    score = _scorer(vocabulary, log_odds)
+def _label(documents: DataFrame, log_odds: np.ndarray) -> DataFrame:
+    score = _scorer(log_odds)
 
     def label(batches: Batches) -> Batches:
         for batch in batches:
             _, rows, scores = score(batch)
             unknown = np.bincount(rows, minlength=batch.num_rows) == 0
-            theme = pa.array(scores.argmax(axis=1), pa.int32(), mask=unknown)
-            yield batch.append_column("theme", theme)
+            themes = pa.array(scores.argmax(axis=1), pa.int32(), mask=unknown)
+            yield batch.append_column("theme", themes)
 
-    return documents.mapInArrow(label, StructType([*documents.schema, StructField("theme", IntegerType())]))
+    return documents.mapInArrow(label, f"{documents.schema.toDDL()}, theme int").drop("known")

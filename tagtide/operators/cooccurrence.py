@@ -3,47 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.operators.hashtags import hashtag_totals
 from tagtide.operators.ranking import top_k
 from tagtide.operators.tweets import with_entity_hashtag
-from tagtide.session import checkpoint
 
 # How many hashtags of one tweet are paired with the rest of it in one task.
 _TAGS_PER_TASK = 64
 
 
 def tag_sets(tweets: DataFrame) -> DataFrame:
-    """Each sorted set of `tags` that occurs, with the `n_tweets` that have exactly it.
-
-    Retweets and campaigns repeat a set many times; from here on they cost one row.
-    """
-    members = with_entity_hashtag(tweets).select("id", "hashtag").distinct()
-    sets = members.groupBy("id").agg(F.sort_array(F.collect_list("hashtag")).alias("tags"))
-    return sets.groupBy("tags").agg(F.count("*").alias("n_tweets"))
-
-
-def tweets_per_tag(sets: DataFrame) -> DataFrame:
-    members = sets.select(F.explode("tags").alias("hashtag"), "n_tweets")
-    return members.groupBy("hashtag").agg(F.sum("n_tweets").alias("n_tweets"))
+    """The sorted `tags` of each tweet that has any. Copies collapse before the shuffle."""
+    uses = with_entity_hashtag(tweets)
+    return uses.groupBy("id").agg(F.sort_array(F.collect_set("hashtag")).alias("tags"))
 
 
 def pair_counts(sets: DataFrame) -> DataFrame:
     """`hashtag_a` and `hashtag_b` in sort order, and the `n_tweets` that have both.
 
-    Pairs are formed within a tweet only, never among the tweets of a hashtag. A tweet with very
-    many hashtags is cut into tails that different tasks work on, and none is left out.
+    Pairs are formed within a tweet only, never among the tweets of a hashtag. Tweets with the same
+    hashtags, such as retweets, are paired once. A tweet with very many hashtags is cut into tails
+    that different tasks work on, so none is left out and no task forms all its pairs.
     """
     size = F.size("tags")
-    starts = F.sequence(F.lit(1), size - 1, F.lit(_TAGS_PER_TASK))
     tails = (
         sets.where(size > 1)
-        .withColumn("start", F.explode(starts))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(_TAGS_PER_TASK))))
         .groupBy(F.slice("tags", "start", size).alias("tags"))
-        .agg(F.sum("n_tweets").alias("n_tweets"))
+        .agg(F.count("*").alias("n_tweets"))
     )
-    heads = tails.select("*", F.posexplode(F.slice("tags", 1, _TAGS_PER_TASK)).alias("place", "hashtag_a"))
-    partners = F.explode(F.slice("tags", F.col("place") + 2, size))
+    heads = F.posexplode(F.slice("tags", 1, _TAGS_PER_TASK)).alias("place", "hashtag_a")
     return (
-        heads.withColumn("hashtag_b", partners)
+        tails.select("*", heads)
+        .withColumn("hashtag_b", F.explode(F.slice("tags", F.col("place") + 2, size)))
         .groupBy("hashtag_a", "hashtag_b")
         .agg(F.sum("n_tweets").alias("n_tweets"))
     )
@@ -51,14 +42,14 @@ def pair_counts(sets: DataFrame) -> DataFrame:
 
 def links(sets: DataFrame, min_tweets: int = 1) -> DataFrame:
     """The network of joint use, as undirected edges `a`, `b` and `weight`."""
-    pairs = pair_counts(sets).where(F.col("n_tweets") >= min_tweets)
-    return pairs.toDF("a", "b", "weight")
+    return pair_counts(sets).where(F.col("n_tweets") >= min_tweets).toDF("a", "b", "weight")
 
 
 def related_hashtags(tweets: DataFrame, k: int = 5, min_tweets: int = 2) -> DataFrame:
     """For each hashtag the `k` most similar others, by Jaccard similarity of their tweets."""
-    sets = checkpoint(tag_sets(tweets))
-    sizes = tweets_per_tag(sets).where(F.col("n_tweets") >= min_tweets)
+    sets = tag_sets(tweets)
+    members = sets.select(F.explode("tags").alias("hashtag"))
+    sizes = hashtag_totals(members).where(F.col("n") >= min_tweets)
     either = F.col("n_a") + F.col("n_b") - F.col("weight")
     both_ways = F.array(
         F.struct(F.col("a").alias("hashtag"), F.col("b").alias("related")),

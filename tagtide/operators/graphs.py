@@ -6,7 +6,7 @@ Loops write their state to the shared folder and survive the loss of executors.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.ranking import first_of
@@ -118,7 +118,7 @@ def communities(edges: DataFrame, sweeps: Sequence[int] = (6, 4, 2)) -> DataFram
             arcs, members = _contract(arcs, members)
         for sweep in range(n_sweeps):
             members = materialize(_move(arcs, members, total, sweep))
-        renamed = members.select(F.col("node").alias("community"), F.col("community").alias("merged"))
+        renamed = members.select("node", "community").toDF("community", "merged")
         membership = membership.join(renamed, "community").select(
             "node", "strength", F.col("merged").alias("community")
         )
@@ -135,7 +135,7 @@ def _move(arcs: DataFrame, members: DataFrame, total: float, sweep: int) -> Data
     stays = F.col("community") == F.col("home")
     if sweep == 0:
         # All nodes are alone. They may all move, but only towards a stronger one.
-        may_move = F.struct(volume, "community") > F.struct(strength.alias("volume"), node.alias("community"))
+        may_move = (volume > strength) | ((volume == strength) & (F.col("community") < node))
     else:
         may_move = F.pmod(F.xxhash64(node, F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
     pulls = (
@@ -146,7 +146,7 @@ def _move(arcs: DataFrame, members: DataFrame, total: float, sweep: int) -> Data
         .agg(F.sum("weight").alias("weight"))
     )
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-    others: Column = F.when(stays, volume - strength).otherwise(volume)
+    others = F.when(stays, volume - strength).otherwise(volume)
     options = (
         pulls.join(members.withColumnRenamed("community", "home"), "node")
         .join(volumes, "community")

@@ -54,13 +54,12 @@ def token_entity_gap(tweets: DataFrame) -> DataFrame:
     def times_in(tags: str) -> Column:
         return F.size(tags) - F.size(F.array_remove(tags, F.col("hashtag")))
 
+    tokens = F.transform(token_hashtags(F.col("text")), lambda tag: F.substr(tag, F.lit(2)))
+    entities = entity_hashtags(F.col("hashtag_entities"))
     per_tweet = (
-        tweets.select(
-            F.transform(token_hashtags(F.col("text")), lambda tag: F.substr(tag, F.lit(2))).alias("tokens"),
-            entity_hashtags(F.col("hashtag_entities")).alias("entities"),
-        )
+        tweets.select(tokens.alias("tokens"), entities.alias("entities"))
         .withColumn("hashtag", F.explode(F.array_union("tokens", "entities")))
-        .select("hashtag", times_in("tokens").alias("n_token"), times_in("entities").alias("n_entity"))
+        .withColumns({"n_token": times_in("tokens"), "n_entity": times_in("entities")})
     )
     return per_tweet.groupBy("hashtag").agg(
         F.sum("n_token").alias("n_token"),

@@ -94,7 +94,7 @@ def running_longest(lengths: DataFrame, width: int = SECOND, start: int = 0) ->
     marks = (
         accumulate(batches, "batch_ms", {"before": (F.max, "best")}, step=width, inclusive=False)
         .withColumn("before", F.greatest("before", F.lit(start)))
-        .select("batch_ms", "before", F.filter("steps", lambda s: s["best"] > F.col("before")).alias("steps"))
+        .withColumn("steps", F.filter("steps", lambda step: step["best"] > F.col("before")))
     )
     reached = F.filter("steps", lambda step: step["since"] <= position)["best"]
     return lengths.join(broadcast_if_few(marks, batches.count()), "batch_ms").select(
@@ -117,7 +117,8 @@ def length_breakdown(tweets: DataFrame) -> DataFrame:
         .groupBy("lang", period_start(received_ms(), MINUTE).alias("minute_ms"))
         .agg(*length_totals(), F.min("text_length").alias("shortest"))
     )
-    level = F.when(F.grouping_id() == 0, "minute").when(F.grouping_id() == 1, "lang").otherwise("all")
+    rolled_up = F.grouping_id()
+    level = F.when(rolled_up == 0, "minute").when(rolled_up == 1, "lang").otherwise("all")
     return (
         cells.rollup("lang", "minute_ms")
         .agg(level.alias("level"), *merge_totals(), F.min("shortest").alias("shortest"))

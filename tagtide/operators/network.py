@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.cooccurrence import links, tag_sets, tweets_per_tag
+from tagtide.operators.cooccurrence import links, tag_sets
 from tagtide.operators.graphs import communities, connected_components, page_rank
-from tagtide.session import checkpoint
+from tagtide.operators.tweets import with_entity_hashtag
 
 
 def hashtag_circles(tweets: DataFrame, min_tweets: int = 2) -> DataFrame:
     """Every hashtag's `circle`: all that chains of repeated joint use connect it to."""
-    sets = checkpoint(tag_sets(tweets))
-    components = connected_components(links(sets, min_tweets)).toDF("hashtag", "circle")
-    members = (
-        tweets_per_tag(sets)
-        .join(components, "hashtag", "left")
-        .select("hashtag", F.coalesce("circle", "hashtag").alias("circle"))
+    components = connected_components(links(tag_sets(tweets), min_tweets)).toDF("hashtag", "circle")
+    linked = _with_size(components, "circle")
+    hashtags = with_entity_hashtag(tweets).select("hashtag").distinct()
+    return hashtags.join(linked, "hashtag", "left").select(
+        "hashtag",
+        F.coalesce("circle", "hashtag").alias("circle"),
+        F.coalesce("circle_size", F.lit(1)).alias("circle_size"),
     )
-    return _with_size(members, "circle")
 
 
 def hashtag_centrality(tweets: DataFrame, iterations: int = 20) -> DataFrame:
@@ -27,8 +27,8 @@ def hashtag_centrality(tweets: DataFrame, iterations: int = 20) -> DataFrame:
 
 def hashtag_communities(tweets: DataFrame) -> DataFrame:
     """The `community` of every hashtag that has been used with another."""
-    members = communities(links(tag_sets(tweets))).withColumnRenamed("node", "hashtag")
-    return _with_size(members, "community")
+    found = communities(links(tag_sets(tweets))).withColumnRenamed("node", "hashtag")
+    return _with_size(found, "community")
 
 
 def _with_size(members: DataFrame, group: str) -> DataFrame:

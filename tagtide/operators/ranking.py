@@ -30,19 +30,21 @@ def most_frequent(counts: DataFrame, by: Sequence[str], item: str, k: int) -> Da
     return top_k(counts, by, [F.desc("n"), item], k)
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_rows(rows: DataFrame, by: Sequence[str], order: Order | None, name: str) -> DataFrame:
     """Number all rows of every group from 0. Meant for a few groups of any size, or for none.
 
-    A range sort cuts the rows into slices. Each slice numbers its own rows and is then shifted by
-    the size of the slices before it. The shifts are one row per slice and group, so their number
-    is bounded by the task count plus the group count, and they can be broadcast.
+    A range sort cuts the rows into slices; without an `order`, their present partitions serve and
+    nothing is shuffled. Each slice numbers its own rows and is then shifted by the size of the
+    slices before it. There is at most one shift per task and group, so they can be broadcast.
     """
-    sliced = checkpoint(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*by, *order, "_origin")
-        .drop("_origin")
-        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
+    if order is None:
+        grouped = rows.sortWithinPartitions(*by)
+    else:
+        # Sorting by origin as well lets a run of equal rows be cut between slices.
+        origin = rows.withColumn("_origin", F.spark_partition_id())
+        grouped = origin.orderBy(*by, *order, "_origin").drop("_origin")
+    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    sliced = checkpoint(grouped.withColumns(places))
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         sliced.groupBy(*by, "_slice")

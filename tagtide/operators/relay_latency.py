@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from tagtide.functions.time import period_start
 
 
-def latency_pairs(sightings: DataFrame, within_ms: int) -> DataFrame:
-    """Pairs of one id at most `within_ms` apart, of which at least one side `is_new`.
+def latency_pairs(new: DataFrame, earlier: DataFrame, within_ms: int) -> DataFrame:
+    """Pairs of sightings of one id at most `within_ms` apart, at least one of them `new`.
 
     A sighting has `id` and `seen_ms`, and a `partition_no` and `record_offset` if it was in the
     topic. The join key includes a period of time, so an id that keeps coming back is compared
     only with its neighbours in time.
     """
+    sightings = new.withColumn("is_new", F.lit(True)).unionByName(
+        earlier.withColumn("is_new", F.lit(False))
+    )
     width = 2 * within_ms + 1
     seen = F.col("seen_ms")
     periods = F.array(period_start(seen - within_ms, width), period_start(seen + within_ms, width))

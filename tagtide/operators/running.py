@@ -1,8 +1,8 @@
 """Running aggregates over long sequences, computed block by block."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagtide.functions.time import period_start
@@ -30,13 +30,13 @@ def accumulate(
     One window over a whole group would run in a single task. Here every block of positions is a
     window of its own, led by an extra row that sums up all earlier blocks. `rows` is read twice.
     """
-    inputs = {f"_{name}": F.col(column) for name, (_, column) in folds.items()}
+    inputs = {f"_of_{name}": F.col(column) for name, (_, column) in folds.items()}
     block = period_start(F.col(position), step * BLOCK_POSITIONS)
     blocked = rows.withColumns({**inputs, "_block": block})
 
-    def folded(window=None, prefix="_"):
+    def folded(window: WindowSpec | None = None, prefix: str = "_of_") -> Iterator[Column]:
         for name, (fold, _) in folds.items():
-            value = fold(f"_{name}")
+            value = fold(f"_of_{name}")
             yield (value if window is None else value.over(window)).alias(prefix + name)
 
     in_order = Window.partitionBy(*by).orderBy("_block")
@@ -44,8 +44,8 @@ def accumulate(
     leaders = (
         blocked.groupBy(*by, "_block")
         .agg(*folded())
-        .select(*by, "_block", *folded(earlier), F.row_number().over(in_order).alias("_number"))
-        .where(F.col("_number") > 1)
+        .select(*by, "_block", *folded(earlier), F.lag("_block").over(in_order).alias("_after"))
+        .where(F.col("_after").isNotNull())
     )
     so_far = (
         Window.partitionBy(*by, "_block")

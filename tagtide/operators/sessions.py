@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tagtide.functions.time import period_start
 
 
-def merge_stretches(stretches: DataFrame, key: str, gap_ms: int, totals: Sequence[str]) -> DataFrame:
+def merge_stretches(
+    stretches: DataFrame, key: str, gap_ms: int, totals: Sequence[str]
+) -> DataFrame:
     """Reduce events, or stretches of them, to one row per key and period of the gap's length.
 
     Rows have `first_ms`, `last_ms` and the columns in `totals`. Events of one such period always

@@ -59,8 +59,9 @@ def count_panes(rows: DataFrame, time_ms: Column, keys: Sequence[str], slide: in
 
 def into_windows(panes: DataFrame, window: Sliding, span: Span = ALL_TIME) -> DataFrame:
     """A copy of every pane for each window that holds it. Fit for few keys or short windows."""
-    ends = _series(F.col("batch_ms"), F.col("batch_ms") + window.reach, window.slide)
-    return panes.withColumn("window_end_ms", ends).where(span.holds("window_end_ms"))
+    first, last = _windows_of_pane(window, span)
+    ends = _series(first, last, window.slide)
+    return panes.where(first <= last).withColumn("window_end_ms", ends)
 
 
 def sliding_counts(
@@ -77,7 +78,8 @@ def sliding_counts_with_zeros(
 ) -> DataFrame:
     """An unbroken series per key, from its first window to the last window of any key."""
     newest = panes.agg(F.max("batch_ms")).first()[0]
-    span = Span(span.after, span.after if newest is None else min(span.until, newest + window.reach))
+    if newest is not None:
+        span = Span(span.after, min(span.until, newest + window.reach))
     first_end, last_end = window.ends(span)
     block = window.slide * _WINDOWS_PER_BLOCK
     openings = (
@@ -108,7 +110,7 @@ def sliding_top_k(
     are counted window by window. `panes` is read more than once.
     """
     keys = [*by, item]
-    if window.panes <= _BLOCKS_PER_WINDOW:
+    if min(window.length, span.until - span.after) <= _BLOCKS_PER_WINDOW * window.slide:
         counts = into_windows(panes, window, span).groupBy("window_end_ms", *keys)
         return most_frequent(counts.agg(F.sum("n").alias("n")), [*by, "window_end_ms"], item, k)
 
@@ -126,25 +128,30 @@ def sliding_top_k(
         F.col("most") >= F.coalesce("bar", F.lit(0))
     )
     changes = _changes(pieces.join(contenders, ["block", *keys], "left_semi"), keys, window)
-    counts = _expand(_levels(changes, keys, window, span, block).where(F.col("n") > 0), keys, window)
-    return most_frequent(counts, [*by, "window_end_ms"], item, k)
+    levels = _levels(changes, keys, window, span, block).where(F.col("n") > 0)
+    return most_frequent(_expand(levels, keys, window), [*by, "window_end_ms"], item, k)
 
 
 def _series(first: Column, last: Column, step: int) -> Column:
     return F.explode(F.sequence(first, last, F.lit(step).cast("bigint")))
 
 
+def _windows_of_pane(window: Sliding, span: Span) -> tuple[Column, Column]:
+    """The first and the last window in the span that hold a row's pane."""
+    first_end, last_end = window.ends(span)
+    return F.greatest("batch_ms", first_end), F.least(F.col("batch_ms") + window.reach, last_end)
+
+
 def _block_ends(window: Sliding, span: Span, block: int) -> tuple[Column, Column]:
     """The first and the last window of a row's block that lie in the span."""
     first_end, last_end = window.ends(span)
-    return F.greatest("block", first_end), F.least(F.col("block") + (block - window.slide), last_end)
+    block_last = F.col("block") + (block - window.slide)
+    return F.greatest("block", first_end), F.least(block_last, last_end)
 
 
 def _pieces(panes: DataFrame, window: Sliding, span: Span, block: int) -> DataFrame:
     """Every pane once per block of windows it adds to, from window `first` to window `last`."""
-    first_end, last_end = window.ends(span)
-    first = F.greatest("batch_ms", first_end)
-    last = F.least(F.col("batch_ms") + window.reach, last_end)
+    first, last = _windows_of_pane(window, span)
     block_first, block_last = _block_ends(window, span, block)
     return (
         panes.where(first <= last)

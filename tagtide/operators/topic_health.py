@@ -44,7 +44,8 @@ def offset_audit(records: DataFrame) -> DataFrame:
 
 def throughput(records: DataFrame) -> DataFrame:
     """Per topic and minute: records, bytes, keys, and the share of the busiest partition."""
-    size = sum(F.coalesce(F.octet_length(part), F.lit(0)) for part in ("record_key", "record_value"))
+    size = F.zeroifnull(F.octet_length("record_key")) + F.zeroifnull(F.octet_length("record_value"))
+    busiest_first = F.struct(-F.col("n"), "partition_no")
     minutes = records.withColumn("minute_ms", period_start(record_ms(), MINUTE))
     load = (
         minutes.groupBy("topic", "minute_ms", "partition_no")
@@ -53,7 +54,7 @@ def throughput(records: DataFrame) -> DataFrame:
         .agg(
             F.sum("n").alias("n_records"),
             F.sum("n_bytes").alias("n_bytes"),
-            F.min_by("partition_no", F.struct(-F.col("n"), "partition_no")).alias("busiest_partition"),
+            F.min_by("partition_no", busiest_first).alias("busiest_partition"),
             (F.max("n") / F.sum("n")).alias("busiest_share"),
         )
     )

@@ -23,9 +23,9 @@ def trending_hashtags(
 
 def trending_spells(lists: DataFrame, slide: int) -> DataFrame:
     """The unbroken runs of windows in which a hashtag stayed on the top list."""
-    stays = lists.withColumns({"first_ms": F.col("window_end_ms"), "last_ms": F.col("window_end_ms")})
+    end = F.col("window_end_ms")
     spells = sessions(
-        stays,
+        lists.withColumns({"first_ms": end, "last_ms": end}),
         "hashtag",
         slide,
         F.count("*").alias("n_windows"),
@@ -38,8 +38,8 @@ def trending_spells(lists: DataFrame, slide: int) -> DataFrame:
 def riding_a_trend(uses: DataFrame, window: Sliding, k: int, span: Span = ALL_TIME) -> DataFrame:
     """The deliveries in the span that use a trending hashtag, each with its best ranked one.
 
-    `uses` counts in `n` the uses per `id`, `received_ms`, `batch_ms` and `hashtag`. Trending is
-    judged by the window that ended when the tweet's own batch began.
+    `uses` counts in `n` the uses per `id`, `received_ms`, `batch_ms` and `hashtag`. What counts is
+    the window that ended when the tweet's own batch began.
     """
     panes = uses.groupBy("batch_ms", "hashtag").agg(F.sum("n").alias("n"))
     just_before = Span(span.after - window.slide, span.until - window.slide)
@@ -55,7 +55,8 @@ def surges(
     panes: DataFrame, width: int = MINUTE, history: int = 5, factor: int = 3, minimum: int = 5
 ) -> DataFrame:
     """The periods in which a hashtag has `factor` times its average of the `history` before."""
-    before = Window.partitionBy("hashtag").orderBy("batch_ms").rangeBetween(-history * width, -width)
+    in_time = Window.partitionBy("hashtag").orderBy("batch_ms")
+    before = in_time.rangeBetween(-history * width, -width)
     return (
         panes.groupBy("batch_ms", "hashtag")
         .agg(F.sum("n").alias("n"))
@@ -85,7 +86,7 @@ def cumulative_top_k(panes: DataFrame, k: int, width: int, span: Span = ALL_TIME
         F.sum("n").over(in_time).alias("n"),
         F.lead("batch_ms").over(in_time).alias("changed_ms"),
     )
-    changes = refreshes.select(F.col("batch_ms").alias("changed_ms"), F.col("number").alias("changed"))
+    changes = refreshes.select("batch_ms", "number").toDF("changed_ms", "changed")
     valid_until = F.coalesce(F.col("changed") - 1, F.lit(refreshes.count()))
     carried = (
         most_frequent(totals, ["batch_ms"], "hashtag", k)

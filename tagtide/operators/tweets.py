@@ -61,9 +61,8 @@ def with_entity_hashtag(tweets: DataFrame, keep_untagged: bool = False) -> DataF
 
 def relay_messages(tweets: DataFrame) -> DataFrame:
     """A message for each tweet with a text: one line of JSON, keyed by the time it was written."""
-    payload = encode_payload(
-        F.col("id"), entity_hashtags(F.col("hashtag_entities")), single_line(F.col("text")), created_ms()
-    )
+    hashtags = entity_hashtags(F.col("hashtag_entities"))
+    payload = encode_payload(F.col("id"), hashtags, single_line(F.col("text")), created_ms())
     return having_text(tweets).select(
         F.col("id").alias("message_id"),
         created_ms().cast("string").alias("message_key"),

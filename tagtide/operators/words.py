@@ -1,4 +1,4 @@
-"""Word counts and what can be read from them. Words are cut at spaces and keep their punctuation."""
+"""Word counts and what they tell. Words are cut at spaces and keep their punctuation."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

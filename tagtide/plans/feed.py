@@ -59,7 +59,8 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second in which each tweet arrived."""
-    return tweets.with_batch(_tweets(spark, data_dir), SECOND).select("id", "received_ms", "batch_ms")
+    batched = tweets.with_batch(_tweets(spark, data_dir), SECOND)
+    return batched.select("id", "received_ms", "batch_ms")
 
 
 def skip_empty_batches(spark: SparkSession, data_dir: str) -> DataFrame:

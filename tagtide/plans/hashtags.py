@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.models.documents import tweet_documents
 from tagtide.models.suggestions import backtest
-from tagtide.models.themes import assign_themes, describe_themes, theme_documents
+from tagtide.models.themes import assign_themes, describe_themes
 from tagtide.operators import cooccurrence, hashtags, network
 from tagtide.session import scratch_folder
 from tagtide.sources.recordings import read_table, stream_table
@@ -86,4 +87,4 @@ def hashtag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of English tweets, each with its size and its leading words and hashtags."""
-    return describe_themes(assign_themes(theme_documents(read_table(spark, data_dir, "tweets"))))
+    return describe_themes(assign_themes(tweet_documents(read_table(spark, data_dir, "tweets"))))

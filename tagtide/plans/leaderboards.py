@@ -45,13 +45,14 @@ def relay_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the feed into an empty topic, and build the board from that topic alone."""
     folder = scratch_folder(spark)
     broker = FolderBroker(spark, f"{folder}/broker")
-    RelayJob(spark, f"{folder}/relay", broker=broker).replay(stream_table(spark, data_dir, "tweets"))
+    relay = RelayJob(spark, f"{folder}/relay", broker=broker)
+    relay.replay(stream_table(spark, data_dir, "tweets"))
     return LeaderboardJob(spark, f"{folder}/board").replay(broker.subscribe([TWEET_TOPIC])).board()
 
 
 def leaderboard_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board's top twenty at the end of every minute."""
-    job = SnapshotJob(spark, scratch_folder(spark))
+    job = SnapshotJob(spark, scratch_folder(spark), delay_ms=None)
     return job.replay(stream_topic(spark, data_dir, TWEET_TOPIC)).snapshots.read()
 
 

@@ -68,7 +68,7 @@ def longest_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every second, the average and the greatest length of the last 30 seconds."""
-    job = SlidingLengthJob(spark, scratch_folder(spark))
+    job = SlidingLengthJob(spark, scratch_folder(spark), delay_ms=None)
     return job.replay(stream_table(spark, data_dir, "tweets")).report.read()
 
 

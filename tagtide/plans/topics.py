@@ -3,27 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.batch import publish_messages
 from tagtide.operators import feed_health, topic_health
 from tagtide.operators.decoding import decode_messages, decode_payloads, topic_tweets
 from tagtide.operators.tweets import ENGLISH, relay_messages
 from tagtide.session import scratch_folder
-from tagtide.sources.recordings import read_table, read_topic, stream_table, stream_topic
+from tagtide.sources.recordings import (
+    read_table,
+    read_topic,
+    stream_table,
+    stream_topic,
+    table_path,
+)
 from tagtide.streaming.ingest import PayloadRepairJob, TopicTweetIngestJob
 from tagtide.streaming.relay import ConsumeJob, LatencyJob, RelayJob
 from tagtide.topics.broker import MESSAGE_TOPIC, TWEET_TOPIC
 from tagtide.topics.folder import FolderBroker
-from tagtide.topics.publishing import delivery_report, publish_table
 
 _PAYLOAD = ("id", "hashtags", "text", "timestamp_ms")
 _PLACE = ("partition_no", "record_offset")
 
 
-def _relayed(spark: SparkSession, data_dir: str, tagged_lang: str | None) -> FolderBroker:
+def _relay(spark: SparkSession, data_dir: str, tagged_lang: str | None = None) -> RelayJob:
     folder = scratch_folder(spark)
     broker = FolderBroker(spark, f"{folder}/broker")
     job = RelayJob(spark, f"{folder}/job", broker=broker, tagged_lang=tagged_lang)
-    job.replay(stream_table(spark, data_dir, "tweets"))
-    return broker
+    return job.replay(stream_table(spark, data_dir, "tweets"))
 
 
 def epoch_millis_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +38,8 @@ def epoch_millis_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_tweet_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON as which each tweet is relayed."""
-    return relay_messages(read_table(spark, data_dir, "tweets")).select("message_id", "message_value")
+    messages = relay_messages(read_table(spark, data_dir, "tweets"))
+    return messages.select("message_id", "message_value")
 
 
 def project_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +62,7 @@ def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the keyed messages to an empty topic, and report where each landed."""
     broker = FolderBroker(spark, scratch_folder(spark))
-    publish_table(broker, read_table(spark, data_dir, "keyed_messages"))
-    return delivery_report(broker, MESSAGE_TOPIC)
+    return publish_messages(spark, table_path(data_dir, "keyed_messages"), broker)
 
 
 def message_consume_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +74,8 @@ def message_consume_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the feed to an empty topic, and report each record and where it landed."""
-    return delivery_report(_relayed(spark, data_dir, None), TWEET_TOPIC).select(
+    report = _relay(spark, data_dir).report()
+    return report.select(
         F.col("message_id").alias("id"),
         F.col("message_key").alias("record_key"),
         F.col("message_value").alias("record_value"),
@@ -79,7 +85,8 @@ def tweet_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_english_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the English tweets that have a hashtag, and decode them from the topic."""
-    return decode_payloads(_relayed(spark, data_dir, ENGLISH).read(TWEET_TOPIC)).select(*_PAYLOAD)
+    records = _relay(spark, data_dir, ENGLISH).broker.read(TWEET_TOPIC)
+    return decode_payloads(records).select(*_PAYLOAD)
 
 
 def topic_tweet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from tagtide.functions.time import MINUTE
 from tagtide.operators import words
 from tagtide.operators.tweets import ENGLISH, in_language
-from tagtide.session import checkpoint, scratch_folder
-from tagtide.sinks import console
+from tagtide.session import scratch_folder
 from tagtide.sources.recordings import read_table, stream_table
-from tagtide.sources.text_files import read_lines
 from tagtide.streaming.capture import TextDumpJob
 from tagtide.streaming.trending import TrendingWordsJob
 
@@ -29,13 +27,6 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_count(read_table(spark, data_dir, "book_lines"))
 
 
-def count_text_files(spark: SparkSession, text_dir: str, shown: int = 20) -> DataFrame:
-    """Count the words in a folder of plain text files, and show the first entries."""
-    counts = checkpoint(words.word_count(read_lines(spark, text_dir)))
-    console.show(words.first_words(counts, shown), ["word"], "{shown}")
-    return counts
-
-
 def word_count_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty entries of the word count that sort first."""
     return words.first_words(word_count(spark, data_dir))
@@ -59,7 +50,7 @@ def archive_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most used words in the English tweets of each minute."""
-    job = TrendingWordsJob(spark, scratch_folder(spark))
+    job = TrendingWordsJob(spark, scratch_folder(spark), delay_ms=None)
     lists = job.replay(stream_table(spark, data_dir, "tweets")).lists.read()
     return lists.select((F.col("window_end_ms") - MINUTE).alias("minute_ms"), "word", "n", "rank")
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs. Nothing in the library infers a schema."""
+"""The declared schemas of the inputs; none is inferred from the data."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ TEXT_LINES = "line_id bigint, file_name string, line string"
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema).fields
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:

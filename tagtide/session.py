@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,23 +11,28 @@ from pyspark.sql import functions as F
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_ROWS = 200_000
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Stream jobs build a plan and may take a checkpoint at every delivery.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
-def build_session(name: str = "tagtide", cores: int | None = None) -> SparkSession:
+
+def build_session(
+    name: str = "tagtide", cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for the jobs: on `cores` local cores, or wherever spark-submit puts it."""
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
+    builder = SparkSession.builder.appName(name).config(map=_SETTINGS)
     if cores is not None:
         builder = (
             builder.master(f"local[{cores}]")
-            .config("spark.sql.shuffle.partitions", str(cores))
-            .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
+            .config("spark.sql.shuffle.partitions", cores)
+            .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
         )
-    return builder.getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -87,5 +92,5 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number allows; otherwise they are shuffled."""
+    """Mark narrow rows for broadcast if they were counted and are few; else they are shuffled."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows

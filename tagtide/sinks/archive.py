@@ -4,21 +4,22 @@ Each text is written as it is, followed by a line feed. A text with line breaks
 back as several lines.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.time import MINUTE, period_start
+from tagtide.functions.time import EARLIEST, MINUTE, period_start
 from tagtide.schemas import no_rows
 from tagtide.session import cached, shuffle_width
 from tagtide.sinks.folders import Folder
 from tagtide.sinks.tables import DELIVERY
 
 _COMPACTION = "compaction="
-_MANIFEST = "_manifest/periods"
+_MANIFEST = "_manifest/folders"
+_MANIFEST_SCHEMA = "delivery bigint, batch_ms bigint, period_ms bigint, n_lines bigint"
 
 
 def spread_over_files(texts: DataFrame, folder_column: str) -> DataFrame:
-    """Give each task a range of folders, so that there are few files and large folders are shared."""
+    """Give each task a range of folders: files are few, and a large folder has several writers."""
     return (
         texts.withColumn("origin", F.spark_partition_id())
         .repartitionByRange(shuffle_width(texts.sparkSession), folder_column, "origin")
@@ -82,61 +83,70 @@ class TextArchive:
 
         The newest period may still be growing and is left alone unless `include_newest` is set.
         The merged files are read back and counted first. Publishing them and retiring the old
-        folders is then one rename, so an interrupted run changes nothing. Retired folders are no
-        longer read; deleting them is left to the storage's retention rules.
+        folders is then one rename, so an interrupted run changes nothing.
         """
-        live = self._live_lines().withColumn("period_ms", period_start(F.col("batch_ms") - 1, period))
-        folders = live.groupBy("delivery", "batch_ms", "period_ms").agg(F.count("*").alias("n_lines"))
-        with cached(folders):
-            last_delivery, newest = folders.agg(F.max("delivery"), F.max("period_ms")).first()
-            if newest is None:
+        period_ms = period_start(F.col("batch_ms") - 1, period)
+        live = self._live_lines().withColumn("period_ms", period_ms)
+        sizes = live.groupBy("delivery", "batch_ms", "period_ms").agg(F.count("*").alias("n_lines"))
+        with cached(sizes):
+            newest = F.max("batch_ms" if include_newest else "period_ms")
+            last_delivery, oldest, until = sizes.agg(
+                F.max("delivery"), F.min("batch_ms"), F.greatest(newest, F.lit(self._retired()[1]))
+            ).first()
+            if oldest is None or oldest > until:
                 return
-            due = F.col("period_ms") <= (newest if include_newest else newest - period)
-            last_batch = folders.where(due).agg(F.max("batch_ms")).first()[0]
-            if last_batch is None:
-                return
-            expected = folders.where(due).groupBy("period_ms").agg(
-                F.count_distinct("batch_ms").alias("n_batches"), F.sum("n_lines").alias("n_lines")
-            )
+            due = F.col("batch_ms") <= until
             number = len(self.compacted.numbered(_COMPACTION))
             with self.compacted.publishing(f"{_COMPACTION}{number}") as staged:
                 merged = live.where(due).select("period_ms", "line").hint("rebalance", "period_ms")
                 merged.write.partitionBy("period_ms").text(staged.path)
-                expected.write.parquet((staged / _MANIFEST).path)
-                _check_line_counts(expected, read_text_folders(staged, "period_ms"))
-                staged.write_note({"last_delivery": last_delivery, "last_batch_ms": last_batch})
+                _check_line_counts(sizes.where(due), read_text_folders(staged, "period_ms"))
+                sizes.where(due).write.parquet((staged / _MANIFEST).path)
+                staged.write_note({"last_delivery": last_delivery, "last_batch_ms": until})
 
     def compacted_sizes(self) -> DataFrame:
         """Per compacted period: the `n_batches` merged into it, and its `n_lines` and `n_bytes`."""
-        paths = [(folder / _MANIFEST).path for folder in self._compactions()]
-        schema, spark = "period_ms bigint, n_batches bigint", self.compacted.spark
-        manifest = spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
-        found = self.compacted_lines().groupBy("period_ms").agg(
-            F.count("*").alias("n_lines"), F.sum(F.octet_length("line")).alias("n_bytes")
-        )
-        merged = manifest.groupBy("period_ms").agg(F.sum("n_batches").alias("n_batches"))
-        return merged.join(found, "period_ms")
+        batches = F.count_distinct("batch_ms").alias("n_batches")
+        sizes = [F.count("*").alias("n_lines"), F.sum(F.octet_length("line")).alias("n_bytes")]
+        merged = self._manifest().groupBy("period_ms").agg(batches)
+        return merged.join(self.compacted_lines().groupBy("period_ms").agg(*sizes), "period_ms")
+
+    def retired_folders(self) -> DataFrame:
+        """The `path` of each folder that is no longer read, and that its owner may delete."""
+        below = F.format_string(f"/{DELIVERY}%d/batch_ms=%d", "delivery", "batch_ms")
+        return self._manifest().select(F.concat(F.lit(self.batches.path), below).alias("path"))
 
     def _compactions(self) -> list[Folder]:
         return [self.compacted / f"{_COMPACTION}{n}" for n in self.compacted.numbered(_COMPACTION)]
 
-    def _live_lines(self) -> DataFrame:
-        return read_text_folders(self.batches, "delivery", "batch_ms").where(~self._is_retired())
+    def _manifest(self) -> DataFrame:
+        spark = self.compacted.spark
+        paths = [(folder / _MANIFEST).path for folder in self._compactions()]
+        if not paths:
+            return no_rows(spark, _MANIFEST_SCHEMA)
+        return spark.read.schema(_MANIFEST_SCHEMA).parquet(*paths)
+
+    def _retired(self) -> tuple[int, int]:
+        """The delivery and the batch up to which, both at once, folders are retired."""
+        numbers = self.compacted.numbered(_COMPACTION)
+        if not numbers:
+            return -1, EARLIEST
+        note = (self.compacted / f"{_COMPACTION}{numbers[-1]}").read_note()
+        return note["last_delivery"], note["last_batch_ms"]
 
-    def _is_retired(self) -> Column:
-        retired = F.lit(False)
-        for note in (folder.read_note() for folder in self._compactions()):
-            retired |= (F.col("delivery") <= note["last_delivery"]) & (
-                F.col("batch_ms") <= note["last_batch_ms"]
-            )
-        return retired
+    def _live_lines(self) -> DataFrame:
+        last_delivery, last_batch = self._retired()
+        lines = read_text_folders(self.batches, "delivery", "batch_ms")
+        return lines.where((F.col("delivery") > last_delivery) | (F.col("batch_ms") > last_batch))
 
 
-def _check_line_counts(expected: DataFrame, written: DataFrame) -> None:
-    found = written.groupBy("period_ms").agg(F.count("*").alias("n_found"))
-    differing = expected.join(found, "period_ms", "full").where(
-        ~F.col("n_lines").eqNullSafe(F.col("n_found"))
+def _check_line_counts(folders: DataFrame, written: DataFrame) -> None:
+    surplus = (
+        written.select("period_ms", F.lit(1).alias("n"))
+        .union(folders.select("period_ms", -F.col("n_lines")))
+        .groupBy("period_ms")
+        .agg(F.sum("n").alias("surplus"))
     )
-    example = differing.first()
+    example = surplus.where(F.col("surplus") != 0).first()
     if example is not None:
         raise RuntimeError(f"compaction would change the number of lines: {example}")

@@ -1,8 +1,9 @@
 """Folders on any file system that Spark can reach, published whole or not at all."""
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -19,7 +20,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -38,8 +39,11 @@ class Folder:
         """The numbers of the subfolders named `prefix` and a number, in ascending order."""
         if not self.exists():
             return []
-        names = [status.getPath().getName() for status in self._files.listStatus(self._path)]
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        # Fetched as one string, "{path,path}", since each call into the JVM is slow.
+        entries = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(\d+)(?=,|}}$)", listing)))
 
     @contextmanager
     def publishing(self, name: str) -> Iterator["Folder"]:
@@ -52,6 +56,9 @@ class Folder:
         if target.exists() or not self._files.rename(staged._path, target._path):
             raise FileExistsError(f"cannot publish {target.path}: is another job writing there?")
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def write_note(self, note: dict[str, Any]) -> None:
         """Keep a few settings or counters beside the folder's data."""
         stream = self._files.create((self / _NOTE)._path, False)
@@ -66,3 +73,13 @@ class Folder:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
+
+    def note_once(self, name: str, make: Callable[[], dict[str, Any]]) -> dict[str, Any]:
+        """The note in the subfolder `name`, which the first call makes."""
+        if not (self / name).exists():
+            with self.publishing(name) as staged:
+                staged.write_note(make())
+        return (self / name).read_note()
+
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)

@@ -6,7 +6,11 @@ from tagtide.sinks.folders import Folder
 
 
 def stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: str, files_per_delivery: int | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: str,
+    files_per_delivery: int | None = None,
 ) -> DataFrame:
     """Stream one file, or the files that land in a folder, oldest first."""
     reader = spark.readStream.format(file_format).schema(schema)

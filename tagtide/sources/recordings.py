@@ -17,13 +17,17 @@ TABLES = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A recorded table as a stream. It comes in one delivery, so its rows may be in any order."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", "parquet", TABLES[name])
+    return stream_files(spark, table_path(data_dir, name), "parquet", TABLES[name])
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:

@@ -19,14 +19,15 @@ def stream_lines(
     spark: SparkSession, path: str, numbered: bool = False, files_per_delivery: int | None = None
 ) -> DataFrame:
     """The lines of the files that land under a folder. Each file is read once, and whole."""
-    return _as_lines(stream_files(spark, path, "text", "value string", files_per_delivery), numbered)
+    text = stream_files(spark, path, "text", "value string", files_per_delivery)
+    return _as_lines(text, numbered)
 
 
 def _as_lines(text: DataFrame, numbered: bool) -> DataFrame:
     line_id, line = F.lit(None), F.col("value")
     if numbered:
         number = F.substring_index("value", "\t", 1)
-        line_id = number.try_cast("bigint")
+        line_id = F.when(line.contains("\t"), number.try_cast("bigint"))
         line = F.when(line_id.isNull(), line).otherwise(F.substr(line, F.length(number) + 2))
     return text.select(
         line_id.cast("bigint").alias("line_id"),

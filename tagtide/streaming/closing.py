@@ -10,6 +10,7 @@ windows, and never release the last windows of a feed that ends.
 """
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -34,10 +35,11 @@ class ClosingJob(StreamJob):
     """A batch closes once a row has come that is `delay_ms` or more past its end.
 
     Rows that come for a closed batch are counted in a warning. They still go into every output
-    that has not been written yet, but a written output is never revised.
+    that has not been written yet, but a written output is never revised. For input that may come
+    in any order, set `delay_ms` to None: batches then close only when the job is finished.
     """
 
-    delay_ms: int = 0
+    delay_ms: int | None = 0
 
     @property
     def width(self) -> int:
@@ -54,11 +56,11 @@ class ClosingJob(StreamJob):
         return rows
 
     def clock(self) -> Column:
-        """An aggregate over the summarised rows: a time that the stream is known to have reached."""
+        """An aggregate over the summarised rows: a time that the stream has surely reached."""
         return F.max("batch_ms") - self.width
 
     def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
-        """Write the output for the batches that have just closed, and return the totals to carry."""
+        """Write the output for the batches that have just closed; return the totals to carry."""
         raise NotImplementedError
 
     def retain(self, rows: DataFrame, closed_until: int) -> DataFrame:
@@ -79,7 +81,8 @@ class ClosingJob(StreamJob):
             raise RuntimeError(f"the job in {self.path} was finished and takes no more input")
         before = self.state.counters(delivery - 1)
         after, totals = before.get("closed_until", EARLIEST), before.get("totals", {})
-        with cached(self.summarise(rows)) as arrived:
+        arrived = self.summarise(rows)
+        with nullcontext() if self.delay_ms is None else cached(arrived):
             until = self._closes_until(arrived, after)
             held = arrived.unionByName(self.state.rows(delivery - 1))
             if until > after:
@@ -92,9 +95,7 @@ class ClosingJob(StreamJob):
         last = self.state.last_delivery()
         if last < 0:
             return
-        if not (self.folder / _FINISHED).exists():
-            with self.folder.publishing(_FINISHED) as staged:
-                staged.write_note({"last_delivery": last})
+        self.folder.note_once(_FINISHED, lambda: {"last_delivery": last})
         before = self.state.counters(last)
         remaining = Span(before["closed_until"], LATEST)
         self.emit(self.state.rows(last), remaining, before["totals"], last + 1)
@@ -102,9 +103,11 @@ class ClosingJob(StreamJob):
             self.display(last + 1)
 
     def _closes_until(self, arrived: DataFrame, closed_until: int) -> int:
+        if self.delay_ms is None:
+            return closed_until
         now, late = arrived.agg(self.clock(), F.count_if(F.col("batch_ms") <= closed_until)).first()
         if late:
-            log.warning("%s: %d rows came after their batch closed; raise the delay", self.path, late)
+            log.warning("%s: %d rows came after their batch closed", self.path, late)
         if now is None:
             return closed_until
         return max(closed_until, (now - self.delay_ms) // self.width * self.width)

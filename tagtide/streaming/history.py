@@ -32,7 +32,10 @@ class MinuteCountsJob(UpsertJob):
         minute = period_start(created_ms(), MINUTE)
         late = received_ms() > minute + (MINUTE + self.lateness_ms)
         return with_entity_hashtag(tweets).select(
-            minute.alias("minute_ms"), "hashtag", F.lit(1).alias("n"), late.cast("int").alias("n_late")
+            minute.alias("minute_ms"),
+            "hashtag",
+            F.lit(1).alias("n"),
+            late.cast("int").alias("n_late"),
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -86,7 +89,9 @@ class DecayedScoresJob(UpsertJob):
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("hashtag", "era_ms").agg(
-            F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.max("last_ms").alias("last_ms")
+            F.sum("n").alias("n"),
+            F.sum("weight").alias("weight"),
+            F.max("last_ms").alias("last_ms"),
         )
 
     def scores(self) -> DataFrame:

@@ -21,7 +21,8 @@ from tagtide.session import cached
 from tagtide.sinks import console
 from tagtide.sinks.tables import AppendTable
 from tagtide.streaming.job import StreamJob
-from tagtide.topics.broker import TWEET_TOPIC, Broker
+from tagtide.topics.broker import TWEET_TOPIC, Broker, Sender
+from tagtide.topics.publishing import publish_delivery
 
 _LOG_COLUMNS = ", ".join(f"`{name}` string" for name in LOG_FIELDS)
 
@@ -49,7 +50,8 @@ class IngestJob(StreamJob):
         return self.table("quarantine", f"{self.origin}, {self.raw}")
 
     def select(self, rows: DataFrame) -> DataFrame:
-        return conform(self.decode(rows), f"{self.origin}, is_valid boolean, {self.fields}, {self.raw}")
+        columns = f"{self.origin}, is_valid boolean, {self.fields}, {self.raw}"
+        return conform(self.decode(rows), columns)
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         with cached(rows):
@@ -57,7 +59,7 @@ class IngestJob(StreamJob):
             self.quarantine.append(rows.where(~F.col("is_valid")), delivery)
 
     def outcomes(self) -> DataFrame:
-        """Both tables as one: the origin, `is_valid`, and the fields, which are null if it is not."""
+        """Both tables as one: the origin, `is_valid`, and the fields, null for invalid rows."""
         accepted = self.accepted.read().withColumn("is_valid", F.lit(True))
         rejected = self.quarantine.read().withColumn("is_valid", F.lit(False))
         both = accepted.unionByName(rejected, allowMissingColumns=True)
@@ -135,12 +137,11 @@ class PayloadRepairJob(_TopicIngestJob):
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         super().deliver(rows, delivery)
-        payload = encode_payload(*(F.col(name) for name in ("id", "hashtags", "text", "timestamp_ms")))
+        payload = encode_payload(*map(F.col, ("id", "hashtags", "text", "timestamp_ms")))
         messages = self.accepted.read([delivery]).select(
             F.col("id").alias("message_id"),
             F.col("timestamp_ms").cast("string").alias("message_key"),
             payload.alias("message_value"),
             F.current_timestamp().alias("sent_at"),
         )
-        if not messages.isEmpty():
-            self.broker.publish(self.topic, messages, self.path, delivery)
+        publish_delivery(self.broker, messages, self.topic, Sender(self.path, delivery))

@@ -10,12 +10,15 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tagtide.functions.time import SECOND
 from tagtide.session import cached
 from tagtide.sinks import console
 from tagtide.sinks.folders import Folder
 from tagtide.sinks.tables import AppendTable, KeyedTable
 
 _POLL_SECONDS = 0.05
+# The settings on which the meaning of a job's saved state depends.
+_FIXED_SETTINGS = ("width", "window", "lang", "gap_ms", "half_life_ms", "counters", "topic")
 
 
 @dataclass
@@ -30,6 +33,7 @@ class StreamJob:
     path: str
 
     output_mode: ClassVar[str] = "append"
+    usual_interval_ms: ClassVar[int] = SECOND
 
     def select(self, *streams: DataFrame) -> DataFrame:
         raise NotImplementedError
@@ -64,23 +68,26 @@ class StreamJob:
 
         The job also stops after a delivery at which it is done or `stop_when` holds.
         """
+        self._check_settings()
         if self.is_done():
             return self
-        stopping, stopped = threading.Event(), threading.Event()
+        stopping = threading.Event()
+        query: StreamingQuery | None = None
 
         def handle(rows: DataFrame, delivery: int) -> None:
             self._take(rows, delivery)
             if self.is_done() or (stop_when is not None and stop_when()):
-                # Hold the stream here until it is told to stop, so no further delivery begins.
+                # Wait here to be stopped, so that no further delivery can begin.
                 stopping.set()
-                stopped.wait()
+                while query is None or query.isActive:
+                    time.sleep(_POLL_SECONDS)
 
         query = self._schedule(self.sink(self.select(*streams), handle), every_ms).start()
         try:
             while not stopping.is_set() and not query.awaitTermination(_POLL_SECONDS):
                 pass
         finally:
-            _stop(query, stopped)
+            query.stop()
         return self
 
     def replay(self, *streams: DataFrame) -> Self:
@@ -92,6 +99,13 @@ class StreamJob:
     def sink(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         return rows.writeStream.outputMode(self.output_mode).foreachBatch(handle)
 
+    def _check_settings(self) -> None:
+        fixed = {name: repr(getattr(self, name)) for name in _FIXED_SETTINGS if hasattr(self, name)}
+        settings = {"job": type(self).__name__, **fixed}
+        saved = self.folder.note_once("_settings", lambda: settings)
+        if saved != settings:
+            raise ValueError(f"{self.path} was started with {saved}; use a new folder")
+
     def _schedule(self, writer: DataStreamWriter, every_ms: int | None) -> DataStreamWriter:
         writer = writer.option("checkpointLocation", (self.folder / "_checkpoint").path)
         if every_ms is None:
@@ -110,16 +124,6 @@ class StreamJob:
             self.display(delivery)
 
 
-def _stop(query: StreamingQuery, stopped: threading.Event) -> None:
-    """Stop a query whose handler may be waiting for that; stop() in turn waits for the handler."""
-    stopper = threading.Thread(target=query.stop)
-    stopper.start()
-    while query.isActive:
-        time.sleep(_POLL_SECONDS)
-    stopped.set()
-    stopper.join()
-
-
 class UpsertJob(StreamJob):
     """A job that keeps one current row per key. No row is too late, and order does not matter."""
 

@@ -13,7 +13,7 @@ from tagtide.operators.hashtags import hashtag_totals
 from tagtide.operators.ranking import leaderboard
 from tagtide.operators.sliding import Sliding, count_panes, sliding_top_k
 from tagtide.operators.trends import cumulative_top_k
-from tagtide.session import cached
+from tagtide.session import cached, checkpoint
 from tagtide.sinks import console
 from tagtide.sinks.tables import AppendTable
 from tagtide.streaming.closing import ClosingJob, Totals
@@ -27,6 +27,7 @@ class LeaderboardJob(StreamJob):
     """Keeps all-time counts in Spark's state store, and writes the whole board at each refresh."""
 
     output_mode = "complete"
+    usual_interval_ms = MINUTE
 
     @property
     def boards(self) -> AppendTable:
@@ -60,8 +61,9 @@ class SnapshotJob(ClosingJob):
 
     width: int = MINUTE
     top: int = 20
-    delay_ms: int = MINUTE
+    delay_ms: int | None = MINUTE
 
+    usual_interval_ms: ClassVar[int] = MINUTE
     held_schema: ClassVar[str] = "batch_ms bigint, hashtag string, n bigint"
 
     @property
@@ -94,13 +96,16 @@ class HashtagTotalsJob(UpsertJob):
     schema = "hashtag string, n bigint, first_ms bigint, last_ms bigint"
 
     def select(self, records: DataFrame) -> DataFrame:
+        at = record_ms()
         return with_hashtag(decode_payloads(records)).select(
-            "hashtag", F.lit(1).alias("n"), record_ms().alias("first_ms"), record_ms().alias("last_ms")
+            "hashtag", F.lit(1).alias("n"), at.alias("first_ms"), at.alias("last_ms")
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("hashtag").agg(
-            F.sum("n").alias("n"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
+            F.sum("n").alias("n"),
+            F.min("first_ms").alias("first_ms"),
+            F.max("last_ms").alias("last_ms"),
         )
 
 
@@ -163,13 +168,14 @@ class HeavyHittersJob(StreamJob):
             return
         with cached(hashtag_totals(rows)) as counts:
             added = counts.agg(F.sum("n")).first()[0] or 0
-            merged = counts.union(self.state.rows(delivery - 1)).groupBy("hashtag").agg(F.sum("n").alias("n"))
-            with cached(merged.orderBy(F.desc("n")).limit(self.counters + 1)) as leading:
-                n_leading, smallest = leading.agg(F.count("*"), F.min("n")).first()
-                cut = smallest if n_leading > self.counters else 0
-                kept = leading.where(F.col("n") > cut).withColumn("n", F.col("n") - cut)
-                total = self.state.counters(delivery - 1).get("total", 0) + added
-                self.state.save(delivery, kept, {"total": total})
+            total = self.state.counters(delivery - 1).get("total", 0) + added
+            both = counts.union(self.state.rows(delivery - 1))
+            merged = both.groupBy("hashtag").agg(F.sum("n").alias("n"))
+            leading = checkpoint(merged.orderBy(F.desc("n")).limit(self.counters + 1))
+        n_leading, smallest = leading.agg(F.count("*"), F.min("n")).first()
+        cut = smallest if n_leading > self.counters else 0
+        kept = leading.where(F.col("n") > cut).withColumn("n", F.col("n") - cut)
+        self.state.save(delivery, kept, {"total": total})
 
     def heavy_hitters(self, share: float = 0.005) -> DataFrame:
         """Every hashtag with `share` of all uses, and perhaps some that fall short by the error."""
@@ -181,5 +187,6 @@ class HeavyHittersJob(StreamJob):
         return (
             self.state.rows(last)
             .where(F.col("n") >= (share - error) * total)
-            .select("hashtag", F.col("n").alias("estimate"), F.lit(total).cast("bigint").alias("total"))
+            .withColumnRenamed("n", "estimate")
+            .withColumn("total", F.lit(total).cast("bigint"))
         )

@@ -1,7 +1,7 @@
 """Jobs that measure tweet lengths."""
 
 from dataclasses import dataclass
-from typing import ClassVar, Self
+from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ class AverageLengthJob(ClosingJob):
         return {name: totals.get(name, 0) + (added[name] or 0) for name in ("n_tweets", "n_chars")}
 
     def display(self, delivery: int) -> None:
-        line = "{batch_ms} ms: {total_tweets} tweets, {total_chars} characters, average {avg_length}"
+        line = "{batch_ms} ms: {total_tweets} tweets, {total_chars} characters, mean {avg_length}"
         console.show(self.report.read([delivery]), ["batch_ms"], line)
 
 
@@ -63,7 +63,9 @@ class LongestLengthJob(ClosingJob):
 
     width: int = SECOND
 
-    held_schema: ClassVar[str] = "id bigint, received_ms bigint, batch_ms bigint, text_length bigint"
+    held_schema: ClassVar[str] = (
+        "id bigint, received_ms bigint, batch_ms bigint, text_length bigint"
+    )
 
     @property
     def report(self) -> AppendTable:
@@ -105,7 +107,8 @@ class SlidingLengthJob(ClosingJob):
     def report(self) -> AppendTable:
         return self.table(
             "report",
-            "window_end_ms bigint, n_tweets bigint, n_chars bigint, avg_length bigint, longest bigint",
+            "window_end_ms bigint, n_tweets bigint, n_chars bigint, "
+            "avg_length bigint, longest bigint",
         )
 
     def select(self, tweets: DataFrame) -> DataFrame:
@@ -122,7 +125,7 @@ class SlidingLengthJob(ClosingJob):
         return rows.where(F.col("batch_ms") > closed_until - self.window.reach)
 
     def display(self, delivery: int) -> None:
-        line = "{window_end_ms} ms: {n_tweets} tweets, average {avg_length}, longest {longest}"
+        line = "{window_end_ms} ms: {n_tweets} tweets, mean {avg_length}, longest {longest}"
         console.show(self.report.read([delivery]), ["window_end_ms"], line)
 
 
@@ -149,9 +152,9 @@ class LengthTotalsJob(StreamJob):
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         self.totals.append(rows, delivery)
 
-    def run_scheduled(self, tweets: DataFrame) -> Self:
+    def run(self, *streams: DataFrame, **schedule: Any) -> Self:
         """Take the tweets that are new since the last run, and log this run in `runs`."""
-        self.run(tweets)
+        super().run(*streams, **schedule)
         run = self.runs.next_delivery()
         counted_before = self.runs.read_latest().agg(F.max("total_tweets")).first()[0] or 0
         entry = (
@@ -168,6 +171,6 @@ class LengthTotalsJob(StreamJob):
             )
         )
         self.runs.append(entry, run)
-        line = "Run {run_no}: {n_new} new of {total_tweets}, average {avg_length}, longest {longest}"
+        line = "Run {run_no}: {n_new} new of {total_tweets}, mean {avg_length}, longest {longest}"
         console.show(self.runs.read([run]), ["run_no"], line)
         return self

@@ -24,7 +24,8 @@ from tagtide.session import cached, checkpoint
 from tagtide.sinks.archive import TextArchive
 from tagtide.sinks.tables import AppendTable
 from tagtide.streaming.job import StreamJob
-from tagtide.topics.broker import TWEET_TOPIC, Broker
+from tagtide.topics.broker import TWEET_TOPIC, Broker, Sender
+from tagtide.topics.publishing import delivery_report, publish_delivery
 
 
 @dataclass(kw_only=True)
@@ -41,8 +42,11 @@ class RelayJob(StreamJob):
         return relay_messages(tweets)
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
-        if not rows.isEmpty():
-            self.broker.publish(self.topic, rows, self.path, delivery)
+        publish_delivery(self.broker, rows, self.topic, Sender(self.path, delivery))
+
+    def report(self) -> DataFrame:
+        """Where each record of the topic is stored."""
+        return delivery_report(self.broker.read(self.topic))
 
 
 @dataclass(kw_only=True)
@@ -101,12 +105,12 @@ class FanOutJob(StreamJob):
             self.archive.append(lines, delivery)
             self.totals.append(batch_totals(lengths_by_batch(rows, MINUTE)), delivery)
             messages = relay_messages(tagged_in_language(rows, self.tagged_lang))
-            if not messages.isEmpty():
-                self.broker.publish(self.topic, messages, self.path, delivery)
+            publish_delivery(self.broker, messages, self.topic, Sender(self.path, delivery))
 
     def account(self) -> DataFrame:
         """What each of the three outputs holds for every minute."""
-        archived = self.archive.batch_lines().groupBy("batch_ms").agg(F.count("*").alias("n_archived"))
+        lines = self.archive.batch_lines()
+        archived = lines.groupBy("batch_ms").agg(F.count("*").alias("n_archived"))
         measured = self.totals.read().groupBy("batch_ms").agg(*merge_totals())
         published = (
             self.broker.read(self.topic)
@@ -163,7 +167,7 @@ class LatencyJob(StreamJob):
             return
         near = F.col("seen_ms").between(first - self.within_ms, last + self.within_ms)
         earlier = self.sightings.read().where(near)
-        new = arrived.join(earlier, [arrived[c].eqNullSafe(earlier[c]) for c in rows.columns], "left_anti")
-        both = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
-        self.pairs.append(latency_pairs(both, self.within_ms), delivery)
+        same = [arrived[column].eqNullSafe(earlier[column]) for column in rows.columns]
+        new = arrived.join(earlier, same, "left_anti")
+        self.pairs.append(latency_pairs(new, earlier, self.within_ms), delivery)
         self.sightings.append(new, delivery)

@@ -1,20 +1,28 @@
 """Rows and counters that a job carries from one delivery to the next."""
 
+from collections import deque
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tagtide.schemas import conform
 from tagtide.sinks.folders import Folder
 from tagtide.sinks.tables import DELIVERY, AppendTable
-from tagtide.schemas import conform
+
+# A restart needs only the newest version; the one before may still be being read.
+_VERSIONS_KEPT = 2
 
 
 class CarriedState:
-    """One version per delivery, so that a repeated delivery starts from the same state."""
+    """One version per delivery, so that a repeated delivery starts from the same state.
+
+    Outdated versions are removed only if this very object wrote them.
+    """
 
     def __init__(self, folder: Folder, schema: str) -> None:
         self.folder = folder
         self._versions = AppendTable(folder, schema)
+        self._written: deque[Folder] = deque()
 
     def __contains__(self, delivery: int) -> bool:
         return delivery in self._versions
@@ -30,6 +38,10 @@ class CarriedState:
         return {} if delivery < 0 else (self.folder / f"{DELIVERY}{delivery}").read_note()
 
     def save(self, delivery: int, rows: DataFrame, counters: dict[str, Any]) -> None:
-        with self.folder.publishing(f"{DELIVERY}{delivery}") as staged:
+        name = f"{DELIVERY}{delivery}"
+        with self.folder.publishing(name) as staged:
             conform(rows, self._versions.schema).write.parquet(staged.path)
             staged.write_note(counters)
+        self._written.append(self.folder / name)
+        if len(self._written) > _VERSIONS_KEPT:
+            self._written.popleft().remove()

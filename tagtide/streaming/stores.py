@@ -1,6 +1,6 @@
 """Jobs that keep tables with one current row per tweet, key or word."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.time import created_ms, received_ms, record_ms
@@ -18,10 +18,10 @@ from tagtide.sinks.tables import AppendTable
 from tagtide.streaming.job import StreamJob, UpsertJob
 
 _NEWEST_RECORD = ("updated_ms", "partition_no", "record_offset")
-_RECORD_VERSION = "updated_ms bigint, partition_no int, record_offset bigint"
+_VERSION = "updated_ms bigint, partition_no int, record_offset bigint"
 
 
-def _descending(*columns: str) -> list:
+def _descending(*columns: str) -> list[Column]:
     return [F.desc(column) for column in columns]
 
 
@@ -48,7 +48,8 @@ class TweetStoreJob(StreamJob):
     def backfill(self, lines: DataFrame) -> None:
         """Add the tweets in comma-separated exports that the store lacks; a later line wins."""
         valid = decode_csv_lines(lines).where("is_valid")
-        latest = first_of(valid, ["id"], _descending("line_id", "file_name", "timestamp_ms", "text"))
+        order = _descending("line_id", "file_name", "timestamp_ms", "text")
+        latest = first_of(valid, ["id"], order)
         tweets = latest.withColumns(
             {"lang": F.lit(None), "created_ms": F.col("timestamp_ms"), "received_ms": F.lit(None)}
         )
@@ -75,7 +76,7 @@ class TweetStoreJob(StreamJob):
 class TopicTweetStoreJob(UpsertJob):
     """Keeps the newest version of every tweet in a topic. An older record never replaces it."""
 
-    schema = f"id bigint, hashtags array<string>, text string, timestamp_ms bigint, {_RECORD_VERSION}"
+    schema = f"id bigint, hashtags array<string>, text string, timestamp_ms bigint, {_VERSION}"
 
     def select(self, records: DataFrame) -> DataFrame:
         return conform(topic_tweets(records).withColumn("updated_ms", record_ms()), self.schema)
@@ -93,7 +94,7 @@ class LatestValuesJob(UpsertJob):
     The deletion stays in the table as a marker, so that an older record cannot undo it.
     """
 
-    schema = f"message_key string, message_value string, {_RECORD_VERSION}"
+    schema = f"message_key string, message_value string, {_VERSION}"
 
     def select(self, records: DataFrame) -> DataFrame:
         keyed = decode_messages(records.where(F.col("record_key").isNotNull()))
@@ -127,7 +128,8 @@ class FeedTweetStoreJob(UpsertJob):
         return first_of(rows, ["id"], order)
 
     def tweets(self) -> DataFrame:
-        return self.stored.read().where(~F.col("deleted")).select("id", "text", "lang", "created_ms")
+        present = self.stored.read().where(~F.col("deleted"))
+        return present.select("id", "text", "lang", "created_ms")
 
 
 class WordCountJob(UpsertJob):

@@ -72,7 +72,7 @@ class ErrorAlarmJob(UpsertJob):
 
     def display(self, delivery: int) -> None:
         alarms = self._with_alarm(self.stored.changes.read([delivery])).where("alarm")
-        line = "ALARM for the window ending at {window_end_ms} ms: {n_errors} of {n_requests} failed"
+        line = "ALARM: {n_errors} of {n_requests} failed in the window up to {window_end_ms} ms"
         console.show(alarms, ["window_end_ms"], line)
 
     def _with_alarm(self, windows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What jobs need from a message broker."""
 
 from collections.abc import Sequence
-from typing import Literal, Protocol
+from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
@@ -17,15 +17,22 @@ STORED_RECORDS = f"{TOPIC_RECORDS}, message_id bigint"
 Start = Literal["earliest", "latest"]
 
 
+class Sender(NamedTuple):
+    """A job, and the number of the delivery that it is publishing."""
+
+    job: str
+    delivery: int
+
+
 class Broker(Protocol):
     def publish(
-        self, topic: str, messages: DataFrame, producer: str, delivery: int, keep_order: bool = False
-    ) -> None:
+        self, topic: str, messages: DataFrame, sender: Sender | None = None, in_order: bool = False
+    ) -> DataFrame | None:
         """Send rows of `message_id`, `message_key`, `message_value` and `sent_at`.
 
-        Equal keys share a partition. With `keep_order`, they are stored in the order of `sent_at`
-        and `message_id`. `producer` and `delivery` name the call, so that a broker that is able to
-        can ignore a repeat of it.
+        Equal keys share a partition. With `in_order`, they are stored in the order of `sent_at`
+        and `message_id`. A broker that is able to ignores a repeated call from the same `sender`,
+        and returns the records it has stored.
         """
 
     def read(self, topic: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tagtide.operators.ranking import number_rows
 from tagtide.schemas import conform, no_rows
 from tagtide.sinks.folders import Folder
 from tagtide.sources.files import stream_files
-from tagtide.topics.broker import STORED_RECORDS, Start
+from tagtide.topics.broker import STORED_RECORDS, Sender, Start
 
 _APPEND = "append-"
 _START = "_start_offsets"
@@ -21,7 +21,7 @@ class FolderBroker:
     """Each publish adds a subfolder to its topic. A topic takes one producer at a time.
 
     A note in the newest subfolder holds the end offset of every partition and the last delivery
-    of every producer, which makes publishing exactly once.
+    of every sender, which makes publishing exactly once.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = 8) -> None:
@@ -30,15 +30,16 @@ class FolderBroker:
         self.partitions = partitions
 
     def publish(
-        self, topic: str, messages: DataFrame, producer: str, delivery: int, keep_order: bool = False
-    ) -> None:
-        """Store the messages, always in order. A hot partition is numbered by many tasks."""
+        self, topic: str, messages: DataFrame, sender: Sender | None = None, in_order: bool = False
+    ) -> DataFrame | None:
+        """Store the messages. However hot a partition is, many tasks number its records."""
         head = self._head(topic)
-        if delivery <= head["producers"].get(producer, -1):
-            return
-        spread = F.coalesce("message_key", F.col("message_id").cast("string"))
-        placed = messages.withColumn("partition_no", F.pmod(F.hash(spread), F.lit(self.partitions)))
-        numbered = number_rows(placed, ["partition_no"], ["sent_at", "message_id"], "position")
+        if sender is not None and sender.delivery <= head["senders"].get(sender.job, -1):
+            return None
+        key = F.coalesce("message_key", F.col("message_id").cast("string"))
+        placed = messages.withColumn("partition_no", F.pmod(F.hash(key), F.lit(self.partitions)))
+        order = ["sent_at", "message_id"] if in_order else None
+        numbered = number_rows(placed, ["partition_no"], order, "position")
         ends = F.lit([head["ends"].get(str(number), 0) for number in range(self.partitions)])
         records = numbered.withColumns(
             {
@@ -49,12 +50,12 @@ class FolderBroker:
                 "record_time": F.col("sent_at"),
             }
         )
-        self._append(topic, records, head, {producer: delivery})
+        return self._append(topic, records, head, sender)
 
     def restore(self, topic: str, records: DataFrame) -> None:
         """Add records that were copied from another broker, at the offsets they had there."""
         copied = records.where(F.col("topic") == topic).withColumn("message_id", F.lit(None))
-        self._append(topic, copied, self._head(topic), {})
+        self._append(topic, copied, self._head(topic), None)
 
     def read(self, topic: str) -> DataFrame:
         folder = self.folder / topic
@@ -74,7 +75,8 @@ class FolderBroker:
         """Where a job that subscribed at the latest offsets began in each partition."""
         note = (Folder(self.spark, job_folder) / _START).read_note()
         rows = [(topic, int(n), offset) for topic in note for n, offset in note[topic].items()]
-        return self.spark.createDataFrame(rows, "topic string, partition_no int, start_offset bigint")
+        schema = "topic string, partition_no int, start_offset bigint"
+        return self.spark.createDataFrame(rows, schema)
 
     def _stream(self, topic: str, first_offsets: dict[str, int]) -> DataFrame:
         folder = self.folder / topic
@@ -91,31 +93,28 @@ class FolderBroker:
     def _pin_latest(self, topics: Sequence[str], job_folder: str | None) -> dict[str, Any]:
         if job_folder is None:
             raise ValueError("subscribing at the latest offsets needs a job folder to keep them in")
-        job = Folder(self.spark, job_folder)
-        if not (job / _START).exists():
-            with job.publishing(_START) as staged:
-                staged.write_note({topic: self._head(topic)["ends"] for topic in topics})
-        return (job / _START).read_note()
+        return Folder(self.spark, job_folder).note_once(
+            _START, lambda: {topic: self._head(topic)["ends"] for topic in topics}
+        )
 
     def _head(self, topic: str) -> dict[str, Any]:
         appends = (self.folder / topic).numbered(_APPEND)
         if not appends:
-            return {"appends": 0, "ends": {}, "producers": {}}
+            return {"appends": 0, "ends": {}, "senders": {}}
         return (self.folder / f"{topic}/{_APPEND}{appends[-1]}").read_note()
 
     def _append(
-        self, topic: str, records: DataFrame, head: dict[str, Any], producers: dict[str, int]
-    ) -> None:
-        with (self.folder / topic).publishing(f"{_APPEND}{head['appends']}") as staged:
+        self, topic: str, records: DataFrame, head: dict[str, Any], sender: Sender | None
+    ) -> DataFrame:
+        name = f"{_APPEND}{head['appends']}"
+        reader = self.spark.read.schema(STORED_RECORDS)
+        ends, senders = dict(head["ends"]), dict(head["senders"])
+        if sender is not None:
+            senders[sender.job] = sender.delivery
+        with (self.folder / topic).publishing(name) as staged:
             conform(records, STORED_RECORDS).write.parquet(staged.path)
-            stored = self.spark.read.schema(STORED_RECORDS).parquet(staged.path)
-            ends = dict(head["ends"])
-            for number, last in stored.groupBy("partition_no").max("record_offset").collect():
+            lasts = reader.parquet(staged.path).groupBy("partition_no").max("record_offset")
+            for number, last in lasts.collect():
                 ends[str(number)] = max(last + 1, ends.get(str(number), 0))
-            staged.write_note(
-                {
-                    "appends": head["appends"] + 1,
-                    "ends": ends,
-                    "producers": {**head["producers"], **producers},
-                }
-            )
+            staged.write_note({"appends": head["appends"] + 1, "ends": ends, "senders": senders})
+        return reader.parquet((self.folder / topic / name).path)

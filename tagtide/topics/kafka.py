@@ -6,27 +6,28 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.topics.broker import Start
+from tagtide.topics.broker import Sender, Start
 
 _ID_HEADER = "message_id"
 
 
 @dataclass(frozen=True)
 class KafkaBroker:
-    """Publishing is at least once: a retried task or a replayed delivery sends its records again."""
+    """Publishing is at least once: a retried task or delivery sends its records again."""
 
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(
-        self, topic: str, messages: DataFrame, producer: str, delivery: int, keep_order: bool = False
-    ) -> None:
-        if keep_order:
-            # Kafka keeps the order of one sender only, so each key needs a single task.
-            sender = F.coalesce("message_key", F.col("message_id").cast("string"))
-            messages = messages.repartition(sender).sortWithinPartitions("sent_at", "message_id")
+        self, topic: str, messages: DataFrame, sender: Sender | None = None, in_order: bool = False
+    ) -> DataFrame | None:
+        if in_order:
+            # Kafka keeps the order of one writer only, so each key needs a single task.
+            key = F.coalesce("message_key", F.col("message_id").cast("string"))
+            messages = messages.repartition(key).sortWithinPartitions("sent_at", "message_id")
         to_kafka(messages).write.format("kafka").options(**self.sink_options(topic)).save()
+        return None
 
     def read(self, topic: str) -> DataFrame:
         options = self.source_options([topic], "earliest")
@@ -35,7 +36,7 @@ class KafkaBroker:
     def subscribe(
         self, topics: Sequence[str], start: Start = "earliest", job_folder: str | None = None
     ) -> DataFrame:
-        """Spark itself keeps the first offsets in the job's checkpoint, and commits none to Kafka."""
+        """Spark keeps the first offsets in the job's checkpoint, and commits none to Kafka."""
         options = self.source_options(topics, start)
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 

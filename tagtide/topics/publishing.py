@@ -1,22 +1,46 @@
-"""Publishing a table of messages, and finding out where they landed."""
-
-import uuid
+"""Publishing messages, and telling where they landed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.decoding import decode_messages
-from tagtide.topics.broker import MESSAGE_TOPIC, Broker
+from tagtide.sinks import console
+from tagtide.topics.broker import MESSAGE_TOPIC, Broker, Sender
+
 
+def publish_table(broker: Broker, messages: DataFrame, topic: str = MESSAGE_TOPIC) -> DataFrame:
+    """Send rows of `message_id`, `message_key` and `message_value`, each key's in id order.
 
-def publish_table(broker: Broker, messages: DataFrame, topic: str = MESSAGE_TOPIC) -> None:
-    """Send every row of `message_id`, `message_key` and `message_value`, each key in id order."""
+    Returns their delivery report. Spark's Kafka sink does not say what it stored, so there the
+    report is read from the topic and also covers earlier messages.
+    """
     stamped = messages.withColumn("sent_at", F.current_timestamp())
-    broker.publish(topic, stamped, producer=uuid.uuid4().hex, delivery=0, keep_order=True)
+    stored = broker.publish(topic, stamped, in_order=True)
+    report = delivery_report(broker.read(topic) if stored is None else stored)
+    _show(report)
+    return report
+
+
+def publish_delivery(broker: Broker, messages: DataFrame, topic: str, sender: Sender) -> None:
+    """Send one delivery of a stream job, unless it is empty."""
+    if messages.isEmpty():
+        return
+    stored = broker.publish(topic, messages, sender)
+    if stored is not None and console.is_on():
+        _show(delivery_report(stored))
 
 
-def delivery_report(broker: Broker, topic: str) -> DataFrame:
-    """The partition and offset of each message. It is read from the topic, so all are stored."""
-    return decode_messages(broker.read(topic)).select(
+def delivery_report(stored: DataFrame) -> DataFrame:
+    """The partition and offset of each message among records that are stored."""
+    return decode_messages(stored).select(
         "message_id", "topic", "message_key", "message_value", "partition_no", "record_offset"
     )
+
+
+def _show(report: DataFrame) -> None:
+    console.show(
+        report,
+        ["message_id"],
+        "message {message_id}, key {message_key}: partition {partition_no}, offset {record_offset}",
+        limit=console.CONSOLE_ROWS,
+    )
