@@ -1,8 +1,10 @@
 """One command for each stream job. A job's settings become the command's options."""
 
 import dataclasses
+import signal
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,7 +124,7 @@ _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "rows": ("--rows", int, "texts to show per batch"),
     "top": ("--top", int, "length of a list"),
     "limit": ("--limit", _or_none("none", int), "stop above this many tweets, or 'none'"),
-    "one_file_per_batch": ("--one-file", _yes, "'no' lets several tasks write a large batch"),
+    "layout": ("--layout", str, "files per batch: one_file, few_files or as_is"),
     "keep_zeros": ("--keep-zeros", _yes, "'yes' goes on reporting hashtags that have left"),
     "history": ("--history", int, "minutes to compare with"),
     "factor": ("--factor", int, "multiple of the average that is a surge"),
@@ -222,11 +224,31 @@ def _stream(spark: SparkSession, args: Namespace, source: str) -> DataFrame:
     return open_broker(spark, args).subscribe([args.topic], args.start, args.folder)
 
 
+@contextmanager
+def _stopping_on_signal(job: StreamJob) -> Iterator[list[int]]:
+    """Let Ctrl-C or a termination request end the job after its present delivery."""
+    received: list[int] = []
+
+    def stop(number: int, _frame: Any) -> None:
+        received.append(number)
+        job.stop()
+
+    usual = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield received
+    finally:
+        for number, handler in usual.items():
+            signal.signal(number, handler)
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     command = COMMANDS[args.command]
     job = build_job(spark, args, command)
     streams = [_stream(spark, args, source) for source in command.inputs]
-    job.run(*streams, every_ms=None if args.once or args.finish else args.every)
+    with _stopping_on_signal(job) as signalled:
+        job.run(*streams, every_ms=None if args.once or args.finish else args.every)
+    if signalled:
+        return
     if args.finish:
         job.finish()
     if command.result is not None:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.text import entity_hashtags, plain_words
 from tagtide.functions.time import received_ms
-from tagtide.operators.tweets import ENGLISH, first_deliveries, having_text, in_language
+from tagtide.operators.tweets import ENGLISH, first_deliveries, having_text
 
 
 def tweet_documents(tweets: DataFrame, lang: str = ENGLISH) -> DataFrame:
     """Each tweet once: `id`, `received_ms`, its distinct `tags`, and its `words` without them."""
-    return having_text(in_language(first_deliveries(tweets), lang)).select(
+    # Other languages still decide which delivery is the first, but their texts need not travel.
+    slim = tweets.withColumn("text", F.when(F.col("lang") == lang, F.col("text")))
+    return having_text(first_deliveries(slim)).select(
         "id",
         received_ms().alias("received_ms"),
         F.array_distinct(entity_hashtags(F.col("hashtag_entities"))).alias("tags"),

@@ -5,7 +5,7 @@ Bad input never fails a job. Each decoder keeps the columns it is given, adds it
 on tables and on streams alike.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +71,16 @@ def topic_tweets(records: DataFrame) -> DataFrame:
     return _parse_once(decode_payloads(records), "id", tweet_id).where(F.col("id").isNotNull())
 
 
-def with_hashtag(payloads: DataFrame) -> DataFrame:
-    """One row per use of a `hashtag` in decoded payloads."""
-    return payloads.withColumn("hashtag", F.explode("hashtags")).where(F.col("hashtag").isNotNull())
+def hashtag_uses(
+    records: DataFrame, decode: Callable[[DataFrame], DataFrame] = decode_payloads
+) -> DataFrame:
+    """One row per use of a `hashtag` in the payloads that `decode` accepts.
+
+    A payload in which no list has an element has no hashtag either, and is not parsed at all.
+    """
+    promising = records.where(F.col("record_value").cast("string").rlike(r"\[(?!\])"))
+    uses = decode(promising).withColumn("hashtag", F.explode("hashtags"))
+    return uses.where(F.col("hashtag").isNotNull())
 
 
 def recover_payloads(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions.text import utf16_length
 from tagtide.functions.time import ALL_TIME, MINUTE, SECOND, Span, period_start, received_ms
 from tagtide.operators.ranking import top_k
 from tagtide.operators.running import accumulate
@@ -54,6 +55,7 @@ def running_totals(
     """Add `total_tweets`, `total_chars`, `avg_length` and `longest_so_far` to batch totals.
 
     `start` holds the `n_tweets`, `n_chars` and `longest` of whatever came before them.
+    `totals` is read twice.
     """
     start = start or {}
     folds = {
@@ -62,7 +64,7 @@ def running_totals(
         "longest_so_far": (F.max, "longest"),
     }
     return (
-        accumulate(checkpoint(totals), "batch_ms", folds, step=width)
+        accumulate(totals, "batch_ms", folds, step=width)
         .withColumns(
             {
                 "total_tweets": F.col("total_tweets") + start.get("n_tweets", 0),
@@ -142,7 +144,14 @@ def length_quantiles(tweets: DataFrame, accuracy: int = 2000) -> DataFrame:
 
 
 def longest_per_language(tweets: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` longest tweets of each language, each tweet as it was first received."""
-    measured = with_length(in_language(first_deliveries(tweets), None))
-    ranked = top_k(measured, ["lang"], [F.desc("text_length"), "id"], k)
-    return ranked.select("lang", "rank", "id", "text_length", "text")
+    """The `k` longest tweets of each language, each tweet as it was first received.
+
+    Only lengths are shuffled. The winners' texts are then fetched in a second scan.
+    """
+    delivery = ["id", "received_at"]
+    lengths = tweets.select(*delivery, "lang", utf16_length(F.col("text")).alias("text_length"))
+    measured = in_language(first_deliveries(lengths), None).dropna(subset="text_length")
+    winners = checkpoint(top_k(measured, ["lang"], [F.desc("text_length"), "id"], k))
+    texts = tweets.select(*delivery, "text")
+    found = texts.join(broadcast_if_few(winners, winners.count()), delivery)
+    return found.select("lang", "rank", "id", "text_length", "text").distinct()

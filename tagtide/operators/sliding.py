@@ -69,7 +69,7 @@ def sliding_counts(
 ) -> DataFrame:
     """The count `n` of every key in every window where it occurs."""
     block = window.slide * _WINDOWS_PER_BLOCK
-    changes = _changes(_pieces(panes, window, span, block), keys, window)
+    changes = _spread(_changes(_pieces(panes, window, span, block), keys, window), keys)
     return _expand(_levels(changes, keys, window, span, block).where(F.col("n") > 0), keys, window)
 
 
@@ -90,7 +90,7 @@ def sliding_counts_with_zeros(
         .select(*keys, "block", F.greatest("first", "block").alias("at"), F.lit(0).alias("delta"))
     )
     changes = _changes(_pieces(panes, window, span, block), keys, window).unionByName(openings)
-    return _expand(_levels(changes, keys, window, span, block), keys, window)
+    return _expand(_levels(_spread(changes, keys), keys, window, span, block), keys, window)
 
 
 def sliding_top_k(
@@ -173,6 +173,11 @@ def _changes(pieces: DataFrame, keys: Sequence[str], window: Sliding) -> DataFra
     return pieces.select(*keys, "block", F.inline(F.array(enters, leaves)))
 
 
+def _spread(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Few changes can stand for very many windows, so their size must not set the task count."""
+    return changes.repartition(shuffle_width(changes.sparkSession), *keys, "block")
+
+
 def _levels(
     changes: DataFrame, keys: Sequence[str], window: Sliding, span: Span, block: int
 ) -> DataFrame:
@@ -181,7 +186,6 @@ def _levels(
     in_order = Window.partitionBy(*keys, "block").orderBy("at")
     return (
         changes.where(F.col("at") <= block_last)
-        .repartition(shuffle_width(changes.sparkSession), *keys, "block")
         .select(
             *keys,
             "at",

@@ -10,16 +10,20 @@ from tagtide.functions.time import HOUR, period_start
 def traffic_rollup(requests: DataFrame) -> DataFrame:
     """Requests, bytes and distinct addresses per hour and status, per hour, and overall.
 
-    A busy address is reduced to one row per hour and status before the levels copy it.
+    A busy address is reduced to one row per hour and status before the levels copy it. The
+    overall row is there even without a request.
     """
     per_address = requests.groupBy(
         period_start(F.col("time_ms"), HOUR).alias("hour_ms"), "status", "ip"
     ).agg(F.count("*").alias("n_requests"), F.sum("n_bytes").alias("n_bytes"))
-    totals = [F.sum(name).alias(name) for name in ("n_requests", "n_bytes")]
+    sums = ("n_requests", "n_bytes")
+    totals = [F.sum(name).alias(name) for name in sums]
     levels = [["hour_ms", "status", "ip"], ["hour_ms", "ip"], ["ip"]]
+    nothing = requests.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in sums))
     return (
         per_address.groupingSets(levels, "hour_ms", "status", "ip")
         .agg(*totals)
+        .unionByName(nothing, allowMissingColumns=True)
         .groupBy("hour_ms", "status")
         .agg(*totals, F.count("ip").alias("n_addresses"))
     )

@@ -70,8 +70,9 @@ def words_by_hashtag(tweets: DataFrame, k: int = 5) -> DataFrame:
     text = F.col("text")
     pairs = (
         tweets.where(text.contains("#"))
-        .select(F.explode(F.array_distinct(token_hashtags(text))).alias("hashtag"), text)
-        .select("hashtag", F.explode(lowercase_words(text)).alias("word"))
+        .select(token_hashtags(text).alias("tags"), lowercase_words(text).alias("words"))
+        .select(F.explode(F.array_distinct("tags")).alias("hashtag"), "words")
+        .select("hashtag", F.explode("words").alias("word"))
         .where(~F.col("word").startswith("#"))
     )
     counts = pairs.groupBy("hashtag", "word").agg(F.count("*").alias("n"))

@@ -88,7 +88,7 @@ def archive_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed by the second, merge that into minutes, and measure the minutes."""
-    job = CaptureJob(spark, scratch_folder(spark), limit=None, one_file_per_batch=False)
+    job = CaptureJob(spark, scratch_folder(spark), limit=None, layout="few_files")
     archive = job.replay(stream_table(spark, data_dir, "tweets")).archive
     archive.compact(include_newest=True)
     return archive.compacted_sizes().withColumnRenamed("period_ms", "minute_ms")

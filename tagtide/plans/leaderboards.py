@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators import hashtags
-from tagtide.operators.decoding import decode_payloads, with_hashtag
+from tagtide.operators.decoding import hashtag_uses
 from tagtide.operators.ranking import leaderboard
 from tagtide.session import checkpoint, scratch_folder
 from tagtide.sources.recordings import read_topic, stream_table, stream_topic
@@ -21,7 +21,7 @@ from tagtide.topics.folder import FolderBroker
 
 def explode_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each hashtag in each sound payload."""
-    uses = with_hashtag(decode_payloads(read_topic(spark, data_dir, TWEET_TOPIC)))
+    uses = hashtag_uses(read_topic(spark, data_dir, TWEET_TOPIC))
     return uses.select("partition_no", "record_offset", "hashtag")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators import lengths
 from tagtide.operators.tweets import with_length
-from tagtide.session import scratch_folder
+from tagtide.session import checkpoint, scratch_folder
 from tagtide.sources.recordings import read_table, stream_table
 from tagtide.streaming.lengths import AverageLengthJob, LongestLengthJob, SlidingLengthJob
 
@@ -14,7 +14,7 @@ def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lengths.running_totals(lengths.batch_totals(_lengths(spark, data_dir)))
+    return lengths.running_totals(checkpoint(lengths.batch_totals(_lengths(spark, data_dir))))
 
 
 def text_length(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ WITH counts AS (
     GROUP BY hashtag, minute_ms
 ), points AS (
     SELECT hashtag, x, coalesce(y, 0) AS y
-    FROM (SELECT DISTINCT hashtag FROM counts) CROSS JOIN range(10) AS minutes(x)
+    FROM (SELECT hashtag, unnest(range(10)) AS x FROM counts GROUP BY hashtag)
     LEFT JOIN counts USING (hashtag, x)
 )
 SELECT hashtag, sum(y)::BIGINT AS n,

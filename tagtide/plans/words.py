@@ -44,7 +44,7 @@ def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the feed as text files, and count the words in those files."""
-    job = TextDumpJob(spark, scratch_folder(spark), width=MINUTE)
+    job = TextDumpJob(spark, scratch_folder(spark), width=MINUTE, layout="as_is")
     return words.word_count(job.replay(stream_table(spark, data_dir, "tweets")).lines())
 
 

@@ -4,6 +4,8 @@ Each text is written as it is, followed by a line feed. A text with line breaks
 back as several lines.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +15,29 @@ from tagtide.session import cached, shuffle_width
 from tagtide.sinks.folders import Folder
 from tagtide.sinks.tables import DELIVERY
 
+Layout = Literal["one_file", "few_files", "as_is"]
+
 _COMPACTION = "compaction="
 _MANIFEST = "_manifest/folders"
 _MANIFEST_SCHEMA = "delivery bigint, batch_ms bigint, period_ms bigint, n_lines bigint"
 
 
-def spread_over_files(texts: DataFrame, folder_column: str) -> DataFrame:
-    """Give each task a range of folders: files are few, and a large folder has several writers."""
-    return (
-        texts.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_width(texts.sparkSession), folder_column, "origin")
-        .drop("origin")
-    )
+def arrange(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Deal rows of `batch_ms` and `text` out to the tasks that will write them.
+
+    - "one_file": one task, and so one file, for each batch, however large it is.
+    - "few_files": a range of batches for each task. A large batch has several writers.
+    - "as_is": no shuffle. Each task writes a file for every batch that it has rows of.
+    """
+    texts, tasks = texts.select("batch_ms", "text"), shuffle_width(texts.sparkSession)
+    if layout == "one_file":
+        return texts.repartition(tasks, "batch_ms")
+    if layout == "few_files":
+        marked = texts.withColumn("origin", F.spark_partition_id())
+        return marked.repartitionByRange(tasks, "batch_ms", "origin").drop("origin")
+    if layout == "as_is":
+        return texts
+    raise ValueError(f"unknown layout {layout!r}")
 
 
 def read_text_folders(folder: Folder, *names: str) -> DataFrame:
@@ -45,26 +58,17 @@ def read_text_folders(folder: Folder, *names: str) -> DataFrame:
 class TextArchive:
     """Texts in folders `batches/delivery=N/batch_ms=T`, later merged under `compacted/`."""
 
-    def __init__(self, folder: Folder, one_file_per_batch: bool = True) -> None:
+    def __init__(self, folder: Folder, layout: Layout = "one_file") -> None:
         self.batches = folder / "batches"
         self.compacted = folder / "compacted"
-        self.one_file_per_batch = one_file_per_batch
+        self.layout = layout
 
     def append(self, texts: DataFrame, delivery: int) -> None:
-        """Write rows of `batch_ms` and `text`, unless this delivery is there already.
-
-        A file has one writer. For batches too large for that, turn `one_file_per_batch` off.
-        """
+        """Write rows of `batch_ms` and `text`, unless this delivery is there already."""
         name = f"{DELIVERY}{delivery}"
-        if (self.batches / name).exists():
-            return
-        texts = texts.select("batch_ms", "text")
-        if self.one_file_per_batch:
-            texts = texts.repartition(shuffle_width(texts.sparkSession), "batch_ms")
-        else:
-            texts = spread_over_files(texts, "batch_ms")
-        with self.batches.publishing(name) as staged:
-            texts.write.partitionBy("batch_ms").text(staged.path)
+        if not (self.batches / name).exists():
+            with self.batches.publishing(name) as staged:
+                arrange(texts, self.layout).write.partitionBy("batch_ms").text(staged.path)
 
     def batch_lines(self) -> DataFrame:
         """The lines that are not compacted yet, as `batch_ms` and `line`."""

@@ -12,9 +12,9 @@ from tagtide.functions.time import SECOND, Span
 from tagtide.operators.ranking import top_k
 from tagtide.operators.running import accumulate
 from tagtide.operators.tweets import having_text, with_batch
-from tagtide.session import cached, checkpoint
+from tagtide.session import cached
 from tagtide.sinks import console
-from tagtide.sinks.archive import TextArchive, read_text_folders, spread_over_files
+from tagtide.sinks.archive import Layout, TextArchive, arrange, read_text_folders
 from tagtide.sinks.tables import AppendTable
 from tagtide.streaming.closing import ClosingJob, Totals
 from tagtide.streaming.job import StreamJob
@@ -62,13 +62,13 @@ class CaptureJob(ClosingJob):
 
     width: int = SECOND
     limit: int | None = 1000
-    one_file_per_batch: bool = True
+    layout: Layout = "one_file"
 
     held_schema: ClassVar[str] = "batch_ms bigint, text string"
 
     @property
     def archive(self) -> TextArchive:
-        return TextArchive(self.folder / "archive", self.one_file_per_batch)
+        return TextArchive(self.folder / "archive", self.layout)
 
     @property
     def report(self) -> AppendTable:
@@ -88,9 +88,8 @@ class CaptureJob(ClosingJob):
             .groupBy("batch_ms")
             .agg(F.count("*").alias("n_tweets"))
         )
-        counts = accumulate(
-            checkpoint(sizes), "batch_ms", {"total_tweets": (F.sum, "n_tweets")}, step=self.width
-        ).withColumn("total_tweets", F.col("total_tweets") + totals.get("saved", 0))
+        counts = accumulate(sizes, "batch_ms", {"added": (F.sum, "n_tweets")}, step=self.width)
+        counts = counts.withColumn("total_tweets", F.col("added") + totals.get("saved", 0))
         if self.limit is not None:
             counts = counts.where(F.col("total_tweets") - F.col("n_tweets") <= self.limit)
         with cached(counts):
@@ -122,10 +121,10 @@ class TextDumpJob(StreamJob):
     """
 
     width: int = SECOND
+    layout: Layout = "few_files"
 
     def select(self, tweets: DataFrame) -> DataFrame:
-        texts = with_batch(having_text(tweets), self.width).select("batch_ms", "text")
-        return spread_over_files(texts, "batch_ms")
+        return arrange(with_batch(having_text(tweets), self.width), self.layout)
 
     def sink(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         path = (self.folder / "texts").path

@@ -3,7 +3,7 @@
 import threading
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import ClassVar, Self
 
@@ -16,7 +16,7 @@ from tagtide.sinks import console
 from tagtide.sinks.folders import Folder
 from tagtide.sinks.tables import AppendTable, KeyedTable
 
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.02
 # The settings on which the meaning of a job's saved state depends.
 _FIXED_SETTINGS = ("width", "window", "lang", "gap_ms", "half_life_ms", "counters", "topic")
 
@@ -31,6 +31,7 @@ class StreamJob:
 
     spark: SparkSession
     path: str
+    _stopping: threading.Event = field(default_factory=threading.Event, init=False, repr=False)
 
     output_mode: ClassVar[str] = "append"
     usual_interval_ms: ClassVar[int] = SECOND
@@ -66,30 +67,41 @@ class StreamJob:
     ) -> Self:
         """Take a delivery every `every_ms`, or without that, all input that is waiting now.
 
-        The job also stops after a delivery at which it is done or `stop_when` holds.
+        The job also ends when it is done, after a delivery at which `stop_when` holds, or on a
+        call of `stop`.
         """
         self._check_settings()
         if self.is_done():
             return self
-        stopping = threading.Event()
+        delivering = threading.Lock()
         query: StreamingQuery | None = None
 
         def handle(rows: DataFrame, delivery: int) -> None:
-            self._take(rows, delivery)
-            if self.is_done() or (stop_when is not None and stop_when()):
-                # Wait here to be stopped, so that no further delivery can begin.
-                stopping.set()
-                while query is None or query.isActive:
-                    time.sleep(_POLL_SECONDS)
+            with delivering:
+                self._take(rows, delivery)
+                if self.is_done() or (stop_when is not None and stop_when()):
+                    self.stop()
+            # Wait here to be stopped, so that no further delivery can begin.
+            while self._stopping.is_set() and (query is None or query.isActive):
+                time.sleep(_POLL_SECONDS)
 
         query = self._schedule(self.sink(self.select(*streams), handle), every_ms).start()
         try:
-            while not stopping.is_set() and not query.awaitTermination(_POLL_SECONDS):
+            while query.isActive and not self._stopping.wait(_POLL_SECONDS):
                 pass
+            with delivering:
+                failure = query.exception()
         finally:
             query.stop()
+            self._stopping.clear()
+        if failure is not None:
+            raise failure
         return self
 
+    def stop(self) -> None:
+        """Let `run` return once the present delivery is written. Any thread may call this."""
+        self._stopping.set()
+
     def replay(self, *streams: DataFrame) -> Self:
         """Run over input that is complete, such as a recording, and finish."""
         self.run(*streams)

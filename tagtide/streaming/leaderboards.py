@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.time import EARLIEST, LATEST, MINUTE, Span, period_end, record_ms
-from tagtide.operators.decoding import decode_payloads, topic_tweets, with_hashtag
+from tagtide.operators.decoding import decode_payloads, hashtag_uses, topic_tweets
 from tagtide.operators.hashtags import hashtag_totals
 from tagtide.operators.ranking import leaderboard
 from tagtide.operators.sliding import Sliding, count_panes, sliding_top_k
@@ -34,7 +34,7 @@ class LeaderboardJob(StreamJob):
         return self.table("boards", "hashtag string, n bigint, rank bigint")
 
     def select(self, records: DataFrame) -> DataFrame:
-        return hashtag_totals(with_hashtag(decode_payloads(records)))
+        return hashtag_totals(hashtag_uses(records))
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         self.boards.append(leaderboard(rows, "hashtag"), delivery)
@@ -97,7 +97,7 @@ class HashtagTotalsJob(UpsertJob):
 
     def select(self, records: DataFrame) -> DataFrame:
         at = record_ms()
-        return with_hashtag(decode_payloads(records)).select(
+        return hashtag_uses(records).select(
             "hashtag", F.lit(1).alias("n"), at.alias("first_ms"), at.alias("last_ms")
         )
 
@@ -115,7 +115,7 @@ class DistinctTweetsJob(UpsertJob):
     schema = "hashtag string, id bigint"
 
     def select(self, records: DataFrame) -> DataFrame:
-        return with_hashtag(topic_tweets(records)).select("hashtag", "id")
+        return hashtag_uses(records, topic_tweets).select("hashtag", "id")
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()
@@ -134,9 +134,9 @@ class TopicTrendingJob(UpsertJob):
     schema: ClassVar[str] = "batch_ms bigint, hashtag string, n bigint"
 
     def select(self, records: DataFrame) -> DataFrame:
-        timed = decode_payloads(records).where(F.col("timestamp_ms").between(EARLIEST, LATEST))
+        timed = hashtag_uses(records).where(F.col("timestamp_ms").between(EARLIEST, LATEST))
         batch_ms = period_end(F.col("timestamp_ms"), self.window.slide).alias("batch_ms")
-        return with_hashtag(timed).select(batch_ms, "hashtag", F.lit(1).alias("n"))
+        return timed.select(batch_ms, "hashtag", F.lit(1).alias("n"))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("batch_ms", "hashtag").agg(F.sum("n").alias("n"))
@@ -161,7 +161,7 @@ class HeavyHittersJob(StreamJob):
         return CarriedState(self.folder / "_state", "hashtag string, n bigint")
 
     def select(self, records: DataFrame) -> DataFrame:
-        return with_hashtag(decode_payloads(records)).select("hashtag")
+        return hashtag_uses(records).select("hashtag")
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         if delivery in self.state:

@@ -90,7 +90,7 @@ class FanOutJob(StreamJob):
 
     @property
     def archive(self) -> TextArchive:
-        return TextArchive(self.folder / "archive", one_file_per_batch=False)
+        return TextArchive(self.folder / "archive", "as_is")
 
     @property
     def totals(self) -> AppendTable:

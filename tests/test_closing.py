@@ -1,5 +1,8 @@
 """When batches close, and what happens to the rows that come before and after."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tagtide.operators.sliding import Sliding
@@ -64,6 +67,19 @@ def test_the_maximum_never_starts_afresh_and_old_state_is_removed(spark, feed, f
     assert job.state.folder.numbered("delivery=") == [2, 3]
 
 
+def test_a_running_job_can_be_stopped_from_another_thread(spark, feed, folder):
+    job = PreviewJob(spark, folder)
+    stream = feed.land([tweet(0, "a"), tweet(1000, "b")])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, stream, every_ms=50)
+        while 0 not in job.state and not running.done():
+            time.sleep(0.1)
+        job.stop()
+        running.result(timeout=60)
+    assert spark.streams.active == []
+    assert rows_of(job.replay(feed.stream()).shown.read(), "text") == [("a",), ("b",)]
+
+
 def test_a_finished_job_refuses_more_input(spark, feed, folder):
     PreviewJob(spark, folder).replay(feed.land([tweet(0)]))
     with pytest.raises(Exception, match="takes no more input"):
