@@ -5,9 +5,14 @@ the readable fields of a mistyped document. The text is therefore parsed inside
 last field is reached only if exactly one complete value comes before it.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Random, so that no text can close the envelope by itself.
+_SEAL = secrets.randbits(48)
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,14 +23,14 @@ _STRICT = {
 def _documents(text: Column, data_type: str) -> Column:
     """A list that holds the decoded text if it is valid, and is empty or null otherwise."""
     envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"whole":true}')),
-        f"body array<{data_type}>, whole boolean, corrupt string",
+        F.concat(F.lit('{"body":['), text, F.lit(f'],"seal":{_SEAL}}}')),
+        f"body array<{data_type}>, seal bigint, corrupt string",
         _STRICT,
     )
 
     def body_if_sound(parsed: Column) -> Column:
-        sound = parsed["whole"] & parsed["corrupt"].isNull() & (F.size(parsed["body"]) == 1)
-        return F.when(sound, parsed["body"])
+        whole = (parsed["seal"] == _SEAL) & (F.size(parsed["body"]) == 1)
+        return F.when(whole & parsed["corrupt"].isNull(), parsed["body"])
 
     # Binding the envelope to a lambda variable parses it once instead of once per field.
     return F.transform(F.array(envelope), body_if_sound)[0]

@@ -11,7 +11,7 @@ from tagtide.operators.ranking import top_k
 from tagtide.operators.running import accumulate
 from tagtide.operators.sliding import Sliding, into_windows
 from tagtide.operators.tweets import first_deliveries, in_language, with_batch, with_length
-from tagtide.session import broadcast_if_few, checkpoint
+from tagtide.session import broadcast_if_small, checkpoint
 
 BATCH_TOTALS = "batch_ms bigint, n_tweets bigint, n_chars bigint, longest bigint"
 
@@ -99,7 +99,7 @@ def running_longest(lengths: DataFrame, width: int = SECOND, start: int = 0) ->
         .withColumn("steps", F.filter("steps", lambda step: step["best"] > F.col("before")))
     )
     reached = F.filter("steps", lambda step: step["since"] <= position)["best"]
-    return lengths.join(broadcast_if_few(marks, batches.count()), "batch_ms").select(
+    return lengths.join(broadcast_if_small(marks), "batch_ms").select(
         *lengths.columns, F.greatest("before", F.array_max(reached)).alias("longest_so_far")
     )
 
@@ -151,7 +151,6 @@ def longest_per_language(tweets: DataFrame, k: int = 10) -> DataFrame:
     delivery = ["id", "received_at"]
     lengths = tweets.select(*delivery, "lang", utf16_length(F.col("text")).alias("text_length"))
     measured = in_language(first_deliveries(lengths), None).dropna(subset="text_length")
-    winners = checkpoint(top_k(measured, ["lang"], [F.desc("text_length"), "id"], k))
-    texts = tweets.select(*delivery, "text")
-    found = texts.join(broadcast_if_few(winners, winners.count()), delivery)
+    winners = top_k(measured, ["lang"], [F.desc("text_length"), "id"], k)
+    found = tweets.select(*delivery, "text").join(broadcast_if_small(winners), delivery)
     return found.select("lang", "rank", "id", "text_length", "text").distinct()

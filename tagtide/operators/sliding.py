@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.time import ALL_TIME, SECOND, Span, period_end, period_start
 from tagtide.operators.ranking import most_frequent, top_k
-from tagtide.session import shuffle_width
+from tagtide.session import broadcast_if_small, shuffle_width
 
 # Windows of one key that are summed in one go. It bounds the rows of a hot key in any task.
 _WINDOWS_PER_BLOCK = 1024
 # More blocks per window length give tighter bounds for pruning, and more rows to compute them.
 _BLOCKS_PER_WINDOW = 5
+# Up to this many rows, copying every pane into its windows is quicker than pruning first.
+_COPIES_WORTH_PRUNING = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -110,28 +112,35 @@ def sliding_top_k(
     are counted window by window. `panes` is read more than once.
     """
     keys = [*by, item]
-    if min(window.length, span.until - span.after) <= _BLOCKS_PER_WINDOW * window.slide:
+    copies = min(window.length, span.until - span.after) // window.slide
+    if copies <= _BLOCKS_PER_WINDOW or copies * panes.count() <= _COPIES_WORTH_PRUNING:
         counts = into_windows(panes, window, span).groupBy("window_end_ms", *keys)
         return most_frequent(counts.agg(F.sum("n").alias("n")), [*by, "window_end_ms"], item, k)
 
     block = window.slide * (window.panes // _BLOCKS_PER_WINDOW)
     pieces = _pieces(panes, window, span, block)
-    bounds = pieces.groupBy("block", *keys).agg(
-        F.sum("n").alias("most"), F.sum(F.when(F.col("covers"), F.col("n"))).alias("least")
-    )
-    bars = (
-        top_k(bounds.where(F.col("least") > 0), [*by, "block"], [F.desc("least"), "most"], k)
-        .where(F.col("rank") == k)
-        .select(*by, "block", F.col("least").alias("bar"))
-    )
-    contenders = bounds.join(bars, [*by, "block"], "left").where(
-        F.col("most") >= F.coalesce("bar", F.lit(0))
-    )
+    contenders = broadcast_if_small(_contenders(pieces, by, item, k))
     changes = _changes(pieces.join(contenders, ["block", *keys], "left_semi"), keys, window)
     levels = _levels(changes, keys, window, span, block).where(F.col("n") > 0)
     return most_frequent(_expand(levels, keys, window), [*by, "window_end_ms"], item, k)
 
 
+def _contenders(pieces: DataFrame, by: Sequence[str], item: str, k: int) -> DataFrame:
+    """The items of each block that its bounds cannot rule out."""
+    group = [*by, "block"]
+    sure = F.when(F.col("covers"), F.col("n")).otherwise(0)
+    # Both sides of the join get the same filters and use both sums, so they share one shuffle.
+    for column in by:
+        pieces = pieces.where(F.col(column).isNotNull())
+    bounds = pieces.groupBy(*group, item).agg(
+        F.sum(sure).alias("sure"), F.sum(F.col("n") - sure).alias("unsure")
+    )
+    best = top_k(bounds.where(F.col("sure") > 0), group, [F.desc("sure"), "unsure"], k)
+    bars = best.where(F.col("rank") == k).select(*group, F.col("sure").alias("bar"))
+    reaches_bar = F.col("sure") + F.col("unsure") >= F.coalesce("bar", F.lit(0))
+    return bounds.join(bars, group, "left").where(reaches_bar).select(*group, item)
+
+
 def _series(first: Column, last: Column, step: int) -> Column:
     return F.explode(F.sequence(first, last, F.lit(step).cast("bigint")))
 

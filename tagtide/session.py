@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 * 2**20
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -91,6 +91,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark narrow rows for broadcast if they were counted and are few; else they are shuffled."""
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute one side of a join, and mark it for broadcast if it measures small enough.
+
+    Adaptive execution would find the same, but only after shuffling the large side. Beyond the
+    limit the join is an ordinary one, whose skewed keys adaptive execution splits.
+    """
+    kept = checkpoint(rows)
+    size = kept.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(kept) if size <= BROADCAST_BYTES else kept

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.time import EARLIEST, LATEST, Span
 from tagtide.session import cached
 from tagtide.sinks import console
+from tagtide.sinks.tables import AppendTable
 from tagtide.streaming.job import StreamJob
 from tagtide.streaming.state import CarriedState
 
@@ -34,9 +35,9 @@ _FINISHED = "_finished"
 class ClosingJob(StreamJob):
     """A batch closes once a row has come that is `delay_ms` or more past its end.
 
-    Rows that come for a closed batch are counted in a warning. They still go into every output
-    that has not been written yet, but a written output is never revised. For input that may come
-    in any order, set `delay_ms` to None: batches then close only when the job is finished.
+    Rows that come for a closed batch are warned of and kept in the table `stragglers`. They still
+    go into every output that has not been written yet, but a written one is never revised. For
+    input in any order, set `delay_ms` to None: batches then close only when the job is finished.
     """
 
     delay_ms: int | None = 0
@@ -71,6 +72,10 @@ class ClosingJob(StreamJob):
     def state(self) -> CarriedState:
         return CarriedState(self.folder / "_state", self.held_schema)
 
+    @property
+    def stragglers(self) -> AppendTable:
+        return self.table("stragglers", self.held_schema)
+
     def totals(self) -> Totals:
         return self.state.counters(self.state.last_delivery()).get("totals", {})
 
@@ -83,7 +88,7 @@ class ClosingJob(StreamJob):
         after, totals = before.get("closed_until", EARLIEST), before.get("totals", {})
         arrived = self.summarise(rows)
         with nullcontext() if self.delay_ms is None else cached(arrived):
-            until = self._closes_until(arrived, after)
+            until = self._advance(arrived, after, delivery)
             held = arrived.unionByName(self.state.rows(delivery - 1))
             if until > after:
                 totals = self.emit(held, Span(after, until), totals, delivery)
@@ -102,12 +107,15 @@ class ClosingJob(StreamJob):
         if console.is_on():
             self.display(last + 1)
 
-    def _closes_until(self, arrived: DataFrame, closed_until: int) -> int:
+    def _advance(self, arrived: DataFrame, closed_until: int, delivery: int) -> int:
+        """The time up to which a delivery closes batches. Its stragglers are set aside."""
         if self.delay_ms is None:
             return closed_until
-        now, late = arrived.agg(self.clock(), F.count_if(F.col("batch_ms") <= closed_until)).first()
-        if late:
-            log.warning("%s: %d rows came after their batch closed", self.path, late)
+        is_late = F.col("batch_ms") <= closed_until
+        now, n_late = arrived.agg(self.clock(), F.count_if(is_late)).first()
+        if n_late:
+            log.warning("%s: %d rows came after their batch closed", self.path, n_late)
+            self.stragglers.append(arrived.where(is_late), delivery)
         if now is None:
             return closed_until
         return max(closed_until, (now - self.delay_ms) // self.width * self.width)

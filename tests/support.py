@@ -147,18 +147,25 @@ def open_dataset(folder: Path) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches(result: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """Check that a result has the columns and rows of a statement, and return how many rows."""
-    cursor = database.execute(sql)
-    assert sorted(result.columns) == sorted(column[0] for column in cursor.description)
-    inexact = [name for name, kind in result.dtypes if kind == "double"]
-    columns = [name for name in result.columns if name not in inexact] + inexact
-    names = [column[0] for column in cursor.description]
-    places = [names.index(name) for name in columns]
-    expected = sorted_rows(tuple(row[place] for place in places) for row in cursor.fetchall())
-    found = sorted_rows(zip(*result.select(*columns).toArrow().to_pydict().values()))
-    exact = len(columns) - len(inexact)
-    assert [row[:exact] for row in found] == [row[:exact] for row in expected]
-    for place in range(exact, len(columns)):
-        wanted = pytest.approx([row[place] for row in expected], rel=1e-9, abs=1e-12)
-        assert [row[place] for row in found] == wanted
-    return len(found)
+    """Check that a result has the columns, types and rows of a statement; return its row count."""
+    database.register("found", result.toArrow())
+    database.execute(f"CREATE OR REPLACE TABLE expected AS {sql}")
+    kinds = "SELECT column_name, column_type FROM (DESCRIBE {}) ORDER BY ALL"
+    assert _fetch(database, kinds.format("found")) == _fetch(database, kinds.format("expected"))
+    exact = ", ".join(f'"{name}"' for name, kind in result.dtypes if kind != "double")
+    inexact = [f'"{name}"' for name, kind in result.dtypes if kind == "double"]
+    for left, right in (("found", "expected"), ("expected", "found")):
+        extra = f"SELECT {exact} FROM {left} EXCEPT ALL SELECT {exact} FROM {right} LIMIT 5"
+        assert _fetch(database, extra) == [], f"rows that are only in {left}"
+    for column in inexact:
+        values = f"SELECT {column} FROM {{}} ORDER BY {exact}"
+        found, expected = (
+            [value for (value,) in _fetch(database, values.format(side))]
+            for side in ("found", "expected")
+        )
+        assert found == pytest.approx(expected, rel=1e-9, abs=1e-12)
+    return _fetch(database, "SELECT count(*) FROM found")[0][0]
+
+
+def _fetch(database: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
+    return database.execute(sql).fetchall()

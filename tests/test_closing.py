@@ -48,6 +48,7 @@ def test_a_straggler_is_warned_of_and_still_counted(spark, feed, folder, caplog)
     AverageLengthJob(spark, folder).run(feed.land([tweet(0, "a"), tweet(5000, "bb")]))
     job = AverageLengthJob(spark, folder).replay(feed.land([tweet(1, "ccc")]))
     assert "1 rows came after their batch closed" in caplog.text
+    assert rows_of(job.stragglers.read(), "batch_ms", "n_chars") == [(1000, 3)]
     assert rows_of(job.report.read()) == [(1000, 1, 1, 1), (6000, 3, 6, 2)]
 
 

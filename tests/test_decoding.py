@@ -46,7 +46,7 @@ def test_an_unsound_payload_gives_no_field_at_all(spark):
         *('{"id":1', '{"id":1}}', '{"id":1} x', '{"id":1}{"id":2}', '{"id":1},{"id":2}'),
         *("{'id':1}", '{"id":NaN}', '{"id":1,}', '{"id":1,"text":"\\m/"}', '{"text":"a\tb"}'),
         *('{"id":1,"hashtags":"a"}', '{"id":1,"timestamp":"5"}', '{"id":1,"timestamp":1.5}'),
-        '{"id":1,"timestamp":9223372036854775808}',
+        *('{"id":1,"timestamp":9223372036854775808}', '{"id":1}],"seal":0}'),
     ]
     found = decode_values(spark, decoding.decode_payloads, values, "is_valid", *PAYLOAD)
     assert found == dict.fromkeys(values, (False, None, None, None, None))

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide import session
 from tagtide.functions.time import ALL_TIME, Span
 from tagtide.operators import running, sliding
 from tagtide.operators.lengths import running_longest
@@ -83,12 +84,23 @@ def test_series_with_zeros_start_at_first_use_and_end_together(panes, uses, span
     ("length", "k", "span"),
     [(1, 3, ALL_TIME), (7, 1, ALL_TIME), (31, 3, ALL_TIME), *((30, 10, span) for span in SPANS)],
 )
-def test_pruned_top_lists_are_exact(panes, uses, length, k, span):
+def test_pruned_top_lists_are_exact(panes, uses, monkeypatch, length, k, span):
+    monkeypatch.setattr(sliding, "_COPIES_WORTH_PRUNING", 0)
     window = Sliding(length * SLIDE, SLIDE)
     found = sliding.sliding_top_k(panes, "hashtag", window, k, span=span)
     assert rows_of(found) == within(span, top(window_counts(uses, window), k))
 
 
+def test_top_lists_are_the_same_when_the_contenders_are_too_many_to_broadcast(
+    panes, uses, monkeypatch
+):
+    monkeypatch.setattr(sliding, "_COPIES_WORTH_PRUNING", 0)
+    monkeypatch.setattr(session, "BROADCAST_BYTES", 0)
+    window = Sliding(30 * SLIDE, SLIDE)
+    found = sliding.sliding_top_k(panes, "hashtag", window, 5)
+    assert rows_of(found) == top(window_counts(uses, window), 5)
+
+
 def test_cumulative_top_lists_are_exact(panes, uses):
     ends = {end for end, _ in uses}
     so_far = Counter((refresh, tag) for end, tag in uses for refresh in ends if end <= refresh)
