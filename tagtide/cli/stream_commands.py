@@ -27,18 +27,22 @@ from tagtide.streaming import (
     trending,
 )
 from tagtide.streaming.job import StreamJob
-from tagtide.topics.broker import MESSAGE_TOPIC, TWEET_TOPIC
+from tagtide.topics.broker import MESSAGE_TOPIC, TWEET_TOPIC, Start
 
 FEED, LINES, TWEETS, MESSAGES = ("feed",), ("lines",), (TWEET_TOPIC,), (MESSAGE_TOPIC,)
 
 
 @dataclasses.dataclass(frozen=True)
 class Command:
-    """A job, the streams it reads, and the method that gives its result if it shows none itself."""
+    """A job, the streams it reads, and the method that gives its result if it shows none itself.
+
+    Jobs that build tables `start` at a topic's beginning; those that watch it join at its end.
+    """
 
     job: type[StreamJob]
     inputs: tuple[str, ...]
     result: Callable[[Any], DataFrame] | None = None
+    start: Start = "earliest"
 
     @property
     def settings(self) -> dict[str, Any]:
@@ -73,9 +77,9 @@ COMMANDS = {
     "distinct-hashtags": Command(history.DistinctHashtagsJob, FEED, lambda job: job.estimates()),
     "relay": Command(relay.RelayJob, FEED, relay.RelayJob.report),
     "fan-out": Command(relay.FanOutJob, FEED, relay.FanOutJob.account),
-    "consume": Command(relay.ConsumeJob, MESSAGES, lambda job: job.messages.read()),
+    "consume": Command(relay.ConsumeJob, MESSAGES, lambda job: job.messages.read(), "latest"),
     "latency": Command(relay.LatencyJob, FEED + TWEETS, lambda job: job.pairs.read()),
-    "leaderboard": Command(leaderboards.LeaderboardJob, TWEETS),
+    "leaderboard": Command(leaderboards.LeaderboardJob, TWEETS, start="latest"),
     "snapshots": Command(leaderboards.SnapshotJob, TWEETS),
     "hashtag-totals": Command(leaderboards.HashtagTotalsJob, TWEETS, _stored),
     "distinct-tweets": Command(leaderboards.DistinctTweetsJob, TWEETS, lambda job: job.board()),
@@ -162,8 +166,8 @@ def _add_inputs(parser: ArgumentParser, command: Command) -> None:
         parser.add_argument(
             "--start",
             choices=["earliest", "latest"],
-            default="latest",
-            help="where a new job begins; a restart goes on where it was (default: latest)",
+            default=command.start,
+            help="where a new job begins; a restart goes on where it was (default: %(default)s)",
         )
 
 

@@ -25,6 +25,7 @@ _FEED_FIELDS = (
     "id: bigint, text: string, lang: string, created_at: string, "
     "hashtag_entities: array<struct<text: string>>"
 )
+_NOTICE_FIELDS = "delete: struct<id: bigint>, limit: struct<missed: bigint>"
 _FEED_TIME = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 _FEED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
@@ -116,14 +117,18 @@ def decode_feed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_notice(decoded: DataFrame) -> DataFrame:
+    """Add to feed lines that are no tweets their `notice`: a deletion, or tweets missed."""
+    notice = F.when(~F.col("is_valid"), parse_object(F.col("line"), _NOTICE_FIELDS))
+    return _parse_once(decoded, "notice", notice)
+
+
 def feed_changes(lines: DataFrame) -> DataFrame:
     """The tweets and the deletion notices among the feed's lines; a notice is `deleted`."""
-    notice = parse_object(F.col("line"), "delete: struct<id: bigint>")["delete"]["id"]
-    tweet_id = F.when(F.col("is_valid"), F.col("id")).otherwise(notice)
     return (
-        _parse_once(decode_feed_lines(lines), "id", tweet_id)
+        with_notice(decode_feed_lines(lines))
+        .withColumns({"id": F.coalesce("id", "notice.delete.id"), "deleted": ~F.col("is_valid")})
         .where(F.col("id").isNotNull())
-        .withColumn("deleted", ~F.col("is_valid"))
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.time import MINUTE, SECOND, created_ms, period_start, received_ms
+from tagtide.operators.decoding import decode_feed_lines, with_notice
 from tagtide.operators.running import accumulate
 from tagtide.operators.sliding import count_panes
 from tagtide.session import checkpoint
@@ -56,6 +57,30 @@ def delay_report(tweets: DataFrame, late_ms: int = 10 * SECOND) -> DataFrame:
     )
 
 
+def file_report(lines: DataFrame) -> DataFrame:
+    """What the lines of each landed feed file are, and how many tweets the feed says it left out.
+
+    A limit notice is the only trace of tweets that were never delivered.
+    """
+    missed = F.col("notice.limit.missed")
+    kinds = {
+        "n_tweets": F.col("is_valid"),
+        "n_deletions": F.col("notice.delete.id").isNotNull(),
+        "n_limit_notices": missed.isNotNull() & F.col("notice.delete.id").isNull(),
+        "n_keep_alives": F.trim("line") == "",
+    }
+    return (
+        with_notice(decode_feed_lines(lines))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("n_lines"),
+            *(F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()),
+            F.zeroifnull(F.sum(missed)).alias("n_missed"),
+        )
+        .withColumn("n_damaged", F.col("n_lines") - sum(map(F.col, kinds)))
+    )
+
+
 def reconcile(feed: DataFrame, topic: DataFrame) -> DataFrame:
     """How often each `id` is on either side. One aggregation does it, where a join could skew."""
     in_feed = F.col("in_feed")

@@ -70,7 +70,8 @@ def cumulative_top_k(panes: DataFrame, k: int, width: int, span: Span = ALL_TIME
 
     A pane with a null hashtag counts nothing but still causes a refresh. Totals only rise, so a
     hashtag on any list was, when it last changed, among the top `k` of those that changed then.
-    Only those totals are carried forward, rather than every hashtag to every refresh.
+    Only those totals are carried forward, rather than every hashtag to every refresh. Each is
+    carried until it changes, so a very long and sparse history is best taken in several spans.
     """
     panes = checkpoint(
         panes.where(F.col("batch_ms") <= span.until)

@@ -109,3 +109,8 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, how long tweets took to arrive."""
     return feed_health.delay_report(_tweets(spark, data_dir))
+
+
+def feed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed file's tweets, notices and damaged lines, and the tweets it says were missed."""
+    return feed_health.file_report(read_table(spark, data_dir, "feed_lines"))

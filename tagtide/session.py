@@ -18,6 +18,8 @@ _SETTINGS = {
     # Stream jobs build a plan and may take a checkpoint at every delivery.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets a small cached delivery shrink to few tasks, and so to few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

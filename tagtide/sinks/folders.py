@@ -57,6 +57,7 @@ class Folder:
             raise FileExistsError(f"cannot publish {target.path}: is another job writing there?")
 
     def remove(self) -> None:
+        """Only for a folder that the caller has itself published in this run."""
         self._files.delete(self._path, True)
 
     def write_note(self, note: dict[str, Any]) -> None:

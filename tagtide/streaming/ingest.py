@@ -144,4 +144,4 @@ class PayloadRepairJob(_TopicIngestJob):
             payload.alias("message_value"),
             F.current_timestamp().alias("sent_at"),
         )
-        publish_delivery(self.broker, messages, self.topic, Sender(self.path, delivery))
+        publish_delivery(self.broker, messages, self.topic, Sender(self.identity, delivery))

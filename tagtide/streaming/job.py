@@ -2,6 +2,7 @@
 
 import threading
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -56,6 +57,11 @@ class StreamJob:
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @cached_property
+    def identity(self) -> str:
+        """A name that lasts across restarts. A new folder, which counts anew, gets a new one."""
+        return self.folder.note_once("_identity", lambda: {"id": uuid.uuid4().hex})["id"]
+
     def table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.folder / name, schema)
 

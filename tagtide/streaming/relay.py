@@ -42,7 +42,7 @@ class RelayJob(StreamJob):
         return relay_messages(tweets)
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
-        publish_delivery(self.broker, rows, self.topic, Sender(self.path, delivery))
+        publish_delivery(self.broker, rows, self.topic, Sender(self.identity, delivery))
 
     def report(self) -> DataFrame:
         """Where each record of the topic is stored."""
@@ -105,10 +105,14 @@ class FanOutJob(StreamJob):
             self.archive.append(lines, delivery)
             self.totals.append(batch_totals(lengths_by_batch(rows, MINUTE)), delivery)
             messages = relay_messages(tagged_in_language(rows, self.tagged_lang))
-            publish_delivery(self.broker, messages, self.topic, Sender(self.path, delivery))
+            publish_delivery(self.broker, messages, self.topic, Sender(self.identity, delivery))
 
     def account(self) -> DataFrame:
-        """What each of the three outputs holds for every minute."""
+        """What each of the three outputs holds for every minute.
+
+        Records count by their own time: the tweet's arrival in a folder topic, but the moment of
+        sending on Kafka.
+        """
         lines = self.archive.batch_lines()
         archived = lines.groupBy("batch_ms").agg(F.count("*").alias("n_archived"))
         measured = self.totals.read().groupBy("batch_ms").agg(*merge_totals())

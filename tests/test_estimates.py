@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tagtide.operators.lengths import length_quantiles
+from tagtide.operators.traffic import visitors_per_path
 from tagtide.operators.words import vocabulary_sizes
 from tagtide.plans.catalog import PLANS
 from tagtide.plans.sql import expected_sql
@@ -14,6 +16,7 @@ from tagtide.streaming.leaderboards import HeavyHittersJob
 from tests.support import (
     Landing,
     as_frame,
+    frame,
     lines,
     lose_last_commit,
     open_dataset,
@@ -94,6 +97,21 @@ def test_length_quantiles(spark, dataset):
             assert bisect.bisect_right(values, value) / len(values) >= share - 0.001
 
 
+def test_quantiles_of_few_tweets_are_exact(spark):
+    tweets = [tweet(0, "a" * length) for length in range(1, 101)]
+    tweets += [tweet(0, "", lang=""), tweet(0, "\U0001f600", lang=""), tweet(0, None, lang="de")]
+    tweets += [tweet(0, "no language", lang=None)]
+    found = rows_of(length_quantiles(as_frame(spark, "tweets", tweets)))
+    assert found == [("", 2, 0, 2, 2), ("en", 100, 50, 90, 99)]
+
+
+def test_absent_addresses_are_requests_but_not_visitors(spark):
+    requests = frame(
+        spark, path=["/a", "/a", "/a", "/b", None], ip=["1.1.1.1", "1.1.1.1", None, None, "2.2.2.2"]
+    )
+    assert rows_of(visitors_per_path(requests)) == [("/a", 3, 1), ("/b", 1, 0)]
+
+
 def test_visitors_per_path(spark, dataset):
     query = """
         SELECT split_part(split_part(request, ' ', 2), '?', 1) AS path, count(*), count(DISTINCT ip)

@@ -54,6 +54,7 @@ def test_text_function(spark, function):
 
 
 def test_bad_bytes_become_replacement_characters(spark):
+    # The malformed bytes are made up for the test.
     data = [b"\xff\x01ok\xfe", b"a\xd0", b"\xf0\x9f\x91a", b"\xed\xa0\x80", "é".encode(), b""]
     decoded = frame(spark, data=data).select(text.decode_utf8(F.col("data")))
     assert [row[0] for row in decoded.collect()] == [d.decode("utf-8", "replace") for d in data]

@@ -101,6 +101,16 @@ def test_relay_and_leaderboard_resume_on_their_own(spark, broker, tmp_path):
     assert board() == [("B", 3, 1), ("a", 2, 2)]
 
 
+def test_a_relay_that_starts_over_in_the_same_place_is_not_taken_for_a_repeat(
+    spark, broker, tmp_path
+):
+    feed = Landing(spark, tmp_path / "feed")
+    RelayJob(spark, str(tmp_path / "relay"), broker=broker).run(feed.land([tweet(0)]))
+    (tmp_path / "relay").rename(tmp_path / "former relay")
+    job = RelayJob(spark, str(tmp_path / "relay"), broker=broker).run(feed.stream())
+    assert rows_of(job.report(), "record_offset") == [(0,), (1,)]
+
+
 def test_a_consumer_that_joins_at_the_latest_offsets_does_not_skip_after_a_restart(
     spark, broker, tmp_path
 ):
