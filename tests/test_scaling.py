@@ -5,7 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from tagtide import session
+from tagtide.operators.ranking import top_k
 from tagtide.plans.catalog import PLANS
+from tagtide.sources.recordings import read_table
 
 
 @pytest.fixture
@@ -41,8 +43,16 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "ReadSchema: struct<text:string,lang:string>" in plan
 
 
-def test_top_lists_are_cut_before_the_shuffle(plan_of):
-    assert "row_number(), 10, Partial" in plan_of("longest_tweets")
+def test_top_lists_are_cut_before_the_shuffle(spark, data_root, capsys):
+    tweets = read_table(spark, str(data_root / "sf0.001"), "tweets")
+    top_k(tweets, ["lang"], ["id"], 10).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange") < plan.index("row_number(), 10, Partial")
+
+
+def test_only_the_winners_texts_are_fetched(plan_of):
+    plan = plan_of("longest_tweets")
+    assert "BroadcastHashJoin" in plan and "Window" not in plan
 
 
 @pytest.mark.parametrize(
