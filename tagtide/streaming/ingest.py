@@ -5,6 +5,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtide.functions.access_logs import LOG_FIELDS
 from tagtide.functions.payloads import encode_payload
@@ -50,8 +51,11 @@ class IngestJob(StreamJob):
         return self.table("quarantine", f"{self.origin}, {self.raw}")
 
     def select(self, rows: DataFrame) -> DataFrame:
+        """Raw input is dropped from valid rows here, so that it is not cached with them."""
         columns = f"{self.origin}, is_valid boolean, {self.fields}, {self.raw}"
-        return conform(self.decode(rows), columns)
+        decoded = conform(self.decode(rows), columns)
+        raw = StructType.fromDDL(self.raw).names
+        return decoded.withColumns({name: F.when(~F.col("is_valid"), F.col(name)) for name in raw})
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         with cached(rows):
