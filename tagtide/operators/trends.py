@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.time import ALL_TIME, MINUTE, Span, period_start, received_ms
 from tagtide.operators.ranking import first_of, most_frequent
-from tagtide.operators.running import accumulate
 from tagtide.operators.sessions import sessions
 from tagtide.operators.sliding import Sliding, count_panes, sliding_top_k
 from tagtide.operators.tweets import ENGLISH, in_language, with_entity_hashtag, with_token_hashtag
 from tagtide.session import checkpoint
 
+_PLACES_PER_BLOCK = 64
+
 
 def trending_hashtags(
     tweets: DataFrame, lang: str = ENGLISH, window: Sliding = Sliding(), k: int = 10
@@ -70,36 +71,47 @@ def cumulative_top_k(panes: DataFrame, k: int, width: int, span: Span = ALL_TIME
 
     A pane with a null hashtag counts nothing but still causes a refresh. Totals only rise, so a
     hashtag on any list was, when it last changed, among the top `k` of those that changed then.
-    Only those totals are carried forward, rather than every hashtag to every refresh. Each is
-    carried until it changes, so a very long and sparse history is best taken in several spans.
+    Only those totals are carried forward, rather than every hashtag to every refresh. `panes` is
+    read more than once.
     """
-    panes = checkpoint(
-        panes.where(F.col("batch_ms") <= span.until)
-        .groupBy("batch_ms", "hashtag")
+    panes = panes.where(F.col("batch_ms") <= span.until)
+    first, last = (ms or 0 for ms in panes.agg(F.min("batch_ms"), F.max("batch_ms")).first())
+    place = F.call_function("div", F.col("batch_ms") - first, F.lit(width))
+    totals = (
+        panes.where(F.col("hashtag").isNotNull())
+        .groupBy(place.alias("place"), "hashtag")
         .agg(F.sum("n").alias("n"))
+        .withColumn("n", F.sum("n").over(Window.partitionBy("hashtag").orderBy("place")))
     )
-    times = panes.select("batch_ms", F.lit(1).alias("one")).distinct()
-    refreshes = checkpoint(accumulate(times, "batch_ms", {"number": (F.sum, "one")}, step=width))
-    in_time = Window.partitionBy("hashtag").orderBy("batch_ms")
-    totals = panes.where(F.col("hashtag").isNotNull()).select(
-        "batch_ms",
-        "hashtag",
-        F.sum("n").over(in_time).alias("n"),
-        F.lead("batch_ms").over(in_time).alias("changed_ms"),
-    )
-    changes = refreshes.select("batch_ms", "number").toDF("changed_ms", "changed")
-    valid_until = F.coalesce(F.col("changed") - 1, F.lit(refreshes.count()))
-    carried = (
-        most_frequent(totals, ["batch_ms"], "hashtag", k)
-        .join(refreshes, "batch_ms")
-        .join(changes, "changed_ms", "left")
-        .select(F.explode(F.sequence("number", valid_until)).alias("number"), "hashtag", "n")
-    )
-    return (
-        most_frequent(carried, ["number"], "hashtag", k)
-        .join(refreshes.where(span.holds("batch_ms")), "number")
-        .select(F.col("batch_ms").alias("refresh_ms"), "hashtag", "n", "rank")
-    )
+    leaders = checkpoint(most_frequent(totals, ["place"], "hashtag", k).drop("rank"))
+    following = panes.where(span.holds("batch_ms")).select((place + 1).alias("place")).distinct()
+    lists = _best_before(leaders, following, (last - first) // width + 1, k)
+    refresh_ms = (F.col("place") - 1) * width + first
+    return lists.select(refresh_ms.alias("refresh_ms"), "hashtag", "n", "rank")
+
+
+def _best_before(leaders: DataFrame, places: DataFrame, last_place: int, k: int) -> DataFrame:
+    """For each of `places`, the `k` hashtags with the highest `n` at any earlier `place`.
+
+    A total is copied only to the end of its block of places. Earlier blocks are summed up by
+    asking the same question about whole blocks, so the work grows in step with the places.
+    """
+
+    def best(rows: DataFrame) -> DataFrame:
+        highest = rows.groupBy("place", "hashtag").agg(F.max("n").alias("n"))
+        return most_frequent(highest, ["place"], "hashtag", k)
+
+    place, size = F.col("place"), _PLACES_PER_BLOCK
+    block = F.call_function("div", place, F.lit(size))
+    rest_of_block = F.sequence(place + 1, block * size + (size - 1))
+    carried = leaders.where(place % size < size - 1).withColumn("place", F.explode(rest_of_block))
+    if last_place >= size:
+        per_block = best(leaders.withColumn("place", block)).drop("rank")
+        blocks = places.select(block.alias("place")).distinct()
+        earlier = _best_before(per_block, blocks, last_place // size, k).drop("rank")
+        whole_block = F.sequence(place * size, place * size + (size - 1))
+        carried = carried.unionByName(earlier.withColumn("place", F.explode(whole_block)))
+    return best(carried.join(places, "place", "left_semi"))
 
 
 def trend_forecast(tweets: DataFrame, minutes: int = 10, minimum: int = 10) -> DataFrame:

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether they hold up on large data."""
 
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -68,3 +69,14 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+def test_a_local_session_gets_a_folder_only_if_it_names_none(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    for conf in ({"spark.checkpoint.dir": "hdfs:///shared"}, {}):
+        session.shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
+    assert chosen[0] == "hdfs:///shared" and chosen[1].startswith(str(tmp_path))

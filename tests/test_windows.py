@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from tagtide import session
 from tagtide.functions.time import ALL_TIME, Span
-from tagtide.operators import running, sliding
+from tagtide.operators import running, sliding, trends
 from tagtide.operators.lengths import running_longest
 from tagtide.operators.ranking import leaderboard, number_rows
 from tagtide.operators.sessions import merge_stretches, sessions
 from tagtide.operators.sliding import Sliding
-from tagtide.operators.trends import cumulative_top_k
 from tests.support import frame, rows_of
 
 SLIDE = 10
@@ -101,10 +100,12 @@ def test_top_lists_are_the_same_when_the_contenders_are_too_many_to_broadcast(
     assert rows_of(found) == top(window_counts(uses, window), 5)
 
 
-def test_cumulative_top_lists_are_exact(panes, uses):
+@pytest.mark.parametrize(("block", "span"), [(4096, ALL_TIME), (11, ALL_TIME), (64, Span(35, 400))])
+def test_cumulative_top_lists_are_exact(panes, uses, monkeypatch, block, span):
+    monkeypatch.setattr(trends, "_PLACES_PER_BLOCK", block)
     ends = {end for end, _ in uses}
     so_far = Counter((refresh, tag) for end, tag in uses for refresh in ends if end <= refresh)
-    assert rows_of(cumulative_top_k(panes, 3, SLIDE)) == top(so_far, 3)
+    assert rows_of(trends.cumulative_top_k(panes, 3, SLIDE, span)) == within(span, top(so_far, 3))
 
 
 @pytest.mark.parametrize(("length", "slide"), [(25, 10), (0, 10), (10, 0)])
