@@ -255,5 +255,5 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         return
     if args.finish:
         job.finish()
-    if command.result is not None:
+    if command.result is not None and getattr(args, "to", "table") == "table":
         export(command.result(job), args)

@@ -12,6 +12,7 @@ from tagtide.sinks import console
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        "spark.driver.memory": "4g",
         # A zone with an odd offset shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -3,7 +3,8 @@
 import itertools
 import json
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -139,6 +140,21 @@ def lose_last_commit(job_folder: str | Path) -> None:
             path.unlink()
 
 
+def run_side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict]:
+    """Start `check` for the `case` of every selected test that uses the calling fixture.
+
+    On small data a Spark job mostly waits, so several at once take little longer than one.
+    """
+    cases = [
+        item.callspec.params["case"]
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(check, case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def open_dataset(folder: Path) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for table in TABLES:

@@ -11,7 +11,15 @@ import pytest
 from tagtide.plans.catalog import PLANS
 from tagtide.plans.sql import expected_sql
 from tagtide.sources.recordings import TABLES
-from tests.support import as_arrow, assert_matches, lines, open_dataset, record, tweet
+from tests.support import (
+    as_arrow,
+    assert_matches,
+    lines,
+    open_dataset,
+    record,
+    run_side_by_side,
+    tweet,
+)
 
 START = 1_700_000_040_000
 YEAR = 365 * 86_400_000
@@ -95,17 +103,27 @@ def awkward_tables() -> dict[str, list[dict]]:
     }
 
 
-@pytest.fixture(scope="module", params=["awkward", "empty"])
-def recording(request, tmp_path_factory):
-    folder = tmp_path_factory.mktemp(request.param)
-    tables = awkward_tables() if request.param == "awkward" else {}
-    for name in TABLES:
-        pq.write_table(as_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
-    return folder
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tmp_path_factory):
+    folders = {}
+    for kind, tables in (("awkward", awkward_tables()), ("empty", {})):
+        folders[kind] = tmp_path_factory.mktemp(kind)
+        for name in TABLES:
+            pq.write_table(as_arrow(name, tables.get(name, [])), folders[kind] / f"{name}.parquet")
 
+    def compare(case):
+        kind, name = case
+        result = PLANS[name](spark, str(folders[kind]))
+        return assert_matches(result, open_dataset(folders[kind]), expected_sql(name))
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_gives_what_its_sql_states(spark, recording, name):
-    result = PLANS[name](spark, str(recording))
-    n_rows = assert_matches(result, open_dataset(recording), expected_sql(name))
-    assert n_rows > 0 or recording.name.startswith("empty")
+    yield from run_side_by_side(request, compare)
+
+
+@pytest.mark.parametrize("case", [("awkward", name) for name in REPORTS], ids=REPORTS)
+def test_report_on_awkward_rows_gives_what_its_sql_states(comparisons, case):
+    assert comparisons[case].result() > 0
+
+
+@pytest.mark.parametrize("case", [("empty", name) for name in REPORTS], ids=REPORTS)
+def test_report_on_no_rows_has_at_most_its_grand_total(comparisons, case):
+    assert comparisons[case].result() <= 1

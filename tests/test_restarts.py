@@ -19,7 +19,7 @@ from tagtide.streaming import (
     traffic,
     trending,
 )
-from tests.support import Landing, assert_matches, lose_last_commit, open_dataset
+from tests.support import Landing, assert_matches, lose_last_commit, open_dataset, run_side_by_side
 
 
 @dataclass(frozen=True)
@@ -123,8 +123,8 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("name", CASES)
-def test_job_survives_cuts_restarts_and_a_repeated_delivery(spark, data_root, tmp_path, name):
+def run_in_parts(spark, data_root, tmp_path, name):
+    """Run on half of the input, die, and take the rest in two deliveries after a restart."""
     case, source = CASES[name], CASES[name].source
     database = open_dataset(data_root / "sf0.001")
     query = f"SELECT * FROM {source.table} WHERE {source.where} ORDER BY {source.order}"
@@ -142,4 +142,17 @@ def test_job_survives_cuts_restarts_and_a_repeated_delivery(spark, data_root, tm
     landing.land(rows[second:])
     job = start().replay(landing.stream(files_per_delivery=1))
 
-    assert assert_matches(case.result(job), database, expected_sql(name)) > 0
+    return assert_matches(case.result(job), database, expected_sql(name))
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, data_root, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in CASES}
+    yield from run_side_by_side(
+        request, lambda name: run_in_parts(spark, data_root, folders[name], name)
+    )
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_job_survives_cuts_restarts_and_a_repeated_delivery(runs, case):
+    assert runs[case].result() > 0
