@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 import tagtide
 from tagtide.cli import batch_commands, stream_commands
+from tagtide.cli.arguments import add_pairs
 from tagtide.session import build_session
 from tagtide.sinks import console
 
@@ -14,6 +15,7 @@ from tagtide.sinks import console
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tagtide", description=tagtide.__doc__)
     parser.add_argument("--cores", type=int, help="run locally on this many cores")
+    add_pairs(parser, "--conf", "a Spark setting")
     parser.add_argument("--quiet", action="store_true", help="write the outputs but show nothing")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     batch_commands.register(commands)
@@ -23,7 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    spark = build_session(f"tagtide {args.command}", args.cores)
+    spark = build_session(f"tagtide {args.command}", args.cores, dict(args.conf))
     spark.sparkContext.setLogLevel("ERROR")
     handler = logging.StreamHandler(sys.stdout)
     console.log.addHandler(handler)

@@ -22,24 +22,33 @@ def summary(documented: Any) -> str:
     return inspect.getdoc(documented).splitlines()[0].replace("%", "%%")
 
 
-def add_broker(parser: ArgumentParser, topic: str) -> None:
-    where = parser.add_mutually_exclusive_group(required=True)
-    where.add_argument("--kafka", metavar="HOST:PORT", help="Kafka bootstrap servers")
-    where.add_argument("--broker-folder", metavar="PATH", help="a folder in place of Kafka")
+def add_pairs(parser: ArgumentParser, flag: str, what: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
     parser.add_argument(
-        "--kafka-option",
+        flag,
+        type=pair,
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="an option for Spark's Kafka connector; may be repeated",
+        help=f"{what}; may be repeated",
     )
+
+
+def add_broker(parser: ArgumentParser, topic: str) -> None:
+    where = parser.add_mutually_exclusive_group(required=True)
+    where.add_argument("--kafka", metavar="HOST:PORT", help="Kafka bootstrap servers")
+    where.add_argument("--broker-folder", metavar="PATH", help="a folder in place of Kafka")
+    add_pairs(parser, "--kafka-option", "an option for Spark's Kafka connector")
     parser.add_argument("--topic", default=topic, help="the topic's name (default: %(default)s)")
 
 
 def open_broker(spark: SparkSession, args: Namespace) -> Broker:
     if args.kafka is None:
         return FolderBroker(spark, args.broker_folder)
-    return KafkaBroker(spark, args.kafka, dict(pair.split("=", 1) for pair in args.kafka_option))
+    return KafkaBroker(spark, args.kafka, dict(args.kafka_option))
 
 
 def add_export(parser: ArgumentParser) -> None:

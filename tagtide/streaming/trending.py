@@ -24,6 +24,7 @@ from tagtide.operators.tweets import (
     with_entity_hashtag,
     with_token_hashtag,
 )
+from tagtide.schemas import TWEETS
 from tagtide.session import cached
 from tagtide.sinks import console
 from tagtide.sinks.tables import AppendTable
@@ -123,14 +124,13 @@ class CreationTimeTrendingJob(TrendingJob):
 
     @property
     def late_tweets(self) -> AppendTable:
-        columns = "id bigint, text string, lang string, created_at timestamp, received_at timestamp"
-        return self.table("late_tweets", columns)
+        return self.table("late_tweets", TWEETS)
 
     def select(self, tweets: DataFrame) -> DataFrame:
         late = received_ms() - created_ms() > self.lateness_ms
         return (
             in_language(tweets, self.lang)
-            .select("id", "text", "lang", "created_at", "received_at", late.alias("late"))
+            .withColumn("late", late)
             .where(F.col("late") | F.col("text").contains("#"))
         )
 

@@ -30,6 +30,12 @@ def test_a_command_gives_its_job_the_default_settings(spark, tmp_path, name):
         assert setting == "broker" or getattr(job, setting) == default
 
 
+def test_spark_settings_and_kafka_options_are_pairs():
+    arguments = ["--conf", "a=b=c", "consume", "--folder", "f", "--kafka", "k:1"]
+    args = build_parser().parse_args([*arguments, "--kafka-option", "x=", "--kafka-option", "y=1"])
+    assert (args.conf, args.kafka_option) == ([("a", "b=c")], [("x", ""), ("y", "1")])
+
+
 def test_word_count(run, spark, tmp_path):
     (tmp_path / "book.txt").write_text("b B a\nc\n")
     arguments = ["--input", tmp_path / "book.txt", "--show", 2, "--export", tmp_path / "counts"]

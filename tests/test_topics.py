@@ -101,6 +101,19 @@ def test_relay_and_leaderboard_resume_on_their_own(spark, broker, tmp_path):
     assert board() == [("B", 3, 1), ("a", 2, 2)]
 
 
+def test_the_leaderboard_can_keep_its_counts_in_rocksdb(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+    topic = Landing(session, tmp_path / "topic", "topic_records")
+    for tags in (["a", "b"], ["b"]):
+        job = LeaderboardJob(session, str(tmp_path / "job"))
+        job.run(topic.land([record({"hashtags": tags})]))
+    assert rows_of(job.board()) == [("a", 1, 2), ("b", 2, 1)]
+
+
 def test_a_relay_that_starts_over_in_the_same_place_is_not_taken_for_a_repeat(
     spark, broker, tmp_path
 ):
