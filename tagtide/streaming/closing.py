@@ -77,23 +77,24 @@ class ClosingJob(StreamJob):
         return self.table("stragglers", self.held_schema)
 
     def totals(self) -> Totals:
-        return self.state.counters(self.state.last_delivery()).get("totals", {})
+        return self._progress(self.state.last_delivery())[1]
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         if delivery in self.state:
             return
         if (self.folder / _FINISHED).exists():
             raise RuntimeError(f"the job in {self.path} was finished and takes no more input")
-        before = self.state.counters(delivery - 1)
-        after, totals = before.get("closed_until", EARLIEST), before.get("totals", {})
+        after, totals = self._progress(delivery - 1)
         arrived = self.summarise(rows)
         with nullcontext() if self.delay_ms is None else cached(arrived):
             until = self._advance(arrived, after, delivery)
+            if until == after:
+                self.state.add(delivery, arrived)
+                return
             held = arrived.unionByName(self.state.rows(delivery - 1))
-            if until > after:
-                totals = self.emit(held, Span(after, until), totals, delivery)
-                held = self.retain(held, until)
-            self.state.save(delivery, held, {"closed_until": until, "totals": totals})
+            totals = self.emit(held, Span(after, until), totals, delivery)
+            progress = {"closed_until": until, "totals": totals}
+            self.state.replace(delivery, self.retain(held, until), progress)
 
     def finish(self) -> None:
         """Close the batches that are still open. After this the job takes no more input."""
@@ -101,12 +102,16 @@ class ClosingJob(StreamJob):
         if last < 0:
             return
         self.folder.note_once(_FINISHED, lambda: {"last_delivery": last})
-        before = self.state.counters(last)
-        remaining = Span(before["closed_until"], LATEST)
-        self.emit(self.state.rows(last), remaining, before["totals"], last + 1)
+        closed_until, totals = self._progress(last)
+        self.emit(self.state.rows(last), Span(closed_until, LATEST), totals, last + 1)
         if console.is_on():
             self.display(last + 1)
 
+    def _progress(self, delivery: int) -> tuple[int, Totals]:
+        """Up to when batches were closed after a delivery, and with which totals."""
+        counters = self.state.counters(delivery)
+        return counters.get("closed_until", EARLIEST), counters.get("totals", {})
+
     def _advance(self, arrived: DataFrame, closed_until: int, delivery: int) -> int:
         """The time up to which a delivery closes batches. Its stragglers are set aside."""
         if self.delay_ms is None:

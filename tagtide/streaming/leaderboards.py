@@ -175,7 +175,7 @@ class HeavyHittersJob(StreamJob):
         n_leading, smallest = leading.agg(F.count("*"), F.min("n")).first()
         cut = smallest if n_leading > self.counters else 0
         kept = leading.where(F.col("n") > cut).withColumn("n", F.col("n") - cut)
-        self.state.save(delivery, kept, {"total": total})
+        self.state.replace(delivery, kept, {"total": total})
 
     def heavy_hitters(self, share: float = 0.005) -> DataFrame:
         """Every hashtag with `share` of all uses, and perhaps some that fall short by the error."""

@@ -9,20 +9,18 @@ from tagtide.schemas import conform
 from tagtide.sinks.folders import Folder
 from tagtide.sinks.tables import DELIVERY, AppendTable
 
-# A restart needs only the newest version; the one before may still be being read.
-_VERSIONS_KEPT = 2
-
 
 class CarriedState:
     """One version per delivery, so that a repeated delivery starts from the same state.
 
-    Outdated versions are removed only if this very object wrote them.
+    A version either replaces the rows of the one before, or adds to them. Outdated versions are
+    removed only if this very object wrote them.
     """
 
     def __init__(self, folder: Folder, schema: str) -> None:
         self.folder = folder
         self._versions = AppendTable(folder, schema)
-        self._written: deque[Folder] = deque()
+        self._written: deque[int] = deque()
 
     def __contains__(self, delivery: int) -> bool:
         return delivery in self._versions
@@ -32,16 +30,29 @@ class CarriedState:
         return self._versions.next_delivery() - 1
 
     def rows(self, delivery: int) -> DataFrame:
-        return self._versions.read([delivery])
+        return self._versions.read(range(self._note(delivery)["rows_since"], delivery + 1))
 
     def counters(self, delivery: int) -> dict[str, Any]:
-        return {} if delivery < 0 else (self.folder / f"{DELIVERY}{delivery}").read_note()
+        return self._note(delivery)["counters"]
+
+    def replace(self, delivery: int, rows: DataFrame, counters: dict[str, Any]) -> None:
+        self._save(delivery, rows, {"rows_since": delivery, "counters": counters})
+
+    def add(self, delivery: int, rows: DataFrame) -> None:
+        """Keep the rows and counters of the version before, and write only the new rows."""
+        self._save(delivery, rows, self._note(delivery - 1))
+
+    def _note(self, delivery: int) -> dict[str, Any]:
+        if delivery < 0:
+            return {"rows_since": 0, "counters": {}}
+        return (self.folder / f"{DELIVERY}{delivery}").read_note()
 
-    def save(self, delivery: int, rows: DataFrame, counters: dict[str, Any]) -> None:
-        name = f"{DELIVERY}{delivery}"
-        with self.folder.publishing(name) as staged:
+    def _save(self, delivery: int, rows: DataFrame, note: dict[str, Any]) -> None:
+        with self.folder.publishing(f"{DELIVERY}{delivery}") as staged:
             conform(rows, self._versions.schema).write.parquet(staged.path)
-            staged.write_note(counters)
-        self._written.append(self.folder / name)
-        if len(self._written) > _VERSIONS_KEPT:
-            self._written.popleft().remove()
+            staged.write_note(note)
+        self._written.append(delivery)
+        # A restart needs only the newest version, but the one before may still be being read.
+        needed_since = self._note(delivery - 1)["rows_since"]
+        while self._written[0] < needed_since:
+            (self.folder / f"{DELIVERY}{self._written.popleft()}").remove()

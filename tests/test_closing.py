@@ -38,7 +38,7 @@ def test_a_window_is_listed_once_and_only_when_it_has_closed(spark, feed, folder
 def test_a_failure_between_output_and_state_repeats_no_output(spark, feed, folder, monkeypatch):
     feed.land([tweet(0, "abc"), tweet(0, "abcd"), tweet(2000, "a" * 10)])
     with monkeypatch.context() as broken, pytest.raises(Exception, match="ZeroDivisionError"):
-        broken.setattr(CarriedState, "save", lambda *_: 1 / 0)
+        broken.setattr(CarriedState, "replace", lambda *_: 1 / 0)
         AverageLengthJob(spark, folder).run(feed.stream())
     job = AverageLengthJob(spark, folder).replay(feed.stream())
     assert rows_of(job.report.read()) == [(1000, 2, 7, 3), (3000, 3, 17, 5)]
@@ -68,6 +68,17 @@ def test_the_maximum_never_starts_afresh_and_old_state_is_removed(spark, feed, f
     assert job.state.folder.numbered("delivery=") == [2, 3]
 
 
+def test_a_delivery_that_closes_nothing_writes_only_its_own_rows(spark, feed, folder):
+    for ms in (9000, 0, 5000):
+        feed.land([tweet(ms, "#a")])
+    job = TrendingJob(spark, folder, window=Sliding(1000, 1000), delay_ms=None)
+    job.run(feed.stream(files_per_delivery=1))
+    assert job.lists.read().isEmpty()
+    assert spark.read.parquet(job.state.folder.path).count() == job.state.rows(2).count() == 3
+    job.finish()
+    assert rows_of(job.lists.read(), "window_end_ms") == [(1000,), (6000,), (10_000,)]
+
+
 def test_a_running_job_can_be_stopped_from_another_thread(spark, feed, folder):
     job = PreviewJob(spark, folder)
     stream = feed.land([tweet(0, "a"), tweet(1000, "b")])
