@@ -13,6 +13,7 @@ from tagtide.schemas import conform, no_rows
 from tagtide.sinks.folders import Folder
 
 DELIVERY = "delivery="
+_TIER = "tier="
 
 
 class AppendTable:
@@ -58,31 +59,41 @@ class KeyedTable:
 
     `merge` reduces rows to one per key, and must give the same result however they are grouped
     or ordered: a sum, a minimum, the newest version. An upsert writes only the keys it changes,
-    so its cost follows the delivery and not the table. Every `snapshot_every` deliveries the
-    changes are merged into a full snapshot, which bounds what a read has to merge.
+    and a read merges the changes. To keep reads short, every `fan_in` folders of one tier are
+    merged into one folder of the next. A row is thus rewritten only once per tier.
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        snapshot_every: int = 64,
+        self, folder: Folder, schema: str, merge: Callable[[DataFrame], DataFrame], fan_in: int = 32
     ) -> None:
-        self.changes = AppendTable(folder / "changes", schema)
-        self.snapshots = AppendTable(folder / "snapshots", schema)
+        self.folder = folder
+        self.schema = schema
         self.merge = merge
-        self.snapshot_every = snapshot_every
+        self.fan_in = fan_in
 
     def upsert(self, rows: DataFrame, delivery: int) -> None:
-        self.changes.append(self.merge(rows), delivery)
-        if (delivery + 1) % self.snapshot_every == 0:
-            self.snapshots.append(self.read(), delivery)
+        """Apply a delivery. Deliveries are numbered from 0, without gaps."""
+        tier, number = 0, delivery
+        self._tier(tier).append(self.merge(rows), number)
+        while (number + 1) % self.fan_in == 0:
+            full = self._tier(tier).read(range(number + 1 - self.fan_in, number + 1))
+            tier, number = tier + 1, number // self.fan_in
+            self._tier(tier).append(self.merge(full), number)
+
+    def changed_by(self, delivery: int) -> DataFrame:
+        return self._tier(0).read([delivery])
 
     def read(self) -> DataFrame:
-        snapshot = self.snapshots.deliveries()[-1:]
-        pending = [d for d in self.changes.deliveries() if not snapshot or d > snapshot[0]]
-        rows = self.snapshots.read(snapshot).unionByName(self.changes.read(pending))
-        if len(snapshot) + len(pending) > 1:
-            return conform(self.merge(rows), self.changes.schema)
-        return rows
+        rows, n_folders, covered = no_rows(self.folder.spark, self.schema), 0, 0
+        for tier in map(self._tier, reversed(self.folder.numbered(_TIER))):
+            covered *= self.fan_in
+            numbers = [number for number in tier.deliveries() if number >= covered]
+            if numbers != list(range(covered, covered + len(numbers))):
+                raise FileNotFoundError(f"a delivery is missing from {tier.folder.path}")
+            rows = rows.unionByName(tier.read(numbers))
+            n_folders += len(numbers)
+            covered += len(numbers)
+        return conform(self.merge(rows), self.schema) if n_folders > 1 else rows
+
+    def _tier(self, tier: int) -> AppendTable:
+        return AppendTable(self.folder / f"{_TIER}{tier}", self.schema)

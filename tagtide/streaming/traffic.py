@@ -71,7 +71,7 @@ class ErrorAlarmJob(UpsertJob):
         return self._with_alarm(self.stored.read())
 
     def display(self, delivery: int) -> None:
-        alarms = self._with_alarm(self.stored.changes.read([delivery])).where("alarm")
+        alarms = self._with_alarm(self.stored.changed_by(delivery)).where("alarm")
         line = "ALARM: {n_errors} of {n_requests} failed in the window up to {window_end_ms} ms"
         console.show(alarms, ["window_end_ms"], line)
 

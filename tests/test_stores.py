@@ -28,17 +28,27 @@ def test_publishing_never_overwrites(spark, tmp_path):
     assert list((tmp_path / "taken").iterdir()) == []
 
 
-def test_a_keyed_table_reads_the_same_before_and_after_its_snapshots(spark, tmp_path):
+def test_a_keyed_table_reads_the_same_while_its_changes_are_merged(spark, tmp_path):
     def merge(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = KeyedTable(Folder(spark, tmp_path), "key string, n bigint", merge, snapshot_every=2)
-    for delivery in range(5):
+    table = KeyedTable(Folder(spark, tmp_path), "key string, n bigint", merge, fan_in=2)
+    assert rows_of(table.read()) == []
+    for delivery in range(7):
         for _ in range(2):
             table.upsert(frame(spark, key=["all", "all", f"k{delivery}"], n=[1, 2, 1]), delivery)
         own = [(f"k{number}", 1) for number in range(delivery + 1)]
         assert rows_of(table.read()) == [("all", 3 * (delivery + 1)), *own]
-    assert table.snapshots.deliveries() == [1, 3]
+    folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    assert folders == {"tier=2/delivery=0", "tier=1/delivery=2", "tier=0/delivery=6"}
+
+
+def test_a_keyed_table_with_a_missing_delivery_cannot_be_read(spark, tmp_path):
+    table = KeyedTable(Folder(spark, tmp_path), "id bigint", lambda rows: rows.distinct())
+    for delivery in (0, 2):
+        table.upsert(spark.range(1), delivery)
+    with pytest.raises(FileNotFoundError):
+        table.read()
 
 
 def test_the_store_keeps_the_first_delivery_and_exports_only_fill_gaps(spark, tmp_path):
