@@ -70,11 +70,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a true size, which loops need: Spark multiplies its size
     estimates at every join, and they would otherwise grow without bound.
     """
-    path = scratch_folder(rows.sparkSession)
+    return _write_table(rows, scratch_folder(rows.sparkSession))
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Rounds:
+    """The state of a loop: one table in the shared folder, replaced at every round."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write `rows`, which may read the table of the round before, and delete that table."""
+        spark = rows.sparkSession
+        previous, self._path = self._path, scratch_folder(spark)
+        table = _write_table(rows, self._path)
+        if previous is not None:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(previous)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions use them."""
