@@ -21,8 +21,6 @@ from tagtide.session import broadcast_if_small, shuffle_width
 _WINDOWS_PER_BLOCK = 1024
 # More blocks per window length give tighter bounds for pruning, and more rows to compute them.
 _BLOCKS_PER_WINDOW = 5
-# Up to this many rows, copying every pane into its windows is quicker than pruning first.
-_COPIES_WORTH_PRUNING = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -109,11 +107,11 @@ def sliding_top_k(
     Most items of a long tail are nowhere near the top. For a block of consecutive windows, an
     item's count is at least that of the panes which all of them hold, and at most that of the
     panes which any of them holds. Only items whose upper bound reaches the k-th best lower bound
-    are counted window by window. `panes` is read more than once.
+    are counted window by window. A window of very few panes is its own block and needs no bounds.
+    `panes` is read more than once.
     """
     keys = [*by, item]
-    copies = min(window.length, span.until - span.after) // window.slide
-    if copies <= _BLOCKS_PER_WINDOW or copies * panes.count() <= _COPIES_WORTH_PRUNING:
+    if window.panes <= _BLOCKS_PER_WINDOW:
         counts = into_windows(panes, window, span).groupBy("window_end_ms", *keys)
         return most_frequent(counts.agg(F.sum("n").alias("n")), [*by, "window_end_ms"], item, k)
 
