@@ -25,6 +25,7 @@ from tagtide.streaming import (
     stores,
     traffic,
     trending,
+    windowed,
 )
 from tagtide.streaming.job import StreamJob
 from tagtide.topics.broker import MESSAGE_TOPIC, TWEET_TOPIC, Start
@@ -63,13 +64,14 @@ COMMANDS = {
     "dump": Command(capture.TextDumpJob, FEED, capture.TextDumpJob.sizes),
     "average-length": Command(lengths.AverageLengthJob, FEED),
     "longest-length": Command(lengths.LongestLengthJob, FEED),
-    "sliding-length": Command(lengths.SlidingLengthJob, FEED),
+    "sliding-length": Command(windowed.SlidingLengthJob, FEED, lambda job: job.report()),
     "length-totals": Command(lengths.LengthTotalsJob, FEED),
     "trending": Command(trending.TrendingJob, FEED),
     "trending-by-creation": Command(trending.CreationTimeTrendingJob, FEED),
     "trending-words": Command(trending.TrendingWordsJob, FEED),
     "trending-tweets": Command(trending.TrendingTweetsJob, FEED, lambda job: job.matches.read()),
-    "sliding-counts": Command(trending.SlidingCountsJob, FEED, lambda job: job.counts.read()),
+    "sliding-counts": Command(windowed.SlidingCountsJob, FEED, lambda job: job.counts()),
+    "unbroken-counts": Command(trending.UnbrokenCountsJob, FEED, lambda job: job.counts.read()),
     "surges": Command(trending.SurgeJob, FEED),
     "minute-counts": Command(history.MinuteCountsJob, FEED, _stored),
     "bursts": Command(history.BurstsJob, FEED, history.BurstsJob.bursts),
@@ -109,12 +111,6 @@ def _or_none(word: str, convert: Callable[[str], Any]) -> Callable[[str], Any]:
     return value
 
 
-def _yes(text: str) -> bool:
-    if text not in ("yes", "no"):
-        raise ValueError(text)
-    return text == "yes"
-
-
 # For each setting of a job: its option, how the value is read, and its help text.
 _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "width": ("--batch", seconds, "length of a batch"),
@@ -129,7 +125,6 @@ _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "top": ("--top", int, "length of a list"),
     "limit": ("--limit", _or_none("none", int), "stop above this many tweets, or 'none'"),
     "layout": ("--layout", str, "files per batch: one_file, few_files or as_is"),
-    "keep_zeros": ("--keep-zeros", _yes, "'yes' goes on reporting hashtags that have left"),
     "history": ("--history", int, "minutes to compare with"),
     "factor": ("--factor", int, "multiple of the average that is a surge"),
     "minimum": ("--minimum", int, "least count worth reporting"),

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import utf16_length
-from tagtide.functions.time import ALL_TIME, MINUTE, SECOND, Span, period_start, received_ms
+from tagtide.functions.time import MINUTE, SECOND, period_start, received_ms
 from tagtide.operators.ranking import top_k
 from tagtide.operators.running import accumulate
-from tagtide.operators.sliding import Sliding, into_windows
 from tagtide.operators.tweets import first_deliveries, in_language, with_batch, with_length
 from tagtide.session import broadcast_if_small, checkpoint
 
@@ -76,23 +75,31 @@ def running_totals(
     )
 
 
-def running_longest(lengths: DataFrame, width: int = SECOND, start: int = 0) -> DataFrame:
-    """Add to every tweet `longest_so_far`, in the order of `received_ms` and `id`.
-
-    The tweets are not put in that order, since one batch may hold most of them. The maximum
-    changes only at tweets that set a record, and there is at most one of those per length. Each
-    tweet looks up the maximum before its batch and the records within it.
-    """
-    position = F.struct("received_ms", "id")
+def batch_records(lengths: DataFrame) -> DataFrame:
+    """Per batch its `best` length, and as `steps` the tweets that set a record within it."""
     in_batch = Window.partitionBy("batch_ms").orderBy("since")
-    batches = checkpoint(
+    return checkpoint(
         lengths.groupBy("batch_ms", "text_length")
-        .agg(F.min(position).alias("since"))
+        .agg(F.min(F.struct("received_ms", "id")).alias("since"))
         .withColumn("best", F.max("text_length").over(in_batch))
         .where(F.col("text_length") == F.col("best"))
         .groupBy("batch_ms")
         .agg(F.max("best").alias("best"), F.collect_list(F.struct("since", "best")).alias("steps"))
     )
+
+
+def running_longest(
+    lengths: DataFrame, width: int = SECOND, start: int = 0, records: DataFrame | None = None
+) -> DataFrame:
+    """Add to every tweet `longest_so_far`, in the order of `received_ms` and `id`.
+
+    The tweets are not put in that order, since one batch may hold most of them. The maximum
+    changes only at tweets that set a record, and there is at most one of those per length. Each
+    tweet looks up the maximum before its batch and the `batch_records` within it, which a caller
+    who has them already may pass in.
+    """
+    position = F.struct("received_ms", "id")
+    batches = batch_records(lengths) if records is None else records
     marks = (
         accumulate(batches, "batch_ms", {"before": (F.max, "best")}, step=width, inclusive=False)
         .withColumn("before", F.greatest("before", F.lit(start)))
@@ -104,14 +111,6 @@ def running_longest(lengths: DataFrame, width: int = SECOND, start: int = 0) ->
     )
 
 
-def sliding_length_stats(totals: DataFrame, window: Sliding, span: Span = ALL_TIME) -> DataFrame:
-    """Batch totals combined over sliding windows."""
-    windows = into_windows(totals, window, span).groupBy("window_end_ms").agg(*merge_totals())
-    return windows.select(
-        "window_end_ms", "n_tweets", "n_chars", average("n_chars", "n_tweets"), "longest"
-    )
-
-
 def length_breakdown(tweets: DataFrame) -> DataFrame:
     """Length statistics per language and minute, per language, and overall, as `level` tells."""
     cells = (

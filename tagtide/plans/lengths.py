@@ -6,7 +6,8 @@ from tagtide.operators import lengths
 from tagtide.operators.tweets import with_length
 from tagtide.session import checkpoint, scratch_folder
 from tagtide.sources.recordings import read_table, stream_table
-from tagtide.streaming.lengths import AverageLengthJob, LongestLengthJob, SlidingLengthJob
+from tagtide.streaming.lengths import AverageLengthJob, LongestLengthJob
+from tagtide.streaming.windowed import SlidingLengthJob
 
 
 def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +69,8 @@ def longest_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every second, the average and the greatest length of the last 30 seconds."""
-    job = SlidingLengthJob(spark, scratch_folder(spark), delay_ms=None)
-    return job.replay(stream_table(spark, data_dir, "tweets")).report.read()
+    job = SlidingLengthJob(spark, scratch_folder(spark))
+    return job.replay(stream_table(spark, data_dir, "tweets")).report()
 
 
 def length_by_language(spark: SparkSession, data_dir: str) -> DataFrame:

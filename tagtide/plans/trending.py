@@ -10,11 +10,12 @@ from tagtide.sources.recordings import read_table, stream_table, stream_topic
 from tagtide.streaming.leaderboards import TopicTrendingJob
 from tagtide.streaming.trending import (
     CreationTimeTrendingJob,
-    SlidingCountsJob,
     SurgeJob,
     TrendingJob,
     TrendingTweetsJob,
+    UnbrokenCountsJob,
 )
+from tagtide.streaming.windowed import SlidingCountsJob
 from tagtide.topics.broker import TWEET_TOPIC
 
 
@@ -32,31 +33,31 @@ def trending_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_five_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every second, the top ten English hashtags of the last five minutes."""
     window = Sliding(5 * MINUTE, SECOND)
-    job = TrendingJob(spark, scratch_folder(spark), window=window, delay_ms=None)
+    job = TrendingJob(spark, scratch_folder(spark), window=window)
     return job.replay(stream_table(spark, data_dir, "tweets")).lists.read()
 
 
 def trending_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every second, the top ten hashtags of the last 30 seconds in each language."""
-    job = TrendingJob(spark, scratch_folder(spark), lang=None, delay_ms=None)
+    job = TrendingJob(spark, scratch_folder(spark), lang=None)
     return job.replay(stream_table(spark, data_dir, "tweets")).lists.read()
 
 
 def trending_by_creation_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top lists by when tweets were written, without those that took over 10 seconds to come."""
-    job = CreationTimeTrendingJob(spark, scratch_folder(spark), delay_ms=None)
+    job = CreationTimeTrendingJob(spark, scratch_folder(spark))
     return job.replay(stream_table(spark, data_dir, "tweets")).lists.read()
 
 
 def sliding_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every second, the count of each English hashtag used in the last 30 seconds."""
-    job = SlidingCountsJob(spark, scratch_folder(spark), delay_ms=None)
-    return job.replay(stream_table(spark, data_dir, "tweets")).counts.read()
+    job = SlidingCountsJob(spark, scratch_folder(spark))
+    return job.replay(stream_table(spark, data_dir, "tweets")).counts()
 
 
 def sliding_counts_with_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same counts as unbroken series, which stay at zero when a hashtag is not in use."""
-    job = SlidingCountsJob(spark, scratch_folder(spark), keep_zeros=True, delay_ms=None)
+    job = UnbrokenCountsJob(spark, scratch_folder(spark))
     return job.replay(stream_table(spark, data_dir, "tweets")).counts.read()
 
 
@@ -67,7 +68,7 @@ def trending_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweets_with_trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English tweets that use a hashtag which was in the top ten when they arrived."""
-    job = TrendingTweetsJob(spark, scratch_folder(spark), delay_ms=None)
+    job = TrendingTweetsJob(spark, scratch_folder(spark))
     return job.replay(stream_table(spark, data_dir, "tweets")).matches.read()
 
 
@@ -79,7 +80,7 @@ def topic_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which a hashtag's use is three times its average of the five before."""
-    job = SurgeJob(spark, scratch_folder(spark), delay_ms=None)
+    job = SurgeJob(spark, scratch_folder(spark))
     return job.replay(stream_table(spark, data_dir, "tweets")).surges.read()
 
 

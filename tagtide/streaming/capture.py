@@ -57,7 +57,8 @@ class CaptureJob(ClosingJob):
     """Saves the texts of each batch in a folder of its own, and reports the running count.
 
     Batches are saved whole and in order. The job stops after the one that takes the count above
-    `limit`; with None it archives the feed for as long as it runs.
+    `limit`; with None it archives the feed for as long as it runs. A text whose batch has closed
+    is saved with the first batch that is still open, so no batch ever gets a second folder.
     """
 
     width: int = SECOND
@@ -83,6 +84,8 @@ class CaptureJob(ClosingJob):
     def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
         if self._is_past_limit(totals):
             return totals
+        first_open = F.lit(closed.after + self.width)
+        rows = rows.withColumn("batch_ms", F.greatest("batch_ms", first_open))
         sizes = (
             rows.where(F.col("batch_ms") <= closed.until)
             .groupBy("batch_ms")

@@ -2,25 +2,25 @@
 
 A batch is a period of time, by default a second, labelled by its end `batch_ms`. A delivery is
 whatever Spark hands over at a trigger. One delivery can hold many batches, and one batch can be
-spread over several deliveries. A closing job holds the rows of open batches back, so its output
-does not depend on how the stream was cut.
+spread over several deliveries. Deliveries are therefore only stored. A separate step, the closing,
+takes what was stored, writes the output for complete batches and carries the rest, so the output
+does not depend on how the stream was cut. Outputs are numbered by closing.
 
 Spark's watermarks do the same for plain aggregates. They cannot rank, cannot run one total across
 windows, and never release the last windows of a feed that ends.
 """
 
 import logging
-from contextlib import nullcontext
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import cached_property
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.time import EARLIEST, LATEST, Span
-from tagtide.session import cached
-from tagtide.sinks import console
-from tagtide.sinks.tables import AppendTable
+from tagtide.sinks.tables import DELIVERY, AppendTable
 from tagtide.streaming.job import StreamJob
 from tagtide.streaming.state import CarriedState
 
@@ -35,12 +35,17 @@ _FINISHED = "_finished"
 class ClosingJob(StreamJob):
     """A batch closes once a row has come that is `delay_ms` or more past its end.
 
+    Nothing closes while files that were waiting at the start of a run are unread, so those may be
+    in any order and cut into any deliveries. After that, every delivery is followed by a closing.
+
     Rows that come for a closed batch are warned of and kept in the table `stragglers`. They still
-    go into every output that has not been written yet, but a written one is never revised. For
-    input in any order, set `delay_ms` to None: batches then close only when the job is finished.
+    go into every output that has not been written yet, but a written one is never revised. With
+    `delay_ms` None, batches close only when the job is finished.
     """
 
     delay_ms: int | None = 0
+    _caught_up: bool = field(default=False, init=False, repr=False)
+    _stored_here: list[int] = field(default_factory=list, init=False, repr=False)
 
     @property
     def width(self) -> int:
@@ -76,51 +81,91 @@ class ClosingJob(StreamJob):
     def stragglers(self) -> AppendTable:
         return self.table("stragglers", self.held_schema)
 
+    @property
+    def arrivals(self) -> AppendTable:
+        """The summarised deliveries that no closing has taken yet."""
+        return self.table("_arrivals", self.held_schema)
+
     def totals(self) -> Totals:
-        return self._progress(self.state.last_delivery())[1]
+        return self._progress()["totals"]
+
+    def run(
+        self,
+        *streams: DataFrame,
+        every_ms: int | None = None,
+        stop_when: Callable[[], bool] | None = None,
+    ) -> Self:
+        """Take all input that is waiting and close; then, given `every_ms`, follow the stream."""
+        self._caught_up = False
+        if self._follow(streams, None, stop_when):
+            self._caught_up = True
+            self.close()
+            if every_ms is not None:
+                self._follow(streams, every_ms, stop_when)
+        return self
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
-        if delivery in self.state:
+        if delivery in self.arrivals or delivery <= self._progress()["taken"]:
             return
         if (self.folder / _FINISHED).exists():
             raise RuntimeError(f"the job in {self.path} was finished and takes no more input")
-        after, totals = self._progress(delivery - 1)
-        arrived = self.summarise(rows)
-        with nullcontext() if self.delay_ms is None else cached(arrived):
-            until = self._advance(arrived, after, delivery)
-            if until == after:
-                self.state.add(delivery, arrived)
-                return
-            held = arrived.unionByName(self.state.rows(delivery - 1))
-            totals = self.emit(held, Span(after, until), totals, delivery)
-            progress = {"closed_until": until, "totals": totals}
-            self.state.replace(delivery, self.retain(held, until), progress)
+        self.arrivals.append(self.summarise(rows), delivery)
+        self._stored_here.append(delivery)
+
+    def after_delivery(self, delivery: int) -> None:
+        if self._caught_up:
+            self.close()
+
+    def close(self) -> None:
+        """Write the output for the batches that the stored deliveries complete."""
+        last = self.arrivals.next_delivery() - 1
+        while self.delay_ms is not None and (progress := self._progress())["taken"] < last:
+            closing = self.state.last_delivery() + 1
+            # Noted first, so that a closing that is repeated after a failure takes the same rows.
+            taken = (self.folder / "_closings").note_once(str(closing), lambda: {"taken": last})
+            self._close(closing, progress, taken["taken"])
+            while self._stored_here and self._stored_here[0] <= taken["taken"]:
+                (self.arrivals.folder / f"{DELIVERY}{self._stored_here.pop(0)}").remove()
 
     def finish(self) -> None:
         """Close the batches that are still open. After this the job takes no more input."""
-        last = self.state.last_delivery()
-        if last < 0:
+        self.close()
+        progress, closing = self._progress(), self.state.last_delivery() + 1
+        waiting = range(progress["taken"] + 1, self.arrivals.next_delivery())
+        if not closing and not waiting:
             return
-        self.folder.note_once(_FINISHED, lambda: {"last_delivery": last})
-        closed_until, totals = self._progress(last)
-        self.emit(self.state.rows(last), Span(closed_until, LATEST), totals, last + 1)
-        if console.is_on():
-            self.display(last + 1)
-
-    def _progress(self, delivery: int) -> tuple[int, Totals]:
-        """Up to when batches were closed after a delivery, and with which totals."""
-        counters = self.state.counters(delivery)
-        return counters.get("closed_until", EARLIEST), counters.get("totals", {})
-
-    def _advance(self, arrived: DataFrame, closed_until: int, delivery: int) -> int:
-        """The time up to which a delivery closes batches. Its stragglers are set aside."""
-        if self.delay_ms is None:
-            return closed_until
+        self.folder.note_once(_FINISHED, lambda: {"last_closing": closing})
+        held = self.state.rows(closing - 1)
+        if waiting:
+            held = held.unionByName(self.arrivals.read(waiting))
+        self.emit(held, Span(progress["closed_until"], LATEST), progress["totals"], closing)
+        super().after_delivery(closing)
+
+    def _progress(self) -> dict[str, Any]:
+        """The last delivery that was taken, up to when batches are closed, and the totals."""
+        start = {"taken": -1, "closed_until": EARLIEST, "totals": {}}
+        return start | self.state.counters(self.state.last_delivery())
+
+    def _close(self, closing: int, progress: dict[str, Any], taken: int) -> None:
+        arrived = self.arrivals.read(range(progress["taken"] + 1, taken + 1))
+        after = progress["closed_until"]
+        until = self._advance(arrived, after, closing)
+        if until == after:
+            self.state.add(closing, arrived, progress | {"taken": taken})
+            return
+        held = arrived.unionByName(self.state.rows(closing - 1)) if closing else arrived
+        totals = self.emit(held, Span(after, until), progress["totals"], closing)
+        progress = {"taken": taken, "closed_until": until, "totals": totals}
+        self.state.replace(closing, self.retain(held, until), progress)
+        super().after_delivery(closing)
+
+    def _advance(self, arrived: DataFrame, closed_until: int, closing: int) -> int:
+        """The time up to which the arrived rows close batches. Their stragglers are set aside."""
         is_late = F.col("batch_ms") <= closed_until
         now, n_late = arrived.agg(self.clock(), F.count_if(is_late)).first()
         if n_late:
             log.warning("%s: %d rows came after their batch closed", self.path, n_late)
-            self.stragglers.append(arrived.where(is_late), delivery)
+            self.stragglers.append(arrived.where(is_late), closing)
         if now is None:
             return closed_until
         return max(closed_until, (now - self.delay_ms) // self.width * self.width)

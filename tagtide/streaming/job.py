@@ -3,7 +3,7 @@
 import threading
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import ClassVar, Self
@@ -46,6 +46,10 @@ class StreamJob:
     def display(self, delivery: int) -> None:
         """Show on the console what a delivery added."""
 
+    def after_delivery(self, delivery: int) -> None:
+        if console.is_on():
+            self.display(delivery)
+
     def finish(self) -> None:
         """Emit whatever was waiting for more input."""
 
@@ -76,9 +80,16 @@ class StreamJob:
         The job also ends when it is done, after a delivery at which `stop_when` holds, or on a
         call of `stop`.
         """
+        self._follow(streams, every_ms, stop_when)
+        return self
+
+    def _follow(
+        self, streams: Sequence[DataFrame], every_ms: int | None, stop_when: Callable[[], bool] | None
+    ) -> bool:
+        """Run one streaming query, and tell whether it took all its input without being stopped."""
         self._check_settings()
         if self.is_done():
-            return self
+            return False
         delivering = threading.Lock()
         query: StreamingQuery | None = None
 
@@ -96,13 +107,13 @@ class StreamJob:
             while query.isActive and not self._stopping.wait(_POLL_SECONDS):
                 pass
             with delivering:
-                failure = query.exception()
+                failure, stopped = query.exception(), self._stopping.is_set()
         finally:
             query.stop()
             self._stopping.clear()
         if failure is not None:
             raise failure
-        return self
+        return not stopped
 
     def stop(self) -> None:
         """Let `run` return once the present delivery is written. Any thread may call this."""
@@ -138,8 +149,7 @@ class StreamJob:
             with cached(rows):
                 rows.count()
                 self.deliver(rows, delivery)
-        if console.is_on():
-            self.display(delivery)
+        self.after_delivery(delivery)
 
 
 class UpsertJob(StreamJob):

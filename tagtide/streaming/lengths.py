@@ -10,15 +10,14 @@ from tagtide.functions.time import SECOND, Span
 from tagtide.operators.lengths import (
     BATCH_TOTALS,
     average,
+    batch_records,
     batch_totals,
     length_totals,
     lengths_by_batch,
     merge_totals,
     running_longest,
     running_totals,
-    sliding_length_stats,
 )
-from tagtide.operators.sliding import Sliding
 from tagtide.operators.tweets import with_length
 from tagtide.sinks import console
 from tagtide.sinks.tables import AppendTable
@@ -78,8 +77,9 @@ class LongestLengthJob(ClosingJob):
     def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
         due = rows.where(F.col("batch_ms") <= closed.until)
         before = totals.get("longest", 0)
-        self.report.append(running_longest(due, self.width, before), delivery)
-        return {"longest": max(before, due.agg(F.max("text_length")).first()[0] or 0)}
+        records = batch_records(due)
+        self.report.append(running_longest(due, self.width, before, records), delivery)
+        return {"longest": max(before, records.agg(F.max("best")).first()[0] or 0)}
 
     def display(self, delivery: int) -> None:
         console.show(
@@ -91,44 +91,6 @@ class LongestLengthJob(ClosingJob):
         )
 
 
-@dataclass(kw_only=True)
-class SlidingLengthJob(ClosingJob):
-    """Reports the average and the greatest length of every window."""
-
-    window: Sliding = Sliding()
-
-    held_schema: ClassVar[str] = BATCH_TOTALS
-
-    @property
-    def width(self) -> int:
-        return self.window.slide
-
-    @property
-    def report(self) -> AppendTable:
-        return self.table(
-            "report",
-            "window_end_ms bigint, n_tweets bigint, n_chars bigint, "
-            "avg_length bigint, longest bigint",
-        )
-
-    def select(self, tweets: DataFrame) -> DataFrame:
-        return lengths_by_batch(tweets, self.width).select("batch_ms", "text_length")
-
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        return batch_totals(rows)
-
-    def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
-        self.report.append(sliding_length_stats(rows, self.window, closed), delivery)
-        return totals
-
-    def retain(self, rows: DataFrame, closed_until: int) -> DataFrame:
-        return rows.where(F.col("batch_ms") > closed_until - self.window.reach)
-
-    def display(self, delivery: int) -> None:
-        line = "{window_end_ms} ms: {n_tweets} tweets, mean {avg_length}, longest {longest}"
-        console.show(self.report.read([delivery]), ["window_end_ms"], line)
-
-
 class LengthTotalsJob(StreamJob):
     """All-time length totals in Spark's state store, for a scheduler to start now and then."""
 

@@ -38,9 +38,9 @@ class CarriedState:
     def replace(self, delivery: int, rows: DataFrame, counters: dict[str, Any]) -> None:
         self._save(delivery, rows, {"rows_since": delivery, "counters": counters})
 
-    def add(self, delivery: int, rows: DataFrame) -> None:
-        """Keep the rows and counters of the version before, and write only the new rows."""
-        self._save(delivery, rows, self._note(delivery - 1))
+    def add(self, delivery: int, rows: DataFrame, counters: dict[str, Any]) -> None:
+        """Keep the rows of the version before, and write only the new ones."""
+        self._save(delivery, rows, {**self._note(delivery - 1), "counters": counters})
 
     def _note(self, delivery: int) -> dict[str, Any]:
         if delivery < 0:

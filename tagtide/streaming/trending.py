@@ -11,7 +11,6 @@ from tagtide.functions.time import MINUTE, SECOND, Span, created_ms, period_end,
 from tagtide.operators.sliding import (
     Sliding,
     count_panes,
-    sliding_counts,
     sliding_counts_with_zeros,
     sliding_top_k,
 )
@@ -151,28 +150,23 @@ class CreationTimeTrendingJob(TrendingJob):
 
 
 @dataclass(kw_only=True)
-class SlidingCountsJob(_HashtagWindowJob):
-    """Counts every hashtag in every window.
+class UnbrokenCountsJob(_HashtagWindowJob):
+    """Counts every hashtag in every window, and goes on with 0 once it has left the window.
 
-    With `keep_zeros`, a hashtag that has left the window goes on being reported with a count of 0.
-    The output then grows with all hashtags ever seen times all windows.
+    The output grows with all hashtags ever seen times all windows.
     """
 
-    keep_zeros: bool = False
-
     @property
     def counts(self) -> AppendTable:
         return self.table("counts", f"window_end_ms bigint, {_strings(self.keys)}n bigint")
 
     def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
-        count = sliding_counts_with_zeros if self.keep_zeros else sliding_counts
-        self.counts.append(count(rows, self.keys, self.window, closed), delivery)
+        counts = sliding_counts_with_zeros(rows, self.keys, self.window, closed)
+        self.counts.append(counts, delivery)
         return totals
 
     def retain(self, rows: DataFrame, closed_until: int) -> DataFrame:
         needed = super().retain(rows, closed_until)
-        if not self.keep_zeros:
-            return needed
         expired_ms = closed_until - self.window.reach
         known = rows.where(F.col("batch_ms") <= expired_ms).select(*self.keys).distinct()
         return needed.unionByName(known.withColumns({"batch_ms": F.lit(expired_ms), "n": F.lit(0)}))

@@ -4,12 +4,14 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide.operators.sliding import Sliding
-from tagtide.streaming.capture import PreviewJob
+from tagtide.streaming.capture import CaptureJob, PreviewJob
 from tagtide.streaming.lengths import AverageLengthJob, LengthTotalsJob, LongestLengthJob
 from tagtide.streaming.state import CarriedState
 from tagtide.streaming.trending import CreationTimeTrendingJob, TrendingJob
+from tagtide.streaming.windowed import SlidingCountsJob
 from tests.support import Landing, rows_of, tweet
 
 
@@ -37,7 +39,7 @@ def test_a_window_is_listed_once_and_only_when_it_has_closed(spark, feed, folder
 
 def test_a_failure_between_output_and_state_repeats_no_output(spark, feed, folder, monkeypatch):
     feed.land([tweet(0, "abc"), tweet(0, "abcd"), tweet(2000, "a" * 10)])
-    with monkeypatch.context() as broken, pytest.raises(Exception, match="ZeroDivisionError"):
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(CarriedState, "replace", lambda *_: 1 / 0)
         AverageLengthJob(spark, folder).run(feed.stream())
     job = AverageLengthJob(spark, folder).replay(feed.stream())
@@ -52,6 +54,39 @@ def test_a_straggler_is_warned_of_and_still_counted(spark, feed, folder, caplog)
     assert rows_of(job.report.read()) == [(1000, 1, 1, 1), (6000, 3, 6, 2)]
 
 
+def test_a_straggler_is_saved_with_the_first_open_batch(spark, feed, folder):
+    CaptureJob(spark, folder).run(feed.land([tweet(0, "a"), tweet(5000, "b")]))
+    job = CaptureJob(spark, folder).replay(feed.land([tweet(1, "late")]))
+    assert rows_of(job.audit()) == [(1000, 1, 1, 1), (6000, 2, 3, 2)]
+    assert rows_of(job.archive.batch_lines()) == [(1000, "a"), (6000, "b"), (6000, "late")]
+
+
+def test_a_live_job_closes_after_each_delivery(spark, feed, folder):
+    job = PreviewJob(spark, folder)
+    stream = feed.land([tweet(0, "a"), tweet(1000, "b")])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, stream, every_ms=50, stop_when=lambda: 1 in job.state)
+        while 0 not in job.state and not running.done():
+            time.sleep(0.1)
+        feed.land([tweet(2000, "c")])
+        running.result(timeout=120)
+    assert rows_of(job.shown.read(), "text") == [("a",), ("b",)]
+
+
+def test_window_counts_appear_at_once_take_late_rows_and_leave_sparks_state(spark, feed, folder):
+    class ReadEveryTenMinutes(SlidingCountsJob):
+        def reading_minute(self):
+            return F.timestamp_seconds(F.lit(600 * len(list(feed.folder.iterdir()))))
+
+    job = ReadEveryTenMinutes(spark, folder, window=Sliding(2000, 1000))
+    job.run(feed.land([tweet(0, "#a"), tweet(3_600_000, "#b")]))
+    later = [(3_601_000, "#b", 1), (3_602_000, "#b", 1)]
+    assert rows_of(job.counts()) == [(1000, "#a", 1), (2000, "#a", 1), *later]
+    job.run(feed.land([tweet(1, "#a #a")]))
+    assert rows_of(job.counts()) == [(1000, "#a", 3), (2000, "#a", 3), *later]
+    assert spark.read.format("statestore").load(f"{folder}/_checkpoint").count() == 2
+
+
 def test_a_delay_keeps_batches_open_for_stragglers(spark, feed, folder, shown):
     job = PreviewJob(spark, folder, rows=2, delay_ms=5000)
     job.run(feed.land([tweet(900, "c"), tweet(500, None), tweet(5000, "next")]))
@@ -60,12 +95,14 @@ def test_a_delay_keeps_batches_open_for_stragglers(spark, feed, folder, shown):
 
 
 def test_the_maximum_never_starts_afresh_and_old_state_is_removed(spark, feed, folder):
+    job = LongestLengthJob(spark, folder)
     for ms, length in ((0, 5), (1, 9), (1000, 2), (2000, 4)):
-        feed.land([tweet(ms, "a" * length)])
-    job = LongestLengthJob(spark, folder).replay(feed.stream(files_per_delivery=1))
+        job.run(feed.land([tweet(ms, "a" * length)]))
+    job.finish()
     found = rows_of(job.report.read(), "received_ms", "longest_so_far")
     assert found == [(0, 5), (1, 9), (1000, 9), (2000, 9)]
     assert job.state.folder.numbered("delivery=") == [2, 3]
+    assert job.arrivals.deliveries() == []
 
 
 def test_a_delivery_that_closes_nothing_writes_only_its_own_rows(spark, feed, folder):
@@ -74,7 +111,7 @@ def test_a_delivery_that_closes_nothing_writes_only_its_own_rows(spark, feed, fo
     job = TrendingJob(spark, folder, window=Sliding(1000, 1000), delay_ms=None)
     job.run(feed.stream(files_per_delivery=1))
     assert job.lists.read().isEmpty()
-    assert spark.read.parquet(job.state.folder.path).count() == job.state.rows(2).count() == 3
+    assert job.arrivals.read().count() == 3 and job.state.last_delivery() == -1
     job.finish()
     assert rows_of(job.lists.read(), "window_end_ms") == [(1000,), (6000,), (10_000,)]
 

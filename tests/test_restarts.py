@@ -18,6 +18,7 @@ from tagtide.streaming import (
     stores,
     traffic,
     trending,
+    windowed,
 )
 from tests.support import Landing, assert_matches, lose_last_commit, open_dataset, run_side_by_side
 
@@ -56,7 +57,10 @@ CASES = {
     "tweet_capture_job": Case(capture.CaptureJob, FEED, lambda job: job.audit()),
     "running_avg_length": Case(lengths.AverageLengthJob, FEED, lambda job: job.report.read()),
     "record_running_max": Case(lengths.LongestLengthJob, FEED, lambda job: job.report.read()),
-    "sliding_length_stats": Case(lengths.SlidingLengthJob, FEED, lambda job: job.report.read()),
+    "sliding_length_stats": Case(windowed.SlidingLengthJob, SHUFFLED_FEED, lambda job: job.report()),
+    "sliding_hashtag_counts": Case(
+        windowed.SlidingCountsJob, SHUFFLED_FEED, lambda job: job.counts()
+    ),
     "trending_hashtags": Case(trending.TrendingJob, FEED, lambda job: job.lists.read()),
     "trending_by_language": Case(
         trending.TrendingJob,
@@ -69,7 +73,7 @@ CASES = {
     ),
     "trending_words": Case(trending.TrendingWordsJob, FEED, minutes),
     "sliding_counts_with_zeros": Case(
-        trending.SlidingCountsJob, FEED, lambda job: job.counts.read(), {"keep_zeros": True}
+        trending.UnbrokenCountsJob, FEED, lambda job: job.counts.read()
     ),
     "tweets_with_trending_tags": Case(
         trending.TrendingTweetsJob, FEED, lambda job: job.matches.read()
@@ -156,3 +160,28 @@ def runs(request, spark, data_root, tmp_path_factory):
 @pytest.mark.parametrize("case", CASES)
 def test_job_survives_cuts_restarts_and_a_repeated_delivery(runs, case):
     assert runs[case].result() > 0
+
+
+@pytest.fixture(scope="module")
+def shuffled_runs(request, spark, data_root, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in CASES}
+
+    def run(name):
+        """All files are waiting, in no order; the job takes two, dies, and takes the rest."""
+        case, database = CASES[name], open_dataset(data_root / "sf0.001")
+        rows = database.sql(f"SELECT * FROM tweets ORDER BY {SHUFFLED_FEED.order}").to_arrow_table()
+        landing, folder = Landing(spark, folders[name] / "input"), str(folders[name] / "job")
+        for part in range(4):
+            landing.land(rows[len(rows) * part // 4 : len(rows) * (part + 1) // 4])
+        job = case.job(spark, folder)
+        job.run(landing.stream(files_per_delivery=1), stop_when=lambda: 1 in job.arrivals)
+        job = case.job(spark, folder).replay(landing.stream(files_per_delivery=1))
+        assert job.stragglers.read().isEmpty()
+        return assert_matches(case.result(job), database, expected_sql(name))
+
+    yield from run_side_by_side(request, run)
+
+
+@pytest.mark.parametrize("case", ["tweet_capture_job", "tweet_preview_job", "trending_hashtags"])
+def test_waiting_files_may_be_in_any_order(shuffled_runs, case):
+    assert shuffled_runs[case].result() > 0
