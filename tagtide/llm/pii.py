@@ -28,6 +28,8 @@ _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 _MONTH = "|".join(_MONTHS)
+# The first digits that ISO/IEC 7812 gives to the payment networks.
+_CARD_NETWORKS = "23456"
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -51,11 +53,11 @@ def _luhn_digit(body: str) -> str:
 
 
 def _card(value: str, mover: Mover) -> str | None:
-    """A number that passes the Luhn check becomes another that does."""
+    """A payment card's number passes the Luhn check. Its first digit, the network, stays."""
     digits = _digits(value)
-    if _luhn_digit(digits[:-1]) != digits[-1]:
+    if digits[0] not in _CARD_NETWORKS or _luhn_digit(digits[:-1]) != digits[-1]:
         return None
-    body = _move_digits(digits[:-1], mover, "card")
+    body = digits[0] + _move_digits(digits[1:-1], mover, "card")
     return _refill(value, body + _luhn_digit(body))
 
 

@@ -30,7 +30,7 @@ VALID = [
     ("email", "Zoé.Roe7@mail.example.com"),
 ]
 INVALID = "4111111111111112 DE88370400440532013000 666-45-6789 192.0.2.256 1.2.3.4.5 1983-02-29"
-INVALID += " 3.14159265358979323 a4111111111111111 version 2.0, 12 of 1984 @home"
+INVALID += " 3.14159265358979323 a4111111111111111 version 2.0, 12 of 1984 @home 9000000000000001"
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 257, 1000])
