@@ -1,10 +1,10 @@
 """Distinct sampled segmentations by perturbed A* search (Maddison et al., 2014; Kool et al., 2019).
 
-If every segmentation's log probability is perturbed by Gumbel noise, the k best are a sample without
-replacement. The noise is drawn top-down, only where the search goes. An agenda entry is a prefix
-whose key is the best perturbed score below it; the lattice gives its exact probability. Popping the
-best entry follows that maximum to the end of the text, which is a plain draw from the lattice, and
-pushes the branches not taken with keys drawn below the popped one.
+If every segmentation's log probability is perturbed by Gumbel noise, the k best are a sample
+without replacement. The noise is drawn top-down, only where the search goes. An agenda entry is a
+prefix whose key is the best perturbed score below it; the lattice gives its exact probability.
+Popping the best entry follows that maximum to the end of the text, which is a plain draw from the
+lattice, and pushes the branches not taken with keys drawn below the popped one.
 
 All texts of a chunk take these steps together, as array operations. Noise is a hash of the row's
 seed and the place in its text, so a result does not depend on the other rows.
@@ -82,7 +82,8 @@ class Search:
             if not len(agenda.row):
                 return
             best = run_starts(agenda.row)
-            popped, rest = agenda.take(best), agenda.take(np.delete(np.arange(len(agenda.row)), best))
+            popped = agenda.take(best)
+            rest = agenda.take(np.delete(np.arange(len(agenda.row)), best))
             paths.append(self._complete(popped, paths))
             places = np.flatnonzero(paths[-1] >= 0)
             edges = paths[-1][places]

@@ -93,7 +93,7 @@ class Lattice(NamedTuple):
 
 
 def build_lattice(words: pa.BinaryArray, vocabulary: Vocabulary, alpha: float) -> Lattice:
-    """The lattice of non-empty `words`, a path weighing its pieces' probabilities to the `alpha`."""
+    """The lattice of non-empty `words`. A path weighs its probability to the power `alpha`."""
     _, offsets, data = words.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(words) + 1)
     data = np.frombuffer(data, np.uint8, offsets[-1])

@@ -136,7 +136,8 @@ _KINDS = np.array([_kind(byte) for byte in range(256)], np.uint64)
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, feature and share of the text's words, for every feature that a text has."""
-    cells, counts = np.unique(words.rows << FEATURE_BITS | _word_features(words), return_counts=True)
+    uses = words.rows << FEATURE_BITS | _word_features(words)
+    cells, counts = np.unique(uses, return_counts=True)
     rows = cells >> FEATURE_BITS
     return rows, cells & (2**FEATURE_BITS - 1), counts / words.counts[rows]
 

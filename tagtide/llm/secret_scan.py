@@ -22,8 +22,8 @@ FINDINGS = "array<struct<kind: string, start: long, end: long, strong: boolean,
 class Detector(NamedTuple):
     """A pattern whose only group is the value and ends the match.
 
-    A value shorter than `min_length` is dropped, but its match still uses up its text. `needs` lists
-    strings of which every match holds one; a text without them is not searched.
+    A value shorter than `min_length` is dropped, but its match still uses up its text. `needs`
+    lists strings of which every match holds one; a text without them is not searched.
     """
 
     kind: str
@@ -70,13 +70,12 @@ DETECTORS = (
         "account",
         IDENTIFIER,
         False,
-        rf"(?<![A-Za-z])(?i:user_?name|user|login|uid|account|client_?id|key_?id){_GIVEN}([\w.@-]+)",
+        rf"(?<![A-Za-z])(?i:user_?name|user|login|uid|account|client_?id|key_?id)"
+        rf"{_GIVEN}([\w.@-]+)",
         2,
         _SIGNS,
     ),
-    Detector(
-        "url", ENDPOINT, False, r"""(?<![a-z])([a-z]{2,12}://[^\s"'<>]+)""", needs=("://",)
-    ),
+    Detector("url", ENDPOINT, False, r"""(?<![a-z])([a-z]{2,12}://[^\s"'<>]+)""", needs=("://",)),
     Detector(
         "host",
         ENDPOINT,
@@ -99,10 +98,10 @@ def find_secrets(
     """For every row its `key` and `findings`, ordered by start and then as the detectors are.
 
     A finding has a `kind`, the `start` and `end` of its value in code points (end exclusive), and
-    says whether it is `strong` alone and whether it is `linked`. A secret is linked to an identifier
-    or endpoint that it does not overlap, at most `reach` code points away with no blank line in
-    between. Weak candidates without a link are left out. A null or empty text has no findings.
-    Copies of a text are linked once.
+    says whether it is `strong` alone and whether it is `linked`. A secret is linked to an
+    identifier or endpoint that it does not overlap, at most `reach` code points away with no blank
+    line in between. Weak candidates without a link are left out. A null or empty text has no
+    findings. Copies of a text are linked once.
     """
     detectors = [*detectors, _PARAGRAPH]
     scanned = materialize(_scan(docs.select(F.col(key).alias("id"), text), detectors, text))

@@ -66,7 +66,7 @@ def sample_segmentations(
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The text that piece ids spell. Null gives null; null, control and unknown ids spell nothing."""
+    """The text that piece ids spell. Null gives null; null, control and unknown ids are skipped."""
     pieces = vocabulary.pieces
 
     @F.arrow_udf("binary")

@@ -48,7 +48,8 @@ def match_rules(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFra
 
     A rule (see RULES_SCHEMA) fits its host and all subdomains if the URL's path starts with its
     own. The longest rule wins, and of equally long ones a block. Both columns are null if none
-    fits. A URL that is null or lacks `://` has an empty host and path. Rules with nulls are ignored.
+    fits. A URL that is null or lacks `://` has an empty host and path. A rule with a null is
+    ignored.
     """
     located = pages.withColumns({"host": url_host(url), "path": url_path(url)})
     labels = F.split("host", r"\.")

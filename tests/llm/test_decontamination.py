@@ -10,7 +10,8 @@ from tagtide.llm.decontamination import decontaminate, find_contamination
 from tests.llm.support import ODD_TEXTS, by_id, frame, numbered, prose
 
 ITEM = "One two three four five six seven eight nine ten eleven twelve"
-ITEMS = [(10, ITEM), (2, "two-three, FOUR"), (2, "two three four"), (3, None), (4, "?!"), (None, "Ñu é")]
+ITEMS = [(10, ITEM), (2, "two-three, FOUR"), (2, "two three four"), (3, None), (4, "?!")]
+ITEMS += [(None, "Ñu é")]
 TEXTS = [
     *ODD_TEXTS,
     f"Before: {ITEM.upper()}! After.",
@@ -76,9 +77,10 @@ def test_empty_tables(spark):
 def test_recorded_documents_against_brute_force(spark, data_root):
     folder = str(data_root / "sf0.01")
     texts = [doc.text for doc in by_id(queries.read_table(spark, folder, "documents"))]
+    items = queries.read_table(spark, folder, "benchmark").collect()
     expected = [
         (n, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
-        for n, hit, ids in plain_hits(texts, queries.read_table(spark, folder, "benchmark").collect())
+        for n, hit, ids in plain_hits(texts, items)
     ]
     assert any(row[-1] for row in expected)
     assert [row[1:] for row in by_id(queries.benchmark_overlap(spark, folder))] == expected

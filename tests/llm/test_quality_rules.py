@@ -50,7 +50,8 @@ def test_measurements_equal_plain_counting(spark):
     texts += [*ODD_TEXTS, "x " * 8, "x " * 9]
     ledger = build_ledger(numbered(spark, texts).withColumn("n_words", F.lit("old")))
     assert_native(ledger)
-    assert [tuple(row[n] for n in BASE) for row in by_id(ledger)] == list(map(plain_measures, texts))
+    found = [tuple(row[name] for name in BASE) for row in by_id(ledger)]
+    assert found == list(map(plain_measures, texts))
 
 
 def test_each_rule_sets_its_bit_and_policies_differ(spark):
@@ -90,7 +91,7 @@ def test_filtering_keeps_columns_and_repeated_rows(spark):
 def test_recorded_documents_against_plain_counting_and_labels(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs = by_id(queries.read_table(spark, folder, "documents"))
-    labels = {row.doc_id: row.quality for row in queries.read_table(spark, folder, "labels").collect()}
+    labels = dict(queries.read_table(spark, folder, "labels").select("doc_id", "quality").collect())
     for doc, row in zip(docs, by_id(queries.quality_ledger(spark, folder)), strict=True):
         n_words, *_, repeated = measures = plain_measures(doc.text)
         assert row[1:7] == (*measures, n_words < 20 or 100 * repeated > 30 * n_words)

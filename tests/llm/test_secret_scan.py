@@ -11,7 +11,8 @@ from tests.llm.support import ODD_TEXTS, assert_native, by_id, frame, numbered
 # All credentials in these tests are made up.
 ACCESS = "AKIA" + "MADEUP0123456789"
 RANDOM = "Zm9vYmFy/MadeUp+0123456789abcdEFGH"
-ASSIGN = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "(?ai:password|passwd|secret|token|api_?key)"
+ASSIGN = NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 STRONG = (("assign", ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24))
 
 

@@ -81,7 +81,8 @@ def test_groups_with_null_and_repeated_rows(spark):
 def test_one_row_of_each_group_stays(spark):
     rows = [(1, prose(1)), (1, prose(1)), (2, prose(1)), (None, prose(1)), (2, prose(2))]
     rows += [(None, prose(3)), (None, prose(3)), (8, None), (9, "")]
-    docs = frame(spark, rows).withColumns({"mark": F.lit("m"), "id": F.create_map(), "root": F.lit(1)})
+    clashing = {"mark": F.lit("m"), "id": F.create_map(), "root": F.lit(1)}
+    docs = frame(spark, rows).withColumns(clashing)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(1, prose(1)), (2, prose(2)), (8, None), (None, prose(3))]

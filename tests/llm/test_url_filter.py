@@ -11,6 +11,7 @@ from tests.llm.support import assert_native, by_id
 LINKS = "source string, target string, weight long"
 SEEDS = "host string, trust double, distrust double"
 
+LONG_PATH = "/de/" + "x" * 50_000
 # All addresses in these tests are made up.
 CASES = [
     (None, "", "", None),
@@ -21,7 +22,7 @@ CASES = [
     ("http://example.net?next=http://a.org/fr/", "example.net", "", None),
     ("http://a.internet/", "a.internet", "/", None),
     ("://org/fr/\nx", "org", "/fr/\nx", "org/fr/"),
-    ("http://É.example.com/de/" + "x" * 50_000, "É.example.com", "/de/" + "x" * 50_000, "example.com/de/"),
+    ("http://É.example.com" + LONG_PATH, "É.example.com", LONG_PATH, "example.com/de/"),
     ("http://example.com:80/de/", "example.com:80", "/de/", None),
 ]
 
@@ -42,7 +43,8 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_links_between_hosts(spark):
     html = """<a href="/own"><A class=x HREF='https://B.test/p'><a href=//c.test>
         <a href="http://a.test/"><a data-href="http://d.test"><a href="https://B.test/q">"""
-    rows = [("http://a.test/1", html), ("http://a.test/2", html), (None, html), ("http://e.test", None)]
+    rows = [("http://a.test/1", html), ("http://a.test/2", html), (None, html)]
+    rows += [("http://e.test", None)]
     links = host_links(spark.createDataFrame(rows, "url string, html string"))
     assert sorted(map(tuple, links.collect())) == [("a.test", "b.test", 2), ("a.test", "c.test", 2)]
 
