@@ -1,33 +1,31 @@
 """Themes of tweets, learned from their words alone.
 
 A tweet is too short to be about several things, so each gets one theme: the model is a mixture of
-multinomials, fitted by expectation maximisation. Tasks weigh their own tweets with NumPy and Spark
-adds up their counts. Only the model is collected and sent out again, and its size is fixed by the
-settings: one number for each word of the vocabulary and each theme.
+multinomials, fitted by expectation maximisation. It is a table with a row for every word and a
+column for every theme, which each round joins to the tweets' words. Only the themes' totals ever
+leave the cluster, so the vocabulary may be of any size.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators.ranking import top_k
-from tagtide.session import materialize, shuffle_width
-
-Batches = Iterator[pa.RecordBatch]
+from tagtide.session import Rounds, materialize
 
 
 @dataclass(frozen=True)
 class ThemeSettings:
-    """The vocabulary is the commonest words in `min_tweets` tweets or more, but not in too many."""
+    """Words count if they are in `min_tweets` tweets or more, but in at most `max_share` of them.
+
+    Fitting ends when the gain in log likelihood per word is falling and is below `tolerance`.
+    """
 
     themes: int = 20
-    iterations: int = 10
-    vocabulary_size: int = 50_000
+    tolerance: float = 0.005
     min_tweets: int = 3
     max_share: float = 0.1
     smoothing: float = 1.0
@@ -35,18 +33,30 @@ class ThemeSettings:
 
 def assign_themes(documents: DataFrame, settings: ThemeSettings = ThemeSettings()) -> DataFrame:
     """The `id`, `words`, `tags` and `theme` of each document; no known word means no theme."""
-    width = shuffle_width(documents.sparkSession)
-    documents = materialize(documents.select("id", "words", "tags").repartition(width, "id"))
-    vocabulary = _vocabulary(documents, settings)
-    if len(vocabulary) == 0:
-        return documents.withColumn("theme", F.lit(None).cast("int"))
-    encoded = materialize(_encode(documents, vocabulary))
-    seed = F.pmod(F.xxhash64("id"), F.lit(settings.themes)).alias("seed")
-    shape, log_odds = (len(vocabulary), settings.themes), None
-    for _ in range(settings.iterations):
-        counts = _count_words(encoded.select("known", seed), log_odds, shape) + settings.smoothing
-        log_odds = np.log(counts / counts.sum(axis=0))
-    return materialize(_label(encoded, log_odds))
+    documents = materialize(documents.select("id", "words", "tags"))
+    uses = materialize(_usable_words(documents, settings))
+    themes = [f"theme_{number}" for number in range(settings.themes)]
+    lot = f"pmod(xxhash64(id), {len(themes)})"
+    drawn = (f"double({lot} = {number}) AS {theme}" for number, theme in enumerate(themes))
+    beliefs = uses.selectExpr("word", "double(NULL) AS fit", *drawn)
+    rounds, best, gain = Rounds(), -math.inf, math.inf
+    while True:
+        sums = (F.expr(f"sum({theme}) + {settings.smoothing}D AS {theme}") for theme in themes)
+        counts = rounds.advance(
+            beliefs.groupBy("word").agg(F.count("*").alias("n"), F.sum("fit").alias("fit"), *sums)
+        )
+        n_uses, fit, *totals = counts.selectExpr(*(f"sum({c})" for c in counts.columns[1:])).first()
+        if n_uses is None:
+            return documents.withColumn("theme", F.lit(None).cast("int"))
+        scores = _scores(uses, counts, themes, totals)
+        if fit is not None:
+            gain, gain_before = fit / n_uses - best, gain
+            if gain < settings.tolerance and gain <= gain_before < math.inf:
+                break
+            best = max(best, fit / n_uses)
+        beliefs = _beliefs(scores, themes)
+    theme = f"int(array_position(array({', '.join(themes)}), best) - 1) AS theme"
+    return materialize(documents.join(scores.selectExpr("id", theme), "id", "left"))
 
 
 def describe_themes(documents: DataFrame, k: int = 8) -> DataFrame:
@@ -79,78 +89,30 @@ def _leading_terms(
     return top_k(scored, ["theme"], [F.desc("score"), "term"], k).groupBy("theme").agg(in_order)
 
 
-def _vocabulary(documents: DataFrame, settings: ThemeSettings) -> pa.Array:
+def _usable_words(documents: DataFrame, settings: ThemeSettings) -> DataFrame:
     most = max(settings.max_share * documents.count(), settings.min_tweets)
-    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    usable = counts.where(F.col("count").between(settings.min_tweets, most))
-    commonest = usable.orderBy(F.desc("count"), "word").limit(settings.vocabulary_size)
-    return commonest.toArrow()["word"].combine_chunks()
-
-
-def _encode(documents: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """Add `known`, the places of a document's words in the vocabulary."""
-
-    def encode(batches: Batches) -> Batches:
-        for batch in batches:
-            places = pc.index_in(batch["words"].flatten(), vocabulary)
-            offsets = pc.subtract(batch["words"].offsets, batch["words"].offsets[0])
-            yield batch.append_column("known", pa.ListArray.from_arrays(offsets, places))
-
-    encoded = documents.mapInArrow(encode, f"{documents.schema.toDDL()}, known array<int>")
-    return encoded.withColumn("known", F.array_compact("known"))
-
-
-def _scorer(log_odds: np.ndarray | None) -> Callable:
-    """A function from a batch to its known words, their rows, and each row's score per theme."""
-
-    def score(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-        words = batch["known"].flatten().to_numpy().astype(np.intp)
-        rows = pc.list_parent_indices(batch["known"]).to_numpy()
-        if log_odds is None:
-            return words, rows, None
-        scores = [np.bincount(rows, theme[words], batch.num_rows) for theme in log_odds.T]
-        return words, rows, np.stack(scores, axis=1)
-
-    return score
-
-
-def _count_words(
-    documents: DataFrame, log_odds: np.ndarray | None, shape: tuple[int, int]
-) -> np.ndarray:
-    """Expected counts per word and theme. Without a model, each document's `seed` is its theme."""
-    score = _scorer(log_odds)
-    n_words, n_themes = shape
-    names = [f"theme_{theme}" for theme in range(n_themes)]
-
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros((n_themes, n_words))
-        for batch in batches:
-            words, rows, scores = score(batch)
-            if scores is None:
-                belief = np.eye(n_themes)[batch["seed"].to_numpy()]
-            else:
-                belief = np.exp(scores - scores.max(axis=1, keepdims=True))
-                belief = belief / belief.sum(axis=1, keepdims=True)
-            for theme in range(n_themes):
-                counts[theme] += np.bincount(words, belief[rows, theme], n_words)
-        used = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([used, *counts[:, used]], names=["word", *names])
-
-    partial = documents.mapInArrow(count, ", ".join(["word long", *(f"{n} double" for n in names)]))
-    summed = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    counts = np.zeros(shape)
-    counts[summed["word"].to_numpy()] = np.column_stack([summed[n].to_numpy() for n in names])
-    return counts
-
-
-def _label(documents: DataFrame, log_odds: np.ndarray) -> DataFrame:
-    score = _scorer(log_odds)
-
-    def label(batches: Batches) -> Batches:
-        for batch in batches:
-            _, rows, scores = score(batch)
-            unknown = np.bincount(rows, minlength=batch.num_rows) == 0
-            themes = pa.array(scores.argmax(axis=1), pa.int32(), mask=unknown)
-            yield batch.append_column("theme", themes)
-
-    return documents.mapInArrow(label, f"{documents.schema.toDDL()}, theme int").drop("known")
+    uses = documents.select("id", F.explode("words").alias("word"))
+    usable = uses.groupBy("word").count().where(F.col("count").between(settings.min_tweets, most))
+    return uses.join(materialize(usable), "word", "left_semi")
+
+
+def _scores(
+    uses: DataFrame, counts: DataFrame, themes: Sequence[str], totals: Sequence[float]
+) -> DataFrame:
+    """Each document's known `words`, its log likelihood under every theme, and the `best`."""
+    logs = (f"ln({theme} / {total!r}D) AS {theme}" for theme, total in zip(themes, totals))
+    return (
+        uses.join(counts.selectExpr("word", *logs), "word")
+        .groupBy("id")
+        .agg(F.collect_list("word").alias("words"), *(F.expr(f"sum({t}) AS {t}") for t in themes))
+        .withColumn("best", F.array_max(F.array(*themes)))
+    )
+
+
+def _beliefs(scores: DataFrame, themes: Sequence[str]) -> DataFrame:
+    """For each use of a word, its document's share in every theme, and its part of the `fit`."""
+    odds = scores.selectExpr("words", "best", *(f"exp({t} - best) AS {t}" for t in themes))
+    shares = odds.selectExpr("*", f"{' + '.join(themes)} AS total").selectExpr(
+        "words", "(best + ln(total)) / size(words) AS fit", *(f"{t} / total AS {t}" for t in themes)
+    )
+    return shares.select(F.explode("words").alias("word"), "fit", *themes)

@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide.models.documents import tweet_documents
 from tagtide.models.suggestions import backtest
@@ -68,6 +69,15 @@ def test_planted_themes_are_recovered(spark):
     assert all(word.startswith(row.hashtags[0]) for row in themes.values() for word in row.words)
 
 
+def test_no_usable_word_is_left_out_however_many_there_are(spark):
+    group = F.floor(F.col("id") / 3)
+    words = F.transform(F.sequence(F.lit(0), F.lit(59)), lambda n: F.concat_ws("-", group, n))
+    documents = spark.range(3000).withColumns({"words": words, "tags": F.lit(["tag"])})
+    labelled = assign_themes(documents, ThemeSettings(themes=2))
+    assert labelled.select(F.explode("words")).distinct().count() == 60_000
+    assert labelled.where("theme IS NOT NULL").count() == 3000
+
+
 def test_themes_of_the_recorded_feed_cover_every_english_tweet(spark, data_root):
     dataset = data_root / "sf0.01"
     query = "SELECT count(DISTINCT id) FROM tweets WHERE lang = 'en' AND text IS NOT NULL"
