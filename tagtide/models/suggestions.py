@@ -30,11 +30,12 @@ class HashtagModel:
     favourites: DataFrame
 
     @classmethod
-    def train(cls, documents: DataFrame, doubt: float = 5, min_weight: float = 0.02) -> Self:
+    def train(cls, documents: DataFrame, doubt: float = 5, min_weight: float | None = None) -> Self:
         """Learn from rows of distinct `words` and distinct `tags`.
 
         Each word is treated as if it had been seen in `doubt` more tweets that told nothing, so
-        rare words weigh less. Weights below `min_weight` are noise and are not part of the model.
+        rare words weigh less. Every word and hashtag that were seen together get a weight, unless
+        `min_weight` is given, which trades the weakest for a smaller and quicker model.
         """
         n_documents = max(documents.count(), 1)
         tagged = documents.select("words", F.explode("tags").alias("hashtag"))
@@ -49,11 +50,11 @@ class HashtagModel:
         excess = F.col("together") - F.col("count") * F.col("share")
         associations = (
             together.join(seen, "word")
-            .where(F.col("together") / evidence >= min_weight)
             .join(shares, "hashtag")
             .select("word", "hashtag", (excess / evidence).alias("weight"), "share")
-            .where(F.col("weight") >= min_weight)
         )
+        if min_weight is not None:
+            associations = associations.where(F.col("weight") >= min_weight)
         return cls(associations, shares.orderBy(F.desc("share"), "hashtag").limit(SUGGESTIONS))
 
     def save(self, path: str) -> None:
@@ -104,7 +105,9 @@ def evaluate(model: HashtagModel, suggestions: DataFrame, documents: DataFrame)
     )
 
 
-def backtest(tweets: DataFrame, path: str, held_out_ms: int = 5 * MINUTE) -> DataFrame:
+def backtest(
+    tweets: DataFrame, path: str, held_out_ms: int = 5 * MINUTE, min_weight: float | None = None
+) -> DataFrame:
     """Train on all but the latest tagged tweets, and suggest hashtags for those.
 
     The model is saved in `path`/model and loaded from there; its marks go to `path`/evaluation.
@@ -113,7 +116,7 @@ def backtest(tweets: DataFrame, path: str, held_out_ms: int = 5 * MINUTE) -> Dat
     latest = tweets.agg(F.max(received_ms())).first()[0] or 0
     held_out = F.col("received_ms") > latest - held_out_ms
     with cached(tweet_documents(tweets).where(F.size("tags") > 0)) as documents:
-        HashtagModel.train(documents.where(~held_out)).save(f"{path}/model")
+        HashtagModel.train(documents.where(~held_out), min_weight=min_weight).save(f"{path}/model")
         model = HashtagModel.load(spark, f"{path}/model")
         tests = documents.where(held_out)
         suggestions = checkpoint(model.suggest(tests.select("id", "words")))
