@@ -1,16 +1,16 @@
 """Algorithms on undirected, weighted graphs, given as edges `a`, `b` and `weight`.
 
 Every step is a join or an aggregation, so no node's neighbours are ever gathered in one place.
-Loops write their state to the shared folder and survive the loss of executors.
+Loops keep their latest round in the shared folder and survive the loss of executors.
 """
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.ranking import first_of
-from tagtide.session import materialize
+from tagtide.session import Rounds, materialize
 
 # A hub's edges are dealt out in groups of about this many.
 _EDGES_PER_GROUP = 10_000
@@ -25,13 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges are rewired until every component is a star, which takes few steps even for long chains:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    stars = materialize(
+    rounds = Rounds()
+    stars = rounds.advance(
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
     while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = rounds.advance(_small_star(_large_star(stars)))
     leaves = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.union(stars.select("low", "low").distinct())
 
@@ -83,7 +84,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             "node", F.pmod(F.xxhash64("other"), groups).alias("group"), "other", "weight"
         )
     )
-    scores = nodes.withColumn("score", F.lit(1 / n_nodes))
+    rounds, scores = Rounds(), nodes.withColumn("score", F.lit(1 / n_nodes))
     for iteration in range(1, iterations + 1):
         offers = scores.select(
             "node",
@@ -97,38 +98,59 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             .agg(*sizes, ((1 - damping) / n_nodes + received).alias("score"))
         )
         if iteration % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
+            scores = rounds.advance(scores)
     return scores.drop("strength")
 
 
-def communities(edges: DataFrame, sweeps: Sequence[int] = (6, 4, 2)) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Each `node` and its `community`, named after the member with the most weight.
 
-    This is the Louvain method with moves made in parallel. At each level, nodes move for some
-    `sweeps` to the neighbouring community that raises modularity most; the communities then become
-    the nodes of the next level. Since a move is measured against what chance would give, a hashtag
-    that goes with everything does not pull all conversations into one.
+    This is the Louvain method with moves made in parallel. At each level, nodes move to the
+    neighbouring community that raises modularity most, until a sweep gains less than `tolerance`.
+    The communities then become the nodes of the next level, until a whole level gains less. Since
+    a move is measured against what chance would give, a hashtag that goes with everything does
+    not pull all conversations into one.
     """
-    arcs = materialize(_both_ways(edges))
-    nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
-    total = nodes.agg(F.sum("strength")).first()[0]
-    membership = members = nodes.withColumn("community", F.col("node"))
-    for level, n_sweeps in enumerate(sweeps if total else ()):
-        if level:
-            arcs, members = _contract(arcs, members)
-        for sweep in range(n_sweeps):
-            members = materialize(_move(arcs, members, total, sweep))
+    levels, sweeps, memberships = Rounds(), Rounds(), Rounds()
+    arcs = levels.advance(_both_ways(edges))
+    nodes = arcs.groupBy("node").agg(F.sum("weight").alias("strength"))
+    membership = members = memberships.advance(nodes.withColumn("community", F.col("node")))
+    total = members.agg(F.sum("strength")).first()[0]
+    while total:
+        members, gained = _settle(arcs, members, total, tolerance, sweeps)
+        if gained < tolerance:
+            break
         renamed = members.select("node", "community").toDF("community", "merged")
-        membership = membership.join(renamed, "community").select(
-            "node", "strength", F.col("merged").alias("community")
+        membership = memberships.advance(
+            membership.join(renamed, "community").select(
+                "node", "strength", F.col("merged").alias("community")
+            )
         )
-    membership = materialize(membership)
+        arcs, members = _contract(arcs, members)
+        arcs, members = levels.advance(arcs), sweeps.advance(members)
     names = first_of(membership, ["community"], [F.desc("strength"), "node"]).select(
         "community", F.col("node").alias("name")
     )
     return membership.join(names, "community").select("node", F.col("name").alias("community"))
 
 
+def _settle(
+    arcs: DataFrame, members: DataFrame, total: float, tolerance: float, rounds: Rounds
+) -> tuple[DataFrame, float]:
+    """Sweep until modularity stops rising; return the members and what they gained on being alone.
+
+    A sweep also measures the communities it started from, so it is those that are returned.
+    """
+    gained = 0.0
+    for sweep in count():
+        moved = rounds.advance(_move(arcs, members, total, sweep))
+        if sweep:
+            before, gained = gained, moved.agg(F.sum("gain_at_home")).first()[0] / total
+            if gained - before < tolerance:
+                return moved.select("node", "strength", F.col("home").alias("community")), gained
+        members = moved.select("node", "strength", "community")
+
+
 def _move(arcs: DataFrame, members: DataFrame, total: float, sweep: int) -> DataFrame:
     """Let nodes choose among their own community and those of their neighbours."""
     node, strength, volume = F.col("node"), F.col("strength"), F.col("volume")
@@ -153,8 +175,11 @@ def _move(arcs: DataFrame, members: DataFrame, total: float, sweep: int) -> Data
         .where(stays | may_move)
         .withColumn("gain", F.col("weight") - strength * (others / total))
     )
-    best = first_of(options, ["node"], [F.desc("gain"), stays.desc(), "community"])
-    return best.select("node", "strength", "community")
+    best = F.min(F.struct((-F.col("gain")).alias("loss"), (~stays).alias("leaves"), "community"))
+    return options.groupBy("node", "strength", "home").agg(
+        best["community"].alias("community"),
+        F.max(F.when(stays, F.col("gain"))).alias("gain_at_home"),
+    )
 
 
 def _contract(arcs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -165,6 +190,6 @@ def _contract(arcs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame
     between = arcs.where(F.col("node") != F.col("other")).groupBy("node", "other")
     merged = members.groupBy("community").agg(F.sum("strength").alias("strength"))
     return (
-        materialize(between.agg(F.sum("weight").alias("weight"))),
-        materialize(merged.select(F.col("community").alias("node"), "strength", "community")),
+        between.agg(F.sum("weight").alias("weight")),
+        merged.select(F.col("community").alias("node"), "strength", "community"),
     )

@@ -87,6 +87,16 @@ def test_communities_are_found_in_spite_of_a_tag_that_goes_with_all(spark):
     assert len(set.union(*labels)) == len(labels)
 
 
+def test_a_long_ring_of_planted_communities_is_recovered(spark):
+    groups = [[f"g{group}-{member}" for member in range(10)] for group in range(60)]
+    edges = [(a, b, 2) for group in groups for a, b in itertools.combinations(group, 2)]
+    edges += [(left[0], right[1], 1) for left, right in itertools.pairwise([*groups, groups[0]])]
+    found = dict(rows_of(graphs.communities(edge_frame(spark, edges))))
+    labels = [{found[node] for node in group} for group in groups]
+    assert all(len(label) == 1 for label in labels)
+    assert len(set.union(*labels)) == len(groups)
+
+
 def test_communities_of_the_recorded_feed_are_dense(spark, data_root):
     dataset = data_root / "sf0.01"
     edges = open_dataset(dataset).execute(expected_sql("hashtag_pairs")).fetchall()
