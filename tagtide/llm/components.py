@@ -10,10 +10,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `root`, the smallest node it reaches, for every end of the links (`a`, `b`).
 
     Rounds go on until every component is a star, which takes a number of them that is logarithmic
-    in practice. No step gathers a node's neighbours: minima are aggregated map-side and stored, so
-    that adaptive execution can split the join at a hub.
+    in practice. No step gathers a node's neighbours. Minima are aggregated map-side, and those of
+    the large-star step are stored, so that adaptive execution can split its join at a hub.
     """
-    edge_rounds, node_rounds, large_rounds, least_rounds = (Rounds() for _ in range(4))
+    edge_rounds, node_rounds = Rounds(), Rounds()
     edges = edge_rounds.advance(
         links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .where("high > low")
@@ -23,14 +23,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         nodes = node_rounds.advance(_neighbourhoods(edges))
         if nodes.where("NOT settled").isEmpty():
             return nodes.select("node", "root")
-        large = large_rounds.advance(
-            edges.join(nodes, F.col("low") == F.col("node")).select(
-                "high", F.col("root").alias("low")
-            )
-        )
-        least = least_rounds.advance(large.groupBy("high").agg(F.min("low").alias("root")))
-        siblings = large.join(least, "high").where("low > root").select("low", "root")
-        edges = edge_rounds.advance(least.union(siblings).toDF("high", "low").distinct())
+        large = edges.join(nodes, F.col("low") == F.col("node")).select("high", "root")
+        least = large.groupBy("high").agg(F.min("root").alias("least"))
+        moved = F.when(F.col("root") == F.col("least"), F.col("high")).otherwise(F.col("root"))
+        small = large.join(least, "high").select(moved, "least")
+        edges = edge_rounds.advance(small.toDF("high", "low").distinct())
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

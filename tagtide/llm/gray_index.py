@@ -102,14 +102,16 @@ def _close_runs(runs: DataFrame, max_distance: int, lead: int) -> DataFrame:
     position = F.col("part") * (last_place + 1) + F.col("place")
     height = max(1, (last_part * (last_place + 1) + last_place).bit_length())
     zero = F.lit(0).cast("long")
-    pairs = runs.select("turn").distinct()
+    turns = runs.sparkSession.range(0, lead * (max_distance + 1), lead, 1)
+    pairs = turns.select(F.col("id").cast("int").alias("turn"))
     pairs = pairs.withColumns(dict.fromkeys(("a_parent", "b_parent", "compared", "spent"), zero))
     for shift in reversed(range(0, height, _FAN_OUT_BITS)):
-        nodes = (
-            runs.groupBy("turn", F.shiftright(position, shift).alias("place"))
-            .agg(*_shared_bits(F.col("mask")), F.min("node").alias("node"))
-            .withColumn("parent", F.shiftright("place", _FAN_OUT_BITS))
-        )
+        nodes = runs.withColumn("place", F.shiftright(position, shift))
+        if shift:
+            nodes = nodes.groupBy("turn", "place").agg(
+                *_shared_bits(F.col("mask")), F.min("node").alias("node")
+            )
+        nodes = nodes.withColumn("parent", F.shiftright("place", _FAN_OUT_BITS))
         for side in "ab":
             children = _side(nodes, side, "parent", "place", "mask", "pattern")
             pairs = pairs.join(children, ["turn", f"{side}_parent"])

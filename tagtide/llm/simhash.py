@@ -63,20 +63,18 @@ def near_duplicate_groups(
     """
     signed = with_fingerprint(docs.select(F.col(key).alias("id"), text), shingle_words, text)
     groups = _with_groups(materialize(signed.select("id", "fingerprint")), max_distance)
-    return groups.select(F.col("id").alias(key), "fingerprint", "component_id")
+    names = materialize(groups.groupBy("root").agg(F.min("id").alias("component_id")))
+    return groups.join(names, "root").select(F.col("id").alias(key), "fingerprint", "component_id")
 
 
 def _with_groups(signed: DataFrame, max_distance: int) -> DataFrame:
-    """Add `root`, which names the group, and `component_id` to rows of `id` and `fingerprint`."""
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    roots = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
-    rooted = materialize(
-        distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-            "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-        )
+    """Add `root`, the smallest fingerprint of each row's group, and store the rows."""
+    links = hamming_links(signed.select("fingerprint").distinct(), max_distance)
+    return materialize(
+        signed.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
+        .withColumn("root", F.coalesce("root", "fingerprint"))
+        .drop("node")
     )
-    names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return signed.join(rooted.join(names, "root").drop("first_id"), "fingerprint")
 
 
 def drop_near_duplicates(
@@ -95,15 +93,19 @@ def drop_near_duplicates(
     mark = F.xxhash64(text)
     narrow = docs.select(F.col(key).alias("id"), mark.alias("mark"), F.col(text).alias("text"))
     signed = materialize(with_fingerprint(narrow, shingle_words).drop("text"))
-    versions = materialize(
-        _with_groups(signed, max_distance)
-        .groupBy("root", "id", "mark")
-        .agg(F.count("*").alias("n_rows"))
-    )
+    groups = _with_groups(signed, max_distance)
     order = F.struct(F.col("id").isNull().alias("unkeyed"), "id", "mark")
-    winners = materialize(versions.groupBy("root").agg(F.min(order).alias("winner")))
-    judged = versions.join(winners, "root").withColumn("wins", order == F.col("winner"))
-    contested = materialize(judged.where("NOT wins OR n_rows > 1").select("id", "mark", "wins"))
+    winners = materialize(
+        groups.groupBy("root")
+        .agg(F.min(order).alias("winner"), F.count("*").alias("n_rows"))
+        .where("n_rows > 1")
+    )
+    contested = materialize(
+        groups.join(winners, "root")
+        .groupBy("id", "mark", (order == F.col("winner")).alias("wins"))
+        .count()
+        .where("NOT wins OR count > 1")
+    )
 
     def match(listed: DataFrame, how: str) -> DataFrame:
         its_key, its_mark = spare_name(), spare_name()
