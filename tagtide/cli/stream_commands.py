@@ -47,7 +47,7 @@ class Command:
 
     @property
     def settings(self) -> dict[str, Any]:
-        return {f.name: f.default for f in dataclasses.fields(self.job) if f.kw_only}
+        return {f.name: f.default for f in dataclasses.fields(self.job) if f.kw_only and f.init}
 
     @property
     def subscription(self) -> str | None:

@@ -33,8 +33,9 @@ def test_a_batch_cut_by_a_stop_ends_as_one_file_with_every_line_once(spark, tmp_
     feed.land([tweet(1999, " d "), tweet(1999, " d "), tweet(5000, "e\r")])
     folder = str(tmp_path / "job")
     stopped = CaptureJob(spark, folder, limit=None).run(feed.stream(1), stop_when=lambda: True)
-    assert text_files(tmp_path / "job") == ["batch_ms=1000"]
-    assert stopped.state.last_delivery() == 0
+    # A file is still waiting, so the first delivery is held and no batch is saved yet.
+    assert text_files(tmp_path / "job") == []
+    assert stopped.arrivals.deliveries() == [0]
     job = CaptureJob(spark, folder, limit=None).replay(feed.stream()).replay(feed.stream())
     assert text_files(tmp_path / "job") == ["batch_ms=1000", "batch_ms=2000", "batch_ms=6000"]
     assert rows_of(job.archive.batch_lines()) == [
