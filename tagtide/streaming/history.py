@@ -110,32 +110,27 @@ class DecayedScoresJob(UpsertJob):
         return F.pow(F.lit(2.0), elapsed_ms / self.half_life_ms)
 
 
-@dataclass(kw_only=True)
 class DistinctHashtagsJob(UpsertJob):
     """Estimates how many different hashtags each minute of arrival has, from a sketch per minute.
 
-    Spark keeps the sketches of open minutes and drops each once the watermark, `delay_ms` behind
-    the latest arrival, has passed it. Every delivery upserts the minutes it changed.
+    Every delivery stores its own counts and sketches, which add up and unite with those before it.
     """
 
-    delay_ms: int = 10 * MINUTE
-
-    output_mode: ClassVar[str] = "update"
     schema: ClassVar[str] = "minute_ms bigint, n_uses bigint, sketch binary"
 
     def select(self, tweets: DataFrame) -> DataFrame:
-        return (
-            with_entity_hashtag(tweets)
-            .select("received_at", "hashtag")
-            .withWatermark("received_at", f"{self.delay_ms} milliseconds")
-            .groupBy(F.window("received_at", "1 minute"))
-            .agg(F.count("*").alias("n_uses"), distinct_sketch(F.col("hashtag")).alias("sketch"))
-            .select(F.unix_millis("window.start").alias("minute_ms"), "n_uses", "sketch")
+        minute = period_start(received_ms(), MINUTE).alias("minute_ms")
+        return with_entity_hashtag(tweets).select(minute, "hashtag")
+
+    def deliver(self, rows: DataFrame, delivery: int) -> None:
+        sketched = rows.groupBy("minute_ms").agg(
+            F.count("*").alias("n_uses"), distinct_sketch(F.col("hashtag")).alias("sketch")
         )
+        super().deliver(sketched, delivery)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("minute_ms").agg(
-            F.max("n_uses").alias("n_uses"), F.max_by("sketch", "n_uses").alias("sketch")
+            F.sum("n_uses").alias("n_uses"), F.hll_union_agg("sketch").alias("sketch")
         )
 
     def estimates(self) -> DataFrame:

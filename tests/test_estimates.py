@@ -65,6 +65,14 @@ def test_a_minute_spread_over_restarts_is_counted_once(spark, tmp_path):
     assert rows_of(job.estimates()) == [(0, 5, 3, 3), (999_960_000, 2, 2, 4)]
 
 
+def test_a_file_that_comes_an_hour_late_is_counted(spark, tmp_path):
+    landing, folder = Landing(spark, tmp_path / "feed"), str(tmp_path / "job")
+    for ms, tag in ((0, "a"), (3_600_000, "b"), (3_600_001, "b"), (1, "c")):
+        landing.land([tweet(ms, tags=[tag])])
+    job = DistinctHashtagsJob(spark, folder).run(landing.stream(files_per_delivery=1))
+    assert rows_of(job.estimates()) == [(0, 2, 2, 2), (3_600_000, 2, 1, 3)]
+
+
 def test_vocabulary_sizes(spark, dataset):
     words = "result JOIN book_lines USING (line_id) WHERE word <> ''"
     query = f"SELECT file_name, count(*), count(DISTINCT word) FROM {words} GROUP BY ROLLUP (1)"
