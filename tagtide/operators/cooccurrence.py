@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.operators.hashtags import hashtag_totals
 from tagtide.operators.ranking import top_k
 from tagtide.operators.tweets import with_entity_hashtag
+from tagtide.session import shuffle_width
 
 # How many hashtags of one tweet are paired with the rest of it in one task.
 _TAGS_PER_TASK = 64
@@ -17,6 +18,19 @@ def tag_sets(tweets: DataFrame) -> DataFrame:
     return uses.groupBy("id").agg(F.sort_array(F.collect_set("hashtag")).alias("tags"))
 
 
+def tag_tails(sets: DataFrame) -> DataFrame:
+    """Ends of the sorted `tags`, whose first few are yet to be paired, with their `n_tweets`."""
+    size = F.size("tags")
+    return (
+        sets.where(size > 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(_TAGS_PER_TASK))))
+        .groupBy(F.slice("tags", "start", size).alias("tags"))
+        .agg(F.count("*").alias("n_tweets"))
+        # Tails are small beside their pairs; sized by bytes, they would be merged into one task.
+        .repartition(shuffle_width(sets.sparkSession), F.xxhash64("tags"))
+    )
+
+
 def pair_counts(sets: DataFrame) -> DataFrame:
     """`hashtag_a` and `hashtag_b` in sort order, and the `n_tweets` that have both.
 
@@ -24,17 +38,11 @@ def pair_counts(sets: DataFrame) -> DataFrame:
     hashtags, such as retweets, are paired once. A tweet with very many hashtags is cut into tails
     that different tasks work on, so none is left out and no task forms all its pairs.
     """
-    size = F.size("tags")
-    tails = (
-        sets.where(size > 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(_TAGS_PER_TASK))))
-        .groupBy(F.slice("tags", "start", size).alias("tags"))
-        .agg(F.count("*").alias("n_tweets"))
-    )
     heads = F.posexplode(F.slice("tags", 1, _TAGS_PER_TASK)).alias("place", "hashtag_a")
     return (
-        tails.select("*", heads)
-        .withColumn("hashtag_b", F.explode(F.slice("tags", F.col("place") + 2, size)))
+        tag_tails(sets)
+        .select("*", heads)
+        .withColumn("hashtag_b", F.explode(F.slice("tags", F.col("place") + 2, F.size("tags"))))
         .groupBy("hashtag_a", "hashtag_b")
         .agg(F.sum("n_tweets").alias("n_tweets"))
     )

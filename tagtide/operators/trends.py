@@ -11,6 +11,7 @@ from tagtide.operators.tweets import ENGLISH, in_language, with_entity_hashtag,
 from tagtide.session import checkpoint
 
 _PLACES_PER_BLOCK = 64
+_WINDOWS_PER_SPELL_BLOCK = 1024
 
 
 def trending_hashtags(
@@ -23,13 +24,31 @@ def trending_hashtags(
 
 
 def trending_spells(lists: DataFrame, slide: int) -> DataFrame:
-    """The unbroken runs of windows in which a hashtag stayed on the top list."""
+    """The unbroken runs of windows in which a hashtag stayed on the top list.
+
+    Runs are first joined within blocks of windows, so a hashtag that never leaves the list reaches
+    the final step as one row per block.
+    """
     end = F.col("window_end_ms")
+    block = period_start(end, slide * _WINDOWS_PER_SPELL_BLOCK)
+    place = F.row_number().over(Window.partitionBy("hashtag", "block").orderBy(end))
+    pieces = (
+        lists.withColumn("block", block)
+        .withColumn("run", end - place.cast("bigint") * slide)
+        .groupBy("hashtag", "block", "run")
+        .agg(
+            F.min(end).alias("first_ms"),
+            F.max(end).alias("last_ms"),
+            F.count("*").alias("n_windows"),
+            F.min("rank").alias("rank"),
+            F.max("n").alias("n"),
+        )
+    )
     spells = sessions(
-        lists.withColumns({"first_ms": end, "last_ms": end}),
+        pieces,
         "hashtag",
         slide,
-        F.count("*").alias("n_windows"),
+        F.sum("n_windows").alias("n_windows"),
         F.min("rank").alias("best_rank"),
         F.max("n").alias("peak_n"),
     )

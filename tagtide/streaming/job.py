@@ -84,7 +84,10 @@ class StreamJob:
         return self
 
     def _follow(
-        self, streams: Sequence[DataFrame], every_ms: int | None, stop_when: Callable[[], bool] | None
+        self,
+        streams: Sequence[DataFrame],
+        every_ms: int | None,
+        stop_when: Callable[[], bool] | None,
     ) -> bool:
         """Run one streaming query, and tell whether it took all its input without being stopped."""
         self._check_settings()

@@ -57,7 +57,9 @@ CASES = {
     "tweet_capture_job": Case(capture.CaptureJob, FEED, lambda job: job.audit()),
     "running_avg_length": Case(lengths.AverageLengthJob, FEED, lambda job: job.report.read()),
     "record_running_max": Case(lengths.LongestLengthJob, FEED, lambda job: job.report.read()),
-    "sliding_length_stats": Case(windowed.SlidingLengthJob, SHUFFLED_FEED, lambda job: job.report()),
+    "sliding_length_stats": Case(
+        windowed.SlidingLengthJob, SHUFFLED_FEED, lambda job: job.report()
+    ),
     "sliding_hashtag_counts": Case(
         windowed.SlidingCountsJob, SHUFFLED_FEED, lambda job: job.counts()
     ),

@@ -1,11 +1,15 @@
 """Properties of the physical plans that decide whether they hold up on large data."""
 
 import tempfile
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide import session
+from tagtide.operators.cooccurrence import tag_tails
 from tagtide.operators.ranking import top_k
 from tagtide.plans.catalog import PLANS
 from tagtide.sources.recordings import read_table
@@ -64,6 +68,23 @@ def test_each_line_is_parsed_once(plan_of, name, parser):
     assert plan_of(name).count(parser) == 1
 
 
+def test_the_pairs_of_one_huge_tweet_are_formed_by_several_tasks(spark):
+    tags = F.sort_array(F.sequence(F.lit(1), F.lit(5000)).cast("array<string>"))
+    tails = tag_tails(spark.range(1).select(tags.alias("tags")))
+    tasks = tails.select(F.spark_partition_id(), F.size("tags")).collect()
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert len({task for task, _ in tasks}) == session.shuffle_width(spark)
+
+
+def test_a_loop_keeps_only_its_latest_round(spark):
+    rounds = session.Rounds()
+    first = rounds.advance(spark.range(3))
+    files = [Path(urlparse(name).path) for name in first.inputFiles()]
+    second = rounds.advance(first.select((F.col("id") * 2).alias("id")))
+    assert sorted(row.id for row in second.collect()) == [0, 2, 4]
+    assert files and not any(path.exists() for path in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
