@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 log = logging.getLogger("tagtide.console")
 
 CONSOLE_ROWS = 20
+_SCREENFULS = 50 * CONSOLE_ROWS
 
 
 def is_on() -> bool:
@@ -20,17 +21,17 @@ def show(
     line: str,
     *,
     heading: str = "",
-    limit: int | None = None,
+    limit: int = _SCREENFULS,
 ) -> None:
     """Show rows through the template `line`, under `heading` whenever that comes out different.
 
-    Give a `limit` unless the rows are a few per batch of time.
+    Only the first `limit` rows are fetched, so a backfill does not print its whole history. The
+    job's own tables have them all.
     """
     if not is_on():
         return
-    ordered = rows.orderBy(*order)
     shown_heading = ""
-    for row in (ordered if limit is None else ordered.limit(limit)).toLocalIterator():
+    for row in rows.orderBy(*order).limit(limit).collect():
         fields = row.asDict()
         if heading.format(**fields) != shown_heading:
             shown_heading = heading.format(**fields)
