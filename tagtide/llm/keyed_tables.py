@@ -6,15 +6,16 @@ outweigh the corpus several times, so tasks sum them first and exchange them as
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tagtide.llm.batches import run_starts, texts_of, with_computed
+from tagtide.llm.batches import offsets_of, run_starts, texts_of, with_computed
 from tagtide.llm.columns import spare_name, text_digest
 from tagtide.session import materialize, shuffle_width
 
@@ -96,72 +97,101 @@ def probe_sorted(arrays: Sequence[np.ndarray], _: int, keys: np.ndarray) -> np.n
 def with_lookups(
     docs: DataFrame,
     text: str,
-    table: KeyedTable,
+    tables: Sequence[KeyedTable],
     schema: str,
-    compute: Callable[[list[bytes], Lookup], dict],
+    compute: Callable[..., dict],
     broadcast_bytes: int,
 ) -> DataFrame:
-    """Add the columns that `compute(texts, lookup)` derives from texts and the table.
+    """Add the columns that `compute(texts, *lookups)` derives from texts, with a lookup per table.
 
-    The table is measured and broadcast if it has at most `broadcast_bytes`. Otherwise the keys
-    travel to the shards and the answers back to the texts, with the same result. The keys that
-    `compute` asks for must not depend on the answers.
+    The tables are measured and broadcast if together they have at most `broadcast_bytes`. Otherwise
+    the keys travel to the shards and the answers back to the texts, with the same result. The keys
+    that `compute` asks for must not depend on the answers.
     """
-    names, probe, n_shards = table.shards.columns[1:], table.probe, table.n_shards
-    size = table.shards.agg(F.sum(sum(F.length(name).cast("long") for name in names))).first()[0]
-    if size > broadcast_bytes:
-        return _with_routed_lookups(docs, text, table, schema, compute)
-    rows = sorted(table.shards.collect(), key=lambda row: row.shard)
-    arrays = [np.frombuffer(b"".join(row[name] for row in rows), np.uint64) for name in names]
-    shared = docs.sparkSession.sparkContext.broadcast(arrays)
+    if sum(map(_size, tables)) > broadcast_bytes:
+        return _with_routed_lookups(docs, text, tables, schema, compute)
+    shared = docs.sparkSession.sparkContext.broadcast([_gather(table) for table in tables])
+    readers = [(table.probe, table.n_shards) for table in tables]
 
     def run(chunk: pa.StructArray) -> dict:
-        return compute(texts_of(chunk), lambda keys: probe(shared.value, n_shards, keys))
+        held = zip(readers, shared.value, strict=True)
+        return compute(texts_of(chunk), *(partial(probe, arrays, n) for (probe, n), arrays in held))
 
     return with_computed(docs, text, schema, run)
 
 
+def _lengths(table: KeyedTable) -> list[Column]:
+    return [F.length(name).cast("long") for name in table.shards.columns[1:]]
+
+
+def _size(table: KeyedTable) -> int:
+    return table.shards.agg(F.sum(sum(_lengths(table)))).first()[0]
+
+
+def _gather(table: KeyedTable) -> list[np.ndarray]:
+    """The arrays of all shards, joined in place, so that the driver holds them only once."""
+    lengths = np.array(sorted(table.shards.select("shard", *_lengths(table)).collect()))[:, 1:]
+    offsets = [offsets_of(column // 8) for column in lengths.T]
+    arrays = [np.empty(column[-1], np.uint64) for column in offsets]
+    for shard, *parts in table.shards.toLocalIterator(prefetchPartitions=True):
+        for array, starts, part in zip(arrays, offsets, parts, strict=True):
+            array[starts[shard] : starts[shard + 1]] = np.frombuffer(part, np.uint64)
+    return arrays
+
+
 def _with_routed_lookups(
     docs: DataFrame,
     text: str,
-    table: KeyedTable,
+    tables: Sequence[KeyedTable],
     schema: str,
-    compute: Callable[[list[bytes], Lookup], dict],
+    compute: Callable[..., dict],
 ) -> DataFrame:
+    values = [f"value_{index}" for index in range(len(tables))]
+
     def keys_of(body: bytes) -> np.ndarray:
         asked = []
-        compute([body], lambda keys: asked.append(keys) or np.zeros(len(keys)))
+
+        def note(keys: np.ndarray) -> np.ndarray:
+            asked.append(keys)
+            return np.zeros(len(keys))
+
+        compute([body], *[note] * len(values))
         return np.unique(np.concatenate(asked)).view(np.int64)
 
     def ask(chunk: pa.StructArray) -> dict:
         return {"keys": [keys_of(body) for body in texts_of(chunk)]}
 
     def answer(chunk: pa.StructArray) -> dict:
-        keys, values = (part.to_numpy() for part in chunk.field("answers").flatten().flatten())
+        keys, *found = (part.to_numpy() for part in chunk.field("answers").flatten().flatten())
         known, picks = sum_by_key(keys.view(np.uint64))
-        return compute(texts_of(chunk), lambda keys: values[picks[np.searchsorted(known, keys)]])
+        lookups = (partial(probe_sorted, (known, column[picks]), 1) for column in found)
+        return compute(texts_of(chunk), *lookups)
 
     digest = spare_name()
     texts = docs.select(text_digest(text).alias(digest), F.col(text).alias("text"))
     texts = materialize(texts.dropDuplicates([digest]))
     asked = with_computed(texts, "text", "keys array<long>", ask)
     asked = materialize(asked.select(digest, F.explode("keys").alias("key")))
+    replies = keys = materialize(asked.select("key").distinct())
+    for table, value in zip(tables, values, strict=True):
+        replies = replies.join(_answers(keys, table).toDF("key", value), "key")
     answers = (
-        asked.join(materialize(_answers(asked, table)), "key")
+        asked.join(materialize(replies), "key")
         .groupBy(digest)
-        .agg(F.collect_list(F.struct("key", "value")).alias("answers"))
+        .agg(F.collect_list(F.struct("key", *values)).alias("answers"))
     )
     names = DataType.fromDDL(f"struct<{schema}>").names
     results = with_computed(
         texts.join(answers, digest), "text", schema, answer, answers=F.col("answers")
     )
     results = materialize(results.select(digest, *names))
-    return docs.withColumn(digest, text_digest(text)).drop(*names).join(results, digest).drop(digest)
+    marked = docs.withColumn(digest, text_digest(text)).drop(*names)
+    return marked.join(results, digest).drop(digest)
 
 
-def _answers(asked: DataFrame, table: KeyedTable) -> DataFrame:
+def _answers(keys: DataFrame, table: KeyedTable) -> DataFrame:
     """`value` for each distinct `key`, from requests of bounded size to the shards."""
-    keys, probe = materialize(asked.select("key").distinct()), table.probe
+    probe = table.probe
     n_requests = math.ceil((keys.count() + 1) / (table.n_shards * _KEYS_PER_REQUEST))
     shard = F.shiftright(F.shiftrightunsigned("key", 32) * table.n_shards, 32).alias("shard")
     requests = keys.groupBy(shard, F.pmod("key", F.lit(n_requests))).agg(

@@ -15,7 +15,7 @@ Words and n-grams are identified by 64-bit hashes.
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -50,7 +50,7 @@ from tagtide.session import materialize, shuffle_width
 
 MODEL_BROADCAST_BYTES = 2**28
 _TEXT_BYTES_PER_SHARD = 2**23
-_TOKENS_PER_BLOCK = 2**21
+_TOKENS_PER_BLOCK = 2**20
 # No word holds white space, so this cannot be one.
 _END = b"\n"
 _NO_CONTEXT = np.uint64(0x6A09E667F3BCC908)
@@ -98,57 +98,53 @@ def train(docs: DataFrame, order: int = 2, text: str = "text") -> LanguageModel:
 def with_score(
     docs: DataFrame,
     model: LanguageModel,
+    baseline: bool = False,
     text: str = "text",
     broadcast_bytes: int = MODEL_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add `n_tokens` and `score`, the log10 probability of the whole text under the model.
 
     All unknown words together are one more entry of the vocabulary. A null text scores as an empty
-    one. A model trained on nothing gives every text the score zero. A filter larger than
+    one. A model trained on nothing gives every text the score zero. A model larger than
     `broadcast_bytes` is probed where its shards lie instead of being broadcast.
-    """
-    order, n_distinct = model.order, model.n_distinct
 
-    def compute(texts: list[bytes], lookup: Lookup) -> dict:
-        tokens, offsets = _tokens(texts)
-        probability = np.full(len(tokens), 1 / (n_distinct + 1))
-        for contexts, grams in _ngrams(tokens, offsets, order):
-            contexts, of_context = np.unique(contexts, return_inverse=True)
-            grams, of_gram = np.unique(grams, return_inverse=True)
-            kept = lookup(contexts)[of_context]
-            given_up = np.maximum(lookup(contexts ^ _FOLLOWERS), 1)[of_context]
-            # An n-gram is never more frequent than its context, which cancels many false positives.
-            seen = np.minimum(lookup(grams)[of_gram], kept)
-            probability = (seen + given_up * probability) / (kept + given_up)
-        return {"n_tokens": np.diff(offsets), "score": sum_runs(np.log10(probability), offsets)}
-
-    schema = "n_tokens long, score double"
-    return with_lookups(docs, text, model.counts, schema, compute, broadcast_bytes)
-
-
-def with_unigram_score(
-    docs: DataFrame,
-    model: LanguageModel,
-    text: str = "text",
-    broadcast_bytes: int = MODEL_BROADCAST_BYTES,
-) -> DataFrame:
-    """Add `n_known`, the tokens seen in training, and `base_score`, a yardstick for `score`.
-
-    It is the log10 probability under exact token counts with one half added to each.
+    `baseline` adds `n_known`, the tokens seen in training, and `base_score`, a yardstick for
+    `score`: the log10 probability under exact token counts with one half added to each.
     """
-    total = model.n_tokens + 0.5 * (model.n_distinct + 1)
+    order, n_distinct = model.order, model.n_distinct
+    base_total = model.n_tokens + 0.5 * (n_distinct + 1)
 
-    def compute(texts: list[bytes], lookup: Lookup) -> dict:
+    def compute(texts: list[bytes], filtered: Lookup, exact: Lookup | None = None) -> dict:
         tokens, offsets = _tokens(texts)
-        distinct, of_token = np.unique(tokens, return_inverse=True)
-        counts = lookup(distinct)
-        return {
-            "n_known": sum_runs((counts > 0)[of_token], offsets),
-            "base_score": sum_runs(np.log10((counts + 0.5) / total)[of_token], offsets),
-        }
-
-    schema = "n_known long, base_score double"
-    return with_lookups(docs, text, model.vocabulary, schema, compute, broadcast_bytes)
+        probability = _probabilities(tokens, offsets, order, 1 / (n_distinct + 1), filtered)
+        found = {"n_tokens": np.diff(offsets), "score": sum_runs(np.log10(probability), offsets)}
+        if exact is not None:
+            distinct, of_token = np.unique(tokens, return_inverse=True)
+            counts = exact(distinct)
+            found["n_known"] = sum_runs((counts > 0)[of_token], offsets)
+            found["base_score"] = sum_runs(np.log10((counts + 0.5) / base_total)[of_token], offsets)
+        return found
+
+    tables, schema = [model.counts], "n_tokens long, score double"
+    if baseline:
+        tables, schema = [*tables, model.vocabulary], f"{schema}, n_known long, base_score double"
+    return with_lookups(docs, text, tables, schema, compute, broadcast_bytes)
+
+
+def _probabilities(
+    tokens: np.ndarray, offsets: np.ndarray, order: int, uniform: float, lookup: Lookup
+) -> np.ndarray:
+    """Each token's probability given those before it, from the shortest context up."""
+    probability = np.full(len(tokens), uniform)
+    for contexts, grams in _ngrams(tokens, offsets, order):
+        contexts, of_context = np.unique(contexts, return_inverse=True)
+        grams, of_gram = np.unique(grams, return_inverse=True)
+        kept = lookup(contexts)[of_context]
+        given_up = np.maximum(lookup(contexts ^ _FOLLOWERS), 1)[of_context]
+        # An n-gram is never more frequent than its context, which cancels many false positives.
+        seen = np.minimum(lookup(grams)[of_gram], kept)
+        probability = (seen + given_up * probability) / (kept + given_up)
+    return probability
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +206,7 @@ def _discounted_counts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, offsets in _blocks(batches):
-            for contexts, grams in list(_ngrams(tokens, offsets, order))[1:]:
+            for contexts, grams in islice(_ngrams(tokens, offsets, order), 1, None):
                 keys, picks, counts = sum_by_key(grams, np.ones(len(grams), np.int64))
                 shards, contexts = shard_of(keys, n_shards), contexts[picks]
                 # Equal contexts side by side compress to almost nothing.

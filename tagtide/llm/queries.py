@@ -91,7 +91,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     docs = _texts(spark, folder).withColumn("held_out", fold == 1)
     model = language_model.train(docs.where("NOT held_out"))
-    scored = language_model.with_unigram_score(language_model.with_score(docs, model), model)
+    scored = language_model.with_score(docs, model, baseline=True)
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.llm import log_bloom, queries
-from tagtide.llm.language_model import train, with_score, with_unigram_score
+from tagtide.llm.language_model import train, with_score
 from tests.llm.support import ODD_TEXTS, by_id, frame, numbered, prose
 
 TRAINING = [*ODD_TEXTS, *(prose(seed % 30, 200) for seed in range(50))]
@@ -65,15 +65,15 @@ def test_scores_are_close_to_those_from_exact_counts(spark, order):
 def test_a_model_too_large_to_broadcast_gives_the_same(spark):
     model = train(numbered(spark, TRAINING))
     docs = numbered(spark, SCORED).withColumns({"score": F.lit("old"), "key": F.lit("mine")})
-    for scorer, name in ((with_score, "score"), (with_unigram_score, "base_score")):
-        sent, routed = (by_id(scorer(docs, model, broadcast_bytes=limit)) for limit in (2**28, 0))
+    sent, routed = (by_id(with_score(docs, model, True, broadcast_bytes=n)) for n in (2**28, 0))
+    for name in ("n_tokens", "score", "n_known", "base_score"):
         assert [row[name] for row in routed] == pytest.approx([row[name] for row in sent])
-        assert {row.key for row in routed} == {"mine"}
+    assert {row.key for row in routed} == {"mine"}
 
 
 def test_empty_tables(spark):
     model = train(frame(spark, []))
-    scored = with_unigram_score(with_score(numbered(spark, ["a b", None]), model), model)
+    scored = with_score(numbered(spark, ["a b", None]), model, baseline=True)
     assert [row[2:] for row in by_id(scored)] == [(3, 0.0, 0, 0.0), (1, 0.0, 0, 0.0)]
     assert with_score(frame(spark, []), model).collect() == []
 
