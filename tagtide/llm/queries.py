@@ -120,6 +120,12 @@ def url_verdicts(pages: DataFrame, links: DataFrame) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 
+def linked_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's verdict, with trust and distrust spread over the links in the pages."""
+    pages = read_table(spark, folder, "pages")
+    return url_verdicts(pages, url_filter.host_links(pages))
+
+
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms for its personal data, and where they stand."""
     changed = pii.pseudonymise(_texts(spark, folder), pseudonym_secret(spark))

@@ -82,7 +82,8 @@ def test_recorded_documents_have_exact_base_scores_and_the_model_beats_them(spar
     folder = str(data_root / "sf0.01")
     docs = by_id(queries.read_table(spark, folder, "documents"))
     held_out = [zlib.crc32(str(doc.doc_id).encode()) % 5 == 1 for doc in docs]
-    counts = Counter(t for doc, held in zip(docs, held_out) if not held for t in tokens_of(doc.text))
+    learnt = [doc.text for doc, held in zip(docs, held_out) if not held]
+    counts = Counter(token for text in learnt for token in tokens_of(text))
     n, total = counts.total(), counts.total() + 0.5 * (len(counts) + 1)
     found = by_id(queries.language_model_scores(spark, folder))
     for doc, held, row in zip(docs, held_out, found, strict=True):
