@@ -129,7 +129,7 @@ def _size(table: KeyedTable) -> int:
 
 
 def _gather(table: KeyedTable) -> list[np.ndarray]:
-    """The arrays of all shards, joined in place, so that the driver holds them only once."""
+    """The arrays of all shards, joined in place, so that they are in memory only once."""
     lengths = np.array(sorted(table.shards.select("shard", *_lengths(table)).collect()))[:, 1:]
     offsets = [offsets_of(column // 8) for column in lengths.T]
     arrays = [np.empty(column[-1], np.uint64) for column in offsets]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.llm.batches import offsets_of, scramble, sum_runs, texts_of, with_computed
+from tagtide.llm.batches import chunks, offsets_of, scramble, sum_runs, texts_of, with_computed
 from tagtide.llm.weak_labels import (
     LABELLERS,
     Labeller,
@@ -47,7 +47,7 @@ def train(
 ) -> QualityModel:
     """Fit the label model on all documents, and the scorer on at most `max_training_rows`.
 
-    The driver sees only the count of each pattern of votes, of which there are at most three to the
+    Only the count of each pattern of votes is collected, and there are at most three to the
     number of labellers. The scorer's rows are distinct texts chosen by hash. Tasks each fit a share
     of them, and their weights are averaged. Texts without words teach nothing. With nothing to
     learn from, every text scores one half.
@@ -65,8 +65,7 @@ def train(
     label_model = fit_label_model(patterns, counts, len(labellers))
 
     def learn(rows: pa.Table) -> pa.Table:
-        words = Words(rows.sort_by("mark")["text"].to_pylist())
-        weights = _fit(*_features(words), label_model.posterior(vote(words, labellers)))
+        weights = _learn(rows.sort_by("mark").select(["text"]), labellers, label_model)
         return pa.table({"learner": rows["learner"][:1], "weights": [weights.tobytes()]})
 
     sample = _sample(texts, int(counts.sum()), max_training_rows)
@@ -116,6 +115,17 @@ def _sample(texts: DataFrame, n_rows: int, max_rows: int) -> DataFrame:
     )
 
 
+def _learn(texts: pa.Table, labellers: Sequence[Labeller], label_model: LabelModel) -> np.ndarray:
+    """One task's weights. Its texts are reduced to their distinct features a chunk at a time."""
+    cells, labels = [], []
+    for chunk in chunks(texts.to_struct_array().combine_chunks()):
+        words = Words(texts_of(chunk))
+        rows, features, values = _features(words)
+        cells.append((rows + sum(map(len, labels)), features, values))
+        labels.append(label_model.posterior(vote(words, labellers)))
+    return _fit(*map(np.concatenate, zip(*cells, strict=True)), np.concatenate(labels))
+
+
 def _word_features(words: Words) -> np.ndarray:
     """Three features per word: the word, the kinds of its outer characters, and any repetition."""
     shape = _KINDS[words.first_bytes] << 8 | _KINDS[words.last_bytes]

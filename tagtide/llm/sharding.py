@@ -128,7 +128,7 @@ def find_splitters(
 
 
 def _count_below(sizes: DataFrame, probes: np.ndarray) -> Histogram:
-    """One scan of two columns. The driver gets a row per probe, whatever the number of rows."""
+    """One scan of two columns. One row per probe is collected, whatever the number of rows."""
     shared = sizes.sparkSession.sparkContext.broadcast(probes)
 
     @F.arrow_udf("long")
