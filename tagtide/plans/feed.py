@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.text import entity_hashtags, single_line
 from tagtide.functions.time import SECOND, created_ms, received_ms
-from tagtide.operators import feed_health, tweets
+from tagtide.operators import cascades, feed_health, tweets
 from tagtide.operators.sliding import count_panes
 from tagtide.session import scratch_folder
 from tagtide.sources.recordings import read_table, stream_table
@@ -114,3 +114,8 @@ def feed_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's tweets, notices and damaged lines, and the tweets it says were missed."""
     return feed_health.file_report(read_table(spark, data_dir, "feed_lines"))
+
+
+def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how long each retweet spread, and which tweet it quotes."""
+    return cascades.retweet_cascades(_tweets(spark, data_dir))
