@@ -6,6 +6,7 @@ last field is reached only if exactly one complete value comes before it.
 """
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A string from its opening quote on. One that is never closed ends the search, which stays linear.
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_MARK = "s"
+
 
 def _documents(text: Column, data_type: str) -> Column:
     """A list that holds the decoded text if it is valid, and is empty or null otherwise."""
@@ -44,3 +49,47 @@ def parse_object(text: Column, fields: str) -> Column:
 def is_json(text: Column) -> Column:
     """Whether the text is one well-formed JSON value of any type."""
     return _documents(text, "string").isNotNull()
+
+
+def field_kinds(text: Column, expected: Sequence[str] = ()) -> Column:
+    """Each top-level `field` of a JSON object with its `kind`; null if the text is no object.
+
+    The kinds are null, boolean, integer (64 bits, without fraction or exponent), number, string,
+    array and object, and absent for an `expected` field that is missing. Of a repeated name the
+    last counts.
+
+    Spark hands over any value as text, but a string without its quotes. Every string is therefore
+    marked before parsing, which tells "1" from 1.
+    """
+    marked = F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1')
+    members = F.map_entries(F.get(_documents(marked, "map<string,string>"), 0))
+
+    def finding(field: Column, age: Column, kind: Column) -> Column:
+        return F.struct(field.alias("field"), age.alias("age"), kind.alias("kind"))
+
+    def sent(member: Column, place: Column) -> Column:
+        return finding(F.substr(member["key"], F.lit(2)), -place, _kind(member["value"]))
+
+    def newest(ordered: Column) -> Column:
+        def starts_run(found: Column, place: Column) -> Column:
+            return ~found["field"].eqNullSafe(F.get(ordered, place - 1)["field"])
+
+        return F.transform(F.filter(ordered, starts_run), lambda found: found.dropFields("age"))
+
+    names = F.lit(list(expected)).cast("array<string>")
+    absent = F.transform(names, lambda name: finding(name, F.lit(1), F.lit("absent")))
+    ordered = F.sort_array(F.concat(F.transform(members, sent), absent))
+    return F.transform(F.array(ordered), newest)[0]
+
+
+def _kind(value: Column) -> Column:
+    """The kind of a JSON value, given as text in which strings are marked."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_STRING_MARK), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"\A-?[0-9]+\z") & value.try_cast("bigint").isNotNull(), "integer")
+        .otherwise("number")
+    )

@@ -8,6 +8,7 @@ from tagtide.functions.text import parse_integer
 
 # The payload's fields in wire order. Writers send the id as a number or as a string.
 PAYLOAD_FIELDS = "id: string, hashtags: array<string>, text: string, timestamp: bigint"
+PAYLOAD_NAMES = ("id", "hashtags", "text", "timestamp")
 
 # What a writer produces that escapes the quotes in the text but not its backslashes.
 _UNESCAPED_PAYLOAD = (

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.json_text import field_kinds
+from tagtide.functions.payloads import PAYLOAD_NAMES
+from tagtide.functions.text import decode_utf8
 from tagtide.functions.time import MINUTE, period_start, record_ms
 from tagtide.operators.running import accumulate
 
@@ -76,3 +79,13 @@ def consumer_positions(start_offsets: DataFrame, consumed: DataFrame) -> DataFra
         .fillna(0, ["start_offset", "n_consumed", "n_bytes"])
         .withColumn("next_offset", F.coalesce("next_offset", "start_offset"))
     )
+
+
+def payload_fields(records: DataFrame) -> DataFrame:
+    """A row for each `field` that a record sends or should send, with its `kind` and `record_ms`.
+
+    A record that is not one JSON object gives one row, with a null field and the kind unreadable.
+    """
+    kinds = field_kinds(decode_utf8(F.col("record_value")), PAYLOAD_NAMES)
+    found = records.select(F.inline_outer(kinds), record_ms().alias("record_ms"))
+    return found.fillna({"kind": "unreadable"})

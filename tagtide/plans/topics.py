@@ -17,6 +17,7 @@ from tagtide.sources.recordings import (
 )
 from tagtide.streaming.ingest import PayloadRepairJob, TopicTweetIngestJob
 from tagtide.streaming.relay import ConsumeJob, LatencyJob, RelayJob
+from tagtide.streaming.stores import SchemaAuditJob
 from tagtide.topics.broker import MESSAGE_TOPIC, TWEET_TOPIC
 from tagtide.topics.folder import FolderBroker
 
@@ -125,3 +126,9 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's load per minute, and how unevenly its partitions share it."""
     return topic_health.throughput(read_table(spark, data_dir, "topic_records"))
+
+
+def topic_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that the tweet topic's writers really send, and since when."""
+    job = SchemaAuditJob(spark, scratch_folder(spark))
+    return job.replay(stream_topic(spark, data_dir, TWEET_TOPIC)).stored.read()

@@ -1,4 +1,4 @@
-"""Jobs that keep tables with one current row per tweet, key or word."""
+"""Jobs that keep tables with one current row per tweet, key, word or field."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tagtide.operators.decoding import (
     topic_tweets,
 )
 from tagtide.operators.ranking import first_of
+from tagtide.operators.topic_health import payload_fields
 from tagtide.operators.words import word_count_per_file
 from tagtide.schemas import conform
 from tagtide.session import cached
@@ -153,3 +154,21 @@ class WordCountJob(UpsertJob):
         new_lines = rows.join(self.counted_files.read(), "file_name", "left_anti")
         self.stored.upsert(word_count_per_file(new_lines).withColumn("n_files", F.lit(1)), delivery)
         self.counted_files.append(new_lines.select("file_name").distinct(), delivery)
+
+
+class SchemaAuditJob(UpsertJob):
+    """Counts the fields and types that the writers of a tweet topic send, and since when."""
+
+    schema = "field string, kind string, n_records bigint, first_ms bigint, last_ms bigint"
+
+    def select(self, records: DataFrame) -> DataFrame:
+        seen = F.col("record_ms")
+        once = {"n_records": F.lit(1), "first_ms": seen, "last_ms": seen}
+        return conform(payload_fields(records).withColumns(once), self.schema)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("field", "kind").agg(
+            F.sum("n_records").alias("n_records"),
+            F.min("first_ms").alias("first_ms"),
+            F.max("last_ms").alias("last_ms"),
+        )
