@@ -22,6 +22,7 @@ from tagtide.streaming import (
     leaderboards,
     lengths,
     relay,
+    revising,
     stores,
     traffic,
     trending,
@@ -67,7 +68,8 @@ COMMANDS = {
     "sliding-length": Command(windowed.SlidingLengthJob, FEED, lambda job: job.report()),
     "length-totals": Command(lengths.LengthTotalsJob, FEED),
     "trending": Command(trending.TrendingJob, FEED),
-    "trending-by-creation": Command(trending.CreationTimeTrendingJob, FEED),
+    "trending-by-creation": Command(revising.CreationTimeTrendingJob, FEED),
+    "trending-revised": Command(revising.RevisedTrendingJob, FEED),
     "trending-words": Command(trending.TrendingWordsJob, FEED),
     "trending-tweets": Command(trending.TrendingTweetsJob, FEED, lambda job: job.matches.read()),
     "sliding-counts": Command(windowed.SlidingCountsJob, FEED, lambda job: job.counts()),
@@ -93,6 +95,7 @@ COMMANDS = {
     "ingest-topic-logs": Command(ingest.TopicLogIngestJob, MESSAGES),
     "ingest-topic-tweets": Command(ingest.TopicTweetIngestJob, TWEETS),
     "repair-payloads": Command(ingest.PayloadRepairJob, TWEETS),
+    "schema-audit": Command(stores.SchemaAuditJob, TWEETS, _stored),
     "store": Command(stores.TweetStoreJob, FEED, stores.TweetStoreJob.tweets),
     "store-topic": Command(stores.TopicTweetStoreJob, TWEETS, stores.TopicTweetStoreJob.tweets),
     "store-feed-files": Command(stores.FeedTweetStoreJob, LINES, stores.FeedTweetStoreJob.tweets),

@@ -1,6 +1,6 @@
 """Row-by-row steps on tweets, shared by the table operators and the stream jobs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.payloads import encode_payload
@@ -11,9 +11,13 @@ from tagtide.operators.ranking import first_of
 ENGLISH = "en"
 
 
+def is_in_language(lang: str | None) -> Column:
+    return F.col("lang").isNotNull() if lang is None else F.col("lang") == lang
+
+
 def in_language(tweets: DataFrame, lang: str | None) -> DataFrame:
     """The tweets whose language code is exactly `lang`; with None, those that have any code."""
-    return tweets.where(F.col("lang").isNotNull() if lang is None else F.col("lang") == lang)
+    return tweets.where(is_in_language(lang))
 
 
 def having_text(tweets: DataFrame) -> DataFrame:

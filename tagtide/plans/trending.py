@@ -8,13 +8,8 @@ from tagtide.operators.sliding import Sliding
 from tagtide.session import scratch_folder
 from tagtide.sources.recordings import read_table, stream_table, stream_topic
 from tagtide.streaming.leaderboards import TopicTrendingJob
-from tagtide.streaming.trending import (
-    CreationTimeTrendingJob,
-    SurgeJob,
-    TrendingJob,
-    TrendingTweetsJob,
-    UnbrokenCountsJob,
-)
+from tagtide.streaming.revising import CreationTimeTrendingJob
+from tagtide.streaming.trending import SurgeJob, TrendingJob, TrendingTweetsJob, UnbrokenCountsJob
 from tagtide.streaming.windowed import SlidingCountsJob
 from tagtide.topics.broker import TWEET_TOPIC
 
@@ -46,7 +41,7 @@ def trending_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_by_creation_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top lists by when tweets were written, without those that took over 10 seconds to come."""
     job = CreationTimeTrendingJob(spark, scratch_folder(spark))
-    return job.replay(stream_table(spark, data_dir, "tweets")).lists.read()
+    return job.replay(stream_table(spark, data_dir, "tweets")).lists()
 
 
 def sliding_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ TWEETS = (
     "hashtag_entities array<struct<text: string>>, received_at timestamp"
 )
 
+TWEET_DELIVERIES = f"{TWEETS}, delivery_no int"
+
 TOPIC_RECORDS = (
     "record_key binary, record_value binary, topic string, partition_no int, "
     "record_offset bigint, record_time timestamp"

@@ -51,8 +51,14 @@ class Folder:
 
         Readers never see half of a write, and nothing that exists is overwritten.
         """
-        staged, target = self / f"{_STAGING}/{uuid.uuid4().hex}", self / name
+        staged = self / f"{_STAGING}/{uuid.uuid4().hex}"
         yield staged
+        self.adopt(staged, name)
+
+    def adopt(self, staged: "Folder", name: str) -> None:
+        """Make a folder that the caller has filled the new subfolder `name`, in one step."""
+        target = self / name
+        self.create()
         if target.exists() or not self._files.rename(staged._path, target._path):
             raise FileExistsError(f"cannot publish {target.path}: is another job writing there?")
 

@@ -5,7 +5,7 @@ number and with the same rows. Each is therefore published as a folder `delivery
 whose folder exists is skipped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -54,6 +54,22 @@ class AppendTable:
         return self.read(self.deliveries()[-1:])
 
 
+class PeriodTable(AppendTable):
+    """An append table with an index from periods of time to the deliveries that concern them.
+
+    Reading some periods lists only their deliveries, however long the table's history is.
+    """
+
+    def index(self, delivery: int, periods: Iterable[int]) -> None:
+        for period in periods:
+            (self.folder / f"_periods/{period}/{DELIVERY}{delivery}").create()
+
+    def read_periods(self, periods: Iterable[int]) -> DataFrame:
+        """All rows of the deliveries that are indexed under any of `periods`."""
+        listed = ((self.folder / f"_periods/{period}").numbered(DELIVERY) for period in periods)
+        return self.read(sorted(set().union(*listed)))
+
+
 class KeyedTable:
     """A table with one current row per key, updated by upserts.
 

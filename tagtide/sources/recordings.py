@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.schemas import KEYED_MESSAGES, TEXT_LINES, TOPIC_RECORDS, TWEETS
+from tagtide.schemas import KEYED_MESSAGES, TEXT_LINES, TOPIC_RECORDS, TWEET_DELIVERIES, TWEETS
 from tagtide.sources.files import stream_files
 
 TABLES = {
     "tweets": TWEETS,
+    "tweet_deliveries": TWEET_DELIVERIES,
     "topic_records": TOPIC_RECORDS,
     "keyed_messages": KEYED_MESSAGES,
     "feed_lines": TEXT_LINES,

@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import lowercase_words
-from tagtide.functions.time import MINUTE, SECOND, Span, created_ms, period_end, received_ms
+from tagtide.functions.time import MINUTE, Span, received_ms
 from tagtide.operators.sliding import (
     Sliding,
     count_panes,
@@ -23,8 +23,6 @@ from tagtide.operators.tweets import (
     with_entity_hashtag,
     with_token_hashtag,
 )
-from tagtide.schemas import TWEETS
-from tagtide.session import cached
 from tagtide.sinks import console
 from tagtide.sinks.tables import AppendTable
 from tagtide.streaming.closing import ClosingJob, Totals
@@ -107,48 +105,6 @@ class TrendingWordsJob(TrendingJob):
         return having_text(in_language(tweets, self.lang)).select("received_at", *self.by, word)
 
 
-@dataclass(kw_only=True)
-class CreationTimeTrendingJob(TrendingJob):
-    """Lists trending hashtags by when the tweets were written.
-
-    A tweet that took more than `lateness_ms` to arrive goes to the table `late_tweets` instead.
-    Windows close by arrival time, so a tweet dated in the future cannot close them early.
-    """
-
-    lateness_ms: int = 10 * SECOND
-
-    @property
-    def held_schema(self) -> str:
-        return f"{super().held_schema}, seen_ms bigint"
-
-    @property
-    def late_tweets(self) -> AppendTable:
-        return self.table("late_tweets", TWEETS)
-
-    def select(self, tweets: DataFrame) -> DataFrame:
-        late = received_ms() - created_ms() > self.lateness_ms
-        return (
-            in_language(tweets, self.lang)
-            .withColumn("late", late)
-            .where(F.col("late") | F.col("text").contains("#"))
-        )
-
-    def deliver(self, rows: DataFrame, delivery: int) -> None:
-        with cached(rows):
-            self.late_tweets.append(rows.where("late"), delivery)
-            super().deliver(rows.where(~F.col("late")), delivery)
-
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        return (
-            with_token_hashtag(rows)
-            .groupBy(period_end(created_ms(), self.width).alias("batch_ms"), *self.keys)
-            .agg(F.count("*").alias("n"), F.max(received_ms()).alias("seen_ms"))
-        )
-
-    def clock(self) -> Column:
-        return F.max("seen_ms") - self.lateness_ms
-
-
 @dataclass(kw_only=True)
 class UnbrokenCountsJob(_HashtagWindowJob):
     """Counts every hashtag in every window, and goes on with 0 once it has left the window.

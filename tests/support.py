@@ -46,6 +46,9 @@ ARROW_SCHEMAS = {
         pa.schema({"line_id": pa.int64(), "file_name": pa.string(), "line": pa.string()}),
     ),
 }
+ARROW_SCHEMAS["tweet_deliveries"] = ARROW_SCHEMAS["tweets"].append(
+    pa.field("delivery_no", pa.int32())
+)
 
 _numbers = itertools.count(1)
 

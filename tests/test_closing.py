@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tagtide.operators.sliding import Sliding
 from tagtide.streaming.capture import CaptureJob, PreviewJob
 from tagtide.streaming.lengths import AverageLengthJob, LengthTotalsJob, LongestLengthJob
+from tagtide.streaming.revising import CreationTimeTrendingJob
 from tagtide.streaming.state import CarriedState
-from tagtide.streaming.trending import CreationTimeTrendingJob, TrendingJob
+from tagtide.streaming.trending import TrendingJob
 from tagtide.streaming.windowed import SlidingCountsJob
 from tests.support import Landing, rows_of, tweet
 
@@ -147,7 +148,7 @@ def test_late_tweets_are_set_aside_and_future_ones_close_nothing(spark, feed, fo
     job.run(feed.land([tweet(20_000, "#future", created_at=99_000)]))
     just_in_time, late = (tweet(ms, "#a", created_at=11_000) for ms in (21_000, 21_001))
     job.replay(feed.land([just_in_time, late, tweet(50_000, "no tag", created_at=0)]))
-    assert rows_of(job.lists.read()) == [(12_000, "#a", 1, 1), (100_000, "#future", 1, 1)]
+    assert rows_of(job.lists()) == [(12_000, "#a", 1, 1), (100_000, "#future", 1, 1)]
     assert rows_of(job.late_tweets.read(), "text") == [("#a",), ("no tag",)]
 
 

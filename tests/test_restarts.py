@@ -15,6 +15,7 @@ from tagtide.streaming import (
     leaderboards,
     lengths,
     relay,
+    revising,
     stores,
     traffic,
     trending,
@@ -71,7 +72,7 @@ CASES = {
         {"lang": None, "delay_ms": None},
     ),
     "trending_by_creation_time": Case(
-        trending.CreationTimeTrendingJob, FEED, lambda job: job.lists.read()
+        revising.CreationTimeTrendingJob, SHUFFLED_FEED, lambda job: job.lists()
     ),
     "trending_words": Case(trending.TrendingWordsJob, FEED, minutes),
     "sliding_counts_with_zeros": Case(
@@ -89,6 +90,9 @@ CASES = {
         history.DecayedScoresJob, SHUFFLED_FEED, lambda job: job.scores()
     ),
     "feed_deduplication": Case(stores.TweetStoreJob, FEED, lambda job: job.from_feed.read()),
+    "topic_schema_audit": Case(
+        stores.SchemaAuditJob, SHUFFLED_TWEET_TOPIC, lambda job: job.stored.read()
+    ),
     "hashtag_leaderboard": Case(
         leaderboards.LeaderboardJob, SHUFFLED_TWEET_TOPIC, lambda job: job.board()
     ),
