@@ -46,7 +46,7 @@ def _distinct_texts(tweets: DataFrame) -> DataFrame:
 
 
 def _cascades(retweets: DataFrame) -> DataFrame:
-    """The cascades, each with the `stem` that its original must equal or, if `is_cut`, start with."""
+    """Each cascade with the `stem` that its original must equal or, if `is_cut`, start with."""
     quote = F.regexp_extract("text", _RETWEET, 2)
     is_cut = (F.length("text") == CUT_LENGTH) & F.col("text").endswith(CUT_MARK)
     return retweets.select(

@@ -1,4 +1,4 @@
-"""Trending lists that are emitted as early as possible, and corrected when late tweets change them.
+"""Trending lists that are emitted as windows close, and corrected when late tweets change them.
 
 The counts per slide of every delivery are kept, so no tweet is ever too late. Counts and emissions
 are indexed by the periods of the windows they concern. A delivery reads only the periods in which

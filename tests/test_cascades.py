@@ -8,13 +8,13 @@ def test_retweets_are_traced_to_the_oldest_tweet_that_fits(spark):
     story = "\U0001f600" + "ab" * 100
     short_cut, long_cut, all_cut = story[:132] + "…", story[:128] + "…", "…"
     tweets = [
-        tweet(5, "hi\nall", id=2),
-        tweet(5, "hi\nall", id=1),
-        tweet(9, "RT @a: hi\nall", id=3),
-        tweet(7, "RT @a: hi\nall", id=4),
-        tweet(8, "RT @a: sent again", id=4),
-        tweet(1, None, id=5),
-        tweet(2, "RT @a: hi\nall", id=5),
+        tweet(5, "hi\nall", id=-18),
+        tweet(5, "hi\nall", id=-19),
+        tweet(9, "RT @a: hi\nall", id=-17),
+        tweet(7, "RT @a: hi\nall", id=-16),
+        tweet(8, "RT @a: sent again", id=-16),
+        tweet(1, None, id=-15),
+        tweet(2, "RT @a: hi\nall", id=-15),
         tweet(6, "RT @b: RT @a: hi\nall"),
         tweet(6, "RT @b: "),
         tweet(3, "RT @é: no handle", id=-1),
@@ -25,10 +25,8 @@ def test_retweets_are_traced_to_the_oldest_tweet_that_fits(spark):
         tweet(32, f"RT @d: {long_cut}"),
         tweet(33, f"RT @{'e' * 133}: {all_cut}"),
     ]
-    for number, row in enumerate(tweets[7:9] + tweets[12:], start=100):
-        row["id"] = number
     assert rows_of(retweet_cascades(as_frame(spark, "tweets", tweets))) == [
-        ("a", "hi\nall", 2, 7, 9, 1),
+        ("a", "hi\nall", 2, 7, 9, -19),
         ("b", "", 1, 6, 6, None),
         ("b", "RT @a: hi\nall", 1, 6, 6, None),
         ("c", short_cut, 1, 30, 30, -2),
