@@ -8,12 +8,16 @@ whose folder exists is skipped.
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagtide.schemas import conform, no_rows
 from tagtide.sinks.folders import Folder
 
 DELIVERY = "delivery="
 _TIER = "tier="
+_SCALE = "scale="
+_BLOCK = "block="
+_BLOCKS_WORTH_PROBING = 32
 
 
 class AppendTable:
@@ -70,6 +74,54 @@ class PeriodTable(AppendTable):
         return self.read(sorted(set().union(*listed)))
 
 
+class RangeTable(AppendTable):
+    """An append table that is read by ranges of one bigint column, such as an id or a time.
+
+    A delivery is indexed under the one or two blocks of values that it touches, at a scale whose
+    blocks are as wide as the delivery and as `grain`. Reading a range thus lists only the
+    deliveries near it, however long the table's history is.
+    """
+
+    def __init__(self, folder: Folder, schema: str, column: str, grain: int = 1) -> None:
+        super().__init__(folder, schema)
+        self.column = column
+        self.grain = grain
+
+    def append(self, rows: DataFrame, delivery: int) -> None:
+        """The index is written first, so that no published delivery can be missing from it."""
+        if delivery in self:
+            return
+        with self.folder.publishing(f"{DELIVERY}{delivery}") as staged:
+            conform(rows, self.schema).write.parquet(staged.path)
+            written = self.folder.spark.read.schema(self.schema).parquet(staged.path)
+            low, high = written.agg(F.min(self.column), F.max(self.column)).first()
+            if low is not None:
+                scale = (max(high - low, self.grain).bit_length() + 1) // 2
+                for block in _blocks(low, high, scale):
+                    (self._scale(scale) / f"{_BLOCK}{block}/{DELIVERY}{delivery}").create()
+
+    def read_between(self, low: int | None, high: int | None) -> DataFrame:
+        """The rows from `low` to `high`, both included. A null bound matches nothing."""
+        if low is None or high is None:
+            return self.read([])
+        near: set[int] = set()
+        for scale in (self.folder / "_ranges").numbered(_SCALE):
+            index, blocks = self._scale(scale), _blocks(low, high, scale)
+            if blocks.stop - blocks.start > _BLOCKS_WORTH_PROBING:
+                blocks = [block for block in index.numbered(_BLOCK) if block in blocks]
+            for block in blocks:
+                near.update((index / f"{_BLOCK}{block}").numbered(DELIVERY))
+        return self.read(sorted(near)).where(F.col(self.column).between(low, high))
+
+    def _scale(self, scale: int) -> Folder:
+        return self.folder / f"_ranges/{_SCALE}{scale}"
+
+
+def _blocks(low: int, high: int, scale: int) -> range:
+    """The blocks of 4**scale values that a range touches, counted from the smallest bigint."""
+    return range((low + 2**63) // 4**scale, (high + 2**63) // 4**scale + 1)
+
+
 class KeyedTable:
     """A table with one current row per key, updated by upserts.
 

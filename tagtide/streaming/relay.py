@@ -22,7 +22,7 @@ from tagtide.operators.tweets import (
 from tagtide.schemas import conform
 from tagtide.session import cached, checkpoint
 from tagtide.sinks.archive import TextArchive
-from tagtide.sinks.tables import AppendTable
+from tagtide.sinks.tables import AppendTable, RangeTable
 from tagtide.streaming.job import StreamJob
 from tagtide.topics.broker import TWEET_TOPIC, Broker, Sender
 from tagtide.topics.publishing import delivery_report, publish_delivery
@@ -137,16 +137,15 @@ class LatencyJob(StreamJob):
     """Matches the feed with the topic, to measure how far apart a tweet shows up in the two.
 
     Sightings are kept in a table rather than under a watermark, so either stream may run ahead
-    by any distance. A delivery reads only the part of that table which is close to it in time.
+    by any distance. A delivery lists only the part of that table which is close to it in time.
     """
 
     within_ms: int = MINUTE
 
     @property
-    def sightings(self) -> AppendTable:
-        return self.table(
-            "sightings", "id bigint, seen_ms bigint, partition_no int, record_offset bigint"
-        )
+    def sightings(self) -> RangeTable:
+        schema = "id bigint, seen_ms bigint, partition_no int, record_offset bigint"
+        return RangeTable(self.folder / "sightings", schema, "seen_ms", self.within_ms // 4)
 
     @property
     def pairs(self) -> AppendTable:
@@ -169,8 +168,7 @@ class LatencyJob(StreamJob):
         first, last = arrived.agg(F.min("seen_ms"), F.max("seen_ms")).first()
         if first is None:
             return
-        near = F.col("seen_ms").between(first - self.within_ms, last + self.within_ms)
-        earlier = self.sightings.read().where(near)
+        earlier = self.sightings.read_between(first - self.within_ms, last + self.within_ms)
         same = [arrived[column].eqNullSafe(earlier[column]) for column in rows.columns]
         new = arrived.join(earlier, same, "left_anti")
         self.pairs.append(latency_pairs(new, earlier, self.within_ms), delivery)

@@ -15,7 +15,7 @@ from tagtide.operators.topic_health import payload_fields
 from tagtide.operators.words import word_count_per_file
 from tagtide.schemas import conform
 from tagtide.session import cached
-from tagtide.sinks.tables import AppendTable
+from tagtide.sinks.tables import AppendTable, RangeTable
 from tagtide.streaming.job import StreamJob, UpsertJob
 
 _NEWEST_RECORD = ("updated_ms", "partition_no", "record_offset")
@@ -32,12 +32,12 @@ class TweetStoreJob(StreamJob):
     schema = "id bigint, text string, lang string, created_ms bigint, received_ms bigint"
 
     @property
-    def from_feed(self) -> AppendTable:
-        return self.table("from_feed", self.schema)
+    def from_feed(self) -> RangeTable:
+        return RangeTable(self.folder / "from_feed", self.schema, "id")
 
     @property
-    def from_csv(self) -> AppendTable:
-        return self.table("from_csv", self.schema)
+    def from_csv(self) -> RangeTable:
+        return RangeTable(self.folder / "from_csv", self.schema, "id")
 
     def select(self, tweets: DataFrame) -> DataFrame:
         timed = tweets.withColumns({"created_ms": created_ms(), "received_ms": received_ms()})
@@ -61,16 +61,16 @@ class TweetStoreJob(StreamJob):
         from_feed = self.from_feed.read().withColumn("origin", F.lit("feed"))
         return from_feed.union(self.from_csv.read().withColumn("origin", F.lit("csv")))
 
-    def _insert(self, tweets: DataFrame, table: AppendTable, delivery: int) -> None:
+    def _insert(self, tweets: DataFrame, table: RangeTable, delivery: int) -> None:
         if delivery in table:
             return
         if not (self.from_feed.folder.exists() or self.from_csv.folder.exists()):
             table.append(tweets, delivery)
             return
         with cached(tweets):
-            # Ids rise with time, so their range lets Parquet skip most of the store.
-            lowest, highest = tweets.agg(F.min("id"), F.max("id")).first()
-            stored = self.tweets().where(F.col("id").between(lowest, highest))
+            # Ids rise with time, so their range rules out most of the store.
+            ids = tweets.agg(F.min("id"), F.max("id")).first()
+            stored = self.from_feed.read_between(*ids).union(self.from_csv.read_between(*ids))
             table.append(tweets.join(stored, "id", "left_anti"), delivery)
 
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.sinks.folders import Folder
-from tagtide.sinks.tables import AppendTable, KeyedTable
+from tagtide.sinks.tables import AppendTable, KeyedTable, RangeTable
 from tagtide.sources.feed import stream_tweets
 from tagtide.sources.text_files import read_lines, stream_lines
 from tagtide.streaming.ingest import CsvIngestJob
@@ -21,6 +21,28 @@ def test_a_failed_write_leaves_no_rows_and_can_be_repeated(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_a_range_is_read_whole_from_deliveries_of_any_width(spark, tmp_path):
+    table = RangeTable(Folder(spark, tmp_path), "id bigint", "id")
+    least, most = -(2**63), 2**63 - 1
+    deliveries = [[3, 4], [-5, None, 2], [], [None], [least, 7, most], [1000], [15, 16, 900]]
+    for delivery, ids in enumerate(deliveries):
+        table.append(spark.createDataFrame([(n,) for n in ids], "id bigint"), delivery)
+    stored = sorted(n for ids in deliveries for n in ids if n is not None)
+    for low, high in [(4, 4), (-5, 3), (16, 1000), (901, 999), (least, most), (most, most)]:
+        found = sorted(row.id for row in table.read_between(low, high).collect())
+        assert found == [n for n in stored if low <= n <= high]
+    assert table.read_between(None, None).isEmpty()
+    assert table.read().count() == sum(map(len, deliveries))
+
+
+def test_reading_a_range_lists_only_the_deliveries_near_it(spark, tmp_path):
+    table = RangeTable(Folder(spark, tmp_path), "id bigint", "id")
+    for delivery in range(8):
+        table.append(spark.range(200 * delivery, 200 * delivery + 200, numPartitions=1), delivery)
+    newest = table.read_between(1590, 1700)
+    assert newest.count() == 10 and len(newest.inputFiles()) == 1
+
+
 def test_publishing_never_overwrites(spark, tmp_path):
     (tmp_path / "taken").mkdir()
     with pytest.raises(FileExistsError), Folder(spark, tmp_path).publishing("taken") as staged:
