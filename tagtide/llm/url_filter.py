@@ -18,6 +18,7 @@ RULES_SCHEMA = "verdict string, host string, path string"
 # Words that mark a host as a seed of distrust when they stand alone in its name.
 SPAM_WORDS = ("bet", "bets", "betting", "casino", "pills", "poker", "porn", "viagra", "xxx")
 
+_TOLERANCE = 1e-3
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<![\w-])href\s*=\s*["']?(?:https?:)?//([^/?#\s"'<>]+)"""
 
@@ -93,15 +94,16 @@ def seeds_from_rules(matched: DataFrame, spam_words: Sequence[str] = SPAM_WORDS)
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = _TOLERANCE
 ) -> DataFrame:
     """`host`, `trust` and `distrust` for every seed and every host that a seed reaches.
 
     `seeds` gives each host its own `trust` and `distrust`, from 0 to 1. A host's score is
     1 - `damping` times its own plus `damping` times what its neighbours pass on, each dividing its
     score by link weight. Scores are thus in units of one seed, whatever the size of the graph.
-    Rounds go on until one moves less than `tolerance` of the seeds' total. Null seeds and links
-    without a positive weight are ignored; of repeated seeds the greatest counts.
+    Every score is within `tolerance` of the exact one, however many seeds there are, and a host
+    is left out only if its exact scores are below that. Null seeds and links without a positive
+    weight are ignored; of repeated seeds the greatest counts.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
@@ -137,8 +139,10 @@ def propagate(
             .withColumnRenamed("score", "before")
             .withColumn("score", (1 - damping) * F.col("own") + damping * F.col("inflow"))
         )
-        moved, total = scores.agg(F.expr("sum(abs(score - before))"), F.sum("own")).first()
-        if not total or moved < tolerance * total:
+        # Each step moves at most `damping` times as much as the last, which bounds all that is to
+        # come. The greatest single change would not: many tiny ones can still meet at one host.
+        moved = scores.agg(F.expr("sum(abs(score - before))")).first()[0] or 0.0
+        if moved * damping / (1 - damping) < tolerance:
             by_host = scores.groupBy("host").pivot("kind", ["trust", "distrust"]).sum("score")
             return by_host.fillna(0.0)
 
@@ -156,13 +160,15 @@ def filter_urls(
 
     A URL that no rule fits is blocked if its host is a fully distrusted seed, or has at least
     `min_distrust` and more than `odds` times as much distrust as trust. Otherwise it is allowed,
-    as is a host that no seed reaches. `seeds` defaults to `seeds_from_rules`.
+    as is a host that no seed reaches. `seeds` defaults to `seeds_from_rules`. Scores are exact to
+    a hundredth of a positive `min_distrust`, or better.
     """
     matched = match_rules(pages, rules, url)
     seeds = materialize(seeds_from_rules(matched) if seeds is None else seeds)
     banned = spare_name()
     listed = seeds.where("distrust >= 1").select("host", F.lit(True).alias(banned)).distinct()
-    hosts = propagate(links, seeds).join(listed, "host", "left")
+    tolerance = min(_TOLERANCE, min_distrust / 100) if min_distrust > 0 else _TOLERANCE
+    hosts = propagate(links, seeds, tolerance=tolerance).join(listed, "host", "left")
     scored = _with_host_columns(matched.drop("trust", "distrust"), hosts)
     trust, distrust = F.col("trust"), F.col("distrust")
     blocked = F.col(banned) | (distrust >= min_distrust) & (distrust > odds * trust)

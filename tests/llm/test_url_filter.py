@@ -77,6 +77,44 @@ def test_linking_to_a_blocked_host_blocks_but_being_linked_from_it_does_not(spar
     assert [row.verdict for row in by_id(judged, "page_id")] == ["block"] * 3 + ["allow"] * 4
 
 
+def test_unlinked_seeds_change_no_other_verdict(spark):
+    hosts = ["seed.net", "a.test", "b.test", "c.test"]
+    links = [("a.test", "seed.net", 1), ("b.test", "a.test", 1), ("c.test", "a.test", 1)]
+    for n_unlinked in (0, 3000):
+        unlinked = [f"other{number}.net" for number in range(n_unlinked)]
+        pages = pages_of(spark, [f"http://{host}/" for host in hosts + unlinked])
+        judged = queries.url_verdicts(pages, spark.createDataFrame(links, LINKS))
+        rows = by_id(judged, "page_id")[: len(hosts)]
+        assert [row.verdict for row in rows] == ["block", "block", "allow", "allow"]
+        exact = [0.15, 0.15 * 0.85, 0.15 * 0.85**2 / 2, 0.15 * 0.85**2 / 2]
+        assert [row.distrust for row in rows] == pytest.approx(exact, abs=1e-3)
+
+
+def test_distrust_spread_thinly_over_many_hosts_reaches_the_host_behind_them(spark):
+    blocked = ["one.net", "two.net"] + [f"other{number}.net" for number in range(5000)]
+    links = []
+    for number in range(4000):
+        near, far = f"near{number}.test", f"far{number}.test"
+        links += [(near, blocked[number % 2], 1), (far, near, 1), ("hub.test", far, 1)]
+    pages = pages_of(spark, [f"http://{host}/" for host in ["hub.test", *blocked]])
+    hub = by_id(queries.url_verdicts(pages, spark.createDataFrame(links, LINKS)), "page_id")[0]
+    assert hub.verdict == "block"
+    assert hub.distrust == pytest.approx(2 * 0.15 * 0.85**3, abs=1e-3)
+
+
+def test_a_low_threshold_is_judged_on_settled_scores(spark):
+    links = [("a.test", "seed.test", 1), ("b.test", "a.test", 1), ("c.test", "a.test", 1)]
+    seeds = [("seed.test", 0.0, 1e-5), ("unlinked.test", 0.0, 1.0)]
+    judged = filter_urls(
+        pages_of(spark, ["http://a.test/", "http://b.test/"]),
+        spark.createDataFrame([], RULES_SCHEMA),
+        spark.createDataFrame(links, LINKS),
+        spark.createDataFrame(seeds, SEEDS),
+        min_distrust=1e-6,
+    )
+    assert [row.verdict for row in by_id(judged, "page_id")] == ["block", "allow"]
+
+
 def test_empty_tables(spark):
     rules, links = spark.createDataFrame([], RULES_SCHEMA), spark.createDataFrame([], LINKS)
     assert filter_urls(pages_of(spark, []), rules, links).collect() == []
