@@ -2,7 +2,9 @@
 
 import argparse
 
-from tagtide.llm import queries
+from pyspark.sql import SparkSession
+
+from tagtide.llm import manifest, queries
 from tagtide.session import build_session
 
 COMMANDS = {
@@ -17,20 +19,44 @@ COMMANDS = {
     "secrets": queries.secret_spans,
     "quality-ledger": queries.quality_ledger,
     "rule-ablations": queries.quality_rule_ablations,
+    "main-texts": queries.main_texts,
+    "page-templates": queries.page_templates,
+    "hard-negatives": queries.mined_negatives,
 }
 
 
+def _write_result(spark: SparkSession, options: argparse.Namespace) -> None:
+    COMMANDS[options.command](spark, options.data).write.parquet(options.out)
+
+
+def _write_manifest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save the Merkle manifest of the documents, and print its root."""
+    built = manifest.build_manifest(queries.read_table(spark, options.data, "documents"))
+    manifest.save_manifest(built, options.out)
+    print(built.root)
+
+
+def _write_audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check the documents against a saved manifest, and list those that are missing."""
+    docs = queries.read_table(spark, options.data, "documents")
+    saved = manifest.load_manifest(spark, options.manifest)
+    manifest.audit(docs, saved).write.parquet(f"{options.out}/rows")
+    manifest.missing_rows(docs, saved).write.parquet(f"{options.out}/missing")
+
+
 def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tagtide.llm")
     parser.add_argument("--cores", type=int, help="run on this machine, with so many cores")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, query in COMMANDS.items():
-        command = commands.add_parser(name, help=query.__doc__.splitlines()[0])
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, function in (COMMANDS | {"manifest": _write_manifest, "audit": _write_audit}).items():
+        command = commands.add_parser(name, help=function.__doc__.splitlines()[0])
         command.add_argument("--data", required=True, help="the dataset folder")
         command.add_argument("--out", required=True, help="a new folder for the Parquet result")
-        command.set_defaults(query=query)
+        command.set_defaults(run=_write_result if name in COMMANDS else function)
+        if function is _write_audit:
+            command.add_argument("--manifest", required=True, help="the manifest's folder")
     options = parser.parse_args(arguments)
-    options.query(build_session(cores=options.cores), options.data).write.parquet(options.out)
+    options.run(build_session(cores=options.cores), options)
 
 
 if __name__ == "__main__":

@@ -1,7 +1,8 @@
 """Each corpus operator with its production settings, applied to a dataset folder.
 
 The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars), `benchmark.parquet`
-(item_id, text) and `pages.parquet` (page_id, url, html).
+(item_id, text), `pages.parquet` (page_id, url, html) and `embeddings.parquet` (vec_id, embedding,
+label).
 """
 
 import logging
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tagtide.llm import (
     decontamination,
+    extraction,
+    hard_negatives,
     language_model,
+    manifest,
     pii,
     quality_classifier,
     quality_rules,
@@ -20,6 +24,7 @@ from tagtide.llm import (
     segmentation,
     sharding,
     simhash,
+    templates,
     url_filter,
 )
 from tagtide.llm.columns import or_empty
@@ -28,6 +33,7 @@ from tagtide.session import materialize
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 N_SHARDS = 40
+VECTOR_SCALE, ROWS_PER_ANCHOR = 256, 100
 PIECE_MODEL = "piece_bpe_32k.model"
 SECRET_SETTING = "spark.tagtide.pseudonym.secret"
 URL_RULES = (
@@ -178,3 +184,32 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
     """What each quality rule rejects, and what toggling it in the standard policy would change."""
     return quality_rules.ablations(_stored_ledger(spark, folder), quality_rules.STANDARD)
+
+
+def source_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source's number of documents and Merkle subroot, and the root of the whole corpus."""
+    built = manifest.build_manifest(read_table(spark, folder, "documents"))
+    groups = built.groups.selectExpr("group AS source", "size AS n_documents", "subroot")
+    return groups.withColumn("root", F.lit(built.root).cast("string"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article, without the rest of its host's template."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extraction.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every host's page template, with their nested classes and their slots."""
+    return templates.deduce_templates(read_table(spark, folder, "pages"))
+
+
+def negatives_of(embeddings: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five best positives of every hundredth row."""
+    whole = embeddings.withColumn("embedding", hard_negatives.quantise("embedding", VECTOR_SCALE))
+    return hard_negatives.mine_hard_negatives(whole, F.col("vec_id") % ROWS_PER_ANCHOR == 0)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Triples of anchor, positive and hard negative from the labelled embeddings."""
+    return negatives_of(read_table(spark, folder, "embeddings"))
