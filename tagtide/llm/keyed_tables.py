@@ -1,44 +1,29 @@
-"""Large tables keyed by 64-bit hashes, stored as one row of packed arrays per shard.
+"""Large tables keyed by 64-bit hashes, exchanged as packed arrays and reduced shard by shard.
 
 Counting word sequences makes about one record per word of the corpus. As Spark rows they would
 outweigh the corpus several times, so tasks sum them first and exchange them as arrays.
+
+A shard is a range of keys that fits into a task's memory. An exchange has a bounded number of
+lanes, so that its arrays stay long however many shards there are. A lane that carries several
+shards is split by the task that receives it.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-from tagtide.llm.batches import offsets_of, run_starts, texts_of, with_computed
-from tagtide.llm.columns import spare_name, text_digest
-from tagtide.session import materialize, shuffle_width
-
-_KEYS_PER_REQUEST = 2**20
-
-# From ascending keys to their values, which are zero for unknown keys.
-Lookup = Callable[[np.ndarray], np.ndarray]
-
-
-class KeyedTable(NamedTuple):
-    """Rows of `shard` and binary columns, with the function that reads them.
 
-    `probe(arrays, n_shards, keys)` gets the arrays of all shards joined in order, or those of the
-    one shard that holds all the keys.
-    """
+from tagtide.llm.batches import run_starts
 
-    shards: DataFrame
-    n_shards: int
-    probe: Callable[[Sequence[np.ndarray], int, np.ndarray], np.ndarray]
+MAX_LANES = 2**13
 
 
-def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """Shards are ranges of keys, so sorted shards join into one sorted array."""
+def shard_of(keys: np.ndarray, n_shards: int | np.ndarray) -> np.ndarray:
+    """Shards are ranges of keys, so ascending keys have ascending shards."""
     return ((keys >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
 
 
@@ -69,142 +54,49 @@ def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[picks], picks, *(np.add.reduceat(array[order], starts) for array in values)
 
 
-def reduce_shards(
-    packed: DataFrame, n_shards: int, schema: str, reduce: Callable[..., pa.RecordBatch]
-) -> DataFrame:
-    """Call `reduce(shard, **arrays)` once for every shard, even an empty one."""
-    names = packed.columns[1:]
-
-    def run(rows: pa.Table) -> pa.Table:
-        arrays = {name: unpack(rows[name]) for name in names}
-        return pa.Table.from_batches([reduce(rows["shard"][0].as_py(), **arrays)])
-
-    spark = packed.sparkSession
-    every = spark.range(n_shards).toDF("shard").unionByName(packed, allowMissingColumns=True)
-    dealt = every.repartition(max(n_shards // 2, shuffle_width(spark)), "shard")
-    return dealt.groupBy("shard").applyInArrow(run, schema)
-
-
-def probe_sorted(arrays: Sequence[np.ndarray], _: int, keys: np.ndarray) -> np.ndarray:
-    """Exact values from an ascending array of keys and an array of their values."""
-    known, values = arrays
-    if not len(known):
-        return np.zeros(len(keys))
-    places = np.searchsorted(known, keys).clip(max=len(known) - 1)
-    return np.where(known[places] == keys, values[places], 0).astype(np.float64)
-
-
-def with_lookups(
-    docs: DataFrame,
-    text: str,
-    tables: Sequence[KeyedTable],
-    schema: str,
-    compute: Callable[..., dict],
-    broadcast_bytes: int,
-) -> DataFrame:
-    """Add the columns that `compute(texts, *lookups)` derives from texts, with a lookup per table.
-
-    The tables are measured and broadcast if together they have at most `broadcast_bytes`. Otherwise
-    the keys travel to the shards and the answers back to the texts, with the same result. The keys
-    that `compute` asks for must not depend on the answers.
-    """
-    if sum(map(_size, tables)) > broadcast_bytes:
-        return _with_routed_lookups(docs, text, tables, schema, compute)
-    shared = docs.sparkSession.sparkContext.broadcast([_gather(table) for table in tables])
-    readers = [(table.probe, table.n_shards) for table in tables]
-
-    def run(chunk: pa.StructArray) -> dict:
-        held = zip(readers, shared.value, strict=True)
-        return compute(texts_of(chunk), *(partial(probe, arrays, n) for (probe, n), arrays in held))
-
-    return with_computed(docs, text, schema, run)
-
-
-def _lengths(table: KeyedTable) -> list[Column]:
-    return [F.length(name).cast("long") for name in table.shards.columns[1:]]
-
-
-def _size(table: KeyedTable) -> int:
-    return table.shards.agg(F.sum(sum(_lengths(table)))).first()[0]
-
-
-def _gather(table: KeyedTable) -> list[np.ndarray]:
-    """The arrays of all shards, joined in place, so that they are in memory only once."""
-    lengths = np.array(sorted(table.shards.select("shard", *_lengths(table)).collect()))[:, 1:]
-    offsets = [offsets_of(column // 8) for column in lengths.T]
-    arrays = [np.empty(column[-1], np.uint64) for column in offsets]
-    for shard, *parts in table.shards.toLocalIterator(prefetchPartitions=True):
-        for array, starts, part in zip(arrays, offsets, parts, strict=True):
-            array[starts[shard] : starts[shard + 1]] = np.frombuffer(part, np.uint64)
-    return arrays
-
-
-def _with_routed_lookups(
-    docs: DataFrame,
-    text: str,
-    tables: Sequence[KeyedTable],
-    schema: str,
-    compute: Callable[..., dict],
-) -> DataFrame:
-    values = [f"value_{index}" for index in range(len(tables))]
-
-    def keys_of(body: bytes) -> np.ndarray:
-        asked = []
-
-        def note(keys: np.ndarray) -> np.ndarray:
-            asked.append(keys)
-            return np.zeros(len(keys))
-
-        compute([body], *[note] * len(values))
-        return np.unique(np.concatenate(asked)).view(np.int64)
-
-    def ask(chunk: pa.StructArray) -> dict:
-        return {"keys": [keys_of(body) for body in texts_of(chunk)]}
-
-    def answer(chunk: pa.StructArray) -> dict:
-        keys, *found = (part.to_numpy() for part in chunk.field("answers").flatten().flatten())
-        known, picks = sum_by_key(keys.view(np.uint64))
-        lookups = (partial(probe_sorted, (known, column[picks]), 1) for column in found)
-        return compute(texts_of(chunk), *lookups)
-
-    digest = spare_name()
-    texts = docs.select(text_digest(text).alias(digest), F.col(text).alias("text"))
-    texts = materialize(texts.dropDuplicates([digest]))
-    asked = with_computed(texts, "text", "keys array<long>", ask)
-    asked = materialize(asked.select(digest, F.explode("keys").alias("key")))
-    replies = keys = materialize(asked.select("key").distinct())
-    for table, value in zip(tables, values, strict=True):
-        replies = replies.join(_answers(keys, table).toDF("key", value), "key")
-    answers = (
-        asked.join(materialize(replies), "key")
-        .groupBy(digest)
-        .agg(F.collect_list(F.struct("key", *values)).alias("answers"))
-    )
-    names = DataType.fromDDL(f"struct<{schema}>").names
-    results = with_computed(
-        texts.join(answers, digest), "text", schema, answer, answers=F.col("answers")
-    )
-    results = materialize(results.select(digest, *names))
-    marked = docs.withColumn(digest, text_digest(text)).drop(*names)
-    return marked.join(results, digest).drop(digest)
-
-
-def _answers(keys: DataFrame, table: KeyedTable) -> DataFrame:
-    """`value` for each distinct `key`, from requests of bounded size to the shards."""
-    probe = table.probe
-    n_requests = math.ceil((keys.count() + 1) / (table.n_shards * _KEYS_PER_REQUEST))
-    shard = F.shiftright(F.shiftrightunsigned("key", 32) * table.n_shards, 32).alias("shard")
-    requests = keys.groupBy(shard, F.pmod("key", F.lit(n_requests))).agg(
-        F.collect_list("key").alias("asked")
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Exchange(NamedTuple):
+    n_shards: int
+    shards_per_lane: int
+
+    def lane_of(self, keys: np.ndarray) -> np.ndarray:
+        """What senders pack by: the first shard of each key's lane."""
+        return shard_of(keys, self.n_shards) // self.shards_per_lane * self.shards_per_lane
+
+    def reduce(
+        self, packed: DataFrame, schema: str, reduce: Callable[..., pa.RecordBatch]
+    ) -> DataFrame:
+        """Call `reduce(shard, **arrays)` once for every shard, even an empty one."""
+        names = packed.columns[1:]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, parts in groupby(_by_shard(batches), lambda part: part["shard"][0].as_py()):
+                rows = pa.Table.from_batches(parts)
+                yield reduce(shard, **{name: unpack(rows[name]) for name in names})
+
+        every = packed.sparkSession.range(self.n_shards).toDF("shard")
+        lane = F.floor(F.col("shard") / self.shards_per_lane).cast("int")
+        n_lanes = -(-self.n_shards // self.shards_per_lane)
+        dealt = every.unionByName(packed, allowMissingColumns=True).repartitionById(n_lanes, lane)
+        if self.shards_per_lane > 1:
+            dealt = dealt.mapInArrow(self._split, dealt.schema).sortWithinPartitions("shard")
+        return dealt.mapInArrow(run, schema)
+
+    def _split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pack a lane's arrays anew by shard. The rows that stand for empty shards stay."""
         for batch in batches:
-            for wanted, *stored in zip(*batch.columns, strict=True):
-                wanted = np.sort(wanted.values.to_numpy().view(np.uint64))
-                arrays = [np.frombuffer(array.as_buffer(), np.uint64) for array in stored]
-                values = probe(arrays, 1, wanted)
-                yield pa.record_batch({"key": wanted.view(np.int64), "value": values})
-
-    met = requests.join(table.shards, "shard").select("asked", *table.shards.columns[1:])
-    return met.mapInArrow(run, "key long, value double")
+            arrays = {name: unpack(batch[name]) for name in batch.schema.names[1:]}
+            shards = shard_of(arrays["keys"], self.n_shards)
+            order = np.argsort(shards)
+            sorted_arrays = {name: values[order] for name, values in arrays.items()}
+            yield pack(shards[order], **sorted_arrays).cast(batch.schema)
+            yield batch.filter(batch["keys"].is_null())
+
+
+def plan_exchange(n_shards: int) -> Exchange:
+    return Exchange(n_shards, -(-n_shards // MAX_LANES))
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)]):
+            yield batch.slice(start, end - start)

@@ -14,7 +14,8 @@ Words and n-grams are identified by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain, islice
 from typing import NamedTuple
 
@@ -23,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm import log_bloom
 from tagtide.llm.batches import (
     chunks,
     flatten,
@@ -32,23 +32,23 @@ from tagtide.llm.batches import (
     scramble,
     sum_runs,
     texts_of,
+    with_computed,
 )
-from tagtide.llm.keyed_tables import (
-    KeyedTable,
-    Lookup,
-    pack,
-    packed_schema,
-    probe_sorted,
-    reduce_shards,
-    shard_of,
-    sum_by_key,
-    unpack,
-    with_lookups,
+from tagtide.llm.keyed_tables import Exchange, pack, packed_schema, plan_exchange, sum_by_key
+from tagtide.llm.log_bloom import build_filter, probe_filter
+from tagtide.llm.mapped_tables import (
+    RECORDS,
+    MappedTable,
+    broadcast_table,
+    read_exact,
+    record_words,
+    shard_record,
 )
-from tagtide.llm.log_bloom import BITS_PER_ENTRY, levels_of
 from tagtide.session import materialize, shuffle_width
 
-MODEL_BROADCAST_BYTES = 2**28
+# From ascending keys to their counts, which are zero for unknown keys.
+Lookup = Callable[[np.ndarray], np.ndarray]
+
 _TEXT_BYTES_PER_SHARD = 2**23
 _TOKENS_PER_BLOCK = 2**20
 # No word holds white space, so this cannot be one.
@@ -65,12 +65,12 @@ class LanguageModel(NamedTuple):
     order: int
     n_tokens: int
     n_distinct: int
-    vocabulary: KeyedTable
-    counts: KeyedTable
+    vocabulary: MappedTable
+    counts: MappedTable
 
 
 def train(docs: DataFrame, order: int = 2, text: str = "text") -> LanguageModel:
-    """Count every n-gram of up to `order` tokens in all texts, and fill the filter.
+    """Count every n-gram of up to `order` tokens in all texts, and broadcast their filter.
 
     A null text is empty, and so is one end mark. Repeated rows count each time. The filter is sized
     to its entries, so its error rate is the same for any corpus. N-grams are summed within tasks
@@ -81,54 +81,42 @@ def train(docs: DataFrame, order: int = 2, text: str = "text") -> LanguageModel:
     texts = docs.select(F.struct(F.col(text).cast("binary").alias("text")))
     n_bytes = docs.agg(F.sum(F.octet_length(text)) + F.count("*")).first()[0] or 0
     n_shards = math.ceil(n_bytes * max(1, order - 1) / _TEXT_BYTES_PER_SHARD)
-    n_shards = max(n_shards, shuffle_width(docs.sparkSession))
-    vocabulary = materialize(_count_words(texts, n_shards))
+    exchange = plan_exchange(max(n_shards, shuffle_width(docs.sparkSession)))
+    vocabulary = materialize(_count_words(texts, exchange))
     n_tokens, n_distinct = vocabulary.agg(F.sum("n_tokens"), F.sum("n_distinct")).first()
-    vocabulary = vocabulary.select("shard", "keys", "counts")
-    entries = materialize(_discounted_counts(texts, vocabulary, order, n_shards))
-    return LanguageModel(
-        order,
-        n_tokens,
-        n_distinct,
-        KeyedTable(vocabulary, n_shards, probe_sorted),
-        KeyedTable(materialize(_fill_filter(entries)), n_shards, log_bloom.probe),
-    )
+    counts = broadcast_table(materialize(_fill_filter(texts, vocabulary, order, exchange)))
+    return LanguageModel(order, n_tokens, n_distinct, broadcast_table(vocabulary), counts)
 
 
 def with_score(
-    docs: DataFrame,
-    model: LanguageModel,
-    baseline: bool = False,
-    text: str = "text",
-    broadcast_bytes: int = MODEL_BROADCAST_BYTES,
+    docs: DataFrame, model: LanguageModel, baseline: bool = False, text: str = "text"
 ) -> DataFrame:
     """Add `n_tokens` and `score`, the log10 probability of the whole text under the model.
 
     All unknown words together are one more entry of the vocabulary. A null text scores as an empty
-    one. A model trained on nothing gives every text the score zero. A model larger than
-    `broadcast_bytes` is probed where its shards lie instead of being broadcast.
+    one. A model trained on nothing gives every text the score zero. Texts are not shuffled,
+    whatever the size of the model. A very long one takes about 200 bytes a word in its task.
 
     `baseline` adds `n_known`, the tokens seen in training, and `base_score`, a yardstick for
     `score`: the log10 probability under exact token counts with one half added to each.
     """
-    order, n_distinct = model.order, model.n_distinct
-    base_total = model.n_tokens + 0.5 * (n_distinct + 1)
+    uniform = 1 / (model.n_distinct + 1)
+    base_total = model.n_tokens + 0.5 * (model.n_distinct + 1)
 
-    def compute(texts: list[bytes], filtered: Lookup, exact: Lookup | None = None) -> dict:
-        tokens, offsets = _tokens(texts)
-        probability = _probabilities(tokens, offsets, order, 1 / (n_distinct + 1), filtered)
+    def compute(chunk: pa.StructArray) -> dict:
+        tokens, offsets = _tokens(texts_of(chunk))
+        probe = partial(model.counts.lookup, probe_filter)
+        probability = _probabilities(tokens, offsets, model.order, uniform, probe)
         found = {"n_tokens": np.diff(offsets), "score": sum_runs(np.log10(probability), offsets)}
-        if exact is not None:
+        if baseline:
             distinct, of_token = np.unique(tokens, return_inverse=True)
-            counts = exact(distinct)
+            counts = model.vocabulary.lookup(read_exact, distinct)
             found["n_known"] = sum_runs((counts > 0)[of_token], offsets)
             found["base_score"] = sum_runs(np.log10((counts + 0.5) / base_total)[of_token], offsets)
         return found
 
-    tables, schema = [model.counts], "n_tokens long, score double"
-    if baseline:
-        tables, schema = [*tables, model.vocabulary], f"{schema}, n_known long, base_score double"
-    return with_lookups(docs, text, tables, schema, compute, broadcast_bytes)
+    schema = "n_tokens long, score double" + ", n_known long, base_score double" * baseline
+    return with_computed(docs, text, schema, compute)
 
 
 def _probabilities(
@@ -178,46 +166,39 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         yield np.concatenate(tokens), offsets_of(np.concatenate(lengths))
 
 
-def _shard_row(shard: int, **columns: np.ndarray | int) -> pa.RecordBatch:
-    cells = {k: v.tobytes() if isinstance(v, np.ndarray) else int(v) for k, v in columns.items()}
-    return pa.RecordBatch.from_pylist([{"shard": shard, **cells}])
-
-
-def _count_words(texts: DataFrame, n_shards: int) -> DataFrame:
+def _count_words(texts: DataFrame, exchange: Exchange) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, _ in _blocks(batches):
             keys, counts = np.unique(tokens, return_counts=True)
-            yield pack(shard_of(keys, n_shards), keys=keys, counts=counts)
+            yield pack(exchange.lane_of(keys), keys=keys, counts=counts)
 
     def add_up(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         keys, _, counts = sum_by_key(keys, counts)
-        totals = {"n_tokens": counts.sum(), "n_distinct": len(keys)}
-        return _shard_row(shard, keys=keys, counts=counts, **totals)
+        return shard_record(shard, keys, counts, n_tokens=counts.sum(), n_distinct=len(keys))
 
-    schema = packed_schema("keys", "counts")
-    partial = texts.mapInArrow(count, schema)
-    return reduce_shards(partial, n_shards, f"{schema}, n_tokens long, n_distinct long", add_up)
+    counted = texts.mapInArrow(count, packed_schema("keys", "counts"))
+    return exchange.reduce(counted, f"{RECORDS}, n_tokens long, n_distinct long", add_up)
 
 
-def _discounted_counts(
-    texts: DataFrame, vocabulary: DataFrame, order: int, n_shards: int
+def _fill_filter(
+    texts: DataFrame, vocabulary: DataFrame, order: int, exchange: Exchange
 ) -> DataFrame:
-    """Per shard, the `keys` and `counts` that the filter must hold, and their `n_levels`."""
+    """The shards of the filter, which holds the discounted counts of n-grams and contexts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, offsets in _blocks(batches):
             for contexts, grams in islice(_ngrams(tokens, offsets, order), 1, None):
                 keys, picks, counts = sum_by_key(grams, np.ones(len(grams), np.int64))
-                shards, contexts = shard_of(keys, n_shards), contexts[picks]
+                lanes, contexts = exchange.lane_of(keys), contexts[picks]
                 # Equal contexts side by side compress to almost nothing.
-                by = np.argsort(shards.view(np.uint64) << 32 | contexts >> 32)
-                yield pack(shards[by], keys=keys[by], counts=counts[by], contexts=contexts[by])
+                by = np.argsort(lanes.view(np.uint64) << 32 | contexts >> 32)
+                yield pack(lanes[by], keys=keys[by], counts=counts[by], contexts=contexts[by])
 
     def as_unigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, counts = unpack(batch["keys"]), unpack(batch["counts"])
+        for record in chain.from_iterable(batch["record"] for batch in batches):
+            keys, counts = np.split(record_words(record), 2)
             contexts = np.full(len(keys), _NO_CONTEXT)
-            yield pack(shard_of(keys, n_shards), keys=keys, counts=counts, contexts=contexts)
+            yield pack(exchange.lane_of(keys), keys=keys, counts=counts, contexts=contexts)
 
     def discount(_: int, keys: np.ndarray, counts: np.ndarray, contexts: np.ndarray):
         keys, picks, counts = sum_by_key(keys, counts)
@@ -226,7 +207,7 @@ def _discounted_counts(
         keys = np.concatenate([keys[recurring], contexts])
         kept = np.concatenate([counts[recurring] - 1, kept])
         followers = np.concatenate([np.zeros(recurring.sum(), np.uint64), followers])
-        return pack(shard_of(keys, n_shards), keys=keys, kept=kept, followers=followers)
+        return pack(exchange.lane_of(keys), keys=keys, kept=kept, followers=followers)
 
     def add_up(shard: int, keys: np.ndarray, kept: np.ndarray, followers: np.ndarray):
         keys, _, kept, followers = sum_by_key(keys, kept, followers)
@@ -234,23 +215,9 @@ def _discounted_counts(
         grams, contexts = kept > 0, (kept > 0) & (followers > 0)
         keys = np.concatenate([keys[grams], keys[contexts] ^ _FOLLOWERS])
         counts = np.concatenate([kept[grams], followers[contexts]])
-        return _shard_row(shard, keys=keys, counts=counts, n_levels=levels_of(counts).sum())
+        return shard_record(shard, build_filter(keys, counts))
 
     schema = packed_schema("keys", "counts", "contexts")
     grams = vocabulary.mapInArrow(as_unigrams, schema).union(texts.mapInArrow(count, schema))
-    partial = reduce_shards(grams, n_shards, packed_schema("keys", "kept", "followers"), discount)
-    entries = f"{packed_schema('keys', 'counts')}, n_levels long"
-    return reduce_shards(partial, n_shards, entries, add_up)
-
-
-def _fill_filter(entries: DataFrame) -> DataFrame:
-    n_words = entries.agg(F.max("n_levels")).first()[0] * BITS_PER_ENTRY // 64 + 1
-    build = log_bloom.build
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in (batch.slice(index, 1) for index in range(len(batch))):
-                words = build(unpack(row["keys"]), unpack(row["counts"]), n_words)
-                yield _shard_row(row["shard"][0].as_py(), words=words)
-
-    return entries.mapInArrow(fill, packed_schema("words"))
+    entries = exchange.reduce(grams, packed_schema("keys", "kept", "followers"), discount)
+    return exchange.reduce(entries, RECORDS, add_up)

@@ -7,12 +7,11 @@ a level is never too low, and each level too high needs another false positive.
 All bits of one probe lie in one 64-bit word, so a probe costs a single memory access.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 
 from tagtide.llm.batches import scramble
 from tagtide.llm.keyed_tables import shard_of
+from tagtide.llm.mapped_tables import Shards
 
 BITS_PER_ENTRY = 16
 _GROWTH = 1.5
@@ -28,33 +27,31 @@ def levels_of(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(_FLOORS, counts, side="right")
 
 
-def build(keys: np.ndarray, counts: np.ndarray, n_words: int) -> np.ndarray:
-    """The words of one shard of the filter."""
-    words = np.zeros(n_words, np.uint64)
+def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The words of one shard of the filter, which is sized to its entries."""
     levels = levels_of(counts)
+    n_words = levels.sum() * BITS_PER_ENTRY // 64 + 1
+    words = np.zeros(n_words, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
         np.bitwise_or.at(words, *_slots(keys, level, n_words))
     return words
 
 
-def probe(arrays: Sequence[np.ndarray], n_shards: int, keys: np.ndarray) -> np.ndarray:
-    """The quantised count of each key, from the words of `n_shards` shards of equal length."""
-    (words,) = arrays
-    n_words = len(words) // n_shards
-    firsts = shard_of(keys, n_shards) * n_words
+def probe_filter(shards: Shards, keys: np.ndarray) -> np.ndarray:
+    """The quantised count of each key."""
     levels = np.zeros(len(keys), np.int64)
     present = np.arange(len(keys))
     for level in range(1, len(_READINGS)):
-        places, bits = _slots(keys[present], level, n_words)
-        present = present[words[firsts[present] + places] & bits == bits]
+        places, bits = _slots(keys[present], level, shards.sizes[present])
+        present = present[shards.words[shards.starts[present] + places] & bits == bits]
         if not len(present):
             break
         levels[present] = level
     return _READINGS[levels]
 
 
-def _slots(keys: np.ndarray, level: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _slots(keys: np.ndarray, level: int, n_words: int | np.ndarray) -> tuple[np.ndarray, ...]:
     hashes = scramble(keys + np.uint64(level * _LEVEL_STEP % 2**64))
     bits = np.uint64(1) << (hashes & 63)
     for index in range(1, _BITS_PER_PROBE):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.llm import log_bloom, queries
+from tagtide.llm import keyed_tables, language_model, log_bloom, mapped_tables, queries
 from tagtide.llm.language_model import train, with_score
 from tests.llm.support import ODD_TEXTS, by_id, frame, numbered, prose
 
@@ -46,11 +46,11 @@ def test_the_filter_reads_counts_within_a_level_and_rarely_errs():
     chance = np.random.default_rng(0)
     keys, absent = chance.integers(0, 2**64, (2, 20_000), np.uint64)
     counts = chance.zipf(1.7, len(keys)).clip(max=10**12)
-    n_words = log_bloom.levels_of(counts).sum() * log_bloom.BITS_PER_ENTRY // 64
-    words = [log_bloom.build(keys, counts, n_words)]
-    ratios = log_bloom.probe(words, 1, keys) / counts
+    words = log_bloom.build_filter(keys, counts)
+    shard = mapped_tables.Shards(words, np.zeros(len(keys), int), np.full(len(keys), len(words)))
+    ratios = log_bloom.probe_filter(shard, keys) / counts
     assert ratios.min() > 0.8 and (ratios > 1.25).mean() < 0.01
-    assert (log_bloom.probe(words, 1, absent) > 0).mean() < 0.01
+    assert (log_bloom.probe_filter(shard, absent) > 0).mean() < 0.01
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
@@ -62,13 +62,25 @@ def test_scores_are_close_to_those_from_exact_counts(spark, order):
         assert row.score == pytest.approx(exact, abs=0.3 + 0.1 * row.n_tokens)
 
 
-def test_a_model_too_large_to_broadcast_gives_the_same(spark):
-    model = train(numbered(spark, TRAINING))
+def test_a_model_in_shared_lanes_and_several_fetched_files_gives_the_same(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_SHARD", 30_000)
+    usual = train(numbered(spark, TRAINING))
+    monkeypatch.setattr(keyed_tables, "MAX_LANES", 3)
+    monkeypatch.setattr(mapped_tables, "FILE_BYTES", 60_000)
+    monkeypatch.setattr(mapped_tables, "MOUNTED_SCHEMES", ())
+    large = train(numbered(spark, TRAINING))
+    assert 1 == len(usual.counts.files) < len(large.counts.files) < large.counts.n_shards
     docs = numbered(spark, SCORED).withColumns({"score": F.lit("old"), "key": F.lit("mine")})
-    sent, routed = (by_id(with_score(docs, model, True, broadcast_bytes=n)) for n in (2**28, 0))
-    for name in ("n_tokens", "score", "n_known", "base_score"):
-        assert [row[name] for row in routed] == pytest.approx([row[name] for row in sent])
-    assert {row.key for row in routed} == {"mine"}
+    scored = with_score(docs, large, baseline=True)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert by_id(scored) == by_id(with_score(docs, usual, baseline=True))
+    assert {row.key for row in scored.collect()} == {"mine"}
+
+
+def test_a_document_without_an_id_is_scored_but_not_learnt_from(spark, tmp_path):
+    frame(spark, [(None, "a b"), (1, "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.language_model_scores(spark, str(tmp_path)))
+    assert [row[:5] for row in found] == [(1, False, 2, 2, 2), (None, None, 3, 2, 2)]
 
 
 def test_empty_tables(spark):
