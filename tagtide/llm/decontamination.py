@@ -1,14 +1,14 @@
 """Finding and removing benchmark text in a training corpus.
 
-The benchmark's word windows are broadcast as a hash set. A task hashes every window of its
-documents, tests the hashes against a bitmap of the set, and verifies each hit word for word, so a
-collision never marks a clean document. The corpus is not shuffled.
+The hashes of the benchmark's word windows are broadcast as a bitmap of bounded size. A task hashes
+every window of its documents, tests the hashes against the bitmap, and verifies each hit word for
+word in a memory-mapped table of the windows, so a collision never marks a clean document. However
+large the benchmark is, the corpus is read once and is neither shuffled nor copied.
 """
 
 import math
 import re
 import string
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,15 +17,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.batches import flatten, hash_words, texts_of, with_computed
+from tagtide.llm.batches import flatten, hash_words, offsets_of, texts_of, with_computed
 from tagtide.llm.columns import or_empty, spare_name
-from tagtide.session import BROADCAST_BYTES, Rounds, materialize
+from tagtide.llm.keyed_tables import shard_of
+from tagtide.llm.mapped_tables import RECORDS, MappedTable, broadcast_table, shard_record
+from tagtide.session import BROADCAST_BYTES, materialize, shuffle_width
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. A-Z is lower-cased.
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _NORMALISE = bytes(byte if byte in _WORD_BYTES else 0x20 for byte in range(256)).lower()
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SLOTS_PER_WINDOW = 32
+_BITS_PER_WINDOW = 64
+_WINDOWS_PER_SHARD = 2**16
 _RANGES = "array<struct<start: long, end: long>>"
 _HITS = f"n_words long, n_hit long, hit_ranges {_RANGES}, item_ids array<string>"
 _HIT_COLUMNS = ("n_words", "n_hit", "hit_ranges", "item_ids")
@@ -46,22 +49,14 @@ def find_contamination(
     from zero, end exclusive. `item_ids` are the distinct ids, as sorted strings, of the items
     found; a null id reads as the empty string. A null text has no words.
 
-    The windows are measured first. If they exceed `broadcast_bytes` they are dealt by hash into
-    parts of that size, and the corpus is scanned once for each part, with the same result.
+    The bitmap has at most `broadcast_bytes`. A benchmark that crowds it only leaves more hits to
+    verify. A very long text takes about 100 bytes a word in its task.
     """
     windows = materialize(_windows(benchmark, window_words))
-    size = windows.agg(F.sum(F.length("window") + F.octet_length("item_id"))).first()[0] or 0
-    n_parts = max(1, math.ceil(size / broadcast_bytes))
-    known = {"ranges": F.array().cast(_RANGES), "items": F.array().cast("array<string>")}
-    passes = Rounds()
-    for part in range(n_parts):
-        if part:
-            docs = passes.advance(docs)
-            known = {"ranges": F.col("hit_ranges"), "items": F.col("item_ids")}
-        dealt = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(n_parts)) == part)
-        lookup = docs.sparkSession.sparkContext.broadcast(_hash_set(dealt.toArrow()))
-        docs = with_computed(docs, text, _HITS, _scanner(lookup), **known)
-    return docs
+    n_windows, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(windows, n_windows, broadcast_bytes))
+    table = broadcast_table(materialize(_window_shards(windows, n_windows)))
+    return with_computed(docs, text, _HITS, _scanner(set(widths), bitmap, table))
 
 
 def decontaminate(
@@ -105,8 +100,8 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
     items = benchmark.select(or_empty(F.col("item_id").cast("string")).alias("item_id"), "text")
     schema = "windows array<struct<window: binary, width: int, hash: long>>"
-    windows = with_computed(items, "text", schema, compute)
-    return windows.select("item_id", F.inline("windows")).distinct()
+    dealt = items.distinct().repartition(shuffle_width(items.sparkSession))
+    return with_computed(dealt, "text", schema, compute).select("item_id", F.inline("windows"))
 
 
 def _item_windows(text: bytes, window_words: int) -> list[tuple[bytes, int, int]]:
@@ -114,48 +109,93 @@ def _item_windows(text: bytes, window_words: int) -> list[tuple[bytes, int, int]
     if not words:
         return []
     *_, (width, hashes) = _window_hashes(hash_words(words), window_words)
-    return [
-        (b" ".join(words[start : start + width]), width, value)
+    windows = {
+        b" ".join(words[start : start + width]): value
         for start, value in enumerate(hashes.view(np.int64).tolist())
-    ]
+    }
+    return [(window, width, value) for window, value in windows.items()]
 
 
-def _hash_set(windows: pa.Table) -> tuple[set[int], int, np.ndarray, dict[bytes, list[str]]]:
-    """The widths in use, a bitmap over the hashes' leading bits, and the items of each window."""
-    bits = max(16, (len(windows) * _SLOTS_PER_WINDOW).bit_length())
-    bitmap = np.zeros(2**bits, bool)
-    bitmap[windows["hash"].to_numpy().view(np.uint64) >> (64 - bits)] = True
-    items = defaultdict(list)
-    for window, item in zip(windows["window"].to_pylist(), windows["item_id"].to_pylist()):
-        items[window].append(item)
-    return set(windows["width"].unique().to_pylist()), 64 - bits, bitmap, dict(items)
+def _bitmap(windows: DataFrame, n_windows: int, most_bytes: int) -> np.ndarray:
+    """Words in which each hash sets one bit: its high half picks the word, its low end the bit."""
+    n_words = max(min(n_windows * _BITS_PER_WINDOW // 64, most_bytes // 8), 1)
+    word = F.shiftright(F.shiftrightunsigned("hash", 32) * n_words, 32).alias("word")
+    filled = windows.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits"))
+    words, bits = filled.toArrow().columns
+    bitmap = np.zeros(n_words, np.int64)
+    bitmap[words.to_numpy()] = bits.to_numpy()
+    return bitmap.view(np.uint64)
 
 
-def _scanner(lookup: Broadcast):
+def _window_shards(windows: DataFrame, n_windows: int) -> DataFrame:
+    """A shard has ascending hashes, the bounds of their entries, the entries, and their number.
+
+    An entry is a window, a line feed and the id of an item that has the window.
+    """
+
+    def arrange(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.drop_null()
+        hashes = rows["hash"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        entries = rows["entry"].take(order).to_pylist()
+        joined = b"".join(entries)
+        padded = np.frombuffer(joined + bytes(-len(joined) % 8), np.uint64)
+        bounds, count = offsets_of(list(map(len, entries))), np.array([len(entries)])
+        return pa.table(shard_record(key[0].as_py(), hashes[order], bounds, padded, count))
+
+    spark, n_shards = windows.sparkSession, max(math.ceil(n_windows / _WINDOWS_PER_SHARD), 1)
+    entries = windows.select(
+        F.shiftright(F.shiftrightunsigned("hash", 32) * n_shards, 32).alias("shard"),
+        "hash",
+        F.concat("window", F.lit(b"\n"), F.col("item_id").cast("binary")).alias("entry"),
+    )
+    every = spark.range(n_shards).toDF("shard").unionByName(entries, allowMissingColumns=True)
+    return every.repartition(n_shards, "shard").groupBy("shard").applyInArrow(arrange, RECORDS)
+
+
+def _items_by_window(table: MappedTable, hashes: np.ndarray) -> tuple[np.ndarray, dict]:
+    """Those of the ascending `hashes` that the table has, and the items of their windows."""
+    known, items = np.zeros(len(hashes), bool), {}
+    for part, shards in table.locate(hashes):
+        words = shards.words
+        counts = words[shards.starts + shards.sizes - 1].view(np.int64)
+        known[part], places = shards.search(counts, hashes[part])
+        found = np.stack([shards.starts, counts, places], axis=1)[known[part]]
+        for start, count, first in found.tolist():
+            entries, place = words[start + 2 * count + 1 :].view(np.uint8), first
+            while place < start + count and words[place] == words[first]:
+                entry = entries[words[place + count] : words[place + count + 1]].tobytes()
+                window, _, item = entry.partition(b"\n")
+                items.setdefault(window, []).append(item.decode(errors="replace"))
+                place += 1
+    return hashes[known], items
+
+
+def _scanner(widths: set[int], bitmap: Broadcast, table: MappedTable):
     def scan(chunk: pa.StructArray) -> dict:
-        widths, shift, bitmap, items_of = lookup.value
         words, offsets = flatten([body.translate(_NORMALISE).split() for body in texts_of(chunk)])
-        ranges = [[(r["start"], r["end"]) for r in row] for row in chunk.field("ranges").tolist()]
-        windows: list[set[bytes]] = [set() for _ in ranges]
+        ranges: list[list[tuple[int, int]]] = [[] for _ in range(len(chunk))]
+        items: list[dict[bytes, list[str]]] = [{} for _ in ranges]
         for width, hashes in _window_hashes(hash_words(words), max(widths, default=0)):
-            if width in widths:
-                starts = np.flatnonzero(bitmap[hashes >> shift])
-                rows = np.searchsorted(offsets, starts, side="right") - 1
-                inside = starts + width <= offsets[rows + 1]
-                for start, row in zip(starts[inside].tolist(), rows[inside].tolist()):
-                    if (window := b" ".join(words[start : start + width])) in items_of:
-                        first = start - int(offsets[row])
-                        ranges[row].append((first, first + width))
-                        windows[row].add(window)
+            if width not in widths:
+                continue
+            bits = bitmap.value[shard_of(hashes, len(bitmap.value))] >> (hashes & 63)
+            starts = np.flatnonzero(bits & 1)
+            known, items_of = _items_by_window(table, np.unique(hashes[starts]))
+            starts = starts[np.isin(hashes[starts], known)]
+            rows = np.searchsorted(offsets, starts, side="right") - 1
+            inside = starts + width <= offsets[rows + 1]
+            for start, row in zip(starts[inside].tolist(), rows[inside].tolist()):
+                if (window := b" ".join(words[start : start + width])) in items_of:
+                    first = start - int(offsets[row])
+                    ranges[row].append((first, first + width))
+                    items[row][window] = items_of[window]
         merged = [_merge(row) for row in ranges]
         return {
             "n_words": np.diff(offsets),
             "n_hit": [sum(end - start for start, end in row) for row in merged],
             "hit_ranges": merged,
-            "item_ids": [
-                sorted(set(known).union(*(items_of[window] for window in found)))
-                for known, found in zip(chunk.field("items").tolist(), windows)
-            ],
+            "item_ids": [sorted(set().union(*found.values())) for found in items],
         }
 
     return scan

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.llm import decontamination, queries
+from tagtide.llm import decontamination, mapped_tables, queries
 from tagtide.llm.decontamination import decontaminate, find_contamination
 from tests.llm.support import ODD_TEXTS, by_id, frame, numbered, prose
 
@@ -44,14 +44,28 @@ def plain_hits(texts, items):
         yield len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2**20, 80])
-def test_hits_equal_brute_force_in_one_part_or_several(spark, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 8])
+def test_hits_equal_brute_force_with_a_sparse_or_a_crowded_bitmap(spark, broadcast_bytes):
     docs, items = numbered(spark, TEXTS), frame(spark, ITEMS, "item_id")
     found = by_id(find_contamination(docs, items, broadcast_bytes=broadcast_bytes))
     assert [(r.n_words, r.n_hit, r.item_ids) for r in found] == list(plain_hits(TEXTS, ITEMS))
     assert list(map(tuple, found[-1].hit_ranges)) == [(0, 12), (13, 37)]
 
 
+def test_a_benchmark_in_many_shards_and_files_takes_one_scan(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_WINDOWS_PER_SHARD", 500)
+    monkeypatch.setattr(mapped_tables, "FILE_BYTES", 100_000)
+    items = [(n, prose(n % 150, 30)) for n in range(200)]
+    texts = [f"{prose(-n - 500, 20)} {prose(3 * n, 8 + n % 20)}" for n in range(80)]
+    benchmark = frame(spark, items, "item_id")
+    found = find_contamination(numbered(spark, texts), benchmark, broadcast_bytes=8)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "parquet" not in plan
+    expected = list(plain_hits(texts, items))
+    assert [(r.n_words, r.n_hit, r.item_ids) for r in by_id(found)] == expected
+    assert {len(ids) for *_, ids in expected} == {0, 1, 2}
+
+
 def test_colliding_hashes_mark_nothing(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "hash_words", lambda w: np.zeros(len(w), np.uint64))
     found = by_id(find_contamination(numbered(spark, TEXTS), frame(spark, ITEMS, "item_id")))
