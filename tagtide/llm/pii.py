@@ -9,12 +9,13 @@ without a shuffle. Whoever holds the secret can reverse it.
 import math
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
+from heapq import merge
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.batches import with_computed
@@ -22,14 +23,14 @@ from tagtide.llm.feistel import move
 
 # Moves (value, size, domain=...) one step along the secret cycle, forwards or back.
 Mover = Callable[..., int]
+# Start, index in FORMATS, and end.
+Match = tuple[int, int, int]
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 _MONTH = "|".join(_MONTHS)
-# The first digits that ISO/IEC 7812 gives to the payment networks.
-_CARD_NETWORKS = "23456"
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -55,7 +56,7 @@ def _luhn_digit(body: str) -> str:
 def _card(value: str, mover: Mover) -> str | None:
     """A payment card's number passes the Luhn check. Its first digit, the network, stays."""
     digits = _digits(value)
-    if digits[0] not in _CARD_NETWORKS or _luhn_digit(digits[:-1]) != digits[-1]:
+    if _luhn_digit(digits[:-1]) != digits[-1]:
         return None
     body = digits[0] + _move_digits(digits[1:-1], mover, "card")
     return _refill(value, body + _luhn_digit(body))
@@ -105,19 +106,26 @@ def _ip_address(value: str, mover: Mover) -> str | None:
 
 
 def _date(layout: str, value: str, mover: Mover) -> str | None:
-    """A real day from 1900 to 2099 becomes another, the same one in every layout."""
+    """A real day from 1900 to 2099 becomes another, the same one in every layout.
+
+    Days up to the 12th move among themselves, and so do the later ones. A slashed date that can
+    only be read day first thus keeps that reading, and cannot meet one that is read month first.
+    """
     names = re.findall(r"{(\w)", layout)
     parts = dict(zip(names, re.findall(r"\w+", value), strict=True))
     month = _MONTHS.index(parts["n"]) + 1 if "n" in parts else int(parts["m"])
     try:
-        number = date(int(parts["y"]), month, int(parts["d"])).toordinal()
+        given = date(int(parts["y"]), month, int(parts["d"]))
     except ValueError:
         return None
-    if not _FIRST_DAY <= number <= _LAST_DAY:
+    number, n_days = given.toordinal() - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1
+    if not 0 <= number < n_days:
         return None
-    moved = mover(number - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, domain="date")
-    day = date.fromordinal(_FIRST_DAY + moved)
-    return layout.format(y=day.year, m=day.month, n=_MONTHS[day.month - 1], d=day.day)
+    while True:
+        number = mover(number, n_days, domain="date")
+        day = date.fromordinal(_FIRST_DAY + number)
+        if (day.day > 12) == (given.day > 12):
+            return layout.format(y=day.year, m=day.month, n=_MONTHS[day.month - 1], d=day.day)
 
 
 def _email(value: str, mover: Mover) -> str:
@@ -138,9 +146,13 @@ def _email(value: str, mover: Mover) -> str:
     return "".join(chars)
 
 
-def _number(pattern: str) -> str:
-    """`pattern`, unless it is only a piece of a longer word, decimal or dotted number."""
-    return rf"(?<![A-Za-z0-9])(?<!\d[.-])(?:{pattern})(?![A-Za-z0-9]|[.-]\d)"
+def _number(pattern: str, joiners: str = ".", sequel: str = "(?!)") -> str:
+    """`pattern`, unless it is a piece of a word, or of a longer number held together by `joiners`.
+
+    A `sequel` may follow directly.
+    """
+    ends = rf"(?={sequel}|(?![A-Za-z0-9]|[{joiners}]\d))"
+    return rf"(?<![A-Za-z0-9])(?<!\d[{joiners}](?=\d))(?:{pattern}){ends}"
 
 
 _CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
@@ -150,20 +162,20 @@ _PHONE = (
     r"|\+[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,12}(?:[ .-]\d{2,8}(?![\d.]\d)){0,5}"
 )
 
-# Kind, pattern and replacement. Where several match at one place, the first valid one wins.
+# Kind, pattern and replacement. At one place, the first format with a valid match wins.
 FORMATS: tuple[tuple[str, str, Callable[[str, Mover], str | None]], ...] = (
     ("email", r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
     ("iban", _number(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?"), _iban),
     ("card", _number(_CARD), _card),
     ("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    ("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
-    ("date", _number(r"\d{4}-\d\d-\d\d"), partial(_date, "{y}-{m:02}-{d:02}")),
+    ("ssn", _number(r"\d{3}-\d\d-\d{4}", "-"), _social_security),
+    ("date", _number(r"\d{4}-\d\d-\d\d", "-", r"T\d"), partial(_date, "{y}-{m:02}-{d:02}")),
     ("date", _number(r"\d\d\.\d\d\.\d{4}"), partial(_date, "{d:02}.{m:02}.{y}")),
-    ("date", _number(r"\d\d?/\d\d?/\d{4}"), partial(_date, "{m:02}/{d:02}/{y}")),
-    ("date", _number(r"\d\d?/\d\d?/\d{4}"), partial(_date, "{d:02}/{m:02}/{y}")),
+    ("date", _number(r"\d\d?/\d\d?/\d{4}", "/"), partial(_date, "{m:02}/{d:02}/{y}")),
+    ("date", _number(r"\d\d?/\d\d?/\d{4}", "/"), partial(_date, "{d:02}/{m:02}/{y}")),
     ("date", _number(rf"\d\d? (?:{_MONTH}) \d{{4}}"), partial(_date, "{d} {n} {y}")),
     ("date", _number(rf"(?:{_MONTH}) \d\d?, \d{{4}}"), partial(_date, "{n} {d}, {y}")),
-    ("phone", _number(_PHONE), _phone),
+    ("phone", _number(_PHONE, ".-"), _phone),
 )
 # Digits are ASCII digits, while the words of an address may be in any script.
 _PATTERNS = [re.compile(pattern, re.A if kind != "email" else 0) for kind, pattern, _ in FORMATS]
@@ -175,22 +187,25 @@ def pseudonymise(docs: DataFrame, secret: bytes, text: str = "text") -> DataFram
     """Replace the personal data in `text`, and add `pii_spans`: kind, start and end of each.
 
     The kinds are those of FORMATS. Spans count code points in the new text, end exclusive. Values
-    that fail validation (a wrong check digit, a 30th of February) are left alone. A slashed date is
-    read month first where that is a real day, and day first otherwise. A null text stays null, and
-    like an empty one has no spans.
+    that fail validation (a wrong check digit, a 30th of February) are left alone, but do not hide
+    a valid one that starts later or ends sooner. Of valid values that overlap, the first is taken.
+    A slashed date is read month first where that is a real day, and day first otherwise. A null
+    text stays null, and like an empty one has no spans. Time and memory are linear in a text.
     """
-    return _rewritten(docs, secret, text, steps=1)
+    return _rewritten(docs, secret, text, steps=1, known=F.lit(None))
 
 
 def restore(docs: DataFrame, secret: bytes, text: str = "text") -> DataFrame:
     """Undo `pseudonymise`. Zero padding of dates and addresses comes back in its usual form.
 
-    A day-first slashed date whose pseudonym can also be read month first is not restored.
+    Without the column `pii_spans` the pseudonyms are sought again, which goes wrong where one
+    happens to form a valid value with the digits beside it.
     """
-    return _rewritten(docs, secret, text, steps=-1)
+    known = F.col("pii_spans") if "pii_spans" in docs.columns else F.lit(None)
+    return _rewritten(docs, secret, text, steps=-1, known=known)
 
 
-def _rewritten(docs: DataFrame, secret: bytes, text: str, steps: int) -> DataFrame:
+def _rewritten(docs: DataFrame, secret: bytes, text: str, steps: int, known: Column) -> DataFrame:
     if len(secret) < 16:
         raise ValueError("the secret needs at least 16 bytes")
     mover = partial(move, secret=secret, steps=steps)
@@ -198,19 +213,22 @@ def _rewritten(docs: DataFrame, secret: bytes, text: str, steps: int) -> DataFra
     def compute(chunk: pa.StructArray) -> dict:
         bodies = chunk.field("text").to_pylist()
         spans: list[list] = [[] for _ in bodies]
-        for row, body in enumerate(bodies):
+        for row, (body, given) in enumerate(zip(bodies, chunk.field("known").to_pylist())):
             if body and len(body.translate(None, b"0123456789@")) < len(body):
-                changed, spans[row] = _rewrite(body.decode(errors="surrogateescape"), mover)
+                plain = body.decode(errors="surrogateescape")
+                matches = _matches(plain) if given is None else _matches_at(plain, given)
+                changed, spans[row] = _rewrite(plain, matches, mover)
                 bodies[row] = changed.encode(errors="surrogateescape")
         return {text: bodies, "pii_spans": spans}
 
-    rewritten = with_computed(docs, text, f"`{text}` binary, pii_spans {_SPANS}", compute)
+    schema = f"`{text}` binary, pii_spans {_SPANS}"
+    rewritten = with_computed(docs, text, schema, compute, known=known.cast(_SPANS))
     return rewritten.withColumn(text, F.col(text).cast("string"))
 
 
-def _rewrite(text: str, mover: Mover) -> tuple[str, list[tuple[str, int, int]]]:
+def _rewrite(text: str, matches: Iterator[Match], mover: Mover) -> tuple[str, list[tuple]]:
     pieces, spans, done, growth = [], [], 0, 0
-    for start, index, end in _matches(text):
+    for start, index, end in matches:
         kind, _, replace = FORMATS[index]
         if start >= done and (pseudonym := replace(text[start:end], mover)) is not None:
             pieces += [text[done:start], pseudonym]
@@ -219,16 +237,33 @@ def _rewrite(text: str, mover: Mover) -> tuple[str, list[tuple[str, int, int]]]:
     return "".join([*pieces, text[done:]]), spans
 
 
-def _matches(text: str) -> list[tuple[int, int, int]]:
-    """Start, format and end of every match, in order.
+def _matches(text: str) -> Iterator[Match]:
+    """Every match, also those that overlap: by start, then by format, then longest first.
 
     Every format holds a digit or an at sign, so only the lines that have one are searched.
     """
-    found, position = [], 0
+    position = 0
     while anchor := _ANCHOR.search(text, position):
         first = max(position, anchor.start() - _LONGEST_PREFIX)
         line_end = text.find("\n", anchor.end())
         position = len(text) if line_end < 0 else line_end
-        for index, pattern in enumerate(_PATTERNS):
-            found += [(m.start(), index, m.end()) for m in pattern.finditer(text, first, position)]
-    return sorted(found)
+        yield from merge(*(_matches_of(n, text, first, position) for n in range(len(FORMATS))))
+
+
+def _matches_of(index: int, text: str, first: int, last: int) -> Iterator[Match]:
+    pattern = _PATTERNS[index]
+    while match := pattern.search(text, first, last):
+        start, end = match.span()
+        while end > start:
+            if pattern.fullmatch(text, start, end):
+                yield start, index, end
+            end = text.rfind(" ", start, end)
+        first = start + 1
+
+
+def _matches_at(text: str, spans: list[dict]) -> Iterator[Match]:
+    for span in spans:
+        value = text[span["start"] : span["end"]]
+        for index, (kind, *_) in enumerate(FORMATS):
+            if kind == span["kind"] and _PATTERNS[index].fullmatch(value):
+                yield span["start"], index, span["end"]

@@ -1,5 +1,7 @@
+import random
 import re
-from datetime import date
+from datetime import date, timedelta
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,9 +30,10 @@ VALID = [
     ("date", "29 February 1984"),
     ("date", "February 29, 1984"),
     ("email", "Zoé.Roe7@mail.example.com"),
+    ("card", "9000000000000001"),
 ]
 INVALID = "4111111111111112 DE88370400440532013000 666-45-6789 192.0.2.256 1.2.3.4.5 1983-02-29"
-INVALID += " 3.14159265358979323 a4111111111111111 version 2.0, 12 of 1984 @home 9000000000000001"
+INVALID += " 3.14159265358979323 a4111111111111111 version 2.0, 12 of 1984 @home"
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 257, 1000])
@@ -70,6 +73,61 @@ def test_the_secret_restores_the_text(spark):
     assert [row.text for row in by_id(restore(changed, SECRET))] == texts
 
 
+def test_a_value_is_found_beside_text_that_spoils_a_longer_match(spark):
+    cases = [
+        ("in 2024 {}", "4111 1111 1111 1111"),
+        ("IBAN {} BIC GEBABEBB", "BE68 5390 0754 7034"),
+        ("{} EUR", "ES9121000418450200051332"),
+        ("{}T10:00:00Z", "1984-02-29"),
+        ("{}-31.02.1985", "29.02.1984"),
+        ("{} 1234 5678", "+44 20 7946 0958"),
+    ]
+    docs = numbered(spark, [around.format(value) for around, value in cases])
+    for (around, value), row in zip(cases, by_id(pseudonymise(docs, SECRET)), strict=True):
+        ((_, start, end),) = row.pii_spans
+        assert row.text == around.format(row.text[start:end]) and value not in row.text
+
+
+def is_valid(value):
+    """Whether a string is a card number, an IBAN or an ISO date, checked the plain way."""
+    digits = [int(char) for char in reversed(value) if char.isdigit()]
+    if re.fullmatch(r"\d{13,19}|\d{4}( \d{4}){3}", value):
+        return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+    if re.fullmatch(r"[A-Z]{2}\d\d( ?[A-Z\d]{4}){3,7}( ?[A-Z\d]{1,3})?", value):
+        rotated = (value[4:] + value[:4]).replace(" ", "")
+        return int("".join(str(int(char, 36)) for char in rotated)) % 97 == 1
+    return bool(re.fullmatch(r"(19|20)\d\d-(0[1-9]|1[0-2])-(0[1-9]|[12]\d)", value))
+
+
+def test_no_valid_stretch_of_words_is_left_and_all_are_restored(spark):
+    chance = random.Random(0)
+    parts = [value for kind, value in VALID if kind in ("card", "iban")] + ["1984-02-29", "EUR"]
+    parts += ["BE68 5390 0754 7034", *(str(chance.randrange(1000, 9999)) for _ in range(20))]
+    texts = [" ".join(chance.choices(parts, k=12)) for _ in range(200)]
+    changed = pseudonymise(numbered(spark, texts), SECRET)
+    for text, row in zip(texts, by_id(changed), strict=True):
+        old, new = text.split(" "), row.text.split(" ")
+        for start, end in combinations(range(len(old) + 1), 2):
+            assert old[start:end] != new[start:end] or not is_valid(" ".join(old[start:end]))
+    assert [row.text for row in by_id(restore(changed, SECRET))] == texts
+
+
+def test_slashed_dates_of_both_readings_never_collide(spark):
+    days = [date(1980, 1, 1) + timedelta(n) for n in range(14_610)]
+    written = sorted({f"{day:{layout}}" for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")})
+    changed = pseudonymise(numbered(spark, written), SECRET)
+    assert changed.select("text").distinct().count() == len(written)
+    some = changed.where("doc_id % 50 = 0").drop("pii_spans")
+    assert [row.text for row in by_id(restore(some, SECRET))] == written[::50]
+
+
+def test_an_empty_secret_is_refused(spark):
+    session = spark.newSession()
+    session.conf.set(queries.SECRET_SETTING, "")
+    with pytest.raises(ValueError, match="empty"):
+        queries.pseudonym_secret(session)
+
+
 def test_invalid_values_and_odd_texts_are_left_alone(spark):
     texts = [INVALID, *ODD_TEXTS, "9" * 100_000, "a" * 100_000 + "@"]
     docs = numbered(spark, texts).withColumn("pii_spans", F.lit("old"))
