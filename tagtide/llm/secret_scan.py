@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.llm.columns import let, or_empty, text_digest
-from tagtide.session import materialize
+from tagtide.llm.columns import let, or_empty, spare_name, text_digest, with_fields
+from tagtide.session import broadcast_if_small, materialize
 
 SECRET, IDENTIFIER, ENDPOINT, BREAK = "secret", "identifier", "endpoint", "break"
 FINDINGS = "array<struct<kind: string, start: long, end: long, strong: boolean, linked: boolean>>"
@@ -37,6 +37,8 @@ class Detector(NamedTuple):
 _GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
 _SIGNS = (":", "=")
 _BASE64 = "[A-Za-z0-9+/]"
+# The parts of scheme://user:password@host. A password may hold an at sign; the last one ends it.
+_USER, _PASSWORD = r"""[^\s:/?#@"'<>]""", r"""[^\s/?#"'<>]"""
 
 DETECTORS = (
     Detector(
@@ -84,6 +86,9 @@ DETECTORS = (
         3,
         _SIGNS,
     ),
+    Detector("url_user", IDENTIFIER, False, rf"://({_USER}++)(?=:{_PASSWORD}+@)", needs=("://",)),
+    Detector("url_password", SECRET, False, rf"://{_USER}*+:({_PASSWORD}+)(?=@)", needs=("://",)),
+    Detector("url_host", ENDPOINT, False, rf"://{_PASSWORD}+@([\w.-]++(?::\d+)?)", needs=("://",)),
 )
 _PARAGRAPH = Detector(BREAK, BREAK, False, r"(\n[ \t\r]*+\n)")
 
@@ -101,7 +106,8 @@ def find_secrets(
     says whether it is `strong` alone and whether it is `linked`. A secret is linked to an
     identifier or endpoint that it does not overlap, at most `reach` code points away with no blank
     line in between. Weak candidates without a link are left out. A null or empty text has no
-    findings. Copies of a text are linked once.
+    findings. Copies of a text are linked once. A very long text costs a pass for each pattern, and
+    its candidates are sorted in one task.
     """
     detectors = [*detectors, _PARAGRAPH]
     scanned = materialize(_scan(docs.select(F.col(key).alias("id"), text), detectors, text))
@@ -125,6 +131,51 @@ def find_secrets(
     )
 
 
+def redact_secrets(
+    docs: DataFrame,
+    mark: str = "[SECRET]",
+    reach: int = 200,
+    detectors: Sequence[Detector] = DETECTORS,
+    text: str = "text",
+) -> DataFrame:
+    """Put `mark` in place of the strong findings and the linked secrets of `find_secrets`.
+
+    Findings that overlap or touch share one mark. User names and endpoints stay, as does a text
+    without findings, null included. The places to cut are broadcast if they measure small enough,
+    and joined by the digest of the text otherwise.
+    """
+    detectors = [*detectors, _PARAGRAPH]
+    scanned = materialize(_scan(docs.select(F.lit(0).alias("id"), text), detectors, text))
+    linked = _with_links(materialize(_candidates(scanned, detectors)), reach)
+    secrets = linked.where(F.col("strong") | (F.col("linked") & (F.col("role") == SECRET)))
+    in_order = Window.partitionBy("digest").orderBy("start", "detector")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.struct(F.coalesce(covered, F.lit(0)).alias("start"), F.col("start").alias("end"))
+    digest, gaps, rest = spare_name(), spare_name(), spare_name()
+    cuts = (
+        secrets.withColumn("gap", F.when(covered.isNull() | (F.col("start") > covered), gap))
+        .groupBy(F.col("digest").alias(digest))
+        .agg(F.sort_array(F.collect_list("gap")).alias(gaps), F.max("end").alias(rest))
+    )
+    kept = F.array_append(_stretches(F.col(text), F.col(gaps)), F.substr(text, F.col(rest) + 1))
+    marked = docs.join(broadcast_if_small(cuts), text_digest(text) == F.col(digest), "left")
+    redacted = F.struct(F.nvl2(digest, F.array_join(kept, mark), text).alias(text))
+    return with_fields(marked, redacted, [text]).drop(digest, gaps, rest)
+
+
+def _stretches(text: Column, spans: Column) -> Column:
+    """The text of each span. In UTF-32 a cut takes no search, however long the text is."""
+
+    def cut(wide: Column, span: Column) -> Column:
+        piece = F.substr(wide, span["start"] * 4 + 1, (span["end"] - span["start"]) * 4)
+        # A space in front keeps the decoder from taking a U+FEFF for a byte order mark.
+        spaced = F.decode(F.concat(F.lit(" ".encode("utf-32-be")), piece), "UTF-32")
+        return F.substr(spaced, F.lit(2))
+
+    wide = F.encode(F.make_valid_utf8(text), "UTF-32")
+    return let(wide, lambda held: F.transform(spans, lambda span: cut(held, span)))
+
+
 def _matches(text: Column, detector: Detector, index: int) -> Column:
     """Per match, the value's length and the `stride` from the end of the match before."""
 

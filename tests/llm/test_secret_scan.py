@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from tagtide.llm import queries
-from tagtide.llm.secret_scan import find_secrets
+from tagtide.llm.secret_scan import DETECTORS, SECRET, find_secrets, redact_secrets
 from tests.llm.support import ODD_TEXTS, assert_native, by_id, frame, numbered
 
 # All credentials in these tests are made up.
@@ -52,12 +52,53 @@ def test_weak_parts_count_only_beside_their_complement(spark):
         (f"https://cdn.test/{RANDOM}", []),
         ("pwd=open1" + " " * 195 + "user=ann", ["passphrase", "account"]),
         ("pwd=open1" + " " * 196 + "user=ann", []),
+        ("postgres://ann:p@ss@db.test:5432/x", ["url_user", "url_password", "url_host"]),
+        ("redis://:open1@cache.test", ["url_password", "url_host"]),
+        ("ssh://ann@git.test:22/x and http://a.test:80/@ann", []),
     ]
     found = by_id(find_secrets(numbered(spark, [text for text, _ in cases])))
     assert [[f.kind for f in row.findings] for row in found] == [kinds for _, kinds in cases]
     assert [row.findings[0].linked for row in (found[0], found[2])] == [True, False]
 
 
+def plain_findings(text, reach):
+    """Every candidate held against every other."""
+    found = sorted(
+        (match.start(1), order, match.end(1), detector)
+        for order, detector in enumerate(DETECTORS)
+        for match in re.finditer(detector.pattern, text, re.A)
+        if len(match[1]) >= detector.min_length
+    )
+    for start, _, end, own in found:
+        linked = any(
+            (own.role == SECRET) != (other.role == SECRET)
+            and 0 <= max(start - last, first - end) <= reach
+            and "\n\n" not in text[min(end, last) : max(start, first)]
+            for first, _, last, other in found
+        )
+        if own.strong or linked:
+            yield own, start, end, linked
+
+
+def test_links_and_redactions_equal_those_from_all_pairs(spark):
+    parts = [ACCESS, RANDOM, "pwd=open1", "user: ann", "host=db.test", "my://ann:pw@db.test/x"]
+    parts += ["token=" + "ab" * 12, "\n\n", "\ufeff😀", *["some filler"] * 8]
+    chance = random.Random(1)
+    texts = [" ".join(chance.choices(parts, k=12)) for _ in range(150)]
+    texts.append(f"{ACCESS}\ufeff{ACCESS}")
+    docs = numbered(spark, [*texts, texts[0], *ODD_TEXTS]).withColumn("gap", F.lit("mine"))
+    redacted = redact_secrets(docs, "\0", reach=25)
+    assert_native(redacted)
+    assert redacted.columns == docs.columns
+    results = zip(by_id(docs), by_id(find_secrets(docs, reach=25)), by_id(redacted), strict=True)
+    for doc, row, after in results:
+        plain = list(plain_findings(doc.text or "", 25))
+        assert row.findings == [(d.kind, *span, d.strong, linked) for d, *span, linked in plain]
+        cut = {n for d, *span, _ in plain if d.strong or d.role == SECRET for n in range(*span)}
+        kept = ("\0" * (n - 1 not in cut) if n in cut else c for n, c in enumerate(doc.text or ""))
+        assert after.text == (doc.text and "".join(kept))
+
+
 def test_repeated_and_null_keys_keep_their_own_findings(spark):
     rows = [(1, ACCESS), (1, ACCESS), (1, "clean"), (None, f"x {ACCESS}")]
     found = find_secrets(frame(spark, rows)).collect()
