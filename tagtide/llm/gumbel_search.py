@@ -54,8 +54,9 @@ class Search:
     def __init__(self, texts: list[bytes], seeds: np.ndarray, vocabulary: Vocabulary, alpha: float):
         joined = b"".join(texts)
         self.bounds = offsets_of([len(text) for text in texts])
-        space = np.frombuffer(joined, np.uint8) == ord(" ")
-        opens = space & ~np.roll(space, 1)
+        # A word ends wherever no piece can go on, so scripts without spaces have short words too.
+        data = np.frombuffer(joined, np.uint8)
+        opens = vocabulary.parted[np.roll(data, 1).astype(np.uint16) << 8 | data]
         opens[self.bounds[:-1]] = True
         self.word_places = np.flatnonzero(opens)
         self.word_rows = np.searchsorted(self.bounds, self.word_places, side="right") - 1

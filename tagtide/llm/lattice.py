@@ -20,12 +20,14 @@ class Vocabulary(NamedTuple):
     """Pieces by id, as bytes with real spaces, and a trie over them.
 
     The trie is a table of next states by state and byte class; `ends` has the id that a state
-    spells, or -1. Control pieces are empty and byte pieces are outside the trie.
+    spells, or -1. Control pieces are empty and byte pieces are outside the trie. `parted` tells for
+    each pair of bytes, as 256 times the first plus the second, that no piece has them side by side.
     """
 
     pieces: pa.BinaryArray
     log_probs: np.ndarray
     byte_ids: np.ndarray
+    parted: np.ndarray
     byte_classes: np.ndarray
     moves: np.ndarray
     ends: np.ndarray
@@ -58,7 +60,9 @@ def read_vocabulary(model: bytes) -> Vocabulary:
     log_probs[list(normal)] = scores
     pieces = normal | {i: bytes([byte]) for byte, i in enumerate(byte_ids.tolist())}
     spelled = pa.array([pieces.get(i, b"") for i in ids], pa.binary())
-    return Vocabulary(spelled, log_probs, byte_ids, *_trie(normal))
+    parted = np.ones(256 * 256, bool)
+    parted[[256 * a + b for piece in normal.values() for a, b in pairwise(piece)]] = False
+    return Vocabulary(spelled, log_probs, byte_ids, parted, *_trie(normal))
 
 
 def _trie(pieces: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -50,6 +50,10 @@ def sample_segmentations(
     gives them all, with certainty. An empty text gives one row without pieces, and a null text one
     row with null `ids`. Texts are not normalised: a space is put in front, and what the vocabulary
     lacks is spelled in byte pieces.
+
+    A very long text takes about 60 times its size in its task. Time is linear, with or without
+    spaces, but far greater per byte in a long stretch that pieces span at every place, such as one
+    letter repeated.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

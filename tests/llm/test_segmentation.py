@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tagtide.llm import queries
+from tagtide.llm import gumbel_search, queries
 from tagtide.llm.gumbel_search import Search, log_inclusion
 from tagtide.llm.segmentation import decode, sample_segmentations
 from tests.llm.support import ODD_TEXTS, frame, numbered, prose
@@ -69,6 +69,21 @@ def test_draws_follow_sampling_without_replacement_and_estimate_without_bias(voc
         assert estimates[ids] == pytest.approx(p, abs=0.01)
 
 
+def test_pruning_far_branches_changes_no_sample_of_a_long_text(vocabulary, monkeypatch):
+    text = f" {prose(4, 1500)}".encode()
+    pruned = draw(text, vocabulary, 4, 10)
+    monkeypatch.setattr(gumbel_search, "_MAX_NOISE", 1e8)
+    assert draw(text, vocabulary, 4, 10) == pruned
+
+
+def test_a_long_text_without_spaces_needs_only_a_small_lattice(vocabulary):
+    text = (" " + "".join(chr(0x4E00 + n * n % 3001) for n in range(130_000))).encode()
+    search = Search([text], np.zeros(1, np.uint64), vocabulary, ALPHA)
+    assert len(search.lattice.source) < len(text) / 10
+    for sample in search.run(2):
+        assert b"".join(vocabulary.pieces.take(sample.ids).to_pylist()) == text
+
+
 def test_samples_are_distinct_and_decode_to_the_text(spark, vocabulary):
     texts = [*ODD_TEXTS, "  two  spaces ", "a" * 5000, "<s> <0x41>", prose(1)]
     docs = numbered(spark, texts).withColumns({"rank": F.lit("old"), "seed": F.lit("mine")})
