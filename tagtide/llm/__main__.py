@@ -13,7 +13,7 @@ COMMANDS = {
     "language-model": queries.language_model_scores,
     "segmentations": queries.sampled_segmentations,
     "quality-scores": queries.quality_scores,
-    "urls": queries.linked_url_verdicts,
+    "urls": queries.url_verdicts,
     "pseudonyms": queries.pseudonymised_documents,
     "shards": queries.balanced_shards,
     "secrets": queries.secret_spans,

@@ -29,7 +29,7 @@ from tagtide.llm import (
 )
 from tagtide.llm.columns import or_empty
 from tagtide.llm.lattice import Vocabulary
-from tagtide.session import materialize
+from tagtide.session import broadcast_if_small, materialize
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 N_SHARDS = 40
@@ -63,7 +63,10 @@ def pseudonym_secret(spark: SparkSession) -> bytes:
     secret = spark.conf.get(SECRET_SETTING, None)
     if secret is None:
         log.warning("%s is not set: pseudonyms use a public secret", SECRET_SETTING)
-    return (secret or _TRIAL_SECRET).encode()
+        return _TRIAL_SECRET.encode()
+    if not secret.strip():
+        raise ValueError(f"{SECRET_SETTING} is set but empty")
+    return secret.encode()
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,21 +118,26 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality_classifier.classify(docs, quality_classifier.train(docs)).drop("text")
 
 
-def url_verdicts(pages: DataFrame, links: DataFrame) -> DataFrame:
-    """Every page's verdict under URL_RULES, or else by its host's standing among `links`."""
-    rules = pages.sparkSession.range(1).select(
-        F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES)))
-    )
-    judged = url_filter.filter_urls(
-        pages.select("page_id", "url"), rules.toDF("verdict", "host", "path"), links
-    )
-    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
-
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's verdict under URL_RULES, or else by its host's standing in the link graph.
 
-def linked_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's verdict, with trust and distrust spread over the links in the pages."""
+    `family_trust` and `family_distrust` decide nothing. They are the standing if every subdomain
+    also counted as linking to its parent, which points out the relatives of blocked hosts.
+    """
     pages = read_table(spark, folder, "pages")
-    return url_verdicts(pages, url_filter.host_links(pages))
+    urls = pages.select("page_id", "url")
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1).select(F.inline(listed)).toDF("verdict", "host", "path")
+    links = materialize(url_filter.host_links(pages))
+    seeds = materialize(url_filter.seeds_from_rules(url_filter.match_rules(urls, rules)))
+    family = url_filter.propagate(links.union(url_filter.domain_links(urls)), seeds)
+    extra = ["family_trust", "family_distrust"]
+    return (
+        url_filter.filter_urls(urls, rules, links, seeds)
+        .join(broadcast_if_small(family.toDF("host", *extra)), "host", "left")
+        .select("page_id", "host", "path", "rule", "verdict", "trust", "distrust", *extra)
+        .fillna(0.0, extra)
+    )
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:

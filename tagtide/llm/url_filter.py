@@ -44,17 +44,25 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     )
 
 
+def domain_links(pages: DataFrame, url: str = "url") -> DataFrame:
+    """Links like those of `host_links`, from each subdomain to the domain just above it."""
+    parent = F.regexp_extract("source", r"^[^.]+\.([^.]+\.[\s\S]+)", 1).alias("target")
+    hosts = pages.select(url_host(url).alias("source")).distinct()
+    return hosts.select("source", parent, F.lit(1).alias("weight")).where("target != ''")
+
+
 def match_rules(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     """Add `host`, `path`, and the `rule` (host and path, joined) and `verdict` that decide the URL.
 
     A rule (see RULES_SCHEMA) fits its host and all subdomains if the URL's path starts with its
     own. The longest rule wins, and of equally long ones a block. Both columns are null if none
     fits. A URL that is null or lacks `://` has an empty host and path. A rule with a null is
-    ignored.
+    ignored. However long a host is, only as many of its labels are tried as the longest rule has.
     """
     located = pages.withColumns({"host": url_host(url), "path": url_path(url)})
-    labels = F.split("host", r"\.")
-    domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, 2**30), "."))
+    n_dots = rules.agg(F.max(F.regexp_count("host", F.lit(r"\.")))).first()[0] or 0
+    endings = (F.substring_index("host", ".", -n - 1) for n in range(n_dots + 1))
+    domains = F.array_distinct(F.array(*endings))
     name = F.concat("domain", "prefix")
     entry = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"), "prefix")
     listed = rules.select(

@@ -1,17 +1,26 @@
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tagtide.llm import queries
-from tagtide.llm.url_filter import RULES_SCHEMA, filter_urls, host_links, match_rules, propagate
+from tagtide.llm.url_filter import (
+    RULES_SCHEMA,
+    SPAM_WORDS,
+    filter_urls,
+    host_links,
+    match_rules,
+    propagate,
+)
 from tests.llm.support import assert_native, by_id
 
 LINKS = "source string, target string, weight long"
 SEEDS = "host string, trust double, distrust double"
 
 LONG_PATH = "/de/" + "x" * 50_000
+LONG_HOST = "a." * 50_000 + "example.net"
 # All addresses in these tests are made up.
 CASES = [
     (None, "", "", None),
@@ -24,6 +33,7 @@ CASES = [
     ("://org/fr/\nx", "org", "/fr/\nx", "org/fr/"),
     ("http://É.example.com" + LONG_PATH, "É.example.com", LONG_PATH, "example.com/de/"),
     ("http://example.com:80/de/", "example.com:80", "/de/", None),
+    (f"http://{LONG_HOST}/en/", LONG_HOST, "/en/", "example.net/en/"),
 ]
 
 
@@ -31,6 +41,12 @@ def pages_of(spark, urls):
     return spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
 
 
+def judge(pages, links):
+    spark = pages.sparkSession
+    rules = spark.createDataFrame(queries.URL_RULES, RULES_SCHEMA)
+    return filter_urls(pages, rules, spark.createDataFrame(links, LINKS))
+
+
 def test_the_longest_fitting_rule_decides(spark):
     rules = [*queries.URL_RULES, queries.URL_RULES[0], ("allow", "net", "/"), ("block", None, "/")]
     pages = pages_of(spark, [case[0] for case in CASES] * 2).withColumn("domain", F.lit("mine"))
@@ -72,7 +88,7 @@ def test_linking_to_a_blocked_host_blocks_but_being_linked_from_it_does_not(spar
     links = [("feeder.test", "casino.test", 9), ("casino.test", "victim.test", 9)]
     links += [("vouched.test", "poker.test", 9), ("a.org", "vouched.test", 1)]
     pages = pages_of(spark, [f"http://{host}/" for host in hosts] + [None])
-    judged = queries.url_verdicts(pages, spark.createDataFrame(links, LINKS))
+    judged = judge(pages, links)
     assert_native(judged)
     assert [row.verdict for row in by_id(judged, "page_id")] == ["block"] * 3 + ["allow"] * 4
 
@@ -83,7 +99,7 @@ def test_unlinked_seeds_change_no_other_verdict(spark):
     for n_unlinked in (0, 3000):
         unlinked = [f"other{number}.net" for number in range(n_unlinked)]
         pages = pages_of(spark, [f"http://{host}/" for host in hosts + unlinked])
-        judged = queries.url_verdicts(pages, spark.createDataFrame(links, LINKS))
+        judged = judge(pages, links)
         rows = by_id(judged, "page_id")[: len(hosts)]
         assert [row.verdict for row in rows] == ["block", "block", "allow", "allow"]
         exact = [0.15, 0.15 * 0.85, 0.15 * 0.85**2 / 2, 0.15 * 0.85**2 / 2]
@@ -97,7 +113,7 @@ def test_distrust_spread_thinly_over_many_hosts_reaches_the_host_behind_them(spa
         near, far = f"near{number}.test", f"far{number}.test"
         links += [(near, blocked[number % 2], 1), (far, near, 1), ("hub.test", far, 1)]
     pages = pages_of(spark, [f"http://{host}/" for host in ["hub.test", *blocked]])
-    hub = by_id(queries.url_verdicts(pages, spark.createDataFrame(links, LINKS)), "page_id")[0]
+    hub = by_id(judge(pages, links), "page_id")[0]
     assert hub.verdict == "block"
     assert hub.distrust == pytest.approx(2 * 0.15 * 0.85**3, abs=1e-3)
 
@@ -120,3 +136,54 @@ def test_empty_tables(spark):
     assert filter_urls(pages_of(spark, []), rules, links).collect() == []
     page = pages_of(spark, ["http://a.test/"]).withColumn("trust", F.lit("old"))
     assert filter_urls(page, rules, links).select("verdict", "trust").first() == ("allow", 0.0)
+
+
+def plain_verdicts(pages):
+    """Host, path, rule and verdict for rows of URL and HTML, with the equations solved directly."""
+    places = [re.search("://([^/?#]*)([^?#]*)", url).groups() for url, _ in pages]
+    decided = []
+    for host, path in places:
+        fitting = [
+            (domain + prefix, verdict)
+            for verdict, domain, prefix in queries.URL_RULES
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        decided.append(max(fitting, key=lambda rule: len(rule[0]), default=(None, None)))
+    hosts = sorted({host for host, _ in places})
+    weights = np.zeros((len(hosts), len(hosts)))
+    for (host, _), (_, html) in zip(places, pages):
+        for target in set(re.findall('href="http://([^/]*)', html)) - {host}:
+            weights[hosts.index(host), hosts.index(target)] += 1
+
+    def share(host, verdict):
+        if set(re.split("[^a-z]+", host)) & set(SPAM_WORDS):
+            return float(verdict == "block")
+        return np.mean([d[1] == verdict for place, d in zip(places, decided) if place[0] == host])
+
+    def solved(arcs, verdict):
+        shares = arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1)
+        seeds = [0.15 * share(host, verdict) for host in hosts]
+        return dict(zip(hosts, np.linalg.solve(np.eye(len(hosts)) - 0.85 * shares.T, seeds)))
+
+    trust, distrust = solved(weights, "allow"), solved(weights.T, "block")
+    for (host, path), (rule, verdict) in zip(places, decided):
+        blocked = share(host, "block") == 1 or distrust[host] > max(0.1, 2 * trust[host])
+        yield host, path, rule, verdict or ("block" if blocked else "allow")
+
+
+def test_recorded_pages_and_a_link_farm_against_the_solved_equations(spark, data_root, tmp_path):
+    recorded = by_id(queries.read_table(spark, str(data_root / "sf0.01"), "pages"), "page_id")
+    farm = {"casino.test": [], "www.casino.test": [], "feeder.test": ["casino.test"]}
+    farm |= {"poker.test": ["victim.test"], "vouched.test": ["poker.test"], "victim.test": []}
+    farm |= {"a.org": ["vouched.test"], "shop.feeder.test": []}
+    pages = [(row.url, row.html) for row in recorded]
+    for host, targets in farm.items():
+        pages.append((f"http://{host}/fr/", "".join(f'<a href="http://{t}/">' for t in targets)))
+    numbered = [(n, *page) for n, page in enumerate(pages)]
+    table = spark.createDataFrame(numbered, "page_id long, url string, html string")
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    found = by_id(queries.url_verdicts(spark, str(tmp_path)), "page_id")
+    assert [row[1:5] for row in found] == list(plain_verdicts(pages))
+    by_host = {row.host: row for row in found}
+    assert (by_host["feeder.test"].verdict, by_host["vouched.test"].verdict) == ("block", "allow")
+    assert by_host["shop.feeder.test"].family_distrust > by_host["shop.feeder.test"].distrust == 0
