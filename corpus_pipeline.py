@@ -3,12 +3,24 @@
 Every stage takes (spark, docs, sf_dir), where sf_dir is the dataset folder, and all but the last
 return the columns of the documents they were given. Each result is written to the shared folder
 before the next stage reads it, so a lost executor repeats only tasks of the current stage.
+
+In every stage an empty table gives an empty table, and further columns pass unchanged whatever
+their names; only the last replaces those that are named like its own. A text is never cut, so a
+task needs memory in proportion to the longest: about 60 times its size, in the last stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm import decontamination, pii, quality_rules, queries, segmentation, simhash
+from tagtide.llm import (
+    decontamination,
+    pii,
+    quality_rules,
+    queries,
+    secret_scan,
+    segmentation,
+    simhash,
+)
 from tagtide.session import Rounds
 
 
@@ -28,12 +40,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data, and correct `n_chars` where a text changed. Null texts stay null."""
-    packed = docs.select(F.struct("*").alias("row"), "text")
+    """Blank out secrets and replace personal data. `n_chars` is corrected where a text changed.
+
+    Null texts stay null, and repeated rows change alike.
+    """
+    packed = secret_scan.redact_secrets(docs.select(F.struct("*").alias("row"), "text"))
     changed = pii.pseudonymise(packed, queries.pseudonym_secret(spark))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.size("pii_spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+        differs = F.col("text") != F.col("row.text")
+        n_chars = F.when(differs, F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", n_chars)
     return changed.select(row.alias("row")).select("row.*")
 

@@ -6,8 +6,9 @@ from tagtide.llm import queries
 from tagtide.llm.segmentation import decode
 from tests.llm.support import by_id, frame, prose
 
-# Made-up contact details.
+# Made-up contact details and credentials.
 CONTACT = " Write to ann.lee@example.com from 192.0.2.1 today."
+CONTACT += " Use password=madeup123 or my://ann:open1@db now."
 LONG = prose(1, 30_000)
 DOCUMENTS = [
     (1, LONG),
@@ -43,6 +44,7 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     rows = by_id(docs)
     assert [row.text for row in rows if row.doc_id != 8] == [LONG, prose(3), prose(9)]
     assert "ann.lee" not in rows[2].text and "192.0.2.1" not in rows[2].text
+    assert rows[2].text.endswith(" Use password=[SECRET] or my://ann:[SECRET]@db now.")
     assert all(row.n_chars == len(row.text) and row.pii_spans == "mine" for row in rows)
 
     encoded = corpus_pipeline.run(spark, str(tmp_path))
