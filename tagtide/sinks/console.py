@@ -1,14 +1,14 @@
 """What jobs show while they run. It goes to a logger, and costs nothing while that is off."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 
 log = logging.getLogger("tagtide.console")
 
 CONSOLE_ROWS = 20
-_SCREENFULS = 50 * CONSOLE_ROWS
+PAGE_ROWS = 5000
 
 
 def is_on() -> bool:
@@ -21,17 +21,16 @@ def show(
     line: str,
     *,
     heading: str = "",
-    limit: int = _SCREENFULS,
+    limit: int | None = None,
 ) -> None:
     """Show rows through the template `line`, under `heading` whenever that comes out different.
 
-    Only the first `limit` rows are fetched, so a backfill does not print its whole history. The
-    job's own tables have them all.
+    Without a `limit` all rows are shown, however many. They are fetched a page at a time.
     """
     if not is_on():
         return
     shown_heading = ""
-    for row in rows.orderBy(*order).limit(limit).collect():
+    for row in _pages(rows, order) if limit is None else rows.orderBy(*order).take(limit):
         fields = row.asDict()
         if heading.format(**fields) != shown_heading:
             shown_heading = heading.format(**fields)
@@ -39,6 +38,12 @@ def show(
         log.info(line.format(**fields))
 
 
+def _pages(rows: DataFrame, order: Sequence[Column | str]) -> Iterator[Row]:
+    """The rows in order. The executors sort them into pages, and the driver holds one page."""
+    n_pages = rows.count() // PAGE_ROWS + 1
+    return rows.repartitionByRange(n_pages, *order).sortWithinPartitions(*order).toLocalIterator()
+
+
 def print_messages(messages: DataFrame, delivery: int) -> None:
     """Print every message on the executor that holds it."""
 
