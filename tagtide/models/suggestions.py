@@ -1,19 +1,24 @@
 """Suggesting hashtags for a text, from the words that went with them before."""
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.time import MINUTE, received_ms
 from tagtide.models.documents import tweet_documents
 from tagtide.operators.ranking import top_k
-from tagtide.session import cached, checkpoint
+from tagtide.session import cached, checkpoint, materialize
 from tagtide.sinks import console
 
 SUGGESTIONS = 3
 
+_FIRST_CUT, _CUT_RATIO = 1 / 128, 8
+# Scores that differ only in how their sums were rounded are tied.
+_DIGITS = 12
 _ASSOCIATIONS = "word string, hashtag string, weight double, share double"
 _FAVOURITES = "hashtag string, share double"
 
@@ -68,25 +73,91 @@ class HashtagModel:
             spark.read.schema(_FAVOURITES).parquet(f"{path}/favourites"),
         )
 
-    def suggest(self, texts: DataFrame) -> DataFrame:
-        """`id`, `rank` and `hashtag` for rows of `id` and `words`."""
-        words = texts.select("id", F.explode("words").alias("word"))
-        evidence = words.join(self.associations, "word").drop("word")
-        fallback = self.with_favourites(texts).select("id", F.inline("favourites"))
+    def suggest(self, texts: DataFrame, first_cut: float = _FIRST_CUT) -> DataFrame:
+        """`id`, `rank` and `hashtag` for rows of `id` and `words`. The result is exact.
+
+        A common word has been seen with most hashtags, so joining all its associations would pair
+        every text with every hashtag. Only those with a weight or share of at least a cut are read.
+        Positive weights and shares add up to no more than a tweet's tags, which bounds their number
+        per word whatever the size of the model. What is unread bounds every score, and the cut is
+        lowered for just those texts whose best hashtags that does not prove (Cao and Wang, 2004).
+        """
+        pending, cut, found = materialize(texts.select("id", "words")), first_cut, []
+        while True:
+            contenders = materialize(self._contenders(pending, cut))
+            found.append(contenders)
+            pending = materialize(pending.join(contenders, "id", "left_anti"))
+            if pending.isEmpty() or self.favourites.isEmpty():
+                break
+            cut /= _CUT_RATIO
         scores = (
-            evidence.unionByName(fallback, allowMissingColumns=True)
-            .repartition("id")
+            reduce(DataFrame.union, found)
+            .join(texts.select("id", "words"), "id")
+            .withColumn("word", F.explode_outer("words"))
+            .join(self.associations.drop("share"), ["word", "hashtag"], "left")
             .groupBy("id", "hashtag")
-            .agg((F.max("share") + F.zeroifnull(F.sum("weight"))).alias("score"))
+            .agg(F.round(_score(), _DIGITS).alias("score"))
         )
         ranked = top_k(scores, ["id"], [F.desc("score"), "hashtag"], SUGGESTIONS)
         return ranked.select("id", "rank", "hashtag")
 
+    def evidence(self, texts: DataFrame, cut: float) -> DataFrame:
+        """The associations of each text's words that reach the cut.
+
+        The others of a word become one row without a hashtag, which has the most that they can
+        add to a score (`gain`) and take from it (`loss`), and their greatest `share`.
+        """
+        is_read = F.greatest("weight", "share") >= cut
+        unread = (
+            self.associations.where(~is_read)
+            .groupBy("word")
+            .agg(
+                F.greatest(F.max("weight"), F.lit(0)).alias("gain"),
+                F.greatest(-F.min("weight"), F.lit(0)).alias("loss"),
+                F.max("share").alias("share"),
+            )
+        )
+        known = self.associations.where(is_read).unionByName(unread, allowMissingColumns=True)
+        return texts.select("id", F.explode("words").alias("word")).join(known, "word").drop("word")
+
+    def _contenders(self, texts: DataFrame, cut: float) -> DataFrame:
+        """For each text that no unread hashtag can win, the hashtags that might be suggested."""
+        fallback = self.with_favourites(texts).select("id", F.inline("favourites"))
+        partial = (
+            self.evidence(texts, cut)
+            .unionByName(fallback, allowMissingColumns=True)
+            .repartition("id")
+            .groupBy("id", "hashtag")
+            .agg(
+                _score().alias("score"),
+                F.max("share").alias("share"),
+                *(F.zeroifnull(F.sum(name)).alias(name) for name in ("gain", "loss")),
+            )
+        )
+        is_unread = F.col("hashtag").isNull()
+        whole = Window.unboundedPreceding, Window.unboundedFollowing
+        text = Window.partitionBy("id").orderBy(is_unread, F.desc("score")).rowsBetween(*whole)
+        last_place = F.nth_value(F.when(~is_unread, F.col("score")), SUGGESTIONS).over(text)
+        margin = F.sum(F.col("gain") + F.col("loss")).over(text) + 10.0 ** (1 - _DIGITS)
+        bounds = {
+            "bar": F.coalesce(last_place - margin, F.lit(-math.inf)),
+            "rival": F.max(F.when(is_unread, F.col("share"))).over(text),
+        }
+        return (
+            partial.withColumns(bounds)
+            .where(~is_unread & F.expr("score >= bar AND (rival IS NULL OR rival < bar)"))
+            .select("id", "hashtag", "share")
+        )
+
     def with_favourites(self, texts: DataFrame) -> DataFrame:
         listed = self.favourites.agg(F.collect_list(F.struct("hashtag", "share"))).scalar()
         return texts.withColumn("favourites", listed)
 
 
+def _score() -> Column:
+    return F.max("share") + F.zeroifnull(F.sum("weight"))
+
+
 def evaluate(model: HashtagModel, suggestions: DataFrame, documents: DataFrame) -> DataFrame:
     """The share of documents with one of their tags among the suggestions, or the favourites."""
     suggested = suggestions.groupBy("id").agg(F.collect_list("hashtag").alias("suggested"))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.models.documents import tweet_documents
-from tagtide.models.suggestions import backtest
+from tagtide.models.suggestions import HashtagModel, backtest
 from tagtide.models.themes import ThemeSettings, assign_themes, describe_themes
 from tagtide.plans.hashtags import tweet_themes
 from tagtide.sources.recordings import read_table
@@ -33,6 +33,25 @@ def test_suggestions_come_from_words_and_never_from_the_tags_in_the_text(spark,
     ]
 
 
+def test_suggestions_equal_those_from_all_associations_yet_read_few(spark, data_root, tmp_path):
+    tweets = read_table(spark, str(data_root / "sf0.01"), "tweets")
+    documents = tweet_documents(tweets).where(F.size("tags") > 0)
+    HashtagModel.train(documents.where("id % 4 > 0")).save(str(tmp_path))
+    model, texts = HashtagModel.load(spark, str(tmp_path)), documents.where("id % 4 = 0")
+    by_word, favourites = defaultdict(list), dict(model.favourites.collect())
+    for word, *association in model.associations.collect():
+        by_word[word].append(association)
+    expected = []
+    for text in texts.collect():
+        scores = dict(favourites)
+        for hashtag, weight, share in (entry for word in text.words for entry in by_word[word]):
+            scores[hashtag] = scores.get(hashtag, share) + weight
+        best = sorted((-round(score, 12), hashtag) for hashtag, score in scores.items())[:3]
+        expected += [(text.id, rank, hashtag) for rank, (_, hashtag) in enumerate(best, 1)]
+    assert rows_of(model.suggest(texts, first_cut=0.1)) == sorted(expected)
+    assert model.evidence(texts, 0.1).count() < model.evidence(texts, 0).count() / 10
+
+
 def test_suggestions_beat_the_favourites_on_held_out_tweets(spark, data_root, tmp_path):
     dataset = data_root / "sf0.01"
     suggested = defaultdict(set)
