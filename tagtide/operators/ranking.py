@@ -9,6 +9,9 @@ from tagtide.session import checkpoint
 
 Order = Sequence[Column | str]
 
+# Spark's increasing ids count a partition's rows in their lowest 33 bits.
+_ROWS_PER_SLICE = 2**33
+
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first `k` rows of every group, with their `rank` from 1.
@@ -30,21 +33,45 @@ def most_frequent(counts: DataFrame, by: Sequence[str], item: str, k: int) -> Da
     return top_k(counts, by, [F.desc("n"), item], k)
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Order | None, name: str) -> DataFrame:
+def sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """A range sort. Sorting by origin as well lets a run of equal rows be cut between slices."""
+    origin = rows.withColumn("_origin", F.spark_partition_id())
+    return origin.orderBy(*order, "_origin").drop("_origin")
+
+
+def number_in_place(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of a few groups from 0, partition by partition and in `order` within each.
+
+    The rows are neither shuffled nor stored. They are read twice, first only to be counted, and
+    must lie in the same partitions both times, as those of a scan or a cache do. Otherwise the
+    query fails rather than give a number twice.
+    """
+
+    def rows_before(group: Sequence[str], along: Sequence[str]) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(*along)
+        return F.sum("_size").over(earlier) - F.col("_size")
+
+    sliced = rows.withColumn("_slice", F.spark_partition_id())
+    sizes = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_size")).coalesce(1)
+    shifts = {"_shift": rows_before(by, ["_slice"]), "_first": rows_before(["_slice"], by)}
+    placed = sliced.sortWithinPartitions(*by, *order)
+    placed = placed.withColumn("_row", F.monotonically_increasing_id() % _ROWS_PER_SLICE)
+    own = F.col("_row") - F.col("_first")
+    number = F.when((own >= 0) & (own < F.col("_size")), own + F.col("_shift"))
+    number = number.otherwise(F.raise_error("the rows changed between two reads; cache them"))
+    counted = placed.join(F.broadcast(sizes.withColumns(shifts)), [*by, "_slice"], "left")
+    return counted.select(*rows.columns, number.alias(name))
+
+
+def number_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number all rows of every group from 0. Meant for a few groups of any size, or for none.
 
-    A range sort cuts the rows into slices; without an `order`, their present partitions serve and
-    nothing is shuffled. Each slice numbers its own rows and is then shifted by the size of the
-    slices before it. There is at most one shift per task and group, so they can be broadcast.
+    A range sort cuts the rows into slices. Each slice numbers its own rows and is then shifted by
+    the size of the slices before it. There is at most one shift per task and group, so they can be
+    broadcast.
     """
-    if order is None:
-        grouped = rows.sortWithinPartitions(*by)
-    else:
-        # Sorting by origin as well lets a run of equal rows be cut between slices.
-        origin = rows.withColumn("_origin", F.spark_partition_id())
-        grouped = origin.orderBy(*by, *order, "_origin").drop("_origin")
     places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    sliced = checkpoint(grouped.withColumns(places))
+    sliced = checkpoint(sort_into_slices(rows, [*by, *order]).withColumns(places))
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         sliced.groupBy(*by, "_slice")

@@ -4,8 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -105,6 +106,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class Observed:
+    """Aggregates that Spark gathers on the side, during the first action on `rows`."""
+
+    def __init__(self, rows: DataFrame, **aggregates: Column) -> None:
+        self._unobserved, self._observation = rows, Observation()
+        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self.rows = rows.observe(self._observation, *self._aggregates)
+
+    def values(self) -> dict[str, Any]:
+        """The aggregates by name. This waits until there has been an action."""
+        # Adaptive execution can drop a stage that gave no rows, and its metrics with it.
+        if self._observation._jo.getRow().size():
+            return self._observation.get
+        return self._unobserved.agg(*self._aggregates).first().asDict()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Task count for a step whose work is far larger than its input.
 

@@ -1,14 +1,16 @@
 """Topics as Parquet folders, for pipelines that have a shared file system but no broker."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.operators.ranking import number_rows
+from tagtide.operators.ranking import number_in_place, sort_into_slices
 from tagtide.schemas import conform, no_rows
+from tagtide.session import Observed, cached
 from tagtide.sinks.folders import Folder
 from tagtide.sources.files import stream_files
 from tagtide.topics.broker import STORED_RECORDS, Sender, Start
@@ -32,30 +34,39 @@ class FolderBroker:
     def publish(
         self, topic: str, messages: DataFrame, sender: Sender | None = None, in_order: bool = False
     ) -> DataFrame | None:
-        """Store the messages. However hot a partition is, many tasks number its records."""
+        """Store the messages. However hot a partition is, many tasks number its records.
+
+        They are written once and not read back: the new end offsets are observed during the write.
+        """
         head = self._head(topic)
         if sender is not None and sender.delivery <= head["senders"].get(sender.job, -1):
             return None
         key = F.coalesce("message_key", F.col("message_id").cast("string"))
         placed = messages.withColumn("partition_no", F.pmod(F.hash(key), F.lit(self.partitions)))
-        order = ["sent_at", "message_id"] if in_order else None
-        numbered = number_rows(placed, ["partition_no"], order, "position")
-        ends = F.lit([head["ends"].get(str(number), 0) for number in range(self.partitions)])
-        records = numbered.withColumns(
-            {
-                "record_key": F.col("message_key"),
-                "record_value": F.col("message_value"),
-                "topic": F.lit(topic),
-                "record_offset": ends[F.col("partition_no")] + F.col("position"),
-                "record_time": F.col("sent_at"),
-            }
-        )
-        return self._append(topic, records, head, sender)
+        order = ["sent_at", "message_id"] if in_order else []
+        if in_order:
+            placed = sort_into_slices(placed, ["partition_no", *order])
+        starts = F.lit([head["ends"].get(str(number), 0) for number in range(self.partitions)])
+        partition, offset = F.col("partition_no"), F.col("record_offset")
+        fields = {
+            "record_key": F.col("message_key"),
+            "record_value": F.col("message_value"),
+            "topic": F.lit(topic),
+            "record_offset": starts[partition] + F.col("position"),
+            "record_time": F.col("sent_at"),
+        }
+        ends = {str(n): F.max(F.when(partition == n, offset + 1)) for n in range(self.partitions)}
+        # A range sort draws its bounds anew for every read, so its slices are held for both.
+        with cached(placed) if in_order else nullcontext():
+            numbered = number_in_place(placed, ["partition_no"], order, "position")
+            records = Observed(numbered.withColumns(fields), **ends)
+            return self._append(topic, records.rows, records.values, head, sender)
 
     def restore(self, topic: str, records: DataFrame) -> None:
         """Add records that were copied from another broker, at the offsets they had there."""
         copied = records.where(F.col("topic") == topic).withColumn("message_id", F.lit(None))
-        self._append(topic, copied, self._head(topic), None)
+        ends = copied.groupBy(F.col("partition_no").cast("string")).agg(F.max("record_offset") + 1)
+        self._append(topic, copied, lambda: dict(ends.collect()), self._head(topic), None)
 
     def read(self, topic: str) -> DataFrame:
         folder = self.folder / topic
@@ -104,17 +115,21 @@ class FolderBroker:
         return (self.folder / f"{topic}/{_APPEND}{appends[-1]}").read_note()
 
     def _append(
-        self, topic: str, records: DataFrame, head: dict[str, Any], sender: Sender | None
+        self,
+        topic: str,
+        records: DataFrame,
+        written_ends: Callable[[], dict[str, int | None]],
+        head: dict[str, Any],
+        sender: Sender | None,
     ) -> DataFrame:
         name = f"{_APPEND}{head['appends']}"
-        reader = self.spark.read.schema(STORED_RECORDS)
         ends, senders = dict(head["ends"]), dict(head["senders"])
         if sender is not None:
             senders[sender.job] = sender.delivery
         with (self.folder / topic).publishing(name) as staged:
             conform(records, STORED_RECORDS).write.parquet(staged.path)
-            lasts = reader.parquet(staged.path).groupBy("partition_no").max("record_offset")
-            for number, last in lasts.collect():
-                ends[str(number)] = max(last + 1, ends.get(str(number), 0))
+            for number, end in written_ends().items():
+                if end is not None:
+                    ends[number] = max(end, ends.get(number, 0))
             staged.write_note({"appends": head["appends"] + 1, "ends": ends, "senders": senders})
-        return reader.parquet((self.folder / topic / name).path)
+        return self.spark.read.schema(STORED_RECORDS).parquet((self.folder / topic / name).path)

@@ -2,6 +2,7 @@ import itertools
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tagtide.operators.decoding import decode_payloads
@@ -80,6 +81,37 @@ def test_a_second_publish_goes_on_from_the_end_offsets(spark, broker):
     assert_sound_placement(placed, in_order=True)
 
 
+def test_publishing_writes_the_messages_once_and_reads_nothing_back(spark, broker, monkeypatch):
+    calls = []
+
+    def noted(owner, name):
+        original = getattr(owner, name)
+
+        def call(*arguments):
+            calls.append(owner)
+            return original(*arguments)
+
+        monkeypatch.setattr(owner, name, call)
+
+    sent = spark.range(3000, numPartitions=5).selectExpr(
+        "id AS message_id",
+        "if(id % 3 = 0, 'hot', string(id)) AS message_key",
+        "'payload' AS message_value",
+        "timestamp_millis(id) AS sent_at",
+    )
+    noted(type(sent), "checkpoint")
+    noted(DataFrameWriter, "parquet")
+    noted(DataFrameReader, "parquet")
+    for in_order in (False, True, False):
+        broker.publish("topic", sent, in_order=in_order)
+    # The one reader is the lazy report that a publish returns.
+    assert calls == [DataFrameWriter, DataFrameReader] * 3
+    report = delivery_report(broker.read("topic"))
+    placed = rows_of(report, "message_key", "message_id", "partition_no", "record_offset")
+    assert len(placed) == 9000
+    assert_sound_placement(placed)
+
+
 def test_relay_and_leaderboard_resume_on_their_own(spark, broker, tmp_path):
     feed = Landing(spark, tmp_path / "feed")
 
