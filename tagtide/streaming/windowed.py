@@ -1,9 +1,12 @@
 """Plain totals over sliding windows, kept by Spark's own streaming aggregation.
 
+The aggregate has two levels. Spark's state holds panes, the totals per slide, so a tweet is added
+once and not for every window that holds it. Windows are then summed from the stored panes.
+
 A watermark on the tweets' time would bound the state by dropping late tweets. These jobs put it on
-the minute in which a row is read instead, for which no row is ever late. Spark holds the totals of
-the current minute of reading, every delivery upserts those it changed, and a window's result adds
-up its minutes. Results appear as the feed goes on and are exact for input in any order.
+the minute in which a row is read instead, for which no row is ever late. Spark holds the panes of
+the current minute of reading, every delivery upserts those it changed, and a pane's total adds up
+its minutes. Results appear as the feed goes on and are exact for input in any order.
 """
 
 from dataclasses import dataclass
@@ -12,8 +15,9 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tagtide.functions.time import ALL_TIME, Span
 from tagtide.operators.lengths import average, length_totals, lengths_by_batch, merge_totals
-from tagtide.operators.sliding import Sliding, into_windows
+from tagtide.operators.sliding import Sliding, into_windows, sliding_counts
 from tagtide.operators.tweets import ENGLISH, in_language, with_batch, with_token_hashtag
 from tagtide.sinks import console
 from tagtide.streaming.job import UpsertJob
@@ -26,22 +30,32 @@ class _WindowedJob(UpsertJob):
     output_mode: ClassVar[str] = "update"
     keys: ClassVar[tuple[str, ...]] = ()
 
-    def by_window(self, rows: DataFrame) -> GroupedData:
-        """Group rows that have `batch_ms` by minute of reading, window and `keys`."""
+    def by_pane(self, rows: DataFrame) -> GroupedData:
+        """Group rows by minute of reading, `batch_ms` and `keys`."""
         return (
-            into_windows(rows, self.window)
-            .withColumn("read_at", self.reading_minute())
+            rows.withColumn("read_at", self.reading_minute())
             .withWatermark("read_at", "1 minute")
-            .groupBy("read_at", "window_end_ms", *self.keys)
+            .groupBy("read_at", "batch_ms", *self.keys)
         )
 
+    def panes(self, span: Span = ALL_TIME) -> DataFrame:
+        """The stored panes of the windows in `span`. The filter reaches the table's files."""
+        needed = Span(span.after - self.window.reach, span.until)
+        return self.stored.read().where(needed.holds("batch_ms")).drop("read_at")
+
+    def changed_by(self, delivery: int) -> Span | None:
+        """The windows from the first to the last that a delivery has changed."""
+        changed = self.stored.changed_by(delivery)
+        first, last = changed.agg(F.min("batch_ms"), F.max("batch_ms")).first()
+        return None if first is None else Span(first - self.window.slide, last + self.window.reach)
+
     def reading_minute(self) -> Column:
         """Spark fixes the time per delivery, and uses the same again if it repeats one."""
         return F.date_trunc("minute", F.current_timestamp())
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Totals only grow, so the greatest is the newest."""
-        key = ["read_at", "window_end_ms", *self.keys]
+        key = ["read_at", "batch_ms", *self.keys]
         totals = (F.max(name).alias(name) for name in rows.columns if name not in key)
         return rows.groupBy(*key).agg(*totals)
 
@@ -53,14 +67,14 @@ class SlidingCountsJob(_WindowedJob):
     lang: str = ENGLISH
 
     keys: ClassVar[tuple[str, ...]] = ("hashtag",)
-    schema: ClassVar[str] = "read_at timestamp, window_end_ms bigint, hashtag string, n bigint"
+    schema: ClassVar[str] = "read_at timestamp, batch_ms bigint, hashtag string, n bigint"
 
     def select(self, tweets: DataFrame) -> DataFrame:
         uses = with_token_hashtag(with_batch(in_language(tweets, self.lang), self.window.slide))
-        return self.by_window(uses.select("batch_ms", "hashtag")).agg(F.count("*").alias("n"))
+        return self.by_pane(uses.select("batch_ms", "hashtag")).agg(F.count("*").alias("n"))
 
-    def counts(self) -> DataFrame:
-        return self.stored.read().groupBy("window_end_ms", "hashtag").agg(F.sum("n").alias("n"))
+    def counts(self, span: Span = ALL_TIME) -> DataFrame:
+        return sliding_counts(self.panes(span), self.keys, self.window, span)
 
 
 @dataclass(kw_only=True)
@@ -68,22 +82,21 @@ class SlidingLengthJob(_WindowedJob):
     """Reports the average and the greatest length of every window of arrival time."""
 
     schema: ClassVar[str] = (
-        "read_at timestamp, window_end_ms bigint, n_tweets bigint, n_chars bigint, longest bigint"
+        "read_at timestamp, batch_ms bigint, n_tweets bigint, n_chars bigint, longest bigint"
     )
 
     def select(self, tweets: DataFrame) -> DataFrame:
         lengths = lengths_by_batch(tweets, self.window.slide).select("batch_ms", "text_length")
-        return self.by_window(lengths).agg(*length_totals())
+        return self.by_pane(lengths).agg(*length_totals())
 
-    def report(self) -> DataFrame:
-        windows = self.stored.read().groupBy("window_end_ms").agg(*merge_totals())
+    def report(self, span: Span = ALL_TIME) -> DataFrame:
+        panes = into_windows(self.panes(span), self.window, span)
+        windows = panes.groupBy("window_end_ms").agg(*merge_totals())
         return windows.select(
             "window_end_ms", "n_tweets", "n_chars", average("n_chars", "n_tweets"), "longest"
         )
 
     def display(self, delivery: int) -> None:
-        earliest = self.stored.changed_by(delivery).agg(F.min("window_end_ms")).first()[0]
-        if earliest is not None:
-            changed = self.report().where(F.col("window_end_ms") >= earliest)
+        if (changed := self.changed_by(delivery)) is not None:
             line = "{window_end_ms} ms: {n_tweets} tweets, mean {avg_length}, longest {longest}"
-            console.show(changed, ["window_end_ms"], line, limit=console.CONSOLE_ROWS)
+            console.show(self.report(changed), ["window_end_ms"], line)
