@@ -13,13 +13,13 @@ from tagtide.functions.time import EARLIEST, MINUTE, period_start
 from tagtide.schemas import no_rows
 from tagtide.session import cached, shuffle_width
 from tagtide.sinks.folders import Folder
-from tagtide.sinks.tables import DELIVERY
+from tagtide.sinks.partitions import Partitions
 
 Layout = Literal["one_file", "few_files", "as_is"]
 
 _COMPACTION = "compaction="
-_MANIFEST = "_manifest/folders"
-_MANIFEST_SCHEMA = "delivery bigint, batch_ms bigint, period_ms bigint, n_lines bigint"
+_MANIFEST = "_manifest/files"
+_MANIFEST_SCHEMA = "file_path string, batch_ms bigint, period_ms bigint, n_lines bigint"
 
 
 def arrange(texts: DataFrame, layout: Layout) -> DataFrame:
@@ -33,8 +33,8 @@ def arrange(texts: DataFrame, layout: Layout) -> DataFrame:
     if layout == "one_file":
         return texts.repartition(tasks, "batch_ms")
     if layout == "few_files":
-        marked = texts.withColumn("origin", F.spark_partition_id())
-        return marked.repartitionByRange(tasks, "batch_ms", "origin").drop("origin")
+        marked = texts.withColumn("salt", F.hash(F.spark_partition_id(), "text"))
+        return marked.repartitionByRange(tasks, "batch_ms", "salt").drop("salt")
     if layout == "as_is":
         return texts
     raise ValueError(f"unknown layout {layout!r}")
@@ -56,19 +56,53 @@ def read_text_folders(folder: Folder, *names: str) -> DataFrame:
 
 
 class TextArchive:
-    """Texts in folders `batches/delivery=N/batch_ms=T`, later merged under `compacted/`."""
+    """Texts in files `batches/batch_ms=T/delivery-N-K.txt`, later merged under `compacted/`.
 
-    def __init__(self, folder: Folder, layout: Layout = "one_file") -> None:
+    In the layout "one_file", a delivery adds one file to each of its batches. Where the file system
+    can join files, a large batch is still written by several tasks, whose parts are joined before
+    they appear. The folders of an `expiring` archive can be removed by `expire`.
+    """
+
+    def __init__(self, folder: Folder, layout: Layout = "one_file", expiring: bool = False) -> None:
         self.batches = folder / "batches"
         self.compacted = folder / "compacted"
         self.layout = layout
+        self._partitions = Partitions(self.batches, "batch_ms", disposable=expiring)
 
     def append(self, texts: DataFrame, delivery: int) -> None:
         """Write rows of `batch_ms` and `text`, unless this delivery is there already."""
-        name = f"{DELIVERY}{delivery}"
-        if not (self.batches / name).exists():
-            with self.batches.publishing(name) as staged:
-                arrange(texts, self.layout).write.partitionBy("batch_ms").text(staged.path)
+        joining = self.layout == "one_file" and self.batches.can_join_files()
+
+        def write(staged: Folder) -> None:
+            arranged = arrange(texts, "few_files" if joining else self.layout)
+            arranged.write.partitionBy("batch_ms").text(staged.path)
+            for name in staged.names("batch_ms="):
+                batch = staged / name
+                parts = batch.names("part-")
+                if joining and len(parts) > 1:
+                    batch.join_files(parts, f"delivery-{delivery}-0.txt")
+                    continue
+                for number, part in enumerate(parts):
+                    batch.adopt(batch / part, f"delivery-{delivery}-{number}.txt")
+
+        self._partitions.add(delivery, write)
+
+    def folders_until(self, batch_ms: int) -> list[Folder]:
+        return [self._partitions[ms] for ms in self._partitions.values() if ms <= batch_ms]
+
+    def expire(self, batch_ms: int) -> int:
+        """Remove the batches up to `batch_ms` that this process has made; count the others."""
+        return sum(not folder.discard() for folder in self.folders_until(batch_ms))
+
+    def batch_sizes(self) -> DataFrame:
+        """The `n_files` and `n_bytes` in each batch's folder, from the listing alone."""
+        spark = self.batches.spark
+        if not self._partitions.values():
+            return no_rows(spark, "batch_ms bigint, n_files bigint, n_bytes bigint")
+        files = spark.read.load(self.batches.path, "binaryFile")
+        return files.groupBy(F.col("batch_ms").cast("bigint").alias("batch_ms")).agg(
+            F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
+        )
 
     def batch_lines(self) -> DataFrame:
         """The lines that are not compacted yet, as `batch_ms` and `line`."""
@@ -90,8 +124,10 @@ class TextArchive:
         folders is then one rename, so an interrupted run changes nothing.
         """
         period_ms = period_start(F.col("batch_ms") - 1, period)
-        live = self._live_lines().withColumn("period_ms", period_ms)
-        sizes = live.groupBy("delivery", "batch_ms", "period_ms").agg(F.count("*").alias("n_lines"))
+        is_whole = F.col("delivery") <= self._partitions.last_delivery()
+        live = self._live_lines().where(is_whole).withColumn("period_ms", period_ms)
+        files = live.groupBy("file_path", "delivery", "batch_ms", "period_ms")
+        sizes = files.agg(F.count("*").alias("n_lines"))
         with cached(sizes):
             newest = F.max("batch_ms" if include_newest else "period_ms")
             last_delivery, oldest, until = sizes.agg(
@@ -115,10 +151,9 @@ class TextArchive:
         merged = self._manifest().groupBy("period_ms").agg(batches)
         return merged.join(self.compacted_lines().groupBy("period_ms").agg(*sizes), "period_ms")
 
-    def retired_folders(self) -> DataFrame:
-        """The `path` of each folder that is no longer read, and that its owner may delete."""
-        below = F.format_string(f"/{DELIVERY}%d/batch_ms=%d", "delivery", "batch_ms")
-        return self._manifest().select(F.concat(F.lit(self.batches.path), below).alias("path"))
+    def retired_files(self) -> DataFrame:
+        """The `file_path` of each file that is no longer read, and that its owner may delete."""
+        return self._manifest().select("file_path")
 
     def _compactions(self) -> list[Folder]:
         return [self.compacted / f"{_COMPACTION}{n}" for n in self.compacted.numbered(_COMPACTION)]
@@ -131,7 +166,7 @@ class TextArchive:
         return spark.read.schema(_MANIFEST_SCHEMA).parquet(*paths)
 
     def _retired(self) -> tuple[int, int]:
-        """The delivery and the batch up to which, both at once, folders are retired."""
+        """The delivery and the batch up to which, both at once, files are retired."""
         numbers = self.compacted.numbered(_COMPACTION)
         if not numbers:
             return -1, EARLIEST
@@ -140,8 +175,14 @@ class TextArchive:
 
     def _live_lines(self) -> DataFrame:
         last_delivery, last_batch = self._retired()
-        lines = read_text_folders(self.batches, "delivery", "batch_ms")
-        return lines.where((F.col("delivery") > last_delivery) | (F.col("batch_ms") > last_batch))
+        number = F.substring_index(F.substring_index("file_path", "-", -2), "-", 1)
+        lines = read_text_folders(self.batches, "batch_ms")
+        lines = lines.withColumn("delivery", number.cast("bigint"))
+        if last_delivery < 0:
+            return lines
+        # As two filters, each of which lets Spark skip the retired files.
+        late = lines.where((F.col("batch_ms") <= last_batch) & (F.col("delivery") > last_delivery))
+        return lines.where(F.col("batch_ms") > last_batch).union(late)
 
 
 def _check_line_counts(folders: DataFrame, written: DataFrame) -> None:

@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -12,19 +12,23 @@ from pyspark.sql import SparkSession
 # Spark's readers skip names that start with an underscore.
 _STAGING = "_staging"
 _NOTE = "_note.json"
+_CAN_JOIN = "fs.capability.paths.concat"
+
+# The folders that this process has published as disposable, and has not discarded yet.
+_disposable: set[str] = set()
 
 
 class Folder:
     """A path, with the few operations that jobs need beside Spark's readers and writers."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, files: Any = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = files or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self._files)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -35,37 +39,79 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def numbered(self, prefix: str) -> list[int]:
-        """The numbers of the subfolders named `prefix` and a number, in ascending order."""
+    def names(self, pattern: str) -> list[str]:
+        """The entries whose names start with a match of `pattern` and have no comma, sorted."""
         if not self.exists():
             return []
         # Fetched as one string, "{path,path}", since each call into the JVM is slow.
         entries = self._files.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(\d+)(?=,|}}$)", listing)))
+        return sorted(re.findall(rf"/({pattern}[^/,]*)(?=,[\w+.-]+:/|}}$)", listing))
+
+    def numbered(self, prefix: str) -> list[int]:
+        """The numbers of the subfolders named `prefix` and a number, in ascending order."""
+        rests = (name.removeprefix(prefix) for name in self.names(re.escape(prefix)))
+        return sorted(int(rest) for rest in rests if re.fullmatch(r"-?\d+", rest))
 
     @contextmanager
-    def publishing(self, name: str) -> Iterator["Folder"]:
+    def publishing(self, name: str, disposable: bool = False) -> Iterator["Folder"]:
         """Yield a hidden folder to fill, and on success rename it to the subfolder `name`.
 
         Readers never see half of a write, and nothing that exists is overwritten.
         """
         staged = self / f"{_STAGING}/{uuid.uuid4().hex}"
         yield staged
-        self.adopt(staged, name)
+        self.adopt(staged, name, disposable)
 
-    def adopt(self, staged: "Folder", name: str) -> None:
-        """Make a folder that the caller has filled the new subfolder `name`, in one step."""
+    def adopt(self, staged: "Folder", name: str, disposable: bool = False) -> None:
+        """Make a folder or file that the caller has filled the new entry `name`, in one step."""
+        if not self.try_adopt(staged, name, disposable):
+            raise FileExistsError(f"cannot publish {self.path}/{name}: is another job writing?")
+
+    def try_adopt(self, staged: "Folder", name: str, disposable: bool = False) -> bool:
         target = self / name
         self.create()
         if target.exists() or not self._files.rename(staged._path, target._path):
-            raise FileExistsError(f"cannot publish {target.path}: is another job writing there?")
+            return False
+        if disposable:
+            _disposable.add(target.path)
+        return True
+
+    def discard(self) -> bool:
+        """Remove the folder if this very process published it as disposable; tell if it did."""
+        if self.path not in _disposable:
+            return False
+        self.remove()
+        _disposable.remove(self.path)
+        return True
 
     def remove(self) -> None:
-        """Only for a folder that the caller has itself published in this run."""
+        """Only for a folder that the caller has itself written in this run."""
         self._files.delete(self._path, True)
 
+    def can_join_files(self) -> bool:
+        """HDFS joins files by relinking their blocks, and a mounted disk by copying them."""
+        return self._plain_files().hasPathCapability(self._path, _CAN_JOIN)
+
+    def join_files(self, names: Sequence[str], name: str) -> None:
+        """Turn files that the caller has just written here into the one new file `name`."""
+        parts, files, target = [self / part for part in names], self._plain_files(), self / name
+        path_class = self._java("org.apache.hadoop.fs.Path")
+        paths = self.spark.sparkContext._gateway.new_array(path_class, len(parts))
+        paths[:] = [part._path for part in parts]
+        files.create(target._path, False).close()
+        files.concat(target._path, paths)
+        for part in parts:
+            part.remove()
+
+    def read_bytes(self, name: str) -> bytes:
+        stream = self._files.open((self / name)._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_note(self, note: dict[str, Any]) -> None:
         """Keep a few settings or counters beside the folder's data."""
         stream = self._files.create((self / _NOTE)._path, False)
@@ -75,11 +121,7 @@ class Folder:
             stream.close()
 
     def read_note(self) -> dict[str, Any]:
-        stream = self._files.open((self / _NOTE)._path)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return json.loads(self.read_bytes(_NOTE))
 
     def note_once(self, name: str, make: Callable[[], dict[str, Any]]) -> dict[str, Any]:
         """The note in the subfolder `name`, which the first call makes."""
@@ -88,5 +130,10 @@ class Folder:
                 staged.write_note(make())
         return (self / name).read_note()
 
+    def _plain_files(self) -> Any:
+        """The file system, without the layer that keeps checksums beside local files."""
+        is_local = self._files.getUri().getScheme() == "file"
+        return self._files.getRawFileSystem() if is_local else self._files
+
     def _java(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, class_name)

@@ -5,27 +5,24 @@ number and with the same rows. Each is therefore published as a folder `delivery
 whose folder exists is skipped.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tagtide.schemas import conform, no_rows
 from tagtide.sinks.folders import Folder
 
 DELIVERY = "delivery="
 _TIER = "tier="
-_SCALE = "scale="
-_BLOCK = "block="
-_BLOCKS_WORTH_PROBING = 32
 
 
 class AppendTable:
     """A table that only grows. Any Parquet reader can open it."""
 
-    def __init__(self, folder: Folder, schema: str) -> None:
+    def __init__(self, folder: Folder, schema: str, disposable: bool = False) -> None:
         self.folder = folder
         self.schema = schema
+        self.disposable = disposable
 
     def __contains__(self, delivery: int) -> bool:
         return (self.folder / f"{DELIVERY}{delivery}").exists()
@@ -39,7 +36,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, delivery: int) -> None:
         if delivery not in self:
-            with self.folder.publishing(f"{DELIVERY}{delivery}") as staged:
+            with self.folder.publishing(f"{DELIVERY}{delivery}", self.disposable) as staged:
                 conform(rows, self.schema).write.parquet(staged.path)
 
     def read(self, deliveries: Sequence[int] | None = None) -> DataFrame:
@@ -58,68 +55,36 @@ class AppendTable:
         return self.read(self.deliveries()[-1:])
 
 
-class PeriodTable(AppendTable):
-    """An append table with an index from periods of time to the deliveries that concern them.
+class SnapshotTable(AppendTable):
+    """Each delivery is a whole result, of which only the last `keep` are kept; with None, all.
 
-    Reading some periods lists only their deliveries, however long the table's history is.
+    A process removes only the snapshots that it has written. Older ones are `leftovers`.
     """
 
-    def index(self, delivery: int, periods: Iterable[int]) -> None:
-        for period in periods:
-            (self.folder / f"_periods/{period}/{DELIVERY}{delivery}").create()
-
-    def read_periods(self, periods: Iterable[int]) -> DataFrame:
-        """All rows of the deliveries that are indexed under any of `periods`."""
-        listed = ((self.folder / f"_periods/{period}").numbered(DELIVERY) for period in periods)
-        return self.read(sorted(set().union(*listed)))
+    def __init__(self, folder: Folder, schema: str, keep: int | None) -> None:
+        if keep is not None and keep < 1:
+            raise ValueError("at least one snapshot must be kept")
+        super().__init__(folder, schema, disposable=keep is not None)
+        self.keep = keep
 
+    def deliveries(self) -> list[int]:
+        return super().deliveries()[-(self.keep or 0) :]
 
-class RangeTable(AppendTable):
-    """An append table that is read by ranges of one bigint column, such as an id or a time.
+    def append(self, rows: DataFrame, delivery: int) -> None:
+        super().append(rows, delivery)
+        for folder in self._outdated():
+            folder.discard()
 
-    A delivery is indexed under the one or two blocks of values that it touches, at a scale whose
-    blocks are as wide as the delivery and as `grain`. Reading a range thus lists only the
-    deliveries near it, however long the table's history is.
-    """
+    def read(self, deliveries: Sequence[int] | None = None) -> DataFrame:
+        return super().read(self.deliveries() if deliveries is None else deliveries)
 
-    def __init__(self, folder: Folder, schema: str, column: str, grain: int = 1) -> None:
-        super().__init__(folder, schema)
-        self.column = column
-        self.grain = grain
+    def leftovers(self) -> list[str]:
+        """The outdated snapshots that an earlier process wrote, for their owner to delete."""
+        return [folder.path for folder in self._outdated()]
 
-    def append(self, rows: DataFrame, delivery: int) -> None:
-        """The index is written first, so that no published delivery can be missing from it."""
-        if delivery in self:
-            return
-        with self.folder.publishing(f"{DELIVERY}{delivery}") as staged:
-            conform(rows, self.schema).write.parquet(staged.path)
-            written = self.folder.spark.read.schema(self.schema).parquet(staged.path)
-            low, high = written.agg(F.min(self.column), F.max(self.column)).first()
-            if low is not None:
-                scale = (max(high - low, self.grain).bit_length() + 1) // 2
-                for block in _blocks(low, high, scale):
-                    (self._scale(scale) / f"{_BLOCK}{block}/{DELIVERY}{delivery}").create()
-
-    def read_between(self, low: int | None, high: int | None) -> DataFrame:
-        """The rows from `low` to `high`, both included. A null bound matches nothing."""
-        if low is None or high is None:
-            return self.read([])
-        near: set[int] = set()
-        for scale in (self.folder / "_ranges").numbered(_SCALE):
-            index, blocks = self._scale(scale), _blocks(low, high, scale)
-            if blocks.stop - blocks.start > _BLOCKS_WORTH_PROBING:
-                blocks = [block for block in index.numbered(_BLOCK) if block in blocks]
-            for block in blocks:
-                near.update((index / f"{_BLOCK}{block}").numbered(DELIVERY))
-        return self.read(sorted(near)).where(F.col(self.column).between(low, high))
-
-    def _scale(self, scale: int) -> Folder:
-        return self.folder / f"_ranges/{_SCALE}{scale}"
-
-
-def _blocks(low: int, high: int, scale: int) -> range:
-    """The blocks of 4**scale values that a range touches, counted from the smallest bigint."""
-    return range((low + 2**63) // 4**scale, (high + 2**63) // 4**scale + 1)
+    def _outdated(self) -> list[Folder]:
+        numbers = super().deliveries()[: -(self.keep or 0)]
+        return [self.folder / f"{DELIVERY}{number}" for number in numbers]
 
 
 class KeyedTable:

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import escape_line_breaks
@@ -22,7 +22,8 @@ from tagtide.operators.tweets import (
 from tagtide.schemas import conform
 from tagtide.session import cached, checkpoint
 from tagtide.sinks.archive import TextArchive
-from tagtide.sinks.tables import AppendTable, RangeTable
+from tagtide.sinks.partitions import PartitionedTable
+from tagtide.sinks.tables import AppendTable
 from tagtide.streaming.job import StreamJob
 from tagtide.topics.broker import TWEET_TOPIC, Broker, Sender
 from tagtide.topics.publishing import delivery_report, publish_delivery
@@ -39,10 +40,11 @@ class RelayJob(StreamJob):
     def select(self, tweets: DataFrame) -> DataFrame:
         if self.tagged_lang is not None:
             tweets = tagged_in_language(tweets, self.tagged_lang)
-        return relay_messages(tweets)
+        return having_text(tweets).drop("lang")
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
-        publish_delivery(self.broker, rows, self.topic, Sender(self.identity, delivery))
+        sender = Sender(self.identity, delivery)
+        publish_delivery(self.broker, relay_messages(rows), self.topic, sender)
 
     def report(self) -> DataFrame:
         """Where each record of the topic is stored."""
@@ -137,15 +139,15 @@ class LatencyJob(StreamJob):
     """Matches the feed with the topic, to measure how far apart a tweet shows up in the two.
 
     Sightings are kept in a table rather than under a watermark, so either stream may run ahead
-    by any distance. A delivery lists only the part of that table which is close to it in time.
+    by any distance. A delivery lists only the minutes of that table which are close to it in time.
     """
 
     within_ms: int = MINUTE
 
     @property
-    def sightings(self) -> RangeTable:
+    def sightings(self) -> PartitionedTable:
         schema = "id bigint, seen_ms bigint, partition_no int, record_offset bigint"
-        return RangeTable(self.folder / "sightings", schema, "seen_ms", self.within_ms // 4)
+        return PartitionedTable(self.folder / "sightings", schema, _minute_seen())
 
     @property
     def pairs(self) -> AppendTable:
@@ -165,11 +167,17 @@ class LatencyJob(StreamJob):
         if delivery in self.sightings:
             return
         arrived = checkpoint(rows.distinct())
-        first, last = arrived.agg(F.min("seen_ms"), F.max("seen_ms")).first()
-        if first is None:
+        minutes = arrived.agg(F.collect_set(_minute_seen())).first()[0]
+        if not minutes:
             return
-        earlier = self.sightings.read_between(first - self.within_ms, last + self.within_ms)
+        reach = -(-self.within_ms // MINUTE) * MINUTE
+        near = (ms for own in minutes for ms in range(own - reach, own + reach + 1, MINUTE))
+        earlier = self.sightings.read_blocks(near)
         same = [arrived[column].eqNullSafe(earlier[column]) for column in rows.columns]
         new = arrived.join(earlier, same, "left_anti")
         self.pairs.append(latency_pairs(new, earlier, self.within_ms), delivery)
         self.sightings.append(new, delivery)
+
+
+def _minute_seen() -> Column:
+    return period_end(F.col("seen_ms"), MINUTE)

@@ -1,7 +1,7 @@
 """Trending lists that are emitted as windows close, and corrected when late tweets change them.
 
 The counts per slide of every delivery are kept, so no tweet is ever too late. Counts and emissions
-are indexed by the periods of the windows they concern. A delivery reads only the periods in which
+are partitioned by periods of a minute or more. A delivery reads only the periods in which
 it closes or touches a window, so its cost does not grow with the history.
 """
 
@@ -27,8 +27,10 @@ from tagtide.operators.revisions import latest_lists, revised_lists
 from tagtide.operators.sliding import Sliding, sliding_top_k
 from tagtide.operators.tweets import ENGLISH, in_language, is_in_language
 from tagtide.schemas import TWEETS
+from tagtide.session import cached
 from tagtide.sinks import console
-from tagtide.sinks.tables import AppendTable, PeriodTable
+from tagtide.sinks.partitions import PartitionedTable
+from tagtide.sinks.tables import AppendTable
 from tagtide.streaming.job import StreamJob
 
 Progress = dict[str, Any]
@@ -54,9 +56,10 @@ class RevisedTrendingJob(StreamJob):
         return ["lang"] if self.lang is None else []
 
     @property
-    def emissions(self) -> PeriodTable:
+    def emissions(self) -> PartitionedTable:
         columns = "window_end_ms bigint, revision int, hashtag string, n bigint, rank int"
-        return PeriodTable(self.folder / "emissions", f"delivery_no int, {self._groups}{columns}")
+        schema = f"delivery_no int, {self._groups}{columns}"
+        return self._table("emissions", schema, "window_end_ms")
 
     def lists(self) -> DataFrame:
         """The last list that was emitted for each window."""
@@ -81,9 +84,9 @@ class RevisedTrendingJob(StreamJob):
             return
         if (self.folder / _FINISHED).exists():
             raise RuntimeError(f"the job in {self.path} was finished and takes no more input")
-        self._panes.append(self._summarise(rows, delivery), delivery)
-        number, now, earliest, touched = self._survey(self._panes.read([delivery]))
-        self._panes.index(delivery, touched)
+        with cached(self._summarise(rows, delivery)) as panes:
+            number, now, earliest, touched = self._describe(panes)
+            self._panes.append(panes.where(F.col("hashtag").isNotNull()), delivery)
 
         before, slide = self._progress(delivery - 1), self.window.slide
         closed = before["closed_until"]
@@ -127,9 +130,12 @@ class RevisedTrendingJob(StreamJob):
         return -(-MINUTE // self.window.length) * self.window.length
 
     @property
-    def _panes(self) -> PeriodTable:
-        columns = "batch_ms bigint, hashtag string, n bigint, clock_ms bigint, delivery_no int"
-        return PeriodTable(self.folder / "_panes", f"{self._groups}{columns}")
+    def _panes(self) -> PartitionedTable:
+        columns = "batch_ms bigint, hashtag string, n bigint"
+        return self._table("_panes", f"{self._groups}{columns}", "batch_ms")
+
+    def _table(self, name: str, schema: str, time: str) -> PartitionedTable:
+        return PartitionedTable(self.folder / name, schema, period_start(F.col(time), self._period))
 
     def _progress(self, delivery: int) -> Progress:
         if delivery < 0:
@@ -155,7 +161,7 @@ class RevisedTrendingJob(StreamJob):
         ends = F.col("batch_ms"), F.col("batch_ms") + self.window.reach
         return [period_start(end, self._period) for end in ends]
 
-    def _survey(self, panes: DataFrame) -> tuple[int | None, int | None, int | None, list[int]]:
+    def _describe(self, panes: DataFrame) -> tuple[int | None, int | None, int | None, list[int]]:
         """A delivery's number, its clock, its first window and the periods of its windows."""
         tagged = F.col("hashtag").isNotNull()
         periods = (F.collect_set(F.when(tagged, start)) for start in self._periods_of_pane())
@@ -172,22 +178,19 @@ class RevisedTrendingJob(StreamJob):
         if not due or span.after >= span.until:
             return
         first_period, last_period = self._periods_of_pane()
-        panes = self._panes.read_periods(due).where(
-            F.col("hashtag").isNotNull()
-            & Span(span.after - self.window.reach, span.until).holds("batch_ms")
+        panes = self._panes.read_blocks([*due, *(start - self._period for start in due)]).where(
+            Span(span.after - self.window.reach, span.until).holds("batch_ms")
             & (first_period.isin(due) | last_period.isin(due))
         )
         is_due = period_start(F.col("window_end_ms"), self._period).isin(due)
-        counts = panes.select("batch_ms", *self.by, "hashtag", "n")
-        lists = sliding_top_k(counts, "hashtag", self.window, self.top, by=self.by, span=span)
+        lists = sliding_top_k(panes, "hashtag", self.window, self.top, by=self.by, span=span)
         lists = lists.where(is_due)
         if revising:
-            emitted = self.emissions.read_periods(due).where(span.holds("window_end_ms") & is_due)
+            emitted = self.emissions.read_blocks(due).where(span.holds("window_end_ms") & is_due)
             lists = revised_lists(lists, emitted, "hashtag", self.by)
         else:
             lists = lists.withColumn("revision", F.lit(0))
         self.emissions.append(lists.withColumn("delivery_no", F.lit(number)), emission)
-        self.emissions.index(emission, due)
 
 
 @dataclass(kw_only=True)

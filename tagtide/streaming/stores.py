@@ -15,7 +15,8 @@ from tagtide.operators.topic_health import payload_fields
 from tagtide.operators.words import word_count_per_file
 from tagtide.schemas import conform
 from tagtide.session import cached
-from tagtide.sinks.tables import AppendTable, RangeTable
+from tagtide.sinks.partitions import PartitionedTable
+from tagtide.sinks.tables import AppendTable
 from tagtide.streaming.job import StreamJob, UpsertJob
 
 _NEWEST_RECORD = ("updated_ms", "partition_no", "record_offset")
@@ -26,18 +27,26 @@ def _descending(*columns: str) -> list[Column]:
     return [F.desc(column) for column in columns]
 
 
+def _id_block() -> Column:
+    """A tweet id starts with its time, so these bits stand for about a quarter of an hour.
+
+    Block numbers wrap around, so that even random ids spread over a bounded number of folders.
+    """
+    return F.pmod(F.shiftright("id", 42), F.lit(1024))
+
+
 class TweetStoreJob(StreamJob):
     """Stores each tweet of the feed once, as it was first delivered. Exports can fill its gaps."""
 
     schema = "id bigint, text string, lang string, created_ms bigint, received_ms bigint"
 
     @property
-    def from_feed(self) -> RangeTable:
-        return RangeTable(self.folder / "from_feed", self.schema, "id")
+    def from_feed(self) -> PartitionedTable:
+        return PartitionedTable(self.folder / "from_feed", self.schema, _id_block())
 
     @property
-    def from_csv(self) -> RangeTable:
-        return RangeTable(self.folder / "from_csv", self.schema, "id")
+    def from_csv(self) -> PartitionedTable:
+        return PartitionedTable(self.folder / "from_csv", self.schema, _id_block())
 
     def select(self, tweets: DataFrame) -> DataFrame:
         timed = tweets.withColumns({"created_ms": created_ms(), "received_ms": received_ms()})
@@ -61,17 +70,17 @@ class TweetStoreJob(StreamJob):
         from_feed = self.from_feed.read().withColumn("origin", F.lit("feed"))
         return from_feed.union(self.from_csv.read().withColumn("origin", F.lit("csv")))
 
-    def _insert(self, tweets: DataFrame, table: RangeTable, delivery: int) -> None:
+    def _insert(self, tweets: DataFrame, table: PartitionedTable, delivery: int) -> None:
         if delivery in table:
             return
         if not (self.from_feed.folder.exists() or self.from_csv.folder.exists()):
             table.append(tweets, delivery)
             return
         with cached(tweets):
-            # Ids rise with time, so their range rules out most of the store.
-            ids = tweets.agg(F.min("id"), F.max("id")).first()
-            stored = self.from_feed.read_between(*ids).union(self.from_csv.read_between(*ids))
-            table.append(tweets.join(stored, "id", "left_anti"), delivery)
+            blocks, *ids = tweets.agg(F.collect_set(_id_block()), F.min("id"), F.max("id")).first()
+            stored = self.from_feed.read_blocks(blocks).union(self.from_csv.read_blocks(blocks))
+            near = stored.where(F.col("id").between(*ids))
+            table.append(tweets.join(near, "id", "left_anti"), delivery)
 
 
 class TopicTweetStoreJob(UpsertJob):

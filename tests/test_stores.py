@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.sinks.folders import Folder
-from tagtide.sinks.tables import AppendTable, KeyedTable, RangeTable
+from tagtide.sinks.partitions import PartitionedTable
+from tagtide.sinks.tables import AppendTable, KeyedTable
 from tagtide.sources.feed import stream_tweets
 from tagtide.sources.text_files import read_lines, stream_lines
 from tagtide.streaming.ingest import CsvIngestJob
@@ -21,26 +22,45 @@ def test_a_failed_write_leaves_no_rows_and_can_be_repeated(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
-def test_a_range_is_read_whole_from_deliveries_of_any_width(spark, tmp_path):
-    table = RangeTable(Folder(spark, tmp_path), "id bigint", "id")
-    least, most = -(2**63), 2**63 - 1
-    deliveries = [[3, 4], [-5, None, 2], [], [None], [least, 7, most], [1000], [15, 16, 900]]
+def hundreds(spark, tmp_path):
+    return PartitionedTable(Folder(spark, tmp_path), "id bigint", F.floor(F.col("id") / 100))
+
+
+def test_blocks_and_deliveries_of_any_width_are_read_whole(spark, tmp_path):
+    table, least, most = hundreds(spark, tmp_path), -(2**63), 2**63 - 1
+    deliveries = [[3, 4], [-5, 2], [], [least, 7, most], [1000], [15, 16, 900]]
     for delivery, ids in enumerate(deliveries):
         table.append(spark.createDataFrame([(n,) for n in ids], "id bigint"), delivery)
-    stored = sorted(n for ids in deliveries for n in ids if n is not None)
-    for low, high in [(4, 4), (-5, 3), (16, 1000), (901, 999), (least, most), (most, most)]:
-        found = sorted(row.id for row in table.read_between(low, high).collect())
-        assert found == [n for n in stored if low <= n <= high]
-    assert table.read_between(None, None).isEmpty()
-    assert table.read().count() == sum(map(len, deliveries))
+        assert rows_of(table.read([delivery])) == [(n,) for n in ids]
+    stored = sorted(n for ids in deliveries for n in ids)
+    for blocks in ([0], [-1, 0, 0], [9, 10], [5], []):
+        assert rows_of(table.read_blocks(blocks)) == [(n,) for n in stored if n // 100 in blocks]
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(str(tmp_path)), "id")
+    assert table.read().count() == len(stored) and table.next_delivery() == len(deliveries)
 
 
-def test_reading_a_range_lists_only_the_deliveries_near_it(spark, tmp_path):
-    table = RangeTable(Folder(spark, tmp_path), "id bigint", "id")
+def test_reading_a_block_lists_only_its_own_files(spark, tmp_path):
+    table = hundreds(spark, tmp_path)
     for delivery in range(8):
-        table.append(spark.range(200 * delivery, 200 * delivery + 200, numPartitions=1), delivery)
-    newest = table.read_between(1590, 1700)
-    assert newest.count() == 10 and len(newest.inputFiles()) == 1
+        table.append(spark.range(200 * delivery, 200 * delivery + 200), delivery)
+    newest = table.read_blocks([15, 16])
+    assert newest.count() == 100 and len(newest.inputFiles()) == 1
+
+
+def test_a_delivery_that_failed_between_two_blocks_is_completed(spark, tmp_path, monkeypatch):
+    table, adopt = hundreds(spark, tmp_path), Folder.try_adopt
+    table.append(spark.range(1), 0)
+
+    def failing(folder, staged, name, disposable=False):
+        assert name != "block=2", "the machine is lost"
+        return adopt(folder, staged, name, disposable)
+
+    with monkeypatch.context() as broken, pytest.raises(AssertionError, match="machine"):
+        broken.setattr(Folder, "try_adopt", failing)
+        table.append(spark.range(1, 400), 1)
+    assert 1 not in table and table.next_delivery() == 1
+    table.append(spark.range(0), 1)
+    assert 1 in table and rows_of(table.read()) == [(n,) for n in range(400)]
 
 
 def test_publishing_never_overwrites(spark, tmp_path):
