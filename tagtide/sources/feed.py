@@ -4,7 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.schemas import TWEETS
-from tagtide.sources.files import stream_files
+from tagtide.sources.files import FileSource, Intake
+
+
+def tweet_files(
+    spark: SparkSession, path: str, file_format: str = "parquet", intake: Intake = Intake()
+) -> FileSource:
+    """The tweets in Parquet or JSON-lines files.
+
+    A tweet without a `received_at` counts as received when its file landed, which a replay can
+    repeat. Lines that are no tweets, such as keep-alives and notices, are passed over; the feed
+    ingest job is the one that accounts for them.
+    """
+    return FileSource(spark, path, file_format, TWEETS, intake, _as_tweets)
 
 
 def stream_tweets(
@@ -13,14 +25,12 @@ def stream_tweets(
     file_format: str = "parquet",
     files_per_delivery: int | None = None,
 ) -> DataFrame:
-    """Stream the tweets in Parquet or JSON-lines files.
+    """The stream of `tweet_files`."""
+    return tweet_files(spark, path, file_format, Intake(files_per_delivery)).stream()
 
-    A tweet without a `received_at` counts as received when its file landed, which a replay can
-    repeat. Lines that are no tweets, such as keep-alives and notices, are passed over; the feed
-    ingest job is the one that accounts for them.
-    """
-    tweets = stream_files(spark, path, file_format, TWEETS, files_per_delivery)
+
+def _as_tweets(rows: DataFrame) -> DataFrame:
     landed = F.col("_metadata.file_modification_time")
-    return tweets.withColumn("received_at", F.coalesce("received_at", landed)).where(
+    return rows.withColumn("received_at", F.coalesce("received_at", landed)).where(
         F.col("id").isNotNull() & F.col("created_at").isNotNull()
     )

@@ -1,9 +1,99 @@
 """Streams over files."""
 
+import re
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.sinks.folders import Folder
 
+# Spark passes over a file that is older than this, by default a week, when it lands.
+_ANY_AGE = "36500d"
+
+
+@dataclass(frozen=True)
+class Intake:
+    """How a stream takes in the files of a landing folder.
+
+    A delivery has at most `max_files` files or `max_bytes` bytes, but always one whole file. With
+    `move_to`, files are moved to that folder, under their full path, once their delivery is
+    committed. Listing the landing folder then costs the same however long the job runs. Only one
+    job may read a folder that is cleared so, and no file name may be used twice.
+    """
+
+    max_files: int | None = None
+    max_bytes: int | None = None
+    move_to: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.max_files is not None and self.max_bytes is not None:
+            raise ValueError("bound a delivery either in files or in bytes")
+
+    @property
+    def is_bounded(self) -> bool:
+        return self.max_files is not None or self.max_bytes is not None
+
+    def options(self) -> dict[str, int | str]:
+        options = {
+            "maxFilesPerTrigger": self.max_files,
+            "maxBytesPerTrigger": self.max_bytes,
+            "maxFileAge": _ANY_AGE,
+            "cleanSource": "off" if self.move_to is None else "archive",
+            "sourceArchiveDir": self.move_to,
+        }
+        return {name: value for name, value in options.items() if value is not None}
+
+
+@dataclass(frozen=True)
+class FileSource:
+    """One file, or the files that land under a folder, and how to `decode` their rows.
+
+    Jobs take a source in place of its stream, and can then look at the files that are waiting.
+    """
+
+    spark: SparkSession
+    path: str
+    file_format: str
+    schema: str
+    intake: Intake = Intake()
+    decode: Callable[[DataFrame], DataFrame] | None = None
+
+    def stream(self) -> DataFrame:
+        """The rows of all files, oldest file first."""
+        reader = self.spark.readStream.format(self.file_format).schema(self.schema)
+        path = self.path
+        if Folder(self.spark, path).is_file():
+            # The file source insists on a folder or a pattern; this pattern matches the one file.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return self._decoded(reader.load(path, recursiveFileLookup=True, **self.intake.options()))
+
+    def files(self) -> set[str]:
+        """The URIs of the files that are there now."""
+        everything = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return set(map(file_uri, everything.inputFiles()))
+
+    def read(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some of `files`, as a table."""
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(name)) for name in sorted(files)]
+        return self._decoded(self.spark.read.load(paths, self.file_format, self.schema))
+
+    def move_away(self, files: Iterable[str]) -> None:
+        """Move loaded files as the intake says. One whose place is taken stays where it is."""
+        for name in files:
+            folder, _, base = unquote(urlparse(name).path).rpartition("/")
+            target = Folder(self.spark, self.intake.move_to.rstrip("/") + folder)
+            target.try_adopt(Folder(self.spark, unquote(name)), base)
+
+    def _decoded(self, rows: DataFrame) -> DataFrame:
+        return rows if self.decode is None else self.decode(rows)
+
+
+def file_uri(name: str) -> str:
+    """One spelling for a file, which Spark names now `file:/a` and now `file:///a`."""
+    return re.sub(r"^(\w+):///", r"\1:/", name)
+
 
 def stream_files(
     spark: SparkSession,
@@ -13,10 +103,4 @@ def stream_files(
     files_per_delivery: int | None = None,
 ) -> DataFrame:
     """Stream one file, or the files that land in a folder, oldest first."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    if files_per_delivery is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    if Folder(spark, path).is_file():
-        # The file source insists on a folder or a pattern; this pattern matches the one file.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.option("recursiveFileLookup", True).load(path)
+    return FileSource(spark, path, file_format, schema, Intake(files_per_delivery)).stream()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.schemas import KEYED_MESSAGES, TEXT_LINES, TOPIC_RECORDS, TWEET_DELIVERIES, TWEETS
-from tagtide.sources.files import stream_files
+from tagtide.sources.files import FileSource, Intake
 
 TABLES = {
     "tweets": TWEETS,
@@ -26,9 +26,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def table_files(
+    spark: SparkSession, data_dir: str, name: str, intake: Intake = Intake()
+) -> FileSource:
+    return FileSource(spark, table_path(data_dir, name), "parquet", TABLES[name], intake)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A recorded table as a stream. It comes in one delivery, so its rows may be in any order."""
-    return stream_files(spark, table_path(data_dir, name), "parquet", TABLES[name])
+    return table_files(spark, data_dir, name).stream()
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:

@@ -4,10 +4,12 @@ Plain files have no line ids. In numbered files, as `cat -n` and many log shippe
 each line starts with its number and a tab; the number becomes `line_id`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.sources.files import stream_files
+from tagtide.sources.files import FileSource, Intake
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
@@ -15,12 +17,19 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
     return _as_lines(spark.read.option("recursiveFileLookup", True).text(path), numbered)
 
 
+def line_files(
+    spark: SparkSession, path: str, numbered: bool = False, intake: Intake = Intake()
+) -> FileSource:
+    """The lines of the files that land under a folder. Each file is read once, and whole."""
+    decode = partial(_as_lines, numbered=numbered)
+    return FileSource(spark, path, "text", "value string", intake, decode)
+
+
 def stream_lines(
     spark: SparkSession, path: str, numbered: bool = False, files_per_delivery: int | None = None
 ) -> DataFrame:
-    """The lines of the files that land under a folder. Each file is read once, and whole."""
-    text = stream_files(spark, path, "text", "value string", files_per_delivery)
-    return _as_lines(text, numbered)
+    """The stream of `line_files`."""
+    return line_files(spark, path, numbered, Intake(files_per_delivery)).stream()
 
 
 def _as_lines(text: DataFrame, numbered: bool) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that load raw input into a typed table, and set aside what they cannot read."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -28,6 +29,35 @@ from tagtide.topics.publishing import publish_delivery
 _LOG_COLUMNS = ", ".join(f"`{name}` string" for name in LOG_FIELDS)
 
 
+class RawLinesJob(StreamJob):
+    """Stores every line of landed text files as it is, with its file and its delivery.
+
+    With an intake that is bounded in bytes and moves loaded files away, this works off a backlog of
+    any size at an even pace, and leaves the landing folder empty. Deliveries count from 1.
+    """
+
+    @property
+    def lines(self) -> AppendTable:
+        schema = "file_name string, file_size bigint, line string, delivery_no int"
+        return self.table("lines", schema)
+
+    def select(self, lines: DataFrame) -> DataFrame:
+        return lines.select("file_name", "_metadata.file_size", "line")
+
+    def deliver(self, rows: DataFrame, delivery: int) -> None:
+        self.lines.append(rows.withColumn("delivery_no", F.lit(delivery + 1)), delivery)
+
+    def files(self, deliveries: Sequence[int] | None = None) -> DataFrame:
+        """The `n_lines`, `n_bytes` and `delivery_no` of every loaded file that has a line."""
+        by_file = self.lines.read(deliveries).groupBy("file_name", "delivery_no")
+        sizes = by_file.agg(F.count("*").alias("n_lines"), F.max("file_size").alias("n_bytes"))
+        return sizes.select("file_name", "n_lines", "n_bytes", "delivery_no")
+
+    def display(self, delivery: int) -> None:
+        line = "{file_name}: {n_lines} lines, {n_bytes} bytes"
+        console.show(self.files([delivery]), ["file_name"], line, heading="Delivery {delivery_no}")
+
+
 class IngestJob(StreamJob):
     """Every input row ends in exactly one of the tables `accepted` and `quarantine`.
 

@@ -16,6 +16,10 @@ from tagtide.session import cached
 from tagtide.sinks import console
 from tagtide.sinks.folders import Folder
 from tagtide.sinks.tables import AppendTable, KeyedTable
+from tagtide.sources.files import FileSource
+from tagtide.streaming.backlog import Backlog
+
+Input = DataFrame | FileSource
 
 _POLL_SECONDS = 0.02
 # The settings on which the meaning of a job's saved state depends.
@@ -61,6 +65,10 @@ class StreamJob:
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @property
+    def checkpoint(self) -> Folder:
+        return self.folder / "_checkpoint"
+
     @cached_property
     def identity(self) -> str:
         """A name that lasts across restarts. A new folder, which counts anew, gets a new one."""
@@ -71,7 +79,7 @@ class StreamJob:
 
     def run(
         self,
-        *streams: DataFrame,
+        *inputs: Input,
         every_ms: int | None = None,
         stop_when: Callable[[], bool] | None = None,
     ) -> Self:
@@ -80,12 +88,12 @@ class StreamJob:
         The job also ends when it is done, after a delivery at which `stop_when` holds, or on a
         call of `stop`.
         """
-        self._follow(streams, every_ms, stop_when)
+        self._follow(inputs, every_ms, stop_when)
         return self
 
     def _follow(
         self,
-        streams: Sequence[DataFrame],
+        inputs: Sequence[Input],
         every_ms: int | None,
         stop_when: Callable[[], bool] | None,
     ) -> bool:
@@ -105,6 +113,7 @@ class StreamJob:
             while self._stopping.is_set() and (query is None or query.isActive):
                 time.sleep(_POLL_SECONDS)
 
+        streams = [item.stream() if isinstance(item, FileSource) else item for item in inputs]
         query = self._schedule(self.sink(self.select(*streams), handle), every_ms).start()
         try:
             while query.isActive and not self._stopping.wait(_POLL_SECONDS):
@@ -116,15 +125,25 @@ class StreamJob:
             self._stopping.clear()
         if failure is not None:
             raise failure
+        if not stopped:
+            self._move_loaded_files(inputs)
         return not stopped
 
+    def _move_loaded_files(self, inputs: Sequence[Input]) -> None:
+        """Spark moves a delivery's files only when the next one begins, so the last are left."""
+        for source in inputs:
+            if isinstance(source, FileSource) and source.intake.move_to is not None:
+                backlog = Backlog(source, self.checkpoint)
+                backlog.refresh()
+                source.move_away(backlog.delivered)
+
     def stop(self) -> None:
         """Let `run` return once the present delivery is written. Any thread may call this."""
         self._stopping.set()
 
-    def replay(self, *streams: DataFrame) -> Self:
+    def replay(self, *inputs: Input) -> Self:
         """Run over input that is complete, such as a recording, and finish."""
-        self.run(*streams)
+        self.run(*inputs)
         self.finish()
         return self
 
@@ -139,7 +158,7 @@ class StreamJob:
             raise ValueError(f"{self.path} was started with {saved}; use a new folder")
 
     def _schedule(self, writer: DataStreamWriter, every_ms: int | None) -> DataStreamWriter:
-        writer = writer.option("checkpointLocation", (self.folder / "_checkpoint").path)
+        writer = writer.option("checkpointLocation", self.checkpoint.path)
         if every_ms is None:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=f"{every_ms} milliseconds")

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.sources.files import stream_files
+from tagtide.sources.files import FileSource, Intake
 from tagtide.sources.recordings import TABLES
 
 INSTANT = pa.timestamp("ms", "UTC")
@@ -119,19 +119,23 @@ class Landing:
 
     def __init__(self, spark: SparkSession, folder: Path, table: str = "tweets") -> None:
         self.spark, self.folder, self.table = spark, folder, table
+        self._file_numbers = itertools.count()
         folder.mkdir()
 
     def land(self, rows: Sequence[dict] | pa.Table) -> DataFrame:
         """Add a file, newer than all before it, and return the stream."""
-        number = len(list(self.folder.iterdir()))
+        number = next(self._file_numbers)
         path = self.folder / f"{number}.parquet"
         pq.write_table(rows if isinstance(rows, pa.Table) else as_arrow(self.table, rows), path)
         os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
         return self.stream()
 
     def stream(self, files_per_delivery: int | None = None) -> DataFrame:
+        return self.source(max_files=files_per_delivery).stream()
+
+    def source(self, **intake) -> FileSource:
         schema = TABLES[self.table]
-        return stream_files(self.spark, str(self.folder), "parquet", schema, files_per_delivery)
+        return FileSource(self.spark, str(self.folder), "parquet", schema, Intake(**intake))
 
 
 def lose_last_commit(job_folder: str | Path) -> None:
@@ -143,6 +147,15 @@ def lose_last_commit(job_folder: str | Path) -> None:
             path.unlink()
 
 
+def assert_bounded_deliveries(loaded: list[tuple[int, int]], limit: int) -> None:
+    """`loaded` has, in order, the delivery and the size of each file."""
+    groups = itertools.groupby(loaded, key=lambda file: file[0])
+    sizes = {number: [size for _, size in files] for number, files in groups}
+    assert list(sizes) == list(range(1, len(sizes) + 1))
+    assert all(sum(own) <= limit or len(own) == 1 for own in sizes.values())
+    assert all(sum(first + second) > limit for first, second in itertools.pairwise(sizes.values()))
+
+
 def run_side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict]:
     """Start `check` for the `case` of every selected test that uses the calling fixture.
 
