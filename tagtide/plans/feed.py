@@ -8,7 +8,8 @@ from tagtide.functions.time import SECOND, created_ms, received_ms
 from tagtide.operators import cascades, feed_health, tweets
 from tagtide.operators.sliding import count_panes
 from tagtide.session import scratch_folder
-from tagtide.sources.recordings import read_table, stream_table
+from tagtide.sources.files import Intake
+from tagtide.sources.recordings import read_table, stream_table, table_files
 from tagtide.streaming.capture import CaptureJob, CopyJob, PreviewJob, TextDumpJob
 from tagtide.streaming.relay import FanOutJob
 from tagtide.topics.folder import FolderBroker
@@ -71,13 +72,13 @@ def skip_empty_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten texts of every second, as the preview job shows them."""
     job = PreviewJob(spark, scratch_folder(spark))
-    return job.replay(stream_table(spark, data_dir, "tweets")).shown.read()
+    return job.replay(table_files(spark, data_dir, "tweets")).shown.read()
 
 
 def tweet_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save whole seconds of the feed until more than 1,000 tweets are saved, and audit them."""
     job = CaptureJob(spark, scratch_folder(spark))
-    return job.replay(stream_table(spark, data_dir, "tweets")).audit()
+    return job.replay(table_files(spark, data_dir, "tweets", Intake(max_bytes=2**30))).audit()
 
 
 def archive_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def archive_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed by the second, merge that into minutes, and measure the minutes."""
     job = CaptureJob(spark, scratch_folder(spark), limit=None, layout="few_files")
-    archive = job.replay(stream_table(spark, data_dir, "tweets")).archive
+    archive = job.replay(table_files(spark, data_dir, "tweets")).archive
     archive.compact(include_newest=True)
     return archive.compacted_sizes().withColumnRenamed("period_ms", "minute_ms")
 

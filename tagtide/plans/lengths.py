@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.operators import lengths
 from tagtide.operators.tweets import with_length
 from tagtide.session import checkpoint, scratch_folder
-from tagtide.sources.recordings import read_table, stream_table
+from tagtide.sources.recordings import read_table, stream_table, table_files
 from tagtide.streaming.lengths import AverageLengthJob, LongestLengthJob
 from tagtide.streaming.windowed import SlidingLengthJob
 
@@ -58,13 +58,13 @@ def record_running_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the average length job reports after each second of the feed."""
     job = AverageLengthJob(spark, scratch_folder(spark))
-    return job.replay(stream_table(spark, data_dir, "tweets")).report.read()
+    return job.replay(table_files(spark, data_dir, "tweets")).report.read()
 
 
 def longest_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the longest length job reports for each tweet of the feed."""
     job = LongestLengthJob(spark, scratch_folder(spark))
-    return job.replay(stream_table(spark, data_dir, "tweets")).report.read()
+    return job.replay(table_files(spark, data_dir, "tweets")).report.read()
 
 
 def sliding_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:

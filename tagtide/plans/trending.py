@@ -6,7 +6,7 @@ from tagtide.functions.time import MINUTE, SECOND
 from tagtide.operators import trends
 from tagtide.operators.sliding import Sliding
 from tagtide.session import scratch_folder
-from tagtide.sources.recordings import read_table, stream_table, stream_topic
+from tagtide.sources.recordings import read_table, stream_table, stream_topic, table_files
 from tagtide.streaming.leaderboards import TopicTrendingJob
 from tagtide.streaming.revising import CreationTimeTrendingJob
 from tagtide.streaming.trending import SurgeJob, TrendingJob, TrendingTweetsJob, UnbrokenCountsJob
@@ -22,20 +22,20 @@ def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same lists, as the trending job emits them from the feed."""
     job = TrendingJob(spark, scratch_folder(spark))
-    return job.replay(stream_table(spark, data_dir, "tweets")).lists.read()
+    return job.replay(table_files(spark, data_dir, "tweets")).lists.read()
 
 
 def trending_five_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every second, the top ten English hashtags of the last five minutes."""
     window = Sliding(5 * MINUTE, SECOND)
     job = TrendingJob(spark, scratch_folder(spark), window=window)
-    return job.replay(stream_table(spark, data_dir, "tweets")).lists.read()
+    return job.replay(table_files(spark, data_dir, "tweets")).lists.read()
 
 
 def trending_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every second, the top ten hashtags of the last 30 seconds in each language."""
     job = TrendingJob(spark, scratch_folder(spark), lang=None)
-    return job.replay(stream_table(spark, data_dir, "tweets")).lists.read()
+    return job.replay(table_files(spark, data_dir, "tweets")).lists.read()
 
 
 def trending_by_creation_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def sliding_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_counts_with_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same counts as unbroken series, which stay at zero when a hashtag is not in use."""
     job = UnbrokenCountsJob(spark, scratch_folder(spark))
-    return job.replay(stream_table(spark, data_dir, "tweets")).counts.read()
+    return job.replay(table_files(spark, data_dir, "tweets")).counts.read()
 
 
 def trending_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def trending_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweets_with_trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English tweets that use a hashtag which was in the top ten when they arrived."""
     job = TrendingTweetsJob(spark, scratch_folder(spark))
-    return job.replay(stream_table(spark, data_dir, "tweets")).matches.read()
+    return job.replay(table_files(spark, data_dir, "tweets")).matches.read()
 
 
 def topic_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def topic_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which a hashtag's use is three times its average of the five before."""
     job = SurgeJob(spark, scratch_folder(spark))
-    return job.replay(stream_table(spark, data_dir, "tweets")).surges.read()
+    return job.replay(table_files(spark, data_dir, "tweets")).surges.read()
 
 
 def hashtag_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tagtide.functions.time import MINUTE
 from tagtide.operators import words
 from tagtide.operators.tweets import ENGLISH, in_language
 from tagtide.session import scratch_folder
-from tagtide.sources.recordings import read_table, stream_table
+from tagtide.sources.recordings import read_table, stream_table, table_files
 from tagtide.streaming.capture import TextDumpJob
 from tagtide.streaming.trending import TrendingWordsJob
 
@@ -51,7 +51,7 @@ def archive_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most used words in the English tweets of each minute."""
     job = TrendingWordsJob(spark, scratch_folder(spark))
-    lists = job.replay(stream_table(spark, data_dir, "tweets")).lists.read()
+    lists = job.replay(table_files(spark, data_dir, "tweets")).lists.read()
     return lists.select((F.col("window_end_ms") - MINUTE).alias("minute_ms"), "word", "n", "rank")
 
 

@@ -1,14 +1,14 @@
 """Jobs that show or save the feed's texts, batch by batch."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagtide.functions.time import SECOND, Span
+from tagtide.functions.time import EARLIEST, LATEST, SECOND, Span
 from tagtide.operators.ranking import top_k
 from tagtide.operators.running import accumulate
 from tagtide.operators.tweets import having_text, with_batch
@@ -57,15 +57,20 @@ class CaptureJob(ClosingJob):
     """Saves the texts of each batch in a folder of its own, and reports the running count.
 
     Batches are saved whole and in order. The job stops after the one that takes the count above
-    `limit`; with None it archives the feed for as long as it runs. A text whose batch has closed
-    is saved with the first batch that is still open, so no batch ever gets a second folder.
+    `limit`; with None it archives the feed for as long as it runs. Given a file source, it stops
+    without reading the files that hold only later batches, and writes no text that it will not
+    save. A text whose batch has closed is added to that batch's folder, as a further file.
     """
 
     width: int = SECOND
     limit: int | None = 1000
     layout: Layout = "one_file"
+    # The batch that passes the limit, if it is among the batches that have been counted ahead.
+    _last_ms: int = field(default=LATEST, init=False, repr=False)
+    _counted_until: int = field(default=EARLIEST, init=False, repr=False)
 
     held_schema: ClassVar[str] = "batch_ms bigint, text string"
+    caches: ClassVar[bool] = False
 
     @property
     def archive(self) -> TextArchive:
@@ -84,18 +89,7 @@ class CaptureJob(ClosingJob):
     def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
         if self._is_past_limit(totals):
             return totals
-        first_open = F.lit(closed.after + self.width)
-        rows = rows.withColumn("batch_ms", F.greatest("batch_ms", first_open))
-        sizes = (
-            rows.where(F.col("batch_ms") <= closed.until)
-            .groupBy("batch_ms")
-            .agg(F.count("*").alias("n_tweets"))
-        )
-        counts = accumulate(sizes, "batch_ms", {"added": (F.sum, "n_tweets")}, step=self.width)
-        counts = counts.withColumn("total_tweets", F.col("added") + totals.get("saved", 0))
-        if self.limit is not None:
-            counts = counts.where(F.col("total_tweets") - F.col("n_tweets") <= self.limit)
-        with cached(counts):
+        with cached(self._counts(rows.where(F.col("batch_ms") <= closed.until), totals)) as counts:
             last_batch, saved = counts.agg(F.max("batch_ms"), F.max("total_tweets")).first()
             if saved is None:
                 return totals
@@ -103,15 +97,49 @@ class CaptureJob(ClosingJob):
             self.report.append(counts, delivery)
         return {"saved": saved}
 
+    def last_needed(self, retained: DataFrame, totals: Totals) -> int:
+        """Counts the open batches, with the texts that waiting files hold up to their end."""
+        if self._is_past_limit(totals):
+            return EARLIEST
+        if self.limit is None or self._last_ms < LATEST:
+            return self._last_ms
+        newest, saved = self._count_ahead(retained, totals)
+        if self.backlog is not None and newest > self._counted_until:
+            self._counted_until = newest
+            if (waiting := self.backlog.reaching_before(newest)) is not None:
+                known = retained.unionByName(self.select(waiting))
+                newest, saved = self._count_ahead(known.where(F.col("batch_ms") <= newest), totals)
+        if saved > self.limit:
+            self._last_ms = newest
+        return self._last_ms
+
     def audit(self) -> DataFrame:
-        """The report, with the `n_lines` that each batch's folder turns out to hold."""
+        """The counts of each batch, late texts included, and the `n_lines` found in its folder."""
+        sizes = self.report.read().groupBy("batch_ms").agg(F.sum("n_tweets").alias("n_tweets"))
         found = self.archive.batch_lines().groupBy("batch_ms").agg(F.count("*").alias("n_lines"))
-        return self.report.read().join(found, "batch_ms", "left")
+        return self._with_totals(sizes, 0).join(found, "batch_ms", "left")
 
     def display(self, delivery: int) -> None:
         line = "{batch_ms} ms: {total_tweets} tweets saved"
         console.show(self.report.read([delivery]), ["batch_ms"], line)
 
+    def _counts(self, rows: DataFrame, totals: Totals) -> DataFrame:
+        """`n_tweets` and `total_tweets` of each batch up to the one that passes the limit."""
+        sizes = rows.groupBy("batch_ms").agg(F.count("*").alias("n_tweets"))
+        counts = self._with_totals(sizes, totals.get("saved", 0))
+        if self.limit is None:
+            return counts
+        return counts.where(F.col("total_tweets") - F.col("n_tweets") <= self.limit)
+
+    def _count_ahead(self, rows: DataFrame, totals: Totals) -> tuple[int, int]:
+        """The last batch that would be saved if no other rows came, and the count after it."""
+        last = self._counts(rows, totals).agg(F.max("batch_ms"), F.max("total_tweets")).first()
+        return (EARLIEST, 0) if last[0] is None else tuple(last)
+
+    def _with_totals(self, sizes: DataFrame, before: int) -> DataFrame:
+        summed = accumulate(sizes, "batch_ms", {"added": (F.sum, "n_tweets")}, step=self.width)
+        return summed.withColumn("total_tweets", F.col("added") + before).drop("added")
+
     def _is_past_limit(self, totals: Totals) -> bool:
         return self.limit is not None and totals.get("saved", 0) > self.limit
 

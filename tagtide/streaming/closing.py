@@ -2,9 +2,9 @@
 
 A batch is a period of time, by default a second, labelled by its end `batch_ms`. A delivery is
 whatever Spark hands over at a trigger. One delivery can hold many batches, and one batch can be
-spread over several deliveries. Deliveries are therefore only stored. A separate step, the closing,
-takes what was stored, writes the output for complete batches and carries the rest, so the output
-does not depend on how the stream was cut. Outputs are numbered by closing.
+spread over several deliveries. So each delivery writes the output for the batches that it
+completes and carries the rest, and the output does not depend on how the stream was cut. Outputs
+are numbered by step: a delivery, or a closing at the end of the input.
 
 Spark's watermarks do the same for plain aggregates. They cannot rank, cannot run one total across
 windows, and never release the last windows of a feed that ends.
@@ -12,31 +12,41 @@ windows, and never release the last windows of a feed that ends.
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import Any, Self
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.time import EARLIEST, LATEST, Span
-from tagtide.sinks.tables import DELIVERY, AppendTable
-from tagtide.streaming.job import StreamJob
+from tagtide.functions.time import EARLIEST, LATEST, Span, received_ms
+from tagtide.session import Observed, cached
+from tagtide.sinks.tables import AppendTable
+from tagtide.sources.files import FileSource
+from tagtide.streaming.backlog import Backlog
+from tagtide.streaming.job import Input, StreamJob
 from tagtide.streaming.state import CarriedState
 
 log = logging.getLogger(__name__)
 
 Totals = dict[str, int]
 
-_FINISHED = "_finished"
+
+class _Progress(NamedTuple):
+    totals: Totals
+    taken: int = -1
+    clock_ms: int = EARLIEST
+    closed_until: int = EARLIEST
 
 
 @dataclass(kw_only=True)
 class ClosingJob(StreamJob):
     """A batch closes once a row has come that is `delay_ms` or more past its end.
 
-    Nothing closes while files that were waiting at the start of a run are unread, so those may be
-    in any order and cut into any deliveries. After that, every delivery is followed by a closing.
+    Files that are waiting may be in any order and cut into any deliveries. Given a file source, the
+    job looks up the earliest arrival in each of them and closes the batches before it, so output
+    flows during a backlog. Given only a stream, it closes nothing until it has caught up.
 
     Rows that come for a closed batch are warned of and kept in the table `stragglers`. They still
     go into every output that has not been written yet, but a written one is never revised. With
@@ -44,8 +54,12 @@ class ClosingJob(StreamJob):
     """
 
     delay_ms: int | None = 0
+    backlog: Backlog | None = field(default=None, init=False, repr=False)
     _caught_up: bool = field(default=False, init=False, repr=False)
-    _stored_here: list[int] = field(default_factory=list, init=False, repr=False)
+    _replaying: bool = field(default=False, init=False, repr=False)
+
+    # Whether a summarised delivery is cheaper to cache than to read again.
+    caches: ClassVar[bool] = True
 
     @property
     def width(self) -> int:
@@ -57,14 +71,17 @@ class ClosingJob(StreamJob):
         """The columns of `summarise`, among them `batch_ms`."""
         raise NotImplementedError
 
+    def clock(self) -> Column:
+        """An aggregate over a delivery: a time that the stream has surely reached.
+
+        It is observed on the way into `summarise`, so the rows dropped there tell the time too.
+        """
+        return F.max("batch_ms") - self.width
+
     def summarise(self, rows: DataFrame) -> DataFrame:
         """Reduce a delivery to what `emit` needs."""
         return rows
 
-    def clock(self) -> Column:
-        """An aggregate over the summarised rows: a time that the stream has surely reached."""
-        return F.max("batch_ms") - self.width
-
     def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
         """Write the output for the batches that have just closed; return the totals to carry."""
         raise NotImplementedError
@@ -73,6 +90,10 @@ class ClosingJob(StreamJob):
         """The rows that later output depends on."""
         return rows.where(F.col("batch_ms") > closed_until)
 
+    def last_needed(self, retained: DataFrame, totals: Totals) -> int:
+        """A batch after which no row will ever be emitted, so that none need be carried."""
+        return LATEST
+
     @cached_property
     def state(self) -> CarriedState:
         return CarriedState(self.folder / "_state", self.held_schema)
@@ -81,91 +102,111 @@ class ClosingJob(StreamJob):
     def stragglers(self) -> AppendTable:
         return self.table("stragglers", self.held_schema)
 
-    @property
-    def arrivals(self) -> AppendTable:
-        """The summarised deliveries that no closing has taken yet."""
-        return self.table("_arrivals", self.held_schema)
-
     def totals(self) -> Totals:
-        return self._progress()["totals"]
+        return self._progress().totals
 
     def run(
         self,
-        *streams: DataFrame,
+        *inputs: Input,
         every_ms: int | None = None,
         stop_when: Callable[[], bool] | None = None,
     ) -> Self:
-        """Take all input that is waiting and close; then, given `every_ms`, follow the stream."""
+        """Take all input that is waiting; then, given `every_ms`, follow the stream."""
+        (source,) = inputs
+        self.backlog = Backlog(source, self.checkpoint) if isinstance(source, FileSource) else None
         self._caught_up = False
-        if self._follow(streams, None, stop_when):
+        self._check_settings()
+        self._complete_closing()
+        if self._follow(inputs, None, stop_when) and not self._replaying:
             self._caught_up = True
-            self.close()
+            self._close(self._horizon(self._progress().clock_ms))
             if every_ms is not None:
-                self._follow(streams, every_ms, stop_when)
+                self._follow(inputs, every_ms, stop_when)
         return self
 
+    def replay(self, *inputs: Input) -> Self:
+        self._replaying = True
+        return super().replay(*inputs)
+
     def deliver(self, rows: DataFrame, delivery: int) -> None:
-        if delivery in self.arrivals or delivery <= self._progress()["taken"]:
+        progress = self._progress()
+        if delivery <= progress.taken:
             return
-        if (self.folder / _FINISHED).exists():
+        if progress.closed_until == LATEST:
             raise RuntimeError(f"the job in {self.path} was finished and takes no more input")
-        self.arrivals.append(self.summarise(rows), delivery)
-        self._stored_here.append(delivery)
+        if self.backlog is not None and self._may_be_behind():
+            self.backlog.refresh()
+        is_last = self._replaying and self.backlog is not None and not self.backlog.waiting
+        clock = None if is_last else Observed(rows, now=F.greatest(self.clock(), F.lit(EARLIEST)))
+        arrived = self.summarise(rows if is_last else clock.rows)
+        with cached(arrived) if self.caches else nullcontext():
+            if not is_last or progress.closed_until > EARLIEST:
+                self._set_aside_stragglers(arrived, progress.closed_until)
+            now = LATEST if is_last else max(progress.clock_ms, clock.values()["now"])
+            until = LATEST if is_last else self._horizon(now)
+            self._step(arrived, progress._replace(taken=delivery, clock_ms=now), until)
 
     def after_delivery(self, delivery: int) -> None:
-        if self._caught_up:
-            self.close()
-
-    def close(self) -> None:
-        """Write the output for the batches that the stored deliveries complete."""
-        last = self.arrivals.next_delivery() - 1
-        while self.delay_ms is not None and (progress := self._progress())["taken"] < last:
-            closing = self.state.last_delivery() + 1
-            # Noted first, so that a closing that is repeated after a failure takes the same rows.
-            taken = (self.folder / "_closings").note_once(str(closing), lambda: {"taken": last})
-            self._close(closing, progress, taken["taken"])
-            while self._stored_here and self._stored_here[0] <= taken["taken"]:
-                (self.arrivals.folder / f"{DELIVERY}{self._stored_here.pop(0)}").remove()
+        """Output is shown by the step that writes it."""
 
     def finish(self) -> None:
         """Close the batches that are still open. After this the job takes no more input."""
-        self.close()
-        progress, closing = self._progress(), self.state.last_delivery() + 1
-        waiting = range(progress["taken"] + 1, self.arrivals.next_delivery())
-        if not closing and not waiting:
-            return
-        self.folder.note_once(_FINISHED, lambda: {"last_closing": closing})
-        held = self.state.rows(closing - 1)
-        if waiting:
-            held = held.unionByName(self.arrivals.read(waiting))
-        self.emit(held, Span(progress["closed_until"], LATEST), progress["totals"], closing)
-        super().after_delivery(closing)
-
-    def _progress(self) -> dict[str, Any]:
-        """The last delivery that was taken, up to when batches are closed, and the totals."""
-        start = {"taken": -1, "closed_until": EARLIEST, "totals": {}}
-        return start | self.state.counters(self.state.last_delivery())
-
-    def _close(self, closing: int, progress: dict[str, Any], taken: int) -> None:
-        arrived = self.arrivals.read(range(progress["taken"] + 1, taken + 1))
-        after = progress["closed_until"]
-        until = self._advance(arrived, after, closing)
-        if until == after:
-            self.state.add(closing, arrived, progress | {"taken": taken})
-            return
-        held = arrived.unionByName(self.state.rows(closing - 1)) if closing else arrived
-        totals = self.emit(held, Span(after, until), progress["totals"], closing)
-        progress = {"taken": taken, "closed_until": until, "totals": totals}
-        self.state.replace(closing, self.retain(held, until), progress)
-        super().after_delivery(closing)
-
-    def _advance(self, arrived: DataFrame, closed_until: int, closing: int) -> int:
-        """The time up to which the arrived rows close batches. Their stragglers are set aside."""
+        self._complete_closing()
+        self._close(LATEST)
+
+    def _progress(self) -> _Progress:
+        return _Progress(**{"totals": {}, **self.state.counters(self.state.last_delivery())})
+
+    def _may_be_behind(self) -> bool:
+        is_bounded = self.backlog.source.intake.is_bounded
+        return is_bounded or not self._caught_up or bool(self.backlog.waiting)
+
+    def _horizon(self, clock_ms: int) -> int:
+        """The end of the last batch that neither the delay nor a waiting file keeps open."""
+        if self.backlog is not None:
+            earliest_ms = self.backlog.earliest_ms(received_ms())
+        else:
+            earliest_ms = LATEST if self._caught_up else EARLIEST
+        if self.delay_ms is None:
+            return EARLIEST
+        return min(clock_ms - self.delay_ms, earliest_ms) // self.width * self.width
+
+    def _set_aside_stragglers(self, arrived: DataFrame, closed_until: int) -> None:
         is_late = F.col("batch_ms") <= closed_until
-        now, n_late = arrived.agg(self.clock(), F.count_if(is_late)).first()
-        if n_late:
+        if n_late := arrived.agg(F.count_if(is_late)).first()[0]:
             log.warning("%s: %d rows came after their batch closed", self.path, n_late)
-            self.stragglers.append(arrived.where(is_late), closing)
-        if now is None:
-            return closed_until
-        return max(closed_until, (now - self.delay_ms) // self.width * self.width)
+            self.stragglers.append(arrived.where(is_late), self.state.last_delivery() + 1)
+
+    def _close(self, until: int) -> None:
+        progress = self._progress()
+        if progress.taken >= 0 and until > progress.closed_until:
+            self._step(None, progress, until)
+
+    def _complete_closing(self) -> None:
+        """Repeat a step without a delivery that was cut short. Spark repeats the others."""
+        begun = self.folder / f"_closings/{self.state.last_delivery() + 1}"
+        if begun.exists() and (plan := begun.read_note())["taken"] == self._progress().taken:
+            self._close(plan["until"])
+
+    def _step(self, arrived: DataFrame | None, progress: _Progress, until: int) -> None:
+        step, after = self.state.last_delivery() + 1, progress.closed_until
+        # Noted first, so that a step that is repeated after a failure closes the same batches.
+        plan = {"taken": progress.taken, "until": max(until, after)}
+        plan = (self.folder / "_closings").note_once(str(step), plan.copy)
+        if plan["taken"] != progress.taken:
+            raise RuntimeError(f"a delivery to {self.path} was cut short; run the job again first")
+        held, until = arrived, plan["until"]
+        if step:
+            carried = self.state.rows(step - 1)
+            held = carried if arrived is None else arrived.unionByName(carried)
+        if until == after:
+            needed = F.col("batch_ms") <= self.last_needed(held, progress.totals)
+            self.state.add(step, arrived.where(needed), progress._asdict())
+            return
+        totals, kept = self.emit(held, Span(after, until), progress.totals, step), None
+        if until < LATEST:
+            kept = self.retain(held, until)
+            kept = kept.where(F.col("batch_ms") <= self.last_needed(kept, totals))
+        progress = progress._replace(totals=totals, closed_until=until)
+        self.state.replace(step, kept, progress._asdict())
+        super().after_delivery(step)

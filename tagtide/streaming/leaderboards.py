@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.time import EARLIEST, LATEST, MINUTE, Span, period_end, record_ms
@@ -15,7 +15,7 @@ from tagtide.operators.sliding import Sliding, count_panes, sliding_top_k
 from tagtide.operators.trends import cumulative_top_k
 from tagtide.session import cached, checkpoint
 from tagtide.sinks import console
-from tagtide.sinks.tables import AppendTable
+from tagtide.sinks.tables import AppendTable, SnapshotTable
 from tagtide.streaming.closing import ClosingJob, Totals
 from tagtide.streaming.job import StreamJob, UpsertJob
 from tagtide.streaming.state import CarriedState
@@ -23,15 +23,22 @@ from tagtide.streaming.state import CarriedState
 _BOARD_LINE = "{rank:>3}. {hashtag} ({n})"
 
 
+@dataclass(kw_only=True)
 class LeaderboardJob(StreamJob):
-    """Keeps all-time counts in Spark's state store, and writes the whole board at each refresh."""
+    """Keeps all-time counts in Spark's state store, and writes the whole board at each refresh.
+
+    Only the last `keep` boards stay on storage; with None, all do.
+    """
 
-    output_mode = "complete"
-    usual_interval_ms = MINUTE
+    keep: int | None = 10
+
+    output_mode: ClassVar[str] = "complete"
+    usual_interval_ms: ClassVar[int] = MINUTE
 
     @property
-    def boards(self) -> AppendTable:
-        return self.table("boards", "hashtag string, n bigint, rank bigint")
+    def boards(self) -> SnapshotTable:
+        schema = "hashtag string, n bigint, rank bigint"
+        return SnapshotTable(self.folder / "boards", schema, self.keep)
 
     def select(self, records: DataFrame) -> DataFrame:
         return hashtag_totals(hashtag_uses(records))
@@ -74,6 +81,9 @@ class SnapshotJob(ClosingJob):
         hashtag = F.explode_outer("hashtags").alias("hashtag")
         return decode_payloads(records).select("record_time", hashtag)
 
+    def clock(self) -> Column:
+        return F.max(record_ms())
+
     def summarise(self, rows: DataFrame) -> DataFrame:
         return count_panes(rows, record_ms(), ["hashtag"], self.width)
 

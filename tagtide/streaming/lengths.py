@@ -22,7 +22,7 @@ from tagtide.operators.tweets import with_length
 from tagtide.sinks import console
 from tagtide.sinks.tables import AppendTable
 from tagtide.streaming.closing import ClosingJob, Totals
-from tagtide.streaming.job import StreamJob
+from tagtide.streaming.job import Input, StreamJob
 
 
 @dataclass(kw_only=True)
@@ -82,13 +82,8 @@ class LongestLengthJob(ClosingJob):
         return {"longest": max(before, records.agg(F.max("best")).first()[0] or 0)}
 
     def display(self, delivery: int) -> None:
-        console.show(
-            self.report.read([delivery]),
-            [F.desc("received_ms"), F.desc("id")],
-            "tweet {id}: length {text_length}, longest so far {longest_so_far}",
-            heading="Latest tweets",
-            limit=console.CONSOLE_ROWS,
-        )
+        line = "tweet {id}: length {text_length}, longest so far {longest_so_far}"
+        console.show(self.report.read([delivery]), ["received_ms", "id"], line)
 
 
 class LengthTotalsJob(StreamJob):
@@ -114,9 +109,9 @@ class LengthTotalsJob(StreamJob):
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         self.totals.append(rows, delivery)
 
-    def run(self, *streams: DataFrame, **schedule: Any) -> Self:
+    def run(self, *inputs: Input, **schedule: Any) -> Self:
         """Take the tweets that are new since the last run, and log this run in `runs`."""
-        super().run(*streams, **schedule)
+        super().run(*inputs, **schedule)
         run = self.runs.next_delivery()
         counted_before = self.runs.read_latest().agg(F.max("total_tweets")).first()[0] or 0
         entry = (

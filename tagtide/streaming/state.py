@@ -35,7 +35,7 @@ class CarriedState:
     def counters(self, delivery: int) -> dict[str, Any]:
         return self._note(delivery)["counters"]
 
-    def replace(self, delivery: int, rows: DataFrame, counters: dict[str, Any]) -> None:
+    def replace(self, delivery: int, rows: DataFrame | None, counters: dict[str, Any]) -> None:
         self._save(delivery, rows, {"rows_since": delivery, "counters": counters})
 
     def add(self, delivery: int, rows: DataFrame, counters: dict[str, Any]) -> None:
@@ -47,9 +47,10 @@ class CarriedState:
             return {"rows_since": 0, "counters": {}}
         return (self.folder / f"{DELIVERY}{delivery}").read_note()
 
-    def _save(self, delivery: int, rows: DataFrame, note: dict[str, Any]) -> None:
+    def _save(self, delivery: int, rows: DataFrame | None, note: dict[str, Any]) -> None:
         with self.folder.publishing(f"{DELIVERY}{delivery}") as staged:
-            conform(rows, self._versions.schema).write.parquet(staged.path)
+            if rows is not None:
+                conform(rows, self._versions.schema).write.parquet(staged.path)
             staged.write_note(note)
         self._written.append(delivery)
         # A restart needs only the newest version, but the one before may still be being read.

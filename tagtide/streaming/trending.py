@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import lowercase_words
-from tagtide.functions.time import MINUTE, Span, received_ms
+from tagtide.functions.time import EARLIEST, LATEST, MINUTE, Span, received_ms
 from tagtide.operators.sliding import (
     Sliding,
     count_panes,
@@ -19,12 +19,13 @@ from tagtide.operators.tweets import (
     ENGLISH,
     having_text,
     in_language,
+    is_in_language,
     with_batch,
     with_entity_hashtag,
     with_token_hashtag,
 )
 from tagtide.sinks import console
-from tagtide.sinks.tables import AppendTable
+from tagtide.sinks.tables import AppendTable, KeyedTable
 from tagtide.streaming.closing import ClosingJob, Totals
 
 
@@ -32,7 +33,8 @@ from tagtide.streaming.closing import ClosingJob, Totals
 class _HashtagWindowJob(ClosingJob):
     """Counts token hashtags per slide of arrival time, and holds the counts of open windows.
 
-    With `lang` None, every language is counted on its own.
+    With `lang` None, every language is counted on its own. Every tweet moves the clock, so windows
+    go on closing while only untagged tweets or those of other languages arrive.
     """
 
     lang: str | None = ENGLISH
@@ -57,10 +59,18 @@ class _HashtagWindowJob(ClosingJob):
         return f"batch_ms bigint, {_strings(self.keys)}n bigint"
 
     def select(self, tweets: DataFrame) -> DataFrame:
-        return with_token_hashtag(in_language(tweets, self.lang)).select("received_at", *self.keys)
+        text = F.when(is_in_language(self.lang), F.col("text")).alias("text")
+        return tweets.select("received_at", *self.by, text)
+
+    def clock(self) -> Column:
+        return F.max(received_ms())
+
+    def uses(self, tweets: DataFrame) -> DataFrame:
+        """One row for each use of an `item`."""
+        return with_token_hashtag(tweets)
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return count_panes(rows, received_ms(), self.keys, self.width)
+        return count_panes(self.uses(rows), received_ms(), self.keys, self.width)
 
     def retain(self, rows: DataFrame, closed_until: int) -> DataFrame:
         return rows.where(F.col("batch_ms") > closed_until - self.window.reach)
@@ -100,32 +110,44 @@ class TrendingWordsJob(TrendingJob):
 
     item: ClassVar[str] = "word"
 
-    def select(self, tweets: DataFrame) -> DataFrame:
-        word = F.explode(lowercase_words(F.col("text"))).alias("word")
-        return having_text(in_language(tweets, self.lang)).select("received_at", *self.by, word)
+    def uses(self, tweets: DataFrame) -> DataFrame:
+        return having_text(tweets).withColumn("word", F.explode(lowercase_words(F.col("text"))))
 
 
 @dataclass(kw_only=True)
 class UnbrokenCountsJob(_HashtagWindowJob):
     """Counts every hashtag in every window, and goes on with 0 once it has left the window.
 
-    The output grows with all hashtags ever seen times all windows.
+    The series end with the last window that holds any hashtag, and go on from there when the next
+    one comes. The output grows with all hashtags ever seen times all windows, but a step adds to
+    the table of `known` hashtags only those that are new.
     """
 
     @property
     def counts(self) -> AppendTable:
         return self.table("counts", f"window_end_ms bigint, {_strings(self.keys)}n bigint")
 
-    def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
-        counts = sliding_counts_with_zeros(rows, self.keys, self.window, closed)
-        self.counts.append(counts, delivery)
-        return totals
+    @property
+    def known(self) -> KeyedTable:
+        """Every hashtag of a closed batch, with the `batch_ms` of its first use."""
 
-    def retain(self, rows: DataFrame, closed_until: int) -> DataFrame:
-        needed = super().retain(rows, closed_until)
-        expired_ms = closed_until - self.window.reach
-        known = rows.where(F.col("batch_ms") <= expired_ms).select(*self.keys).distinct()
-        return needed.unionByName(known.withColumns({"batch_ms": F.lit(expired_ms), "n": F.lit(0)}))
+        def first_uses(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.keys).agg(F.min("batch_ms").alias("batch_ms"))
+
+        schema = f"{_strings(self.keys)}batch_ms bigint"
+        return KeyedTable(self.folder / "known", schema, first_uses)
+
+    def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
+        known, n_upserts = self.known.read(), totals.get("n_upserts", 0)
+        span = Span(totals.get("emitted_until", EARLIEST), closed.until)
+        panes = rows.unionByName(known.withColumn("n", F.lit(0)))
+        self.counts.append(sliding_counts_with_zeros(panes, self.keys, self.window, span), delivery)
+        if closed.until == LATEST or (newest := rows.agg(F.max("batch_ms")).first()[0]) is None:
+            return totals
+        used = rows.where(F.col("batch_ms") <= closed.until)
+        self.known.upsert(used.join(known, self.keys, "left_anti"), n_upserts)
+        emitted_until = max(span.after, min(closed.until, newest + self.window.reach))
+        return {"emitted_until": emitted_until, "n_upserts": n_upserts + 1}
 
 
 @dataclass(kw_only=True)
@@ -184,6 +206,9 @@ class SurgeJob(ClosingJob):
     def select(self, tweets: DataFrame) -> DataFrame:
         return with_entity_hashtag(tweets, keep_untagged=True).select("received_at", "hashtag")
 
+    def clock(self) -> Column:
+        return F.max(received_ms())
+
     def summarise(self, rows: DataFrame) -> DataFrame:
         return count_panes(rows, received_ms(), ["hashtag"], MINUTE)
 
@@ -204,10 +229,9 @@ class SurgeJob(ClosingJob):
     def display(self, delivery: int) -> None:
         console.show(
             self.surges.read([delivery]),
-            [F.desc("minute_ms"), F.desc("n"), "hashtag"],
+            ["minute_ms", F.desc("n"), "hashtag"],
             "{hashtag}: {n} after {n_before}",
             heading="Surges in the minute from {minute_ms} ms",
-            limit=console.CONSOLE_ROWS,
         )
 
 

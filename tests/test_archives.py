@@ -33,9 +33,9 @@ def test_a_batch_cut_by_a_stop_ends_as_one_file_with_every_line_once(spark, tmp_
     feed.land([tweet(1999, " d "), tweet(1999, " d "), tweet(5000, "e\r")])
     folder = str(tmp_path / "job")
     stopped = CaptureJob(spark, folder, limit=None).run(feed.stream(1), stop_when=lambda: True)
-    # A file is still waiting, so the first delivery is held and no batch is saved yet.
+    # A bare stream does not tell what is still waiting, so no batch is saved yet.
     assert text_files(tmp_path / "job") == []
-    assert stopped.arrivals.deliveries() == [0]
+    assert stopped.state.rows(0).count() == 2
     job = CaptureJob(spark, folder, limit=None).replay(feed.stream()).replay(feed.stream())
     assert text_files(tmp_path / "job") == ["batch_ms=1000", "batch_ms=2000", "batch_ms=6000"]
     assert rows_of(job.archive.batch_lines()) == [
@@ -44,6 +44,26 @@ def test_a_batch_cut_by_a_stop_ends_as_one_file_with_every_line_once(spark, tmp_
     ]
 
 
+@pytest.mark.parametrize("can_join", [True, False])
+def test_a_hot_batch_ends_as_one_file_however_many_wrote_it(spark, tmp_path, monkeypatch, can_join):
+    join, n_parts = Folder.join_files, []
+
+    def counted_join(folder, names, name):
+        n_parts.append(len(names))
+        join(folder, names, name)
+
+    monkeypatch.setattr(Folder, "join_files", counted_join)
+    if not can_join:
+        monkeypatch.setattr(Folder, "can_join_files", lambda _: False)
+    texts = [f"{n} begins\n{n} ends" for n in range(3000)]
+    hot = frame(spark, batch_ms=[1000, *[2000] * 3000, 3000], text=["first", *texts, "last"])
+    TextArchive(Folder(spark, tmp_path)).append(hot.coalesce(1), 0)
+    assert n_parts == [3] * can_join
+    assert text_files(tmp_path) == ["batch_ms=1000", "batch_ms=2000", "batch_ms=3000"]
+    lines = (tmp_path / "batches/batch_ms=2000/delivery-0-0.txt").read_text().splitlines()
+    assert sorted(map("\n".join, zip(lines[::2], lines[1::2], strict=True))) == sorted(texts)
+
+
 def test_the_dump_takes_a_repeated_delivery_once(spark, tmp_path):
     feed, folder = Landing(spark, tmp_path / "feed"), str(tmp_path / "job")
     TextDumpJob(spark, folder).run(feed.land([tweet(0, "é\nb"), tweet(0, None)]))
@@ -66,8 +86,8 @@ def test_compaction_leaves_the_newest_minute_until_it_is_asked_for(spark, archiv
     assert rows_of(archive.compacted_sizes()) == [(0, 2, 4, 3)]
     assert rows_of(archive.batch_lines()) == [(61_000, "é")]
     assert rows_of(archive.lines()) == before
-    retired = [f"{archive.batches.path}/delivery=0/batch_ms={ms}" for ms in (1000, 60_000)]
-    assert rows_of(archive.retired_folders()) == [(path,) for path in retired]
+    retired = [f"{archive.batches.path}/batch_ms={ms}/delivery-0-0.txt" for ms in (1000, 60_000)]
+    assert rows_of(archive.retired_files()) == [(f"file:{path}",) for path in retired]
 
     archive.append(frame(spark, batch_ms=[62_000, 2000], text=["f", "straggler"]), 1)
     for _ in range(2):

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.operators.sliding import Sliding
+from tagtide.sinks import console
 from tagtide.streaming.capture import CaptureJob, PreviewJob
 from tagtide.streaming.lengths import AverageLengthJob, LengthTotalsJob, LongestLengthJob
 from tagtide.streaming.revising import CreationTimeTrendingJob
 from tagtide.streaming.state import CarriedState
-from tagtide.streaming.trending import TrendingJob
-from tagtide.streaming.windowed import SlidingCountsJob
+from tagtide.streaming.trending import TrendingJob, UnbrokenCountsJob
+from tagtide.streaming.windowed import SlidingCountsJob, SlidingLengthJob
 from tests.support import Landing, rows_of, tweet
 
 
@@ -38,6 +39,60 @@ def test_a_window_is_listed_once_and_only_when_it_has_closed(spark, feed, folder
     assert rows_of(job().lists.read())[2:] == [(3000, "#c", 3, 1), (4000, "#c", 3, 1)]
 
 
+def test_lists_keep_coming_while_no_counted_hashtag_arrives(spark, feed, folder):
+    def listed_after(*tweets):
+        feed.land(tweets)
+        job = TrendingJob(spark, folder, window=Sliding(5000, 1000)).run(feed.source())
+        return [end for (end,) in rows_of(job.lists.read(), "window_end_ms")]
+
+    assert listed_after(tweet(0, "#a"), tweet(1000, "no tag")) == [1000]
+    assert listed_after(tweet(3000, "#b", lang="de")) == [1000, 2000, 3000]
+    assert listed_after(tweet(9000, None)) == [1000, 2000, 3000, 4000, 5000]
+
+
+def test_unbroken_series_bridge_a_silence_and_store_each_hashtag_once(spark, feed, folder):
+    for tweets in (
+        [tweet(0, "#a #b"), tweet(4000, "no tag")],
+        [tweet(5000, "#a #c"), tweet(6000, "no tag")],
+        [tweet(6000, "#b"), tweet(20_000, "no tag")],
+    ):
+        feed.land(tweets)
+        job = UnbrokenCountsJob(spark, folder, window=Sliding(2000, 1000)).run(feed.source())
+    job.finish()
+    series = {"#a": [1, 1, 0, 0, 0, 1, 1, 0], "#b": [1, 1, 0, 0, 0, 0, 1, 1], "#c": [1, 1, 0]}
+    assert rows_of(job.counts.read()) == sorted(
+        (8000 - 1000 * back, tag, n) for tag in series for back, n in enumerate(series[tag][::-1])
+    )
+    written = [rows_of(job.known.changed_by(number), "hashtag") for number in range(3)]
+    assert written == [[("#a",), ("#b",)], [("#c",)], []]
+
+
+@pytest.mark.parametrize("job_type", [SlidingCountsJob, SlidingLengthJob])
+def test_no_row_is_copied_into_its_windows_before_it_is_counted(spark, feed, folder, job_type):
+    job, stream = job_type(spark, folder), feed.land([tweet(ms, "#a") for ms in range(0, 2000, 50)])
+    plan = job.select(stream)._jdf.queryExecution().analyzed().toString()
+    assert "sequence(" not in plan and "Expand" not in plan
+    job.run(stream)
+    assert spark.read.format("statestore").load(job.checkpoint.path).count() == 2
+
+
+def test_every_batch_of_a_backlog_is_shown_in_pages(spark, feed, folder, shown, monkeypatch):
+    frame_type, pages = type(spark.range(0)), []
+    fetch = frame_type.toLocalIterator
+
+    def measured_fetch(rows):
+        pages.extend(row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fetch(rows)
+
+    monkeypatch.setattr(frame_type, "toLocalIterator", measured_fetch)
+    monkeypatch.setattr(console, "PAGE_ROWS", 500)
+    feed.land([tweet(1000 * second + n, f"{second}.{n}") for n in (1, 0) for second in range(1200)])
+    PreviewJob(spark, folder).replay(feed.source())
+    batches = ((f"Batch ending at {1000 * s + 1000} ms", f"{s}.0", f"{s}.1") for s in range(1200))
+    assert shown() == [line for batch in batches for line in batch]
+    assert sum(pages) == 2400 and max(pages) < 1000
+
+
 def test_a_failure_between_output_and_state_repeats_no_output(spark, feed, folder, monkeypatch):
     feed.land([tweet(0, "abc"), tweet(0, "abcd"), tweet(2000, "a" * 10)])
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
@@ -55,11 +110,11 @@ def test_a_straggler_is_warned_of_and_still_counted(spark, feed, folder, caplog)
     assert rows_of(job.report.read()) == [(1000, 1, 1, 1), (6000, 3, 6, 2)]
 
 
-def test_a_straggler_is_saved_with_the_first_open_batch(spark, feed, folder):
+def test_a_straggler_is_saved_with_its_own_batch(spark, feed, folder):
     CaptureJob(spark, folder).run(feed.land([tweet(0, "a"), tweet(5000, "b")]))
     job = CaptureJob(spark, folder).replay(feed.land([tweet(1, "late")]))
-    assert rows_of(job.audit()) == [(1000, 1, 1, 1), (6000, 2, 3, 2)]
-    assert rows_of(job.archive.batch_lines()) == [(1000, "a"), (6000, "b"), (6000, "late")]
+    assert rows_of(job.audit()) == [(1000, 2, 2, 2), (6000, 1, 3, 1)]
+    assert rows_of(job.archive.batch_lines()) == [(1000, "a"), (1000, "late"), (6000, "b")]
 
 
 def test_a_live_job_closes_after_each_delivery(spark, feed, folder):
@@ -85,7 +140,8 @@ def test_window_counts_appear_at_once_take_late_rows_and_leave_sparks_state(spar
     assert rows_of(job.counts()) == [(1000, "#a", 1), (2000, "#a", 1), *later]
     job.run(feed.land([tweet(1, "#a #a")]))
     assert rows_of(job.counts()) == [(1000, "#a", 3), (2000, "#a", 3), *later]
-    assert spark.read.format("statestore").load(f"{folder}/_checkpoint").count() == 2
+    assert rows_of(job.counts(job.changed_by(2))) == [(1000, "#a", 3), (2000, "#a", 3)]
+    assert spark.read.format("statestore").load(f"{folder}/_checkpoint").count() == 1
 
 
 def test_a_delay_keeps_batches_open_for_stragglers(spark, feed, folder, shown):
@@ -102,8 +158,7 @@ def test_the_maximum_never_starts_afresh_and_old_state_is_removed(spark, feed, f
     job.finish()
     found = rows_of(job.report.read(), "received_ms", "longest_so_far")
     assert found == [(0, 5), (1, 9), (1000, 9), (2000, 9)]
-    assert job.state.folder.numbered("delivery=") == [2, 3]
-    assert job.arrivals.deliveries() == []
+    assert job.state.folder.numbered("delivery=") == [6, 7]
 
 
 def test_a_delivery_that_closes_nothing_writes_only_its_own_rows(spark, feed, folder):
@@ -112,7 +167,7 @@ def test_a_delivery_that_closes_nothing_writes_only_its_own_rows(spark, feed, fo
     job = TrendingJob(spark, folder, window=Sliding(1000, 1000), delay_ms=None)
     job.run(feed.stream(files_per_delivery=1))
     assert job.lists.read().isEmpty()
-    assert job.arrivals.read().count() == 3 and job.state.last_delivery() == -1
+    assert rows_of(spark.read.parquet(job.state.folder.path), "delivery") == [(0,), (1,), (2,)]
     job.finish()
     assert rows_of(job.lists.read(), "window_end_ms") == [(1000,), (6000,), (10_000,)]
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame
@@ -131,6 +132,7 @@ CASES = {
     "log_error_alarm": Case(traffic.ErrorAlarmJob, SHUFFLED_LOGS, lambda job: job.windows()),
     "log_sessions": Case(traffic.VisitsJob, SHUFFLED_LOGS, lambda job: job.visits()),
 }
+SHUFFLED_CASES = ["tweet_capture_job", "tweet_preview_job", "trending_hashtags"]
 
 
 def run_in_parts(spark, data_root, tmp_path, name):
@@ -172,22 +174,25 @@ def test_job_survives_cuts_restarts_and_a_repeated_delivery(runs, case):
 def shuffled_runs(request, spark, data_root, tmp_path_factory):
     folders = {name: tmp_path_factory.mktemp(name) for name in CASES}
 
-    def run(name):
+    def run(choice):
         """All files are waiting, in no order; the job takes two, dies, and takes the rest."""
+        name, opened = choice
         case, database = CASES[name], open_dataset(data_root / "sf0.001")
         rows = database.sql(f"SELECT * FROM tweets ORDER BY {SHUFFLED_FEED.order}").to_arrow_table()
-        landing, folder = Landing(spark, folders[name] / "input"), str(folders[name] / "job")
+        landing = Landing(spark, folders[name] / opened)
+        folder = str(folders[name] / f"job on {opened}")
         for part in range(4):
             landing.land(rows[len(rows) * part // 4 : len(rows) * (part + 1) // 4])
         job = case.job(spark, folder)
-        job.run(landing.stream(files_per_delivery=1), stop_when=lambda: 1 in job.arrivals)
-        job = case.job(spark, folder).replay(landing.stream(files_per_delivery=1))
+        feed = landing.stream(1) if opened == "stream" else landing.source(max_files=1)
+        job.run(feed, stop_when=lambda: 1 in job.state)
+        job = case.job(spark, folder).replay(feed)
         assert job.stragglers.read().isEmpty()
         return assert_matches(case.result(job), database, expected_sql(name))
 
     yield from run_side_by_side(request, run)
 
 
-@pytest.mark.parametrize("case", ["tweet_capture_job", "tweet_preview_job", "trending_hashtags"])
+@pytest.mark.parametrize("case", list(product(SHUFFLED_CASES, ["stream", "source"])), ids="-".join)
 def test_waiting_files_may_be_in_any_order(shuffled_runs, case):
     assert shuffled_runs[case].result() > 0
