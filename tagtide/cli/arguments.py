@@ -17,6 +17,12 @@ def seconds(text: str) -> int:
     return int(float(text) * 1000 + 0.5)
 
 
+def size(text: str) -> int:
+    """A number of bytes, which may end in k, m, g or t for powers of 1024."""
+    power = "kmgt".find(text[-1:].lower()) + 1
+    return int(text[:-1] if power else text) * 1024**power
+
+
 def summary(documented: Any) -> str:
     """The first line of a docstring, fit to be a help text."""
     return inspect.getdoc(documented).splitlines()[0].replace("%", "%%")

@@ -9,12 +9,21 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.cli.arguments import add_broker, add_export, export, open_broker, seconds, summary
+from tagtide.cli.arguments import (
+    add_broker,
+    add_export,
+    export,
+    open_broker,
+    seconds,
+    size,
+    summary,
+)
 from tagtide.functions.time import SECOND
 from tagtide.operators.sliding import Sliding
 from tagtide.sinks.console import print_messages
-from tagtide.sources.feed import stream_tweets
-from tagtide.sources.text_files import stream_lines
+from tagtide.sources.feed import tweet_files
+from tagtide.sources.files import Intake
+from tagtide.sources.text_files import line_files
 from tagtide.streaming import (
     capture,
     history,
@@ -22,13 +31,14 @@ from tagtide.streaming import (
     leaderboards,
     lengths,
     relay,
+    retention,
     revising,
     stores,
     traffic,
     trending,
     windowed,
 )
-from tagtide.streaming.job import StreamJob
+from tagtide.streaming.job import Input, StreamJob
 from tagtide.topics.broker import MESSAGE_TOPIC, TWEET_TOPIC, Start
 
 FEED, LINES, TWEETS, MESSAGES = ("feed",), ("lines",), (TWEET_TOPIC,), (MESSAGE_TOPIC,)
@@ -62,6 +72,7 @@ def _stored(job: Any) -> DataFrame:
 COMMANDS = {
     "preview": Command(capture.PreviewJob, FEED),
     "capture": Command(capture.CaptureJob, FEED),
+    "rolling-archive": Command(retention.RollingArchiveJob, FEED),
     "dump": Command(capture.TextDumpJob, FEED, capture.TextDumpJob.sizes),
     "average-length": Command(lengths.AverageLengthJob, FEED),
     "longest-length": Command(lengths.LongestLengthJob, FEED),
@@ -89,6 +100,7 @@ COMMANDS = {
     "distinct-tweets": Command(leaderboards.DistinctTweetsJob, TWEETS, lambda job: job.board()),
     "topic-trending": Command(leaderboards.TopicTrendingJob, TWEETS, lambda job: job.lists()),
     "heavy-hitters": Command(leaderboards.HeavyHittersJob, TWEETS, lambda job: job.heavy_hitters()),
+    "drain": Command(ingest.RawLinesJob, LINES),
     "ingest-feed": Command(ingest.FeedIngestJob, LINES),
     "ingest-csv": Command(ingest.CsvIngestJob, LINES),
     "ingest-logs": Command(ingest.LogIngestJob, LINES),
@@ -122,6 +134,8 @@ _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "gap_ms": ("--gap", seconds, "longest silence within a burst or visit"),
     "half_life_ms": ("--half-life", seconds, "time in which a use loses half its weight"),
     "within_ms": ("--within", seconds, "greatest distance of a pair"),
+    "keep_ms": ("--keep", seconds, "age at which a batch is removed"),
+    "keep": ("--keep", _or_none("all", int), "boards to keep on storage, or 'all'"),
     "lang": ("--lang", _or_none("each", str), "language code, or 'each' for all of them"),
     "tagged_lang": ("--tagged-lang", str, "relay only tweets of this language with a hashtag"),
     "rows": ("--rows", int, "texts to show per batch"),
@@ -157,7 +171,10 @@ def _add_inputs(parser: ArgumentParser, command: Command) -> None:
         parser.add_argument("--input", required=True, metavar="PATH", help="where text files land")
         parser.add_argument("--numbered", action="store_true", help="lines start with a number")
     if command.inputs != (command.subscription,):
-        parser.add_argument("--max-files", type=int, help="most files to take in one delivery")
+        bound = parser.add_mutually_exclusive_group()
+        bound.add_argument("--max-files", type=int, help="most files to take in one delivery")
+        bound.add_argument("--max-bytes", type=size, help="most bytes to take in one, such as 512m")
+        parser.add_argument("--move-to", metavar="PATH", help="where to move files once loaded")
     if command.subscription or "broker" in command.settings:
         add_broker(parser, command.subscription or command.settings["topic"])
     if command.subscription:
@@ -218,12 +235,13 @@ def build_job(spark: SparkSession, args: Namespace, command: Command) -> StreamJ
     return command.job(spark, args.folder, **settings)
 
 
-def _stream(spark: SparkSession, args: Namespace, source: str) -> DataFrame:
+def _open(spark: SparkSession, args: Namespace, source: str) -> Input:
+    if source not in FEED + LINES:
+        return open_broker(spark, args).subscribe([args.topic], args.start, args.folder)
+    intake = Intake(args.max_files, args.max_bytes, args.move_to)
     if source == "feed":
-        return stream_tweets(spark, args.feed, args.format, args.max_files)
-    if source == "lines":
-        return stream_lines(spark, args.input, args.numbered, args.max_files)
-    return open_broker(spark, args).subscribe([args.topic], args.start, args.folder)
+        return tweet_files(spark, args.feed, args.format, intake)
+    return line_files(spark, args.input, args.numbered, intake)
 
 
 @contextmanager
@@ -246,9 +264,9 @@ def _stopping_on_signal(job: StreamJob) -> Iterator[list[int]]:
 def _run(spark: SparkSession, args: Namespace) -> None:
     command = COMMANDS[args.command]
     job = build_job(spark, args, command)
-    streams = [_stream(spark, args, source) for source in command.inputs]
+    inputs = [_open(spark, args, source) for source in command.inputs]
     with _stopping_on_signal(job) as signalled:
-        job.run(*streams, every_ms=None if args.once or args.finish else args.every)
+        job.run(*inputs, every_ms=None if args.once or args.finish else args.every)
     if signalled:
         return
     if args.finish:
