@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.batches import texts_of, with_computed
 from tagtide.llm.columns import spare_name
-from tagtide.llm.markup import BOX, Block, Element, Page, read_page
-from tagtide.llm.templates import FIXED_WEIGHT, USUAL_SHARE, deduce_templates, struct_rows
+from tagtide.llm.markup import BOX, HEADINGS, Block, Element, Page, read_page
+from tagtide.llm.templates import (
+    FIXED_WEIGHT,
+    SURE_SUPPORT,
+    USUAL_SHARE,
+    deduce_templates,
+    struct_rows,
+)
 from tagtide.llm.url_filter import url_host
 from tagtide.session import broadcast_if_small
 
@@ -24,8 +30,6 @@ from tagtide.session import broadcast_if_small
 _DOUBT = 3
 # A part with more than this share of its text in links is a menu.
 _MENU_SHARE = 0.6
-# With fewer pages, a paragraph like all others can be on every one of them by chance.
-_SURE_SUPPORT = 10
 
 
 class _Entry(NamedTuple):
@@ -113,7 +117,7 @@ class _Fitting:
         varying = [block for block in region if block not in fixed]
         core = [block for block in varying if self.slot_of[block.element] in parts]
         prose = [block for block in core if not _is_menu([block])] or core
-        if not prose:
+        if all(block.element.name in HEADINGS for block in prose):
             return varying
         heading = self._heading(prose[0])
         span = range((heading or prose)[0].place, prose[-1].place + 1)
@@ -159,7 +163,8 @@ class _Fitting:
             entry = self.template[block.token]
             if declared is not None:
                 return entry.has_own_tag and block.element.name != "h1"
-            return entry.has_own_tag or (entry.support >= _SURE_SUPPORT and entry.is_usual)
+            is_sure = entry.support >= SURE_SUPPORT or main.parent is None
+            return entry.has_own_tag or (entry.is_usual and is_sure)
 
         fixed = set(filter(is_fixed, region))
         # Fixed text that outweighs all else in the slot is an article that is copied many times.
@@ -178,7 +183,8 @@ class _Fitting:
         ]
         title = next((block for block in reversed(before) if block.element.name == "h1"), None)
         if title is None:
-            return []
+            adjacent = [block for block in before if block.place == opening.place - 1]
+            return [block for block in adjacent if block.element.name in HEADINGS]
         slot = self.slot_of[title.element]
         return [b for b in before if b.place >= title.place and self.slot_of[b.element] is slot]
 

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -19,8 +20,8 @@ CONTENT, BOX, TWIN = range(3)
 
 _BOXES = frozenset("article aside center div footer form header main nav section td".split())
 _NUMBERED = _BOXES | {"table", "tr"}
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _NUMBERED | _HEADINGS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _NUMBERED | HEADINGS | frozenset(
     "address blockquote caption dd details dialog dl dt fieldset figcaption figure hgroup legend "
     "li menu ol p pre summary th ul".split()
 )
@@ -36,7 +37,7 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(("td", "th"), {"td", "th"}),
     **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
-    **dict.fromkeys(_HEADINGS | {"p"}, _HEADINGS),
+    **dict.fromkeys(HEADINGS | {"p"}, HEADINGS),
 }
 
 # Tags, and words in roles, classes and ids, by which a page says that a part is not its article.
@@ -59,6 +60,8 @@ _TELLING = re.compile(r"class|hidden|id\b|itemprop|role|style", re.I)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Classes that describe what surrounds an element or what it is about, not what it is.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+_OWN_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header", re.I)
+_SIDE_HEADING = re.compile(r"(?:\d+ |reader )?(?:comments?|replies|advertisement)[^a-z]*", re.I)
 _WORD_BREAK = re.compile(r"[\s_-]+|(?<=[a-z]{3})(?=[A-Z])")
 _SERIAL_CLASS, _SERIAL_ID = re.compile(r"[-_]\d{3,}"), re.compile(r"[-_]\d+")
 _HUGE_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*+(?<=\d{16})")
@@ -67,6 +70,7 @@ _HUGE_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*+(?<=\d{16})")
 # article, and in one of several like records.
 _TITLED, _DECLARED, _IN_RECORD = 3.0, 3.0, 1 / 3
 _MOST_EMPHASIS = 100.0
+_BYLINE_CHARS = 60
 
 
 @dataclass(eq=False)
@@ -219,7 +223,7 @@ class _Reader:
         element.is_main = "main" in (name, attributes.get("role"))
         element.in_content = parent.in_content or element.is_article or element.is_main
         element.holds_content = element.is_main or name == "h1"
-        marks = _furniture_words(attributes) if attributes and name not in _HEADINGS else set()
+        marks = _furniture_words(attributes) if attributes and name not in HEADINGS else set()
         if name in _FURNITURE_TAGS:
             marks.add(name)
         # An article's own header is its title, not the head of the page.
@@ -255,29 +259,42 @@ def _label(name: str, attributes: dict[str, str]) -> str:
 
 def _furniture_words(attributes: dict[str, str]) -> set[str]:
     names = " ".join(attributes.get(name, "") for name in ("role", "class", "id"))
-    words = _WORD_BREAK.split(_DESCRIPTIVE.sub("", names))
+    words = _WORD_BREAK.split(_OWN_HEADER.sub("", _DESCRIPTIVE.sub("", names)))
     return {word.lower().rstrip("0123456789") for word in words} & _FURNITURE_WORDS
 
 
 def _settle_furniture(page: Page) -> None:
-    """Pass the mark down, unless it is on a wrapper of the title and of much of the text."""
-    before = [0]
-    for block in page.blocks:
-        before.append(before[-1] + max(len(block.text) - block.n_linked, 0))
+    """Mark the boxes that open with a telling heading, unmark wrappers, and pass marks down.
+
+    A wrapper holds the title and much of the text, or is a form around a whole page with links.
+    """
+    before = [0, *accumulate(max(len(block.text) - block.n_linked, 0) for block in page.blocks)]
+    has_links = any(block.n_linked for block in page.blocks)
     for element in page.elements[1:]:
+        if element.name in _BOXES and element.first < element.last and not element.holds_content:
+            opening = page.blocks[element.first]
+            if element is opening.element.parent and _SIDE_HEADING.fullmatch(opening.text):
+                element.furniture |= opening.element.name in HEADINGS
         if element.furniture and element.holds_content and element.name != "header":
             element.furniture = 3 * (before[element.last] - before[element.first]) < before[-1]
+        if element.name == "form" and has_links and element.holds(page.elements[0]):
+            element.furniture = False
         element.furniture |= element.parent.furniture
 
 
 def _extend_title(page: Page) -> None:
-    """A title in a box of its own also heads the element that has the next paragraph."""
+    """A title in a box of its own also heads the box that has the next paragraph."""
     pending = False
     for block in page.blocks:
-        if block.element.name == "h1":
-            pending = not (block.n_linked or block.element.furniture)
-        elif pending and block.element.name == "p" and not block.element.furniture:
-            block.element.parent.has_title, pending = True, False
+        element = block.element
+        if element.furniture:
+            continue
+        if element.name == "h1":
+            pending = not block.n_linked
+        elif pending and (element.name == "p" or len(block.text) - block.n_linked > _BYLINE_CHARS):
+            is_box = element.name in _BOXES and element.label != "div"
+            (element if is_box or element.has_title else element.parent).has_title = True
+            pending = False
 
 
 def _assign_roles(page: Page, look_alikes: Counter) -> None:

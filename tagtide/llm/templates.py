@@ -25,6 +25,8 @@ from tagtide.session import broadcast_if_small, materialize
 
 # A token on more than this share of its host's pages is usual.
 USUAL_SHARE = 0.5
+# On fewer pages, paragraphs can agree in their number or their text by chance.
+SURE_SUPPORT = 10
 # What fixed text counts towards a slot's weight. It decides only on hosts full of copies.
 FIXED_WEIGHT = 0.1
 
@@ -120,7 +122,7 @@ def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) ->
 
 def _sightings(outlines: DataFrame, classes: DataFrame) -> DataFrame:
     """The distinct surroundings (see _SIGHTINGS) in which the tokens of the classes were seen."""
-    usual = F.col("single") & (F.col("share") > USUAL_SHARE)
+    usual = F.col("single") & (F.col("share") > USUAL_SHARE) & (F.col("support") >= SURE_SUPPORT)
     members = F.collect_list(F.struct("token", "signature", usual)).alias("members")
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

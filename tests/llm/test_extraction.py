@@ -38,6 +38,12 @@ LAYOUTS = {
     "<tr><td>{notice}</table>",
     "flat": "{menu}<div>{advert}</div><h1>{title}</h1>{top}{rest}<div class=z>{comments}</div>"
     "<p>{notice}</p>",
+    "nested": "<div>{menu}</div><article><h1>{title}</h1><div class=w>{top}{rest}</div>"
+    "<section><h3>What you say</h3>{comments}</section></article><div>{notice}</div>",
+    "blog": "<div id=header><h1>Site</h1>{menu}</div><div class=post><div class=post-header>"
+    "<h1>{title}</h1></div><div class=post-body>{top}{rest}</div></div><div>{notice}</div>",
+    "form": "<form><div>{menu}</div><div class=story><h2>{title}</h2><div class=text>{top}{rest}"
+    "</div></div><div class=footer>{notice}</div></form>",
 }
 
 
@@ -140,6 +146,7 @@ def test_odd_pages_and_hosts_full_of_copies(spark):
         (None, f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", "�A"),
         (None, "<form><h1>All</h1><p>in one form</p></form>", "All in one form"),
         (None, "<article><p>a</p><table><tr><td>b<td>c</table><ol><li>d</ol></article>", "a b c d"),
+        (None, "<article><p>a<section><h2>Comments (1)</h2><p>b</section></article>", "a"),
         ("http://c.test/", f"<article><p>{long}", " ".join(long.split())),
     ]
     copied = f"<div class=a><h1>Same</h1><p>{prose(2, 36)}</p></div><div class=b>Offer {{}}</div>"
