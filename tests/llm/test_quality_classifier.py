@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm import queries
 from tagtide.llm.quality_classifier import classify, train
-from tagtide.llm.weak_labels import ABSTAIN, BAD, GOOD, fit_label_model
+from tagtide.llm.weak_labels import ABSTAIN, BAD, GOOD, LABELLERS, Words, fit_label_model, vote
 from tests.llm.support import ODD_TEXTS, by_id, frame, numbered, prose
 
 
@@ -19,6 +19,23 @@ def test_accuracies_are_recovered_without_labels():
     assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
 
 
+def plain_posteriors(votes):
+    """Expectation-maximisation row by row, by Bayes' rule."""
+    good = [float(row.count(BAD) < 2) for row in votes]
+    for _ in range(200):
+        prior = (sum(good) + 1) / (len(votes) + 2)
+        joint = [[1 - prior, prior] for _ in votes]
+        for column in zip(*votes):
+            for kind, tally in enumerate(({BAD: 1.0, GOOD: 0.5}, {BAD: 0.01, GOOD: 1.0})):
+                cast = [(n, vote) for n, vote in enumerate(column) if vote != ABSTAIN]
+                for n, vote in cast:
+                    tally[vote] += good[n] if kind else 1 - good[n]
+                for n, vote in cast:
+                    joint[n][kind] *= tally[vote] / sum(tally.values())
+        good = [pair[1] / sum(pair) for pair in joint]
+    return good
+
+
 def spoiled(seed):
     """Prose that is corrupted on purpose, in one of three made-up ways."""
     words = prose(seed).split()
@@ -39,6 +56,15 @@ def test_unseen_texts_are_told_apart_and_odd_ones_have_a_score(spark):
     assert all(0 <= row.score <= 1 and 0 <= row.weak_label <= 1 for row in rows)
 
 
+def test_weak_labels_equal_those_estimated_text_by_text(spark):
+    texts = [*ODD_TEXTS, *map(prose, range(40)), *map(spoiled, range(15)), *[prose(0)] * 10]
+    docs = numbered(spark, texts)
+    patterns = [int(vote(Words([(text or "").encode()]), LABELLERS)[0]) for text in texts]
+    votes = [[pattern // 3**n % 3 for n in range(len(LABELLERS))] for pattern in patterns]
+    found = [row.weak_label for row in by_id(classify(docs, train(docs)))]
+    assert found == pytest.approx(plain_posteriors(votes), abs=1e-5)
+
+
 def test_a_clean_corpus_is_kept(spark):
     docs = numbered(spark, map(prose, range(100)))
     assert classify(docs, train(docs)).where("NOT kept").isEmpty()

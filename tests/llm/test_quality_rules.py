@@ -1,5 +1,7 @@
 import random
 from collections import Counter
+from functools import reduce
+from itertools import compress
 
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def test_each_rule_sets_its_bit_and_policies_differ(spark):
 
 def test_ablations_equal_applying_each_changed_policy(spark):
     ledger = build_ledger(numbered(spark, [text for _, text in FAULTY] * 2 + [prose(9), None]))
-    patterns = [row.failure_bits for row in ledger.collect()]
+    patterns, sizes = zip(*ledger.select("failure_bits", "n_words").collect())
 
     def n_kept(names):
         return sum(not bits & Policy(0, tuple(names)).mask() for bits in patterns)
@@ -77,6 +79,12 @@ def test_ablations_equal_applying_each_changed_policy(spark):
         assert row.n_failed == len(patterns) - n_kept([row.rule])
         assert row.n_kept_toggled == n_kept(set(STANDARD.rules) ^ {row.rule})
         assert row.n_decisive == abs(row.n_kept_toggled - n_kept(STANDARD.rules))
+        own, mask = Policy(0, (row.rule,)).mask(), STANDARD.mask()
+        flips = [bool(bits & mask) != bool(bits & (mask ^ own)) for bits in patterns]
+        assert row.decisive_words == sum(compress(sizes, flips))
+        failing = [bits for bits in patterns if bits & own]
+        assert row.fails_with_bits == (reduce(int.__and__, failing) if failing else None)
+    assert ablations(ledger.limit(0), STANDARD).collect() == []
 
 
 def test_filtering_keeps_columns_and_repeated_rows(spark):

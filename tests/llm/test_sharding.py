@@ -1,6 +1,6 @@
 import zlib
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +36,20 @@ def test_balance_when_a_third_of_the_rows_share_a_key(spark, n_shards, cell_byte
     assert_balanced(placed, n_shards)
 
 
+def test_without_tolerance_the_shards_are_those_of_an_exact_sort(spark):
+    rows = spark.range(400).selectExpr("id AS doc_id", "id * 7919 % 211 + 1 AS size")
+    in_order = sorted(rows.select("*", F.xxhash64("doc_id")).collect(), key=lambda r: r[2] % 2**64)
+    below = [0, *accumulate(row.size for row in in_order)]
+    cuts = [min(range(401), key=lambda n: abs(below[n] - below[-1] * k / 7)) for k in range(8)]
+    expected = [
+        (row.doc_id, shard, slot)
+        for shard, (start, end) in enumerate(pairwise(cuts))
+        for slot, row in enumerate(in_order[start:end])
+    ]
+    placed = assign_shards(rows, 7, F.col("size"), tolerance=0).select("doc_id", "shard", "slot")
+    assert by_id(placed) == sorted(expected)
+
+
 def test_odd_texts_and_more_shards_than_rows(spark):
     docs = numbered(spark, ODD_TEXTS * 2).withColumn("size", stored_size())
     placed = by_id(assign_shards(docs, 40, F.col("size")))

@@ -90,6 +90,7 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_an_empty_table(spark):
+    assert near_duplicate_groups(frame(spark, [])).collect() == []
     assert drop_near_duplicates(frame(spark, [])).collect() == []
 
 
