@@ -1,12 +1,24 @@
 """Small cases worked out by hand, which both a plan and its SQL must give."""
 
+import math
+
 import pyarrow.parquet as pq
 import pytest
+from pytest import approx
 
 from tagtide.plans.catalog import PLANS
 from tagtide.plans.sql import expected_sql
 from tagtide.sources.recordings import TABLES
-from tests.support import as_arrow, open_dataset, rows_of, run_side_by_side, sorted_rows, tweet
+from tests.support import (
+    as_arrow,
+    lines,
+    open_dataset,
+    record,
+    rows_of,
+    run_side_by_side,
+    sorted_rows,
+    tweet,
+)
 
 SMILE = "\U0001f600"
 
@@ -15,7 +27,7 @@ def tagged(*tag_lists):
     return [tweet(0, tags=tags) for tags in tag_lists]
 
 
-# For each plan, its tweets and its result.
+# For each plan, its tweets or its tables by name, and its result.
 EXAMPLES = {
     "trending_spells": (
         [tweet(0, "#a #b #b"), tweet(31_000, "#a"), tweet(1_010_000, "#c")],
@@ -98,15 +110,77 @@ EXAMPLES = {
             *((end, 1, 1, 1, 1) for end in range(31_000, 60_000, 1000)),
         ],
     ),
+    "feed_outages": (
+        [tweet(ms, None) for ms in (999, 1000, 3000, 3999, 7500)],
+        [(2000, 3000, 1, 2), (4000, 7000, 3, 1)],
+    ),
+    "feed_delay_report": (
+        [tweet(59_999, created_at=59_999 - delay) for delay in (-1, 0, 10_000, 10_001)]
+        + [tweet(60_000, created_at=59_000)],
+        [(0, 4, 1, 1, 0, 10_001, 10_001), (60_000, 1, 0, 0, 1000, 1000, 1000)],
+    ),
+    "hashtag_spellings": (
+        tagged(["Rain", "rain", "RAIN"], ["rain", "Rain", "é", "E"]),
+        [("e", 1, 1, "E", 1), ("rain", 5, 3, "Rain", 2), ("é", 1, 1, "é", 1)],
+    ),
+    "hashtag_token_entity_gap": (
+        [tweet(0, "#a #a #b, #", "ab"), tweet(0, "x\n#a", "aa"), tweet(0, None, None)],
+        [("", 1, 0, 0), ("a", 2, 3, 1), ("b", 0, 1, 0), ("b,", 1, 0, 0)],
+    ),
+    "hashtag_trend_forecast": (
+        [tweet(60_000 * x, tags=["up"] * x + ["flat"] + ["rare"] * (x > 0)) for x in range(11)],
+        [("flat", 10, approx(0, abs=1e-9), approx(1)), ("up", 45, approx(1), approx(10))],
+    ),
+    "topic_throughput": (
+        {
+            "topic_records": [
+                *(record("ab", 0, b"k", partition_no=n) for n in (2, 1)),
+                *(record(None, 59_999, key, partition_no=n) for n, key in ((2, b""), (1, None))),
+                record("é", 60_000),
+            ]
+        },
+        [("twitter", 0, 4, 6, 2, 1, 0.5), ("twitter", 60_000, 1, 2, 0, 0, 1.0)],
+    ),
+    "relay_reconciliation": (
+        {
+            "tweets": [tweet(0, id=1), tweet(0, id=1), tweet(0, None, id=2)],
+            "topic_records": [*map(record, ({"id": "1"}, {"id": 3}, {"id": 3}, '{"id":2'))],
+        },
+        [(1, 2, 1, "both"), (2, 1, 0, "feed_only"), (3, 0, 2, "topic_only")],
+    ),
+    "log_traffic_rollup": (
+        {
+            "access_log_lines": lines(
+                '1.1.1.1 - - [01/Jan/1970:00:59:59 +0000] "GET /" 200 7 "" ""',
+                '1.1.1.1 - - [01/Jan/1970:00:30:00 -0030] "GET /" 200 - "" ""',
+                ' - - [01/Jan/1970:01:00:00 +0000] "GET /" 404 5 "" ""',
+                '2.2.2.2 - - [never] "GET /" 200 9 "" ""',
+            )
+        },
+        [
+            (None, None, 3, 12, 1),
+            *((0, None, 1, 7, 1), (0, "200", 1, 7, 1), (3_600_000, None, 2, 5, 1)),
+            *((3_600_000, "200", 1, 0, 1), (3_600_000, "404", 1, 5, 0)),
+        ],
+    ),
+    "book_keywords": (
+        {"book_lines": lines("The whale  WHALE", "sea") + lines("the sea,", file_name="b.txt")},
+        [
+            ("a.txt", "sea", 1, 1, approx(math.log(2)), 2),
+            ("a.txt", "whale", 2, 1, approx(math.log(4)), 1),
+            ("b.txt", "sea,", 1, 1, approx(math.log(2)), 1),
+        ],
+    ),
 }
 
 
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory):
     folders = {name: tmp_path_factory.mktemp(name) for name in EXAMPLES}
-    for name, (tweets, _) in EXAMPLES.items():
+    for name, (given, _) in EXAMPLES.items():
+        tables = given if isinstance(given, dict) else {"tweets": given}
         for table in TABLES:
-            rows = as_arrow(table, tweets if table == "tweets" else [])
+            rows = as_arrow(table, tables.get(table, []))
             pq.write_table(rows, folders[name] / f"{table}.parquet")
     return folders
 
