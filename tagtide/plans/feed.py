@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import entity_hashtags, single_line
-from tagtide.functions.time import SECOND, created_ms, received_ms
+from tagtide.functions.time import MINUTE, SECOND, created_ms, received_ms
 from tagtide.operators import cascades, feed_health, tweets
 from tagtide.operators.sliding import count_panes
 from tagtide.session import scratch_folder
@@ -87,6 +87,12 @@ def archive_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.replay(stream_table(spark, data_dir, "tweets")).sizes()
 
 
+def archive_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the feed as one file per minute, joined from many writers, and measure the files."""
+    job = CaptureJob(spark, scratch_folder(spark), width=MINUTE, limit=None)
+    return job.replay(table_files(spark, data_dir, "tweets")).archive.batch_sizes()
+
+
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed by the second, merge that into minutes, and measure the minutes."""
     job = CaptureJob(spark, scratch_folder(spark), limit=None, layout="few_files")

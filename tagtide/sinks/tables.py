@@ -50,6 +50,14 @@ class AppendTable:
             return no_rows(self.folder.spark, self.schema)
         return self.folder.spark.read.schema(self.schema).parquet(*paths).drop("delivery")
 
+    def read_numbered(self) -> DataFrame:
+        """All rows, each with the number of its `delivery`."""
+        spark, schema = self.folder.spark, f"{self.schema}, delivery int"
+        paths = [(self.folder / f"{DELIVERY}{number}").path for number in self.deliveries()]
+        if not paths:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+
     def read_latest(self) -> DataFrame:
         """The rows of the last delivery alone."""
         return self.read(self.deliveries()[-1:])

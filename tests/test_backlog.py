@@ -19,7 +19,7 @@ from tests.support import Landing, assert_bounded_deliveries, rows_of, tweet
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    return Landing(spark, tmp_path / "feed")
+    return Landing(spark, tmp_path / "feed é 100%")
 
 
 @pytest.fixture
