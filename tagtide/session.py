@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +23,7 @@ _SETTINGS = {
     # Lets a small cached delivery shrink to few tasks, and so to few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+_temporary: ContextVar[list[str]] = ContextVar("temporary tables")
 
 
 def build_session(
@@ -71,7 +73,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a true size, which loops need: Spark multiplies its size
     estimates at every join, and they would otherwise grow without bound.
     """
-    return _write_table(rows, scratch_folder(rows.sparkSession))
+    path = scratch_folder(rows.sparkSession)
+    _temporary.get([]).append(path)
+    return _write_table(rows, path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the tables that `materialize` has written within it.
+
+    Whatever is computed from them must by then have been written elsewhere.
+    """
+    paths: list[str] = []
+    token = _temporary.set(paths)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in paths:
+            _delete_table(spark, path)
 
 
 def _write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -79,6 +99,11 @@ def _write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _delete_table(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class Rounds:
     """The state of a loop: one table in the shared folder, replaced at every round."""
 
@@ -91,8 +116,7 @@ class Rounds:
         previous, self._path = self._path, scratch_folder(spark)
         table = _write_table(rows, self._path)
         if previous is not None:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(previous)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _delete_table(spark, previous)
         return table
 
 

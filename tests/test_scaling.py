@@ -85,6 +85,16 @@ def test_a_loop_keeps_only_its_latest_round(spark):
     assert files and not any(path.exists() for path in files)
 
 
+def test_temporary_tables_go_at_the_end_of_their_block_and_others_stay(spark):
+    before = session.materialize(spark.range(3))
+    with session.temporary_tables(spark):
+        inside = session.materialize(before.where("id > 0"))
+        files = [Path(urlparse(name).path) for name in inside.inputFiles()]
+        result = session.Rounds().advance(inside)
+    assert files and not any(path.exists() for path in files)
+    assert (before.count(), result.count()) == (3, 2)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
