@@ -21,7 +21,7 @@ from tagtide.llm import (
     segmentation,
     simhash,
 )
-from tagtide.session import Rounds
+from tagtide.session import Rounds, temporary_tables
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +69,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents.parquet`. Only the latest stage's table is kept."""
+    """Apply the stages to `documents.parquet`. The tables of earlier stages are freed."""
     docs, tables = queries.read_table(spark, sf_dir, "documents"), Rounds()
     for _, stage in STAGES:
-        docs = tables.advance(stage(spark, docs, sf_dir))
+        with temporary_tables(spark):
+            docs = tables.advance(stage(spark, docs, sf_dir))
     return docs
