@@ -52,7 +52,7 @@ class Partitions:
         staged = self._written / f"{DELIVERY}{delivery}"
         is_new = not staged.exists()
         if is_new:
-            with self._written.publishing(f"{DELIVERY}{delivery}") as hidden:
+            with self._written.publishing(f"{DELIVERY}{delivery}", self.disposable) as hidden:
                 write(hidden)
                 hidden.write_note({"values": hidden.numbered(self._prefix)})
         for name in staged.names(self._prefix):
@@ -62,6 +62,10 @@ class Partitions:
                     (self.folder / name).adopt(source / entry, entry)
                 if is_new:
                     source.remove()
+        if self.disposable:
+            # Only the newest delivery can be repeated.
+            for earlier in self._written.numbered(DELIVERY)[:-1]:
+                (self._written / f"{DELIVERY}{earlier}").discard()
 
 
 class PartitionedTable:

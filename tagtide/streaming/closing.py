@@ -12,7 +12,7 @@ windows, and never release the last windows of a feed that ends.
 
 import logging
 from collections.abc import Callable
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import ClassVar, NamedTuple, Self
@@ -136,15 +136,19 @@ class ClosingJob(StreamJob):
             raise RuntimeError(f"the job in {self.path} was finished and takes no more input")
         if self.backlog is not None and self._may_be_behind():
             self.backlog.refresh()
-        is_last = self._replaying and self.backlog is not None and not self.backlog.waiting
-        clock = None if is_last else Observed(rows, now=F.greatest(self.clock(), F.lit(EARLIEST)))
-        arrived = self.summarise(rows if is_last else clock.rows)
-        with cached(arrived) if self.caches else nullcontext():
-            if not is_last or progress.closed_until > EARLIEST:
-                self._set_aside_stragglers(arrived, progress.closed_until)
-            now = LATEST if is_last else max(progress.clock_ms, clock.values()["now"])
-            until = LATEST if is_last else self._horizon(now)
-            self._step(arrived, progress._replace(taken=delivery, clock_ms=now), until)
+        progress = progress._replace(taken=delivery)
+        if self._replaying and self.backlog is not None and not self.backlog.waiting:
+            # The last delivery of a recording closes everything at once.
+            with self._summarised(rows) as arrived:
+                if progress.closed_until > EARLIEST:
+                    self._set_aside_stragglers(arrived, progress.closed_until)
+                self._step(arrived, progress, LATEST)
+            return
+        clock = Observed(rows, now=F.greatest(self.clock(), F.lit(progress.clock_ms)))
+        with self._summarised(clock.rows) as arrived:
+            self._set_aside_stragglers(arrived, progress.closed_until)
+            now = clock.values()["now"]
+            self._step(arrived, progress._replace(clock_ms=now), self._horizon(now))
 
     def after_delivery(self, delivery: int) -> None:
         """Output is shown by the step that writes it."""
@@ -157,6 +161,9 @@ class ClosingJob(StreamJob):
     def _progress(self) -> _Progress:
         return _Progress(**{"totals": {}, **self.state.counters(self.state.last_delivery())})
 
+    def _summarised(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        return (cached if self.caches else nullcontext)(self.summarise(rows))
+
     def _may_be_behind(self) -> bool:
         is_bounded = self.backlog.source.intake.is_bounded
         return is_bounded or not self._caught_up or bool(self.backlog.waiting)

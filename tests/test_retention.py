@@ -32,6 +32,7 @@ def test_the_archive_rolls_on_through_late_texts_and_failures(spark, tmp_path, m
     lose_last_commit(tmp_path / "job")
     job = run(4, (0, "too late"), (9000, None))
     assert names_in(batches, "batch*") == names_in(batches, "**/*.txt") == job.leftovers() == []
+    assert names_in(batches, "_deliveries/delivery*") == ["delivery=2"]
     assert rows_of(job.report.read()) == [
         (1, 0, 3, 0, 0, 2, 11),
         (3, 1000, 2, 1, 2, 2, 9),
