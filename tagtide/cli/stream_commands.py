@@ -130,6 +130,7 @@ def _or_none(word: str, convert: Callable[[str], Any]) -> Callable[[str], Any]:
 _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "width": ("--batch", seconds, "length of a batch"),
     "delay_ms": ("--delay", _or_none("end", seconds), "wait for stragglers this long, or to 'end'"),
+    "idle_ms": ("--idle", seconds, "silence after which batches close by the time of day"),
     "lateness_ms": ("--lateness", seconds, "delay from which a tweet is late"),
     "gap_ms": ("--gap", seconds, "longest silence within a burst or visit"),
     "half_life_ms": ("--half-life", seconds, "time in which a use loses half its weight"),
@@ -191,7 +192,7 @@ def _add_settings(parser: ArgumentParser, command: Command) -> None:
         if name in _OPTIONS:
             flag, convert, text = _OPTIONS[name]
             is_time = name == "width" or name.endswith("_ms")
-            shown = f"{default / SECOND:g} seconds" if is_time else default
+            shown = f"{default / SECOND:g} seconds" if is_time and default is not None else default
             parser.add_argument(
                 flag,
                 dest=name,

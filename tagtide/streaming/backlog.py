@@ -25,11 +25,14 @@ class Backlog:
         self._first_ms: dict[str, int] = {}
 
     def refresh(self) -> None:
-        landed = self.source.files()
+        """Strike off what has been delivered. The folder is listed anew once nothing is left."""
         for number in self._logs.numbered(""):
             self.delivered |= self._newly_delivered(number)
-        self.delivered &= landed
-        self.waiting = landed - self.delivered
+        self.waiting -= self.delivered
+        if not self.waiting:
+            landed = self.source.files()
+            self.delivered &= landed
+            self.waiting = landed - self.delivered
 
     def earliest_ms(self, time_ms: Column) -> int:
         """The least time of any waiting row. Each file's times are read once, without its texts."""

@@ -4,13 +4,14 @@ A batch is a period of time, by default a second, labelled by its end `batch_ms`
 whatever Spark hands over at a trigger. One delivery can hold many batches, and one batch can be
 spread over several deliveries. So each delivery writes the output for the batches that it
 completes and carries the rest, and the output does not depend on how the stream was cut. Outputs
-are numbered by step: a delivery, or a closing at the end of the input.
+are numbered by step: a delivery, or a closing in a pause or at the end of the input.
 
 Spark's watermarks do the same for plain aggregates. They cannot rank, cannot run one total across
 windows, and never release the last windows of a feed that ends.
 """
 
 import logging
+import time
 from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
@@ -20,7 +21,7 @@ from typing import ClassVar, NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.time import EARLIEST, LATEST, Span, received_ms
+from tagtide.functions.time import EARLIEST, LATEST, SECOND, Span, received_ms
 from tagtide.session import Observed, cached
 from tagtide.sinks.tables import AppendTable
 from tagtide.sources.files import FileSource
@@ -51,12 +52,19 @@ class ClosingJob(StreamJob):
     Rows that come for a closed batch are warned of and kept in the table `stragglers`. They still
     go into every output that has not been written yet, but a written one is never revised. With
     `delay_ms` None, batches close only when the job is finished.
+
+    A silent feed closes nothing, unless `idle_ms` is set. Once a live job has waited that long for
+    a delivery, its clock runs on with the time of day until all that it holds is emitted.
     """
 
     delay_ms: int | None = 0
+    idle_ms: int | None = None
     backlog: Backlog | None = field(default=None, init=False, repr=False)
     _caught_up: bool = field(default=False, init=False, repr=False)
     _replaying: bool = field(default=False, init=False, repr=False)
+    # When the present silence began, and when to look again whether it has closed a batch.
+    _silent_since_ms: int | None = field(default=None, init=False, repr=False)
+    _next_look_ms: int = field(default=LATEST, init=False, repr=False)
 
     # Whether a summarised delivery is cheaper to cache than to read again.
     caches: ClassVar[bool] = True
@@ -152,6 +160,22 @@ class ClosingJob(StreamJob):
 
     def after_delivery(self, delivery: int) -> None:
         """Output is shown by the step that writes it."""
+        self._silent_since_ms = None
+
+    def between_deliveries(self) -> None:
+        if self.idle_ms is None or not self._caught_up:
+            return
+        now_ms = time.monotonic_ns() // 10**6
+        if self._silent_since_ms is None:
+            self._silent_since_ms, self._next_look_ms = now_ms, now_ms + self.idle_ms
+        if now_ms < self._next_look_ms:
+            return
+        overdue_ms = now_ms - self._silent_since_ms - self.idle_ms
+        self._close(self._horizon(self._progress().clock_ms + overdue_ms))
+        holds_rows = not self.state.rows(self.state.last_delivery()).isEmpty()
+        self._next_look_ms = now_ms + min(self.width, SECOND) if holds_rows else LATEST
+        if self.is_done():
+            self.stop()
 
     def finish(self) -> None:
         """Close the batches that are still open. After this the job takes no more input."""

@@ -54,6 +54,9 @@ class StreamJob:
         if console.is_on():
             self.display(delivery)
 
+    def between_deliveries(self) -> None:
+        """Called many times a second while the job waits for input."""
+
     def finish(self) -> None:
         """Emit whatever was waiting for more input."""
 
@@ -117,7 +120,8 @@ class StreamJob:
         query = self._schedule(self.sink(self.select(*streams), handle), every_ms).start()
         try:
             while query.isActive and not self._stopping.wait(_POLL_SECONDS):
-                pass
+                with delivering:
+                    self.between_deliveries()
             with delivering:
                 failure, stopped = query.exception(), self._stopping.is_set()
         finally:

@@ -84,8 +84,9 @@ def test_the_earliest_time_is_found_in_files_of_any_name(spark, tmp_path):
     untimed.write_text(line % "")
     os.utime(untimed, (9, 9))
     (landing / "keep-alive.json").write_text("\n")
-    backlog = Backlog(tweet_files(spark, str(landing), "json"), Folder(spark, tmp_path / "none"))
+    source = tweet_files(spark, str(landing), "json")
     for first_ms, file in ((7000, timed), (9000, untimed), (LATEST, landing / "keep-alive.json")):
+        backlog = Backlog(source, Folder(spark, tmp_path / "no checkpoint"))
         backlog.refresh()
         assert backlog.earliest_ms(received_ms()) == first_ms
         file.unlink()

@@ -129,6 +129,26 @@ def test_a_live_job_closes_after_each_delivery(spark, feed, folder):
     assert rows_of(job.shown.read(), "text") == [("a",), ("b",)]
 
 
+def test_lists_go_on_and_capture_ends_although_the_feed_falls_silent(spark, feed, folder):
+    feed.land([tweet(0, "#a"), tweet(1, "#a")])
+    capture = CaptureJob(spark, f"{folder}/capture", limit=1, idle_ms=100)
+    trending = TrendingJob(spark, f"{folder}/trending", window=Sliding(3000, 1000), idle_ms=100)
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(job.run, feed.source(), every_ms=50) for job in (capture, trending)]
+        try:
+            runs[0].result(timeout=120)
+            for _ in range(600):
+                if runs[1].done() or trending.lists.read().count() == 3:
+                    break
+                time.sleep(0.2)
+        finally:
+            capture.stop()
+            trending.stop()
+        runs[1].result()
+    assert rows_of(capture.audit()) == [(1000, 2, 2, 2)]
+    assert rows_of(trending.lists.read()) == [(end, "#a", 2, 1) for end in (1000, 2000, 3000)]
+
+
 def test_window_counts_appear_at_once_take_late_rows_and_leave_sparks_state(spark, feed, folder):
     class ReadEveryTenMinutes(SlidingCountsJob):
         def reading_minute(self):
