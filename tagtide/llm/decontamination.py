@@ -21,7 +21,7 @@ from tagtide.llm.batches import flatten, hash_words, offsets_of, texts_of, with_
 from tagtide.llm.columns import or_empty, spare_name
 from tagtide.llm.keyed_tables import shard_of
 from tagtide.llm.mapped_tables import RECORDS, MappedTable, broadcast_table, shard_record
-from tagtide.session import BROADCAST_BYTES, materialize, shuffle_width
+from tagtide.session import BROADCAST_BYTES, materialize, shuffle_width, temporary_tables
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. A-Z is lower-cased.
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
@@ -52,10 +52,12 @@ def find_contamination(
     The bitmap has at most `broadcast_bytes`. A benchmark that crowds it only leaves more hits to
     verify. A very long text takes about 100 bytes a word in its task.
     """
-    windows = materialize(_windows(benchmark, window_words))
-    n_windows, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(windows, n_windows, broadcast_bytes))
-    table = broadcast_table(materialize(_window_shards(windows, n_windows)))
+    spark = docs.sparkSession
+    with temporary_tables(spark):
+        windows = materialize(_windows(benchmark, window_words))
+        n_windows, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
+        bitmap = spark.sparkContext.broadcast(_bitmap(windows, n_windows, broadcast_bytes))
+        table = broadcast_table(materialize(_window_shards(windows, n_windows)))
     return with_computed(docs, text, _HITS, _scanner(set(widths), bitmap, table))
 
 
