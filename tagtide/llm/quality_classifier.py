@@ -81,7 +81,7 @@ def classify(
     """Add `score`, the scorer's probability that the text is good, and `kept`.
 
     `weak_label` is the label model's own probability. A null text or one without words has the
-    score zero and is not kept.
+    score zero and is not kept. A very long text takes a few hundred bytes a word in its task.
     """
     labellers, label_model = model.labellers, model.label_model
     shared = docs.sparkSession.sparkContext.broadcast(model.weights)

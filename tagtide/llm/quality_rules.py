@@ -84,7 +84,8 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
     - `n_repeat_words`: words inside a window of eight that occurs more than once in the text.
     - `n_stutters`: words equal to the word before.
 
-    A null or empty text measures zero throughout, and so is too short.
+    A null or empty text measures zero throughout, and so is too short. A very long one is measured
+    in one task, which holds and sorts a hash for each of its words.
     """
     bits = [rule.bit for rule in rules]
     if len(set(bits)) < len(bits) or not all(0 <= bit < 63 for bit in bits):

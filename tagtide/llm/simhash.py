@@ -23,7 +23,8 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 3, text: str = "text"
 
     Words are split at ASCII white space after A-Z is lower-cased. A shingle is hashed by XXH64
     and counts as often as it occurs. A text with too few words is one shingle; a null text or one
-    without words has the fingerprint zero.
+    without words has the fingerprint zero. A very long text takes about 70 bytes a word in its
+    task.
     """
 
     def compute(chunk: pa.StructArray) -> dict:
