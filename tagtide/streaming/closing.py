@@ -134,7 +134,10 @@ class ClosingJob(StreamJob):
 
     def replay(self, *inputs: Input) -> Self:
         self._replaying = True
-        return super().replay(*inputs)
+        try:
+            return super().replay(*inputs)
+        finally:
+            self._replaying = False
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         progress = self._progress()
