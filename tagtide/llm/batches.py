@@ -20,11 +20,11 @@ _ROW_BYTES = 64
 ChunkFunction = Callable[[pa.StructArray], dict[str, Sequence]]
 
 
-def chunks(rows: pa.StructArray) -> Iterator[pa.StructArray]:
-    """Slices with about CHUNK_BYTES in their `text` field. A longer text is never cut."""
+def chunks(rows: pa.StructArray, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.StructArray]:
+    """Slices with about `n_bytes` in their `text` field. A longer text is never cut."""
     if len(rows):
         sizes = pc.binary_length(rows.field("text")).fill_null(0).to_numpy() + _ROW_BYTES
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // n_bytes)) + 1
         for start, end in pairwise([0, *cuts.tolist(), len(rows)]):
             yield rows.slice(start, end - start)
 

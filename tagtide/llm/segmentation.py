@@ -14,11 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.batches import offsets_of, texts_of, with_computed
+from tagtide.llm.batches import chunks, offsets_of, texts_of, with_computed
 from tagtide.llm.columns import spare_name
 from tagtide.llm.gumbel_search import Search, log_inclusion
 from tagtide.llm.lattice import Vocabulary, read_vocabulary
 
+# The texts that are searched together. A search takes many times their size in memory.
+_SEARCH_BYTES = 2**18
 _SAMPLE = "rank: int, ids: array<int>, log_prob: double, log_inclusion: double, restores: boolean"
 
 
@@ -60,7 +62,8 @@ def sample_segmentations(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary._asdict())
 
     def compute(chunk: pa.StructArray) -> dict:
-        return {held: _sample_chunk(chunk, Vocabulary(**shared.value), k, alpha)}
+        pieces, parts = Vocabulary(**shared.value), chunks(chunk, _SEARCH_BYTES)
+        return {held: pa.concat_arrays([_sample_chunk(part, pieces, k, alpha) for part in parts])}
 
     held = spare_name()
     schema = f"{held} array<struct<{_SAMPLE}>>"
