@@ -34,10 +34,10 @@ class PreviewJob(ClosingJob):
         return self.table("shown", "batch_ms bigint, place int, text string")
 
     def select(self, tweets: DataFrame) -> DataFrame:
-        return with_batch(tweets, self.width).select("batch_ms", "received_ms", "id", "text")
+        return tweets.select("received_at", "id", "text")
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return self._firsts(rows).drop("rank")
+        return self._firsts(with_batch(rows, self.width)).drop("received_at", "rank")
 
     def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
         firsts = self._firsts(rows.where(closed.holds("batch_ms")))
@@ -81,7 +81,10 @@ class CaptureJob(ClosingJob):
         return self.table("report", "batch_ms bigint, n_tweets bigint, total_tweets bigint")
 
     def select(self, tweets: DataFrame) -> DataFrame:
-        return with_batch(having_text(tweets), self.width).select("batch_ms", "text")
+        return tweets.select("received_at", "text")
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return with_batch(having_text(rows), self.width).select("batch_ms", "text")
 
     def is_done(self) -> bool:
         return self._is_past_limit(self.totals())
@@ -107,7 +110,7 @@ class CaptureJob(ClosingJob):
         if self.backlog is not None and newest > self._counted_until:
             self._counted_until = newest
             if (waiting := self.backlog.reaching_before(newest)) is not None:
-                known = retained.unionByName(self.select(waiting))
+                known = retained.unionByName(self.summarise(waiting))
                 newest, saved = self._count_ahead(known.where(F.col("batch_ms") <= newest), totals)
         if saved > self.limit:
             self._last_ms = newest

@@ -53,6 +53,9 @@ class ClosingJob(StreamJob):
     go into every output that has not been written yet, but a written one is never revised. With
     `delay_ms` None, batches close only when the job is finished.
 
+    The clock never runs ahead of the time of day. Otherwise one row from a writer whose clock is
+    wrong would close all batches up to its time, and make stragglers of the rows that follow.
+
     A silent feed closes nothing, unless `idle_ms` is set. Once a live job has waited that long for
     a delivery, its clock runs on with the time of day until all that it holds is emitted.
     """
@@ -84,11 +87,11 @@ class ClosingJob(StreamJob):
 
         It is observed on the way into `summarise`, so the rows dropped there tell the time too.
         """
-        return F.max("batch_ms") - self.width
+        return F.max(received_ms())
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        """Reduce a delivery to what `emit` needs."""
-        return rows
+        """Reduce a delivery to what `emit` needs. Filters belong here, and not in `select`."""
+        raise NotImplementedError
 
     def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
         """Write the output for the batches that have just closed; return the totals to carry."""
@@ -155,10 +158,10 @@ class ClosingJob(StreamJob):
                     self._set_aside_stragglers(arrived, progress.closed_until)
                 self._step(arrived, progress, LATEST)
             return
-        clock = Observed(rows, now=F.greatest(self.clock(), F.lit(progress.clock_ms)))
+        clock = Observed(rows, newest=F.coalesce(self.clock(), F.lit(EARLIEST)))
         with self._summarised(clock.rows) as arrived:
             self._set_aside_stragglers(arrived, progress.closed_until)
-            now = clock.values()["now"]
+            now = max(progress.clock_ms, min(clock.values()["newest"], time.time_ns() // 10**6))
             self._step(arrived, progress._replace(clock_ms=now), self._horizon(now))
 
     def after_delivery(self, delivery: int) -> None:

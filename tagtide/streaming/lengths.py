@@ -6,6 +6,7 @@ from typing import Any, ClassVar, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.text import utf16_length
 from tagtide.functions.time import SECOND, Span
 from tagtide.operators.lengths import (
     BATCH_TOTALS,
@@ -13,12 +14,11 @@ from tagtide.operators.lengths import (
     batch_records,
     batch_totals,
     length_totals,
-    lengths_by_batch,
     merge_totals,
     running_longest,
     running_totals,
 )
-from tagtide.operators.tweets import with_length
+from tagtide.operators.tweets import with_batch, with_length
 from tagtide.sinks import console
 from tagtide.sinks.tables import AppendTable
 from tagtide.streaming.closing import ClosingJob, Totals
@@ -26,11 +26,22 @@ from tagtide.streaming.job import Input, StreamJob
 
 
 @dataclass(kw_only=True)
-class AverageLengthJob(ClosingJob):
-    """Reports after every non-empty batch the tweets and characters so far, and their average."""
+class _LengthJob(ClosingJob):
+    """Measures the tweets that have a text. The others only tell the time."""
 
     width: int = SECOND
 
+    def select(self, tweets: DataFrame) -> DataFrame:
+        return tweets.select("id", "received_at", utf16_length(F.col("text")).alias("text_length"))
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return with_batch(rows.dropna(subset="text_length"), self.width).drop("received_at")
+
+
+@dataclass(kw_only=True)
+class AverageLengthJob(_LengthJob):
+    """Reports after every non-empty batch the tweets and characters so far, and their average."""
+
     held_schema: ClassVar[str] = BATCH_TOTALS
 
     @property
@@ -39,10 +50,10 @@ class AverageLengthJob(ClosingJob):
         return self.table("report", columns)
 
     def select(self, tweets: DataFrame) -> DataFrame:
-        return lengths_by_batch(tweets, self.width).select("batch_ms", "text_length")
+        return super().select(tweets).drop("id")
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return batch_totals(rows)
+        return batch_totals(super().summarise(rows))
 
     def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
         due = rows.where(F.col("batch_ms") <= closed.until)
@@ -57,11 +68,9 @@ class AverageLengthJob(ClosingJob):
 
 
 @dataclass(kw_only=True)
-class LongestLengthJob(ClosingJob):
+class LongestLengthJob(_LengthJob):
     """Reports for every tweet its length and the greatest length so far."""
 
-    width: int = SECOND
-
     held_schema: ClassVar[str] = (
         "id bigint, received_ms bigint, batch_ms bigint, text_length bigint"
     )
@@ -71,9 +80,6 @@ class LongestLengthJob(ClosingJob):
         columns = "id bigint, received_ms bigint, text_length bigint, longest_so_far bigint"
         return self.table("report", columns)
 
-    def select(self, tweets: DataFrame) -> DataFrame:
-        return lengths_by_batch(tweets, self.width)
-
     def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
         due = rows.where(F.col("batch_ms") <= closed.until)
         before = totals.get("longest", 0)

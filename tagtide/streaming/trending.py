@@ -18,7 +18,6 @@ from tagtide.operators.trends import riding_a_trend, surges
 from tagtide.operators.tweets import (
     ENGLISH,
     having_text,
-    in_language,
     is_in_language,
     with_batch,
     with_entity_hashtag,
@@ -59,11 +58,7 @@ class _HashtagWindowJob(ClosingJob):
         return f"batch_ms bigint, {_strings(self.keys)}n bigint"
 
     def select(self, tweets: DataFrame) -> DataFrame:
-        text = F.when(is_in_language(self.lang), F.col("text")).alias("text")
-        return tweets.select("received_at", *self.by, text)
-
-    def clock(self) -> Column:
-        return F.max(received_ms())
+        return tweets.select("received_at", *self.by, _text_in(self.lang))
 
     def uses(self, tweets: DataFrame) -> DataFrame:
         """One row for each use of an `item`."""
@@ -171,11 +166,11 @@ class TrendingTweetsJob(ClosingJob):
         return self.table("matches", "id bigint, received_ms bigint, hashtag string, rank int")
 
     def select(self, tweets: DataFrame) -> DataFrame:
-        uses = with_token_hashtag(with_batch(in_language(tweets, self.lang), self.width))
-        return uses.select("batch_ms", "id", "received_ms", "hashtag")
+        return tweets.select("id", "received_at", _text_in(self.lang))
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
+        uses = with_token_hashtag(with_batch(rows, self.width))
+        return uses.groupBy("batch_ms", "id", "received_ms", "hashtag").agg(F.count("*").alias("n"))
 
     def emit(self, rows: DataFrame, closed: Span, totals: Totals, delivery: int) -> Totals:
         self.matches.append(riding_a_trend(rows, self.window, self.top, closed), delivery)
@@ -206,9 +201,6 @@ class SurgeJob(ClosingJob):
     def select(self, tweets: DataFrame) -> DataFrame:
         return with_entity_hashtag(tweets, keep_untagged=True).select("received_at", "hashtag")
 
-    def clock(self) -> Column:
-        return F.max(received_ms())
-
     def summarise(self, rows: DataFrame) -> DataFrame:
         return count_panes(rows, received_ms(), ["hashtag"], MINUTE)
 
@@ -235,5 +227,10 @@ class SurgeJob(ClosingJob):
         )
 
 
+def _text_in(lang: str | None) -> Column:
+    """`text`, or null in other languages. Those tweets are kept because they tell the time."""
+    return F.when(is_in_language(lang), F.col("text")).alias("text")
+
+
 def _strings(names: list[str]) -> str:
     return "".join(f"{name} string, " for name in names)
