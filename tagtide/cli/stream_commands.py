@@ -205,6 +205,9 @@ def _add_settings(parser: ArgumentParser, command: Command) -> None:
             for flag, value in (("--window", default.length), ("--slide", default.slide)):
                 text = f"default: {value / SECOND:g}"
                 parser.add_argument(flag, type=seconds, default=value, metavar="SECONDS", help=text)
+        elif name == "log_changes":
+            text = "also write the windows that each delivery changes"
+            parser.add_argument("--log-changes", action="store_true", help=text)
         elif name == "output":
             parser.add_argument("--to", choices=["table", "stdout"], default="table")
 

@@ -15,20 +15,62 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tagtide.functions.time import ALL_TIME, Span
+from tagtide.functions.time import ALL_TIME, Span, period_start
 from tagtide.operators.lengths import average, length_totals, lengths_by_batch, merge_totals
 from tagtide.operators.sliding import Sliding, into_windows, sliding_counts
 from tagtide.operators.tweets import ENGLISH, in_language, with_batch, with_token_hashtag
+from tagtide.schemas import conform, no_rows
 from tagtide.sinks import console
+from tagtide.sinks.tables import AppendTable
 from tagtide.streaming.job import UpsertJob
 
 
 @dataclass(kw_only=True)
 class _WindowedJob(UpsertJob):
+    """With `log_changes`, each delivery also adds the windows that it changes to `changes`.
+
+    A reader that upserts those rows in the order of the deliveries holds the current result, and
+    never has to sum the panes of all history.
+    """
+
     window: Sliding = Sliding()
+    log_changes: bool = False
 
     output_mode: ClassVar[str] = "update"
     keys: ClassVar[tuple[str, ...]] = ()
+    window_schema: ClassVar[str]
+
+    @property
+    def changes(self) -> AppendTable:
+        return self.table("changes", self.window_schema)
+
+    def sum_windows(self, panes: DataFrame, span: Span) -> DataFrame:
+        """The totals of the windows in `span`, as rows of `window_schema`."""
+        raise NotImplementedError
+
+    def deliver(self, rows: DataFrame, delivery: int) -> None:
+        super().deliver(rows, delivery)
+        if self.log_changes and not rows.isEmpty():
+            self.changes.append(self.updates(delivery), delivery)
+
+    def updates(self, delivery: int) -> DataFrame:
+        """The current totals of just those windows and keys to which a delivery has added.
+
+        Only panes near a changed one are summed, so a tweet that is hours late costs its own
+        windows and not all those since.
+        """
+        if (span := self.changed_by(delivery)) is None:
+            return no_rows(self.spark, self.window_schema)
+        keys, length = list(self.keys), self.window.length
+        changed = self.stored.changed_by(delivery).select("batch_ms", *keys, F.lit(1).alias("n"))
+        stretch = period_start(F.col("batch_ms"), length)
+        around = F.explode(F.array(stretch - length, stretch, stretch + length))
+        near = changed.select(around.alias("stretch"), *keys).distinct()
+        panes = self.panes(span).withColumn("stretch", stretch)
+        windows = self.sum_windows(panes.join(near, ["stretch", *keys], "left_semi"), span)
+        touched = sliding_counts(changed, keys, self.window)
+        updated = windows.join(touched, ["window_end_ms", *keys], "left_semi")
+        return conform(updated, self.window_schema)
 
     def by_pane(self, rows: DataFrame) -> GroupedData:
         """Group rows by minute of reading, `batch_ms` and `keys`."""
@@ -68,13 +110,17 @@ class SlidingCountsJob(_WindowedJob):
 
     keys: ClassVar[tuple[str, ...]] = ("hashtag",)
     schema: ClassVar[str] = "read_at timestamp, batch_ms bigint, hashtag string, n bigint"
+    window_schema: ClassVar[str] = "window_end_ms bigint, hashtag string, n bigint"
 
     def select(self, tweets: DataFrame) -> DataFrame:
         uses = with_token_hashtag(with_batch(in_language(tweets, self.lang), self.window.slide))
         return self.by_pane(uses.select("batch_ms", "hashtag")).agg(F.count("*").alias("n"))
 
+    def sum_windows(self, panes: DataFrame, span: Span) -> DataFrame:
+        return sliding_counts(panes, self.keys, self.window, span)
+
     def counts(self, span: Span = ALL_TIME) -> DataFrame:
-        return sliding_counts(self.panes(span), self.keys, self.window, span)
+        return self.sum_windows(self.panes(span), span)
 
 
 @dataclass(kw_only=True)
@@ -84,19 +130,23 @@ class SlidingLengthJob(_WindowedJob):
     schema: ClassVar[str] = (
         "read_at timestamp, batch_ms bigint, n_tweets bigint, n_chars bigint, longest bigint"
     )
+    window_schema: ClassVar[str] = (
+        "window_end_ms bigint, n_tweets bigint, n_chars bigint, avg_length bigint, longest bigint"
+    )
 
     def select(self, tweets: DataFrame) -> DataFrame:
         lengths = lengths_by_batch(tweets, self.window.slide).select("batch_ms", "text_length")
         return self.by_pane(lengths).agg(*length_totals())
 
-    def report(self, span: Span = ALL_TIME) -> DataFrame:
-        panes = into_windows(self.panes(span), self.window, span)
-        windows = panes.groupBy("window_end_ms").agg(*merge_totals())
-        return windows.select(
+    def sum_windows(self, panes: DataFrame, span: Span) -> DataFrame:
+        windows = into_windows(panes, self.window, span).groupBy("window_end_ms")
+        return windows.agg(*merge_totals()).select(
             "window_end_ms", "n_tweets", "n_chars", average("n_chars", "n_tweets"), "longest"
         )
 
+    def report(self, span: Span = ALL_TIME) -> DataFrame:
+        return self.sum_windows(self.panes(span), span)
+
     def display(self, delivery: int) -> None:
-        if (changed := self.changed_by(delivery)) is not None:
-            line = "{window_end_ms} ms: {n_tweets} tweets, mean {avg_length}, longest {longest}"
-            console.show(self.report(changed), ["window_end_ms"], line)
+        line = "{window_end_ms} ms: {n_tweets} tweets, mean {avg_length}, longest {longest}"
+        console.show(self.updates(delivery), ["window_end_ms"], line)
