@@ -9,6 +9,8 @@ from tagtide.functions.time import LATEST
 from tagtide.sinks.folders import Folder
 from tagtide.sources.files import FileSource, file_uri
 
+_LOG_VERSION = b"v1"
+
 
 class Backlog:
     """What is in the landing folder, less what the job's checkpoint lists as delivered.
@@ -56,7 +58,10 @@ class Backlog:
         for entry, name in reversed(entries):
             if entry <= self._read_until.get(number, -1):
                 break
-            records = map(json.loads, log.read_bytes(name).splitlines()[1:])
+            version, *lines = log.read_bytes(name).splitlines()
+            if version != _LOG_VERSION:
+                raise RuntimeError(f"{log.path}/{name} has the unknown format {version!r}")
+            records = map(json.loads, lines)
             files.update(file_uri(record["path"]) for record in records if "path" in record)
             if name.endswith(".compact"):
                 break

@@ -127,6 +127,14 @@ def test_a_file_that_reuses_a_loaded_name_is_not_cleared_away(spark, feed, folde
     assert again.exists()
 
 
+def test_a_source_log_in_an_unknown_format_is_refused(spark, feed, tmp_path):
+    (log := tmp_path / "checkpoint" / "sources" / "0").mkdir(parents=True)
+    # A made-up later format.
+    (log / "0").write_text('v2\n{"file":"0.parquet"}')
+    with pytest.raises(RuntimeError, match="unknown format"):
+        Backlog(feed.source(), Folder(spark, tmp_path / "checkpoint")).refresh()
+
+
 def test_a_delivery_has_only_one_kind_of_bound():
     with pytest.raises(ValueError, match="either"):
         Intake(max_files=1, max_bytes=1)
