@@ -123,10 +123,12 @@ class Folder:
     def read_note(self) -> dict[str, Any]:
         return json.loads(self.read_bytes(_NOTE))
 
-    def note_once(self, name: str, make: Callable[[], dict[str, Any]]) -> dict[str, Any]:
+    def note_once(
+        self, name: str, make: Callable[[], dict[str, Any]], disposable: bool = False
+    ) -> dict[str, Any]:
         """The note in the subfolder `name`, which the first call makes."""
         if not (self / name).exists():
-            with self.publishing(name) as staged:
+            with self.publishing(name, disposable) as staged:
                 staged.write_note(make())
         return (self / name).read_note()
 

@@ -226,13 +226,19 @@ class ClosingJob(StreamJob):
             self._close(plan["until"])
 
     def _step(self, arrived: DataFrame | None, progress: _Progress, until: int) -> None:
-        step, after = self.state.last_delivery() + 1, progress.closed_until
+        step, plans = self.state.last_delivery() + 1, self.folder / "_closings"
         # Noted first, so that a step that is repeated after a failure closes the same batches.
-        plan = {"taken": progress.taken, "until": max(until, after)}
-        plan = (self.folder / "_closings").note_once(str(step), plan.copy)
+        plan = {"taken": progress.taken, "until": max(until, progress.closed_until)}
+        plan = plans.note_once(str(step), plan.copy, disposable=True)
         if plan["taken"] != progress.taken:
             raise RuntimeError(f"a delivery to {self.path} was cut short; run the job again first")
-        held, until = arrived, plan["until"]
+        self._advance(step, arrived, progress, plan["until"])
+        (plans / str(step)).discard()
+
+    def _advance(
+        self, step: int, arrived: DataFrame | None, progress: _Progress, until: int
+    ) -> None:
+        held, after = arrived, progress.closed_until
         if step:
             carried = self.state.rows(step - 1)
             held = carried if arrived is None else arrived.unionByName(carried)

@@ -20,7 +20,7 @@ from tagtide.operators.lengths import (
 )
 from tagtide.operators.tweets import with_batch, with_length
 from tagtide.sinks import console
-from tagtide.sinks.tables import AppendTable
+from tagtide.sinks.tables import AppendTable, SnapshotTable
 from tagtide.streaming.closing import ClosingJob, Totals
 from tagtide.streaming.job import Input, StreamJob
 
@@ -98,8 +98,9 @@ class LengthTotalsJob(StreamJob):
     output_mode = "complete"
 
     @property
-    def totals(self) -> AppendTable:
-        return self.table("totals", "n_tweets bigint, n_chars bigint, longest bigint")
+    def totals(self) -> SnapshotTable:
+        schema = "n_tweets bigint, n_chars bigint, longest bigint"
+        return SnapshotTable(self.folder / "totals", schema, keep=2)
 
     @property
     def runs(self) -> AppendTable:

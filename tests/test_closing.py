@@ -179,6 +179,7 @@ def test_the_maximum_never_starts_afresh_and_old_state_is_removed(spark, feed, f
     found = rows_of(job.report.read(), "received_ms", "longest_so_far")
     assert found == [(0, 5), (1, 9), (1000, 9), (2000, 9)]
     assert job.state.folder.numbered("delivery=") == [6, 7]
+    assert (job.folder / "_closings").numbered("") == []
 
 
 def test_a_delivery_that_closes_nothing_writes_only_its_own_rows(spark, feed, folder):
@@ -238,3 +239,11 @@ def test_scheduled_runs_take_only_new_tweets(spark, feed, folder):
         (3, 1, 2, 5, 2, 3),
         (4, 0, 2, 5, 2, 3),
     ]
+
+
+def test_only_the_newest_length_totals_stay_on_storage(spark, feed, folder):
+    for text in ("a", "bb", "ccc"):
+        feed.land([tweet(0, text)])
+    job = LengthTotalsJob(spark, folder).run(feed.source(max_files=1))
+    assert job.totals.folder.numbered("delivery=") == [1, 2]
+    assert rows_of(job.runs.read()) == [(1, 3, 3, 6, 2, 3)]
