@@ -5,7 +5,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tagtide.llm import manifest, queries
-from tagtide.session import build_session
+from tagtide.session import build_session, temporary_tables
 
 COMMANDS = {
     "near-duplicates": queries.simhash_groups,
@@ -44,19 +44,32 @@ def _write_audit(spark: SparkSession, options: argparse.Namespace) -> None:
     manifest.missing_rows(docs, saved).write.parquet(f"{options.out}/missing")
 
 
+def _write_changes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the documents that were added, removed or changed between two saved manifests."""
+    old, new = (manifest.load_manifest(spark, path) for path in (options.old, options.new))
+    manifest.changed_keys(old, new).write.parquet(options.out)
+
+
 def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tagtide.llm")
     parser.add_argument("--cores", type=int, help="run on this machine, with so many cores")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in (COMMANDS | {"manifest": _write_manifest, "audit": _write_audit}).items():
+    releases = {"manifest": _write_manifest, "audit": _write_audit, "changes": _write_changes}
+    for name, function in (COMMANDS | releases).items():
         command = commands.add_parser(name, help=function.__doc__.splitlines()[0])
-        command.add_argument("--data", required=True, help="the dataset folder")
+        if function is _write_changes:
+            command.add_argument("--old", required=True, help="the earlier manifest's folder")
+            command.add_argument("--new", required=True, help="the later manifest's folder")
+        else:
+            command.add_argument("--data", required=True, help="the dataset folder")
         command.add_argument("--out", required=True, help="a new folder for the Parquet result")
         command.set_defaults(run=_write_result if name in COMMANDS else function)
         if function is _write_audit:
             command.add_argument("--manifest", required=True, help="the manifest's folder")
     options = parser.parse_args(arguments)
-    options.run(build_session(cores=options.cores), options)
+    spark = build_session(cores=options.cores)
+    with temporary_tables(spark):
+        options.run(spark, options)
 
 
 if __name__ == "__main__":

@@ -138,6 +138,43 @@ def missing_rows(rows: DataFrame, manifest: Manifest) -> DataFrame:
     return gone.select(F.col("key").alias(manifest.layout.key), as_hex("digest").alias("leaf"))
 
 
+def changed_keys(old: Manifest, new: Manifest, level: int = 6) -> DataFrame:
+    """What differs between two releases, from their manifests alone.
+
+    Each key whose rows differ gets `n_removed`, `n_added` and its `change`: "added", "removed" or,
+    if it both lost and gained a row, "changed". Repeated rows count one by one, a null key is a key
+    like any other, and either release may be empty.
+
+    The subtrees on `level` are compared first, and only the leaves in the intervals of unequal ones
+    are shuffled. An edit so costs one subtree. An insertion or deletion shifts the ranks after it,
+    and costs the rest of its group.
+    """
+    layout = old.layout
+    if (tuple(layout.fields), *layout[1:]) != (tuple(new.layout.fields), *new.layout[1:]):
+        raise ValueError("the manifests have different layouts")
+    if layout.key not in layout.fields or level < 1:
+        raise ValueError("the leaves must cover the key, and the level must be positive")
+    level = min(level, max(old.forest.height, new.forest.height, 1))
+    before, after = _subtrees(old, level), _subtrees(new, level)
+    unequal = materialize(_surplus(before, after, "digest"))
+
+    def suspects(manifest: Manifest, subtrees: DataFrame) -> DataFrame:
+        lows = subtrees.join(unequal, "digest", "left_semi").select("low")
+        low = F.col("rank") - (F.col("rank") - F.col("origin")) % layout.arity**level
+        leaves = manifest.leaves.withColumn("low", low)
+        return leaves.join(broadcast_if_small(lows), "low", "left_semi")
+
+    surplus = F.col("surplus")
+    rows = _surplus(suspects(old, before), suspects(new, after), "key", "digest")
+    keys = rows.groupBy("key").agg(
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("n_removed"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("n_added"),
+    )
+    change = F.when(F.col("n_removed") == 0, "added").when(F.col("n_added") == 0, "removed")
+    change = change.otherwise("changed").alias("change")
+    return keys.select(F.col("key").alias(layout.key), change, "n_removed", "n_added")
+
+
 def save_manifest(manifest: Manifest, path: str) -> None:
     """Write the manifest to a new folder. Its summary comes last, and marks it as complete."""
     tables = manifest.leaves, manifest.groups, manifest.forest.nodes
@@ -156,6 +193,19 @@ def load_manifest(spark: SparkSession, path: str) -> Manifest:
     return Manifest(layout, root, leaves, groups, Forest(nodes, height, layout.arity))
 
 
+def _subtrees(manifest: Manifest, level: int) -> DataFrame:
+    """`low` and `digest` of the nodes on `level`, and of the trees that end below it."""
+    nodes = manifest.forest.nodes.where(F.col("level") == level).select("low", "digest")
+    short = manifest.groups.where(F.col("size") <= manifest.layout.arity ** (level - 1))
+    return nodes.union(short.select("origin", F.unhex("subroot")))
+
+
+def _surplus(before: DataFrame, after: DataFrame, *columns: str) -> DataFrame:
+    """The values of `columns` whose number of rows has changed, and as `surplus` by how much."""
+    signed = before.select(*columns, F.lit(-1).alias("n")).union(after.select(*columns, F.lit(1)))
+    return signed.groupBy(*columns).agg(F.sum("n").alias("surplus")).where("surplus != 0")
+
+
 def _hashed(rows: DataFrame, layout: Layout, *others: Column) -> DataFrame:
     digest = F.unhex(leaf_digest(layout.fields))
     return rows.select(F.col(layout.key).alias("key"), digest.alias("digest"), *others)

@@ -1,4 +1,5 @@
 import hashlib
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm import __main__ as command_line
 from tagtide.llm import interval_trees
-from tagtide.llm.manifest import Layout, audit, build_manifest
+from tagtide.llm.manifest import Layout, audit, build_manifest, changed_keys
 from tests.llm.support import ODD_TEXTS, assert_native, by_id
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
@@ -102,3 +103,33 @@ def test_a_saved_manifest_finds_changed_added_and_deleted_rows(spark, tmp_path,
     verdicts = [(row.doc_id, row.verified) for row in by_id(spark.read.parquet(f"{report}/rows"))]
     assert verdicts == [(0, True), (1, True), (2, True), (3, False), (4, False), (9, False)]
     assert [row.doc_id for row in by_id(spark.read.parquet(f"{report}/missing"))] == [3, 4, 5]
+    command_line.main(["manifest", "--data", second, "--out", f"{saved}2"])
+    command_line.main(["changes", "--old", saved, "--new", f"{saved}2", "--out", f"{report}/keys"])
+    changes = [row[:2] for row in by_id(spark.read.parquet(f"{report}/keys"))]
+    assert changes == [(3, "changed"), (4, "changed"), (5, "removed"), (9, "added")]
+
+
+def plain_changes(old, new):
+    lost = Counter(row[0] for row in (Counter(old) - Counter(new)).elements())
+    won = Counter(row[0] for row in (Counter(new) - Counter(old)).elements())
+    names = {(True, True): "changed", (True, False): "removed", (False, True): "added"}
+    return Counter((key, names[key in lost, key in won], lost[key], won[key]) for key in lost | won)
+
+
+def test_two_manifests_differ_where_their_rows_do(spark):
+    same = documents({"same": 30, "lone": 1, None: 4})
+    edited = [(2000 + n, "edited", "en", 1, "x") for n in range(82)]
+    shifted = [(3000 + n, "shifted", None, None, None) for n in range(28)]
+    copy = (4000, "copies", "en", 0, "")
+    old = same + edited + shifted + [copy] * 27 + [(None, "gone", "en", 1, "x")]
+    edited[40], edited[81] = (2040, "edited", "en", 1, "y"), (2081, "A", "en", 1, "x")
+    new = same + edited + shifted[:12] + shifted[13:] + [copy] * 18 + [(5000, None, "de", 1, "z")]
+    first, second, empty = (
+        build_manifest(spark.createDataFrame(rows, SCHEMA)) for rows in (old, new, [])
+    )
+    for level in (1, 2, 9):
+        assert Counter(changed_keys(first, second, level).collect()) == plain_changes(old, new)
+    assert Counter(changed_keys(empty, second).collect()) == plain_changes([], new)
+    assert changed_keys(first, first).collect() == []
+    with pytest.raises(ValueError, match="different layouts"):
+        changed_keys(first, second._replace(layout=Layout(arity=2)))
