@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tagtide.llm.batches import run_starts
+from tagtide.llm.batches import offsets_of, run_starts
 
 _LENGTH_RATIO = 1.1
 _BUCKET_ROWS = 2048
@@ -25,6 +25,7 @@ _SLACK = 1e-6
 _BULK_GAIN = 32
 # The quickest types that hold every integer up to a bound.
 _EXACT_TYPES = ((np.float32, 2**24), (np.float64, 2**53), (np.int64, 2**62))
+_GREATEST = np.iinfo(np.int64).max
 
 
 class Rows(NamedTuple):
@@ -51,7 +52,8 @@ class Bucket:
     def __init__(self, rows: Rows) -> None:
         self.rows = rows
         self.shortest, self.longest = rows.lengths.min(), rows.lengths.max()
-        directions = _directions(rows).T
+        self.least_id = rows.ids.min()
+        directions = np.ascontiguousarray(_directions(rows).T)
         order = np.argsort(directions, axis=1)
         # Each list is shifted clear of the one before, so that one binary search serves them all.
         self._shifts = 4.0 * np.arange(len(directions))
@@ -71,11 +73,13 @@ class Bucket:
             np.searchsorted(self._lists, bound + self._shifts[focus]) - focus * len(self.rows.ids)
             for bound in (least, most)
         )
-        starts, ends = starts.astype(np.uint16), ends.astype(np.uint16)
+        starts, sizes = starts.astype(np.uint16), (ends - starts).astype(np.uint16)
         feasible = np.ones((len(floors), len(self.rows.ids)), bool)
         for turn in range(focus.shape[1]):
-            places = self._places[focus[:, turn]]
-            feasible &= (places >= starts[:, turn, None]) & (places < ends[:, turn, None])
+            narrow = np.flatnonzero(sizes[:, turn] < len(self.rows.ids))
+            # A place before the start wraps round to one far beyond the end.
+            offsets = self._places[focus[narrow, turn]] - starts[narrow, turn, None]
+            feasible[narrow] &= offsets < sizes[narrow, turn, None]
         return feasible
 
     def verify(self, anchors: Rows, candidates: np.ndarray, floors: np.ndarray) -> tuple:
@@ -86,9 +90,9 @@ class Bucket:
         floors = floors.clip(-bound, bound).astype(kind)
         if np.count_nonzero(candidates) * _BULK_GAIN > candidates.size:
             products = left @ right.T
-            anchor, row = np.nonzero(candidates & (products >= floors[:, None]))
+            anchor, row = _marked(candidates & (products >= floors[:, None]))
             return anchor, row, products[anchor, row].astype(np.int64)
-        anchor, row = np.nonzero(candidates)
+        anchor, row = _marked(candidates)
         scores = np.einsum("ij,ij->i", left[anchor], right[row])
         reached = scores >= floors[anchor]
         return anchor[reached], row[reached], scores[reached].astype(np.int64)
@@ -98,14 +102,25 @@ class _Tile:
     """The running search of a few anchors. A band's floor rises once it has `k` hits."""
 
     def __init__(self, anchors: Rows, lows: np.ndarray, highs: np.ndarray, k: int, same: bool):
-        self.anchors, self.floors, self.ceilings = anchors, lows.copy(), highs
+        self.anchors, self.ceilings = anchors, highs
         self.k, self.same_label = k, same
         self.focus = np.argsort(-np.abs(_directions(anchors)))[:, :_FOCUS_COORDINATES].copy()
-        self.last_ids = np.full(lows.shape, np.iinfo(np.int64).max)
-        self.hits = Hits(*np.empty((3, 0), np.int64))
+        # Each band's best rows, in order. It starts with stand-ins that any hit displaces.
+        self.ids, self.scores = np.full((lows.size, k), _GREATEST), lows.reshape(-1, 1).repeat(k, 1)
+        self.n_hits = np.zeros(lows.size, np.int64)
+        # Views of the last places.
+        self.last_ids, self.floors = (
+            table.reshape(*lows.shape, k)[..., -1] for table in (self.ids, self.scores)
+        )
+
+    def hits(self, first_band: int) -> Hits:
+        bands, places = _marked(np.arange(self.k) < self.n_hits[:, None])
+        return Hits(bands + first_band, self.ids[bands, places], self.scores[bands, places])
 
     def visit(self, bucket: Bucket) -> None:
-        floors = self.floors.min(axis=1)
+        # Rows that would all lose a tie must beat the floor, so further copies are passed over.
+        needed = self.floors + (self.last_ids < bucket.least_id)
+        floors = np.where(needed <= self.ceilings, needed, _GREATEST).min(axis=1)
         hopeful = floors <= self.anchors.lengths * bucket.longest * (1 + _SLACK)
         if self.same_label:
             hopeful &= np.isin(self.anchors.labels, bucket.rows.labels)
@@ -121,14 +136,15 @@ class _Tile:
         score, floor = scores[:, None], self.floors[anchor]
         wins_tie = (score == floor) & (ids[:, None] <= self.last_ids[anchor])
         fits = ((score > floor) | wins_tie) & (score <= self.ceilings[anchor])
-        hit, band = np.nonzero(fits & (ids != self.anchors.ids[anchor])[:, None])
-        new = Hits(anchor[hit] * self.floors.shape[1] + band, ids[hit], scores[hit])
-        bands, ids, scores = map(np.concatenate, zip(self.hits, new, strict=True))
-        order = np.lexsort((ids, -scores, bands))
-        place = np.arange(len(order)) - np.searchsorted(bands[order], bands[order])
-        kept, last = order[place < self.k], order[place == self.k - 1]
-        self.hits = Hits(bands[kept], ids[kept], scores[kept])
-        self.floors.flat[bands[last]], self.last_ids.flat[bands[last]] = scores[last], ids[last]
+        hit, band = _marked(fits & (ids != self.anchors.ids[anchor])[:, None])
+        bands = anchor[hit] * self.floors.shape[1] + band
+        touched, n_new = np.unique(bands, return_counts=True)
+        ids = np.append(self.ids[touched], ids[hit])
+        scores = np.append(self.scores[touched], scores[hit])
+        order = np.lexsort((ids, -scores, np.append(touched.repeat(self.k), bands)))
+        kept = order[offsets_of(n_new + self.k)[:-1, None] + np.arange(self.k)]
+        self.ids[touched], self.scores[touched] = ids[kept], scores[kept]
+        self.n_hits[touched] += n_new
 
 
 def search(
@@ -146,10 +162,7 @@ def search(
         bucket = Bucket(rows.take(members))
         for tile in tiles:
             tile.visit(bucket)
-    found = [
-        tile.hits._replace(bands=tile.hits.bands + first * lows.shape[1])
-        for first, tile in zip(firsts, tiles, strict=True)
-    ]
+    found = [tile.hits(first * lows.shape[1]) for first, tile in zip(firsts, tiles, strict=True)]
     return Hits(*map(np.concatenate, zip(*found, strict=True)))
 
 
@@ -164,5 +177,10 @@ def _length_buckets(rows: Rows) -> list[np.ndarray]:
     ]
 
 
+def _marked(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of every true cell. On a sparse mask this is far quicker than `nonzero`."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
 def _directions(rows: Rows) -> np.ndarray:
     return rows.vectors / np.maximum(rows.lengths, 1)[:, None]

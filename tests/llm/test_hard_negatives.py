@@ -67,6 +67,19 @@ def test_coordinate_ranges_rule_out_most_rows_that_lean_elsewhere():
     assert candidates[even[:50] @ even.T >= 850_000].all() and candidates.mean() < 0.03
 
 
+def test_further_copies_of_a_vector_are_not_scored(monkeypatch):
+    verify, scored = lemp.Bucket.verify, []
+
+    def counting(bucket, anchors, candidates, floors):
+        scored.append(candidates.sum())
+        return verify(bucket, anchors, candidates, floors)
+
+    monkeypatch.setattr(lemp.Bucket, "verify", counting)
+    rows = as_rows(np.tile([3, 4], (100_000, 1)), np.arange(100_000) % 3)
+    found = lemp.search(rows, rows.take(slice(1)), np.array([[20]]), np.array([[25]]), 3, False)
+    assert found.ids.tolist() == [1, 2, 4] and sum(scored) < 5000
+
+
 def test_mining_equals_brute_force_over_several_lanes_and_odd_rows(spark):
     chance = random.Random(0)
     rows = [
