@@ -159,7 +159,10 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's secrets: counts and a digest of the strong ones, and all spans."""
+    """Every document's secrets: counts and a digest of the strong ones, and all spans.
+
+    The span of a strong one is its whole match, so an assignment starts at its name.
+    """
     strong = F.filter("findings", lambda finding: finding["strong"])
 
     def count(kind: str) -> Column:
@@ -169,7 +172,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
         return F.array_join(spans, ",")
 
-    return secret_scan.find_secrets(_texts(spark, folder)).select(
+    return secret_scan.find_secrets(_texts(spark, folder), whole_matches=True).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         F.sha2(listed(strong), 256).alias("base_sha256"),

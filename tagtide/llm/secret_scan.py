@@ -99,6 +99,7 @@ def find_secrets(
     detectors: Sequence[Detector] = DETECTORS,
     key: str = "doc_id",
     text: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """For every row its `key` and `findings`, ordered by start and then as the detectors are.
 
@@ -108,11 +109,16 @@ def find_secrets(
     line in between. Weak candidates without a link are left out. A null or empty text has no
     findings. Copies of a text are linked once. A very long text costs a pass for each pattern, and
     its candidates are sorted in one task.
+
+    With `whole_matches`, a strong finding starts where its match does, so that an assignment
+    includes its name. Links are measured between the values either way.
     """
     detectors = [*detectors, _PARAGRAPH]
-    scanned = materialize(_scan(docs.select(F.col(key).alias("id"), text), detectors, text))
+    texts = docs.select(F.col(key).alias("id"), text)
+    scanned = materialize(_scan(texts, detectors, text, whole_matches))
     candidates = materialize(_candidates(scanned, detectors))
-    finding = F.struct("start", "detector", "kind", "end", "strong", "linked")
+    start = (F.col("end") - F.col("extent")).alias("start")
+    finding = F.struct(start, "detector", "kind", "end", "strong", "linked")
     found = (
         _with_links(candidates, reach)
         .where("strong OR linked")
@@ -176,21 +182,26 @@ def _stretches(text: Column, spans: Column) -> Column:
     return let(wide, lambda held: F.transform(spans, lambda span: cut(held, span)))
 
 
-def _matches(text: Column, detector: Detector, index: int) -> Column:
-    """Per match, the value's length and the `stride` from the end of the match before."""
+def _matches(text: Column, detector: Detector, index: int, whole: bool) -> Column:
+    """Per match, the value's length and the `stride` from the end of the match before.
+
+    `extent` is the length to report: that of the `whole` match, or else that of the value.
+    """
 
     def measured(values: Column) -> Column:
         strides = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?){detector.pattern}"), 0)
-        both = F.zip_with(
-            values,
-            strides,
-            lambda value, stride: F.struct(
+        reported = F.regexp_extract_all(text, F.lit(detector.pattern), 0) if whole else values
+        parts = F.arrays_zip(values, strides, reported)
+        lengths = F.transform(
+            parts.cast("array<struct<value: string, stride: string, reported: string>>"),
+            lambda match: F.struct(
                 F.lit(index).alias("detector"),
-                F.length(value).alias("length"),
-                F.length(stride).alias("stride"),
+                F.length(match["value"]).alias("length"),
+                F.length(match["stride"]).alias("stride"),
+                F.length(match["reported"]).alias("extent"),
             ),
         )
-        return F.when(F.size(values) > 0, both).otherwise(F.array())
+        return F.when(F.size(values) > 0, lengths).otherwise(F.array())
 
     possible = F.lit(not detector.needs)
     for needed in detector.needs:
@@ -199,7 +210,9 @@ def _matches(text: Column, detector: Detector, index: int) -> Column:
     return F.when(possible, let(values, measured)).otherwise(F.array())
 
 
-def _scan(docs: DataFrame, detectors: list[Detector], text: str) -> DataFrame:
+def _scan(
+    docs: DataFrame, detectors: list[Detector], text: str, whole_matches: bool = False
+) -> DataFrame:
     """Each row's matches, and the digest of its text if there are any.
 
     Parts that only count beside a secret are sought only in texts with something to report.
@@ -207,7 +220,7 @@ def _scan(docs: DataFrame, detectors: list[Detector], text: str) -> DataFrame:
     body = or_empty(text)
     leading, supporting = [F.array()], []
     for index, detector in enumerate(detectors):
-        matches = _matches(body, detector, index)
+        matches = _matches(body, detector, index, whole_matches and detector.strong)
         (leading if detector.strong or detector.role == SECRET else supporting).append(matches)
 
     def record(found: Column) -> Column:
@@ -238,7 +251,7 @@ def _candidates(scanned: DataFrame, detectors: list[Detector]) -> DataFrame:
         .withColumn("scope", F.count_if(F.col("role") == BREAK).over(in_text))
         .where(F.col("role") != BREAK)
         .withColumn("start", F.col("end") - F.col("length"))
-        .select("digest", "scope", "detector", "kind", "role", "strong", "start", "end")
+        .select("digest", "scope", "detector", "kind", "role", "strong", "start", "end", "extent")
     )
 
 

@@ -16,9 +16,9 @@ ASSIGN = NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 STRONG = (("assign", ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24))
 
 
-def plain_spans(text):
+def plain_spans(text, group=1):
     spans = sorted(
-        (match.start(1), order, kind, match.end(1))
+        (match.start(group), order, kind, match.end(1))
         for order, (kind, pattern, least) in enumerate(STRONG)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -107,11 +107,28 @@ def test_repeated_and_null_keys_keep_their_own_findings(spark):
     assert find_secrets(frame(spark, [])).collect() == []
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    cases = [
+        ('😀 Token = "' + "ab" * 12 + '"', "assign:2:35,hex:11:35"),
+        (f"api_key={ACCESS}", "assign:0:28,access:8:28"),
+        ("f" * 23 + "apikey:madeup", "hex:0:24,assign:23:36"),
+        ("password=short secret=madeup", "assign:15:28"),
+        ("token=token: madeup", ""),
+        (None, ""),
+    ]
+    texts = [text for text, _ in cases] + ["user=ann token=madeup"]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    *rows, linked = by_id(queries.secret_spans(spark, str(tmp_path)))
+    for row, (_, spans) in zip(rows, cases, strict=True):
+        assert (row.spans, row.base_sha256) == (spans, hashlib.sha256(spans.encode()).hexdigest())
+    assert linked.spans == "account:5:8,assign:9:21"
+
+
 def test_recorded_documents_against_plain_matching(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs = by_id(queries.read_table(spark, folder, "documents"))
     for doc, row in zip(docs, by_id(queries.secret_spans(spark, folder)), strict=True):
-        spans = plain_spans(doc.text)
+        spans = plain_spans(doc.text, group=0)
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(s[0] == kind for s in spans) for kind, *_ in STRONG)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
