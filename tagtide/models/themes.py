@@ -2,19 +2,25 @@
 
 A tweet is too short to be about several things, so each gets one theme: the model is a mixture of
 multinomials, fitted by expectation maximisation. It is a table with a row for every word and a
-column for every theme, which each round joins to the tweets' words. Only the themes' totals ever
-leave the cluster, so the vocabulary may be of any size.
+column for every theme. Each round broadcasts the rows of the most used words, up to a fixed size,
+so that tweets are scored where they lie and a task shuffles one row of sums for each such word.
+The rows of all rarer words are joined to the tweets that use them, so the vocabulary may be of any
+size, and only those tweets are shuffled.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tagtide.models.mixture import best_themes, word_sums
 from tagtide.operators.ranking import top_k
-from tagtide.session import Rounds, materialize
+from tagtide.session import BROADCAST_BYTES, Rounds, materialize
 
 
 @dataclass(frozen=True)
@@ -22,6 +28,8 @@ class ThemeSettings:
     """Words count if they are in `min_tweets` tweets or more, but in at most `max_share` of them.
 
     Fitting ends when the gain in log likelihood per word is falling and is below `tolerance`.
+    `broadcast_bytes` bounds the probabilities that are broadcast, at eight bytes per word and
+    theme. It decides how much is shuffled, and not which words count.
     """
 
     themes: int = 20
@@ -29,34 +37,34 @@ class ThemeSettings:
     min_tweets: int = 3
     max_share: float = 0.1
     smoothing: float = 1.0
+    broadcast_bytes: int = BROADCAST_BYTES
 
 
 def assign_themes(documents: DataFrame, settings: ThemeSettings = ThemeSettings()) -> DataFrame:
     """The `id`, `words`, `tags` and `theme` of each document; no known word means no theme."""
     documents = materialize(documents.select("id", "words", "tags"))
-    uses = materialize(_usable_words(documents, settings))
     themes = [f"theme_{number}" for number in range(settings.themes)]
-    lot = f"pmod(xxhash64(id), {len(themes)})"
-    drawn = (f"double({lot} = {number}) AS {theme}" for number, theme in enumerate(themes))
-    beliefs = uses.selectExpr("word", "double(NULL) AS fit", *drawn)
     rounds, best, gain = Rounds(), -math.inf, math.inf
+    counts = rounds.advance(_drawn_counts(documents, themes, settings))
+    if counts.isEmpty():
+        return documents.withColumn("theme", F.lit(None).cast("int"))
+    rare = _is_rare(counts, settings.broadcast_bytes // (8 * len(themes)))
+    bags = materialize(_bags(documents, counts.where(rare)))
     while True:
-        sums = (F.expr(f"sum({theme}) + {settings.smoothing}D AS {theme}") for theme in themes)
-        counts = rounds.advance(
-            beliefs.groupBy("word").agg(F.count("*").alias("n"), F.sum("fit").alias("fit"), *sums)
-        )
         n_uses, fit, *totals = counts.selectExpr(*(f"sum({c})" for c in counts.columns[1:])).first()
-        if n_uses is None:
-            return documents.withColumn("theme", F.lit(None).cast("int"))
-        scores = _scores(uses, counts, themes, totals)
+        logs = counts.withColumns(
+            {t: F.expr(f"nvl(ln({t} / {total!r}D), 0D)") for t, total in zip(themes, totals)}
+        )
         if fit is not None:
             gain, gain_before = fit / n_uses - best, gain
             if gain < settings.tolerance and gain <= gain_before < math.inf:
                 break
             best = max(best, fit / n_uses)
-        beliefs = _beliefs(scores, themes)
-    theme = f"int(array_position(array({', '.join(themes)}), best) - 1) AS theme"
-    return materialize(documents.join(scores.selectExpr("id", theme), "id", "left"))
+        with _scoring(bags, logs, rare, themes, word_sums, counts.schema) as beliefs:
+            counts = rounds.advance(_counts(beliefs, themes, settings))
+    labels = bags.select("id", F.lit(None).cast("int").alias("theme")).schema
+    with _scoring(bags, logs, rare, themes, best_themes, labels) as labelled:
+        return materialize(documents.join(labelled, "id", "left"))
 
 
 def describe_themes(documents: DataFrame, k: int = 8) -> DataFrame:
@@ -89,30 +97,76 @@ def _leading_terms(
     return top_k(scored, ["theme"], [F.desc("score"), "term"], k).groupBy("theme").agg(in_order)
 
 
-def _usable_words(documents: DataFrame, settings: ThemeSettings) -> DataFrame:
-    most = max(settings.max_share * documents.count(), settings.min_tweets)
-    uses = documents.select("id", F.explode("words").alias("word"))
-    usable = uses.groupBy("word").count().where(F.col("count").between(settings.min_tweets, most))
-    return uses.join(materialize(usable), "word", "left_semi")
+def _counts(beliefs: DataFrame, themes: Sequence[str], settings: ThemeSettings) -> DataFrame:
+    """Each word's `n` uses, its part of the `fit`, and its smoothed count in every theme."""
+    sums = (F.expr(f"sum({theme}) + {settings.smoothing}D AS {theme}") for theme in themes)
+    return beliefs.groupBy("word").agg(F.sum("n").alias("n"), F.sum("fit").alias("fit"), *sums)
 
 
-def _scores(
-    uses: DataFrame, counts: DataFrame, themes: Sequence[str], totals: Sequence[float]
+def _drawn_counts(
+    documents: DataFrame, themes: Sequence[str], settings: ThemeSettings
 ) -> DataFrame:
-    """Each document's known `words`, its log likelihood under every theme, and the `best`."""
-    logs = (f"ln({theme} / {total!r}D) AS {theme}" for theme, total in zip(themes, totals))
+    """The counts of the usable words when every document draws its theme by lot."""
+    most = max(settings.max_share * documents.count(), settings.min_tweets)
+    uses = documents.selectExpr(f"pmod(xxhash64(id), {len(themes)}) AS lot", "explode(words) word")
+    drawn = (f"double(lot = {number}) AS {theme}" for number, theme in enumerate(themes))
+    beliefs = uses.where("word IS NOT NULL").selectExpr("word", "1 n", "double(NULL) fit", *drawn)
+    return _counts(beliefs, themes, settings).where(F.col("n").between(settings.min_tweets, most))
+
+
+def _is_rare(counts: DataFrame, n_common: int) -> Column:
+    """A condition on a word's `n` that holds for all but at most `n_common` of the most used."""
+    first_rare = counts.select("n").orderBy(F.desc("n")).offset(n_common).first()
+    return F.lit(False) if first_rare is None else F.col("n") <= first_rare.n
+
+
+def _bags(documents: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """One row per `id`, with all its `words` and the `rare_words` among them."""
+    uses = documents.select("id", F.explode("words").alias("word"))
+    rare_uses = uses.join(rare_words, "word", "left_semi")
     return (
-        uses.join(counts.selectExpr("word", *logs), "word")
+        documents.select("id", "words")
+        .unionByName(rare_uses, allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.collect_list("word").alias("words"), *(F.expr(f"sum({t}) AS {t}") for t in themes))
-        .withColumn("best", F.array_max(F.array(*themes)))
+        .agg(
+            F.flatten(F.collect_list("words")).alias("words"),
+            F.collect_list("word").alias("rare_words"),
+        )
     )
 
 
-def _beliefs(scores: DataFrame, themes: Sequence[str]) -> DataFrame:
-    """For each use of a word, its document's share in every theme, and its part of the `fit`."""
-    odds = scores.selectExpr("words", "best", *(f"exp({t} - best) AS {t}" for t in themes))
-    shares = odds.selectExpr("*", f"{' + '.join(themes)} AS total").selectExpr(
-        "words", "(best + ln(total)) / size(words) AS fit", *(f"{t} / total AS {t}" for t in themes)
+def _with_rare_scores(bags: DataFrame, rare_logs: DataFrame, themes: Sequence[str]) -> DataFrame:
+    """Add the log likelihood of the rare words under every theme. Bags without any stay put."""
+    scores = (
+        bags.select(F.col("id").alias("owner"), F.explode("rare_words").alias("word"))
+        .join(rare_logs, "word")
+        .groupBy("owner")
+        .agg(F.array(*map(F.sum, themes)).alias("rare_scores"))
+    )
+    has_rare = F.size("rare_words") > 0
+    scored = bags.where(has_rare).join(scores, F.expr("id <=> owner")).drop("owner")
+    # Empty rather than null: Spark is very slow to turn a run of null lists into Arrow.
+    unscored = bags.where(~has_rare).withColumn("rare_scores", F.array().cast("array<double>"))
+    return unscored.unionByName(scored)
+
+
+@contextmanager
+def _scoring(
+    bags: DataFrame,
+    logs: DataFrame,
+    rare: Column,
+    themes: Sequence[str],
+    task: Callable,
+    schema: StructType,
+) -> Iterator[DataFrame]:
+    """The rows that `task` makes of the bags under the model `logs`, for use within the block."""
+    common = logs.where(~rare).select("word", *themes).toArrow()
+    shared = bags.sparkSession.sparkContext.broadcast(
+        (common["word"].combine_chunks(), np.stack([common[t].to_numpy() for t in themes]))
     )
-    return shares.select(F.explode("words").alias("word"), "fit", *themes)
+    try:
+        yield _with_rare_scores(bags, logs.where(rare), themes).mapInArrow(
+            lambda batches: task(batches, *shared.value, schema.names), schema
+        )
+    finally:
+        shared.destroy()

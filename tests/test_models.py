@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,10 +9,12 @@ from tagtide.models.documents import tweet_documents
 from tagtide.models.suggestions import HashtagModel, backtest
 from tagtide.models.themes import ThemeSettings, assign_themes, describe_themes
 from tagtide.plans.hashtags import tweet_themes
+from tagtide.session import Rounds
 from tagtide.sources.recordings import read_table
 from tests.support import as_frame, open_dataset, rows_of, tweet
 
 LATER = 10**6
+DOCUMENTS = "id long, words array<string>, tags array<string>"
 
 
 def test_suggestions_come_from_words_and_never_from_the_tags_in_the_text(spark, tmp_path):
@@ -97,6 +100,78 @@ def test_no_usable_word_is_left_out_however_many_there_are(spark):
     assert labelled.where("theme IS NOT NULL").count() == 3000
 
 
+def themed_rows(n_rows):
+    """Made-up documents about three subjects, in which some words are far commoner than others."""
+    chance, weights = random.Random(2), [1 / (rank + 5) for rank in range(40)]
+    return [
+        (n, [f"{'abc'[n % 3]}{rank}" for rank in chance.choices(range(40), weights, k=6)], [])
+        for n in range(n_rows)
+    ]
+
+
+def shuffled_rows(plan):
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_fitting_shuffles_sums_of_words_and_not_the_tweets(spark, monkeypatch):
+    shuffled, advance = [], Rounds.advance
+
+    def measured(rounds, rows):
+        rows.collect()
+        shuffled.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return advance(rounds, rows)
+
+    monkeypatch.setattr(Rounds, "advance", measured)
+    rows, settings = themed_rows(6000), ThemeSettings(themes=3)
+    assign_themes(spark.createDataFrame(rows, DOCUMENTS), settings)
+    n_uses = Counter(word for _, words, _ in rows for word in words)
+    assert len(shuffled) > 3
+    assert min(shuffled) >= sum(n <= settings.max_share * len(rows) for n in n_uses.values())
+    assert max(shuffled) <= len(n_uses) * spark.sparkContext.defaultParallelism
+
+
+def plain_themes(rows, lots, settings):
+    """Expectation maximisation on a dense table of ids and words."""
+    n_uses = Counter(word for _, words, _ in rows for word in words or [] if word)
+    most = settings.max_share * len(rows)
+    usable = [word for word, n in n_uses.items() if settings.min_tweets <= n <= most]
+    bags = {key: Counter() for key in lots}
+    for key, words, _ in rows:
+        bags[key].update(words)
+    table = np.array([[bag[word] for word in usable] for bag in bags.values()])
+    shares, fits = np.eye(settings.themes)[list(lots.values())], []
+    while True:
+        counts = table.T @ shares + settings.smoothing
+        scores = table @ np.log(counts / counts.sum(axis=0))
+        gains = np.diff(fits)
+        if len(gains) > 1 and gains[-1] < settings.tolerance and gains[-1] <= gains[-2]:
+            break
+        likelihoods = np.logaddexp.reduce(scores, axis=1)
+        shares = np.exp(scores - likelihoods[:, None])
+        fits.append(likelihoods[table.any(axis=1)].sum() / table.sum())
+    best = zip(lots, scores.argmax(axis=1), table.any(axis=1))
+    return {key: theme for key, theme, known in best if known and key is not None}
+
+
+@pytest.mark.parametrize("n_broadcast", [0, 60, 1000])
+def test_themes_equal_plain_fitting_however_many_words_are_broadcast(spark, n_broadcast):
+    rows = themed_rows(300)
+    rows += [rows[0], (1, ["c30", None], []), (None, ["a1", "a35", "b39"], []), (None, ["b2"], [])]
+    rows += [(-1, None, []), (-2, [], []), (-3, ["hapax"], [])]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    settings = ThemeSettings(themes=3, tolerance=0.05, broadcast_bytes=n_broadcast * 3 * 8)
+    lots = dict(documents.selectExpr("id", "pmod(xxhash64(id), 3)").collect())
+    expected = plain_themes(rows, lots, settings)
+    found = assign_themes(documents, settings).select("id", "theme").collect()
+    assert Counter(map(tuple, found)) == Counter((key, expected.get(key)) for key, *_ in rows)
+
+
 def test_themes_of_the_recorded_feed_cover_every_english_tweet(spark, data_root):
     dataset = data_root / "sf0.01"
     query = "SELECT count(DISTINCT id) FROM tweets WHERE lang = 'en' AND text IS NOT NULL"
